@@ -9,7 +9,14 @@ PLAYED_AT = "played_at"
 PLAYED_ON = "played_on"
 LISTENS = "listens"
 LISTENERS = "listeners"
+DECAYED = "decayed"
 MODEL = "model_name"
 RANK = "rank"
 SCORE = "score"
 FEATURES = "features"
+SIMILAR_TRACK = "similar_track"
+SIMILARITY = "similarity"
+
+# A personal list in one row: its tracks, best first, and their scores.
+TRACKS = "tracks"
+SCORES = "scores"

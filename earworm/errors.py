@@ -1,6 +1,10 @@
 """Errors that callers of the library may want to tell apart."""
 
 
+class SettingsError(ValueError):
+    """A setting is missing or has a value that cannot work."""
+
+
 class MissingColumnError(ValueError):
     """An input table lacks a column that the job needs."""
 

@@ -3,13 +3,13 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Scores that agree to this many decimals tie, so the order of a floating-point sum decides no rank.
-DECIMALS = 9
+# Scores are compared at nine decimals, so that the order of a floating-point sum decides no rank.
+TIE_WIDTH = 1e-9
 
 
 def comparable(score: Column | str) -> Column:
     """What to sort by instead of `score`: the score in whole units of its last compared decimal."""
-    return F.rint((F.col(score) if isinstance(score, str) else score) * 10.0**DECIMALS)
+    return F.rint((F.col(score) if isinstance(score, str) else score) / TIE_WIDTH)
 
 
 def is_finite(number: Column) -> Column:
@@ -26,11 +26,18 @@ def min_max_scaled(value: Column, low: Column, high: Column) -> Column:
     return F.coalesce(F.try_divide(value - low, high - low), F.lit(1.0))
 
 
-def is_usable_vector(vector: Column, length: int) -> Column:
+def is_usable_vector(vector: str, length: int) -> Column:
     """Whether `vector` holds exactly `length` finite numbers."""
     return (F.size(vector) == length) & F.forall(vector, is_finite)
 
 
-def vector_length(vector: Column) -> Column:
+def vector_length(vector: str) -> Column:
     """The Euclidean length, in double precision."""
-    return F.sqrt(F.aggregate(vector.cast("array<double>"), F.lit(0.0), lambda total, x: total + x * x))
+    return F.sqrt(F.aggregate(F.col(vector).cast("array<double>"), F.lit(0.0), lambda total, x: total + x * x))
+
+
+def unit_vector(vector: str) -> Column:
+    """`vector` scaled to length 1, in double precision. A vector of zeros stays as it is."""
+    # The length is repeated because an expression inside a lambda is computed anew for every element.
+    lengths = F.array_repeat(vector_length(vector), F.size(vector))
+    return F.zip_with(F.col(vector).cast("array<double>"), lengths, ratio_or_zero)

@@ -12,8 +12,12 @@ def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 def to_vectors(matrix: np.ndarray, dtype: type) -> pa.Array:
     """The rows of a matrix as a column of lists."""
-    rows, width = matrix.shape
-    return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, matrix.astype(dtype).ravel())
+    return to_lists(matrix.astype(dtype).ravel(), np.full(*matrix.shape))
+
+
+def to_lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.Array:
+    """`values` cut into consecutive lists of the given lengths."""
+    return pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)).astype(np.int32), values)
 
 
 def list_lengths(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:

@@ -19,7 +19,7 @@ def _unpack(lists: pa.ChunkedArray):
     return list_lengths(lists), codes, tracks.dictionary.to_numpy(), listeners
 
 
-def shared_listeners(tile: pa.Table, n: int, min_shared: int, whole_up_to: int, decimals: int) -> pa.Table:
+def shared_listeners(tile: pa.Table, n: int, min_shared: int, whole_up_to: int, tie_width: float) -> pa.Table:
     """Count over rows, one per user, how often each of their `anchors` meets each of their `others`.
 
     An anchor with at most `whole_up_to` listeners has them all here, so its counts are final and
@@ -61,7 +61,7 @@ def shared_listeners(tile: pa.Table, n: int, min_shared: int, whole_up_to: int,
         kept = kept[anchor_tracks[a[kept]] != other_tracks[b[kept]]]
         a, b, shared = a[kept], b[kept], shared[kept]
         similarity = shared / np.sqrt(anchor_listeners[a].astype(np.float64) * other_listeners[b])
-        order = np.lexsort((other_tracks[b], -np.rint(similarity * 10.0**decimals), a))
+        order = np.lexsort((other_tracks[b], -np.rint(similarity / tie_width), a))
         order = order[(ranges(0, np.bincount(a)) < n) | ~whole[a]]
         results.append(
             pa.table(

@@ -1,116 +1,97 @@
-"""The highest dot products between the query vectors and the item vectors of one tile."""
+"""The highest dot products between the query vectors and the track vectors of one tile."""
+
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from earworm.kernels.arrays import list_lengths, positions_by_value, to_matrix
-
-_BAND_ITEMS = 1024
-_SCORES_AT_ONCE = 1 << 19
+from earworm.kernels.arrays import list_lengths, ranges, to_lists, to_matrix, to_vectors
 
+_QUERIES_AT_ONCE = 128
+_TRACKS_AT_ONCE = 2048
+# Below every real score, and above the minus infinity that stands for a barred track.
+_LOWEST = np.finfo(np.float64).min
 
-def best_items(queries: pa.Table, items: pa.Table, decimals: int | None) -> pa.Table:
-    """Query, rank, item and score of each query's `wanted` best items, ties to the smaller item.
 
-    A query may list items that are `barred` for it, and `cells`: then only items whose `cell` is
-    listed compete. Items are met in groups, and a query skips a group whose longest vector is too
-    short to beat its results so far, which by the Cauchy-Schwarz inequality loses nothing.
-    """
-    items = items.sort_by("item")
-    item_vectors = to_matrix(items["features"])
-    lengths = np.linalg.norm(item_vectors, axis=1)
-    if "cells" in queries.column_names:
-        members = positions_by_value(items["cell"].to_numpy())
-    else:
-        members = dict(enumerate(np.array_split(np.argsort(-lengths), -(-len(items) // _BAND_ITEMS))))
-    groups = {cell: (own, item_vectors[own].T, lengths[own].max()) for cell, own in members.items()}
-    widest = max(map(len, members.values()))
-
-    barred = list_lengths(queries["barred"]) if "barred" in queries.column_names else 0
-    depths = np.minimum(queries["wanted"].to_numpy() + barred, len(items))
-    pending, results = np.argsort(-depths, kind="stable"), []
-    while len(pending):
-        depth = int(depths[pending[0]])
-        taken, pending = np.split(pending, [max(1, _SCORES_AT_ONCE // (depth + widest))])
-        batch = queries.take(taken)
-        vectors = to_matrix(batch["features"])
-        leaders = _leaders(vectors, groups, _probing(batch), depth, decimals)
-        results.append(_ranked(batch, items["item"], leaders, _scores(vectors, item_vectors, leaders), decimals))
-    return pa.concat_tables(results)
+class _Finds(NamedTuple):
+    """Parallel arrays: the row of a query, the place of a track in key order, and their score."""
 
+    rows: np.ndarray
+    places: np.ndarray
+    scores: np.ndarray
 
-def _probing(queries: pa.Table) -> dict[int, np.ndarray] | None:
-    """For each cell the queries that list it; None if every query meets every item."""
-    if "cells" not in queries.column_names:
-        return None
-    owners = np.repeat(np.arange(len(queries)), list_lengths(queries["cells"]))
-    return {cell: owners[at] for cell, at in positions_by_value(pc.list_flatten(queries["cells"]).to_numpy()).items()}
 
+def best_tracks(queries: pa.Table, tracks: pa.Table, tie_width: float) -> pa.Table:
+    """The `tracks` and `scores` of each query's `wanted` best that are not `barred`, ties to the smaller key.
 
-def _comparable(scores: np.ndarray, decimals: int | None) -> np.ndarray:
-    return scores if decimals is None else np.rint(scores * 10.0**decimals)
+    Tracks are met longest vector first. A query drops out once the rest are too short to enter its
+    list, which by the Cauchy-Schwarz inequality loses nothing.
+    """
+    tracks = tracks.sort_by("key")
+    keys, vectors = tracks["key"].combine_chunks(), to_matrix(tracks["features"])
+    lengths = np.linalg.norm(vectors, axis=1)
+    order = np.argsort(-lengths)
+    starts = range(0, len(order), _TRACKS_AT_ONCE)
+    bands = [(own, vectors[own].T, lengths[own[0]]) for own in np.split(order, starts[1:])]
+    barred_places = pc.index_in(pc.list_flatten(queries["barred"]), keys.take(order)).combine_chunks()
+    barred = to_lists(barred_places, list_lengths(queries["barred"]))
+
+    results = []
+    for first in range(0, len(queries), _QUERIES_AT_ONCE):
+        batch = queries.slice(first, _QUERIES_AT_ONCE)
+        asking, wanted = to_matrix(batch["features"]), batch["wanted"].to_numpy()
+        rows, places, _ = _search(asking, wanted, barred.slice(first, len(batch)), bands, tie_width)
+        # Summed in one fixed order, a pair scores exactly the same in any tile and either way round.
+        counts = np.bincount(rows, minlength=len(batch))
+        chosen = np.split(places, np.cumsum(counts)[:-1])
+        scores = np.concatenate([(vectors[own] * vector).sum(axis=1) for vector, own in zip(asking, chosen)])
+        best = _leaders([_Finds(rows, places, scores)], wanted, tie_width)
+        lists = {"tracks": to_lists(keys.take(best.places), counts), "scores": to_lists(best.scores, counts)}
+        results.append(pa.table({"query": batch["query"], "wanted": batch["wanted"], **lists}))
+    return pa.concat_tables(results)
 
 
-def _leaders(vectors: np.ndarray, groups: dict, probing: dict | None, depth: int, decimals: int | None) -> np.ndarray:
-    """The positions of each query's `depth` best items, in no order and padded with -1."""
-    leaders = np.full((len(vectors), depth), -1)
-    leading = np.full((len(vectors), depth), -np.inf)
-    floor = leading[:, 0].copy()
+def _search(vectors: np.ndarray, wanted: np.ndarray, barred: pa.Array, bands: list, tie_width: float) -> _Finds:
+    """Go through the bands, keeping whatever reaches a query's `floor`: the last score of its list so far."""
+    barred_rows = np.repeat(np.arange(len(vectors)), list_lengths(barred))
+    barred_bands, barred_columns = np.divmod(pc.list_flatten(barred).fill_null(-1).to_numpy(), _TRACKS_AT_ONCE)
     reach = np.linalg.norm(vectors, axis=1) * (1 + 1e-12)
-    for cell, (members, columns, longest) in groups.items():
-        rows = np.arange(len(vectors)) if probing is None else probing.get(cell, np.arange(0))
-        rows = rows[_comparable(reach[rows] * longest, decimals) >= floor[rows]]
-        fresh = _comparable(vectors[rows] @ columns, decimals)
-        improving = fresh.max(axis=1) >= floor[rows]
-        rows = rows[improving]
-        scores = np.hstack([leading[rows], fresh[improving]])
-        positions = np.hstack([leaders[rows], np.broadcast_to(members, (len(rows), len(members)))])
-        chosen = np.argpartition(scores, -depth, axis=1)[:, -depth:]
-        cut = np.take_along_axis(scores, chosen, axis=1).min(axis=1)
-        for row in np.flatnonzero(np.isfinite(cut) & ((scores >= cut[:, None]).sum(axis=1) > depth)):
-            tied = np.flatnonzero(scores[row] >= cut[row])
-            chosen[row] = tied[np.lexsort((positions[row, tied], -scores[row, tied]))[:depth]]
-        leaders[rows] = np.take_along_axis(positions, chosen, axis=1)
-        leading[rows] = np.take_along_axis(scores, chosen, axis=1)
-        floor[rows] = cut
-    return leaders
-
-
-def _scores(vectors: np.ndarray, item_vectors: np.ndarray, leaders: np.ndarray) -> np.ndarray:
-    """The leaders' scores, summed in one fixed order, so a pair scores the same in any tile and either way."""
-    return np.array([(item_vectors[own] * vector).sum(axis=1) for vector, own in zip(vectors, leaders)])
-
-
-def _ranked(
-    queries: pa.Table, items: pa.ChunkedArray, leaders: np.ndarray, scores: np.ndarray, decimals: int | None
-) -> pa.Table:
-    order = np.lexsort((leaders, -_comparable(scores, decimals)), axis=1)
-    leaders, scores = np.take_along_axis(leaders, order, axis=1), np.take_along_axis(scores, order, axis=1)
-    allowed = leaders >= 0
-    if "barred" in queries.column_names:
-        offsets = np.arange(len(queries)) * len(items)
-        barred = pc.index_in(pc.list_flatten(queries["barred"]), items).fill_null(-1).to_numpy()
-        pairs = np.repeat(offsets, list_lengths(queries["barred"])) + barred
-        allowed &= ~np.isin(offsets[:, None] + leaders, pairs[barred >= 0])
-    ranks = np.cumsum(allowed, axis=1, dtype=np.int32)
-    rows, columns = np.nonzero(allowed & (ranks <= queries["wanted"].to_numpy()[:, None]))
-    return pa.table(
-        {
-            "query": queries["query"].take(rows),
-            "wanted": queries["wanted"].take(rows),
-            "rank": ranks[rows, columns],
-            "item": items.take(leaders[rows, columns]),
-            "score": scores[rows, columns],
-        }
-    )
-
-
-def nearest_centres(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """For each vector the centre at the least Euclidean distance."""
-    return np.argmax(vectors @ centres.T - (centres**2).sum(axis=1) / 2, axis=1)
-
-
-def promising_centres(vectors: np.ndarray, centres: np.ndarray, n: int) -> np.ndarray:
-    """For each vector the `n` centres with the highest dot product, best first."""
-    return np.argsort(-(vectors @ centres.T), axis=1, kind="stable")[:, :n]
+    floor, depth, pile = np.full(len(vectors), _LOWEST), wanted.max(), []
+    for band, (places, columns, longest) in enumerate(bands):
+        is_active = reach * longest >= floor - tie_width
+        active = np.flatnonzero(is_active)
+        if not len(active):
+            break
+        scores = vectors[active] @ columns
+        here = (barred_bands == band) & is_active[barred_rows]
+        scores[np.searchsorted(active, barred_rows[here]), barred_columns[here]] = -np.inf
+        if band == 0 and depth < len(places):
+            floor = np.maximum(floor, np.partition(scores, -depth, axis=1)[:, -depth])
+        rows, at = np.divmod(np.flatnonzero(scores >= floor[active, None] - tie_width), len(places))
+        pile.append(_Finds(active[rows], places[at], scores[rows, at]))
+        if sum(len(finds.rows) for finds in pile) > 2 * wanted.sum():
+            best = _leaders(pile, wanted, tie_width)
+            last = ranges(1, np.bincount(best.rows)) == wanted[best.rows]
+            floor[best.rows[last]], pile = best.scores[last], [best]
+    return _leaders(pile, wanted, tie_width)
+
+
+def _leaders(pile: list[_Finds], wanted: np.ndarray, tie_width: float) -> _Finds:
+    """Each query's `wanted` best finds, query by query and best first."""
+    rows, places, scores = map(np.concatenate, zip(*pile))
+    order = np.lexsort((places, -(np.rint(scores / tie_width) if tie_width else scores), rows))
+    order = order[ranges(0, np.bincount(rows)) < wanted[rows[order]]]
+    return _Finds(rows[order], places[order], scores[order])
+
+
+def with_nearest_centre(tracks: pa.RecordBatch, centres: np.ndarray) -> pa.Table:
+    """Add `shard`: the centre at the least Euclidean distance."""
+    nearest = np.argmax(to_matrix(tracks["features"]) @ centres.T - (centres**2).sum(axis=1) / 2, axis=1)
+    return pa.table(tracks).append_column("shard", pa.array(nearest, pa.int32()))
+
+
+def with_promising_centres(queries: pa.RecordBatch, centres: np.ndarray, n: int) -> pa.Table:
+    """Add `shards`: the `n` centres with the highest dot product, best first."""
+    promising = np.argsort(-(to_matrix(queries["features"]) @ centres.T), axis=1, kind="stable")[:, :n]
+    return pa.table(queries).append_column("shards", to_vectors(promising, np.int32))

@@ -1,68 +1,96 @@
-"""Implicit-feedback least squares for the rows of one tile (Hu, Koren and Volinsky, 2008).
+"""Implicit-feedback least squares for the keys of one tile (Hu, Koren and Volinsky, 2008).
 
-A row that met n columns, with vectors Y and confidence weights w, gets the vector x that solves
+A key that met n partners, with vectors Y and confidence weights w, gets the vector x that solves
 
     (G + n * reg * I + Y' diag(w) Y) x = Y' (1 + w)
 
-where G is the Gram matrix of the vectors of all columns, met or not.
+where G is the Gram matrix of the vectors of all possible partners, met or not. `pairs` has the
+columns `key`, `partner`, `partner_tile` and `weight`; `fixed` has a row for each of `partners`.
 """
 
+import math
+
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from earworm.kernels.arrays import positions_by_value, starts_of, to_matrix, to_vectors
+from earworm.kernels.arrays import positions_by_value, starts_of, to_lists, to_matrix, to_vectors
 
-_PAIRS_AT_ONCE = 4096
+_PAIRS_AT_ONCE = 1024
 
 
-def _runs(pairs: pa.Table, fixed: pa.Table):
-    """The distinct rows and their numbers of pairs; then by row the pairs' places in `fixed` and weights."""
-    rows = pairs["row"].combine_chunks().dictionary_encode()
-    codes = rows.indices.to_numpy()
-    order = np.argsort(codes, kind="stable")
-    places = pc.index_in(pairs["column"], fixed["column"]).to_numpy()
-    return rows.dictionary, np.bincount(codes), places[order], pairs["weight"].to_numpy()[order]
+def random_vectors(pairs: pa.Table, rank: int, seed: int) -> pa.Table:
+    """For every key a unit vector that depends only on the key and the seed, and its partners' `tiles`."""
+    keys = pc.unique(pairs["key"])
+    hashes = pd.util.hash_array(keys.to_numpy(zero_copy_only=False))
+    vectors = np.array([np.random.default_rng([seed, own]).standard_normal(rank) for own in hashes.tolist()])
+    return _addressed(keys, vectors / np.linalg.norm(vectors, axis=1, keepdims=True), pairs)
 
 
-def solve_rows(pairs: pa.Table, fixed: pa.Table, gram: np.ndarray, reg: float) -> pa.Table:
-    """The vector of every row whose pairs are all in this tile.
+def best_vectors(pairs: pa.Table, partners: pa.Array, fixed: np.ndarray, gram: np.ndarray, reg: float) -> pa.Table:
+    """For every key, all of whose pairs must be here, its solution and its partners' `tiles`.
 
     In the eigenbasis of G the first two terms are a diagonal D, and the push-through identity gives
     x = D⁻¹ Y' (I + diag(w) Y D⁻¹ Y')⁻¹ (1 + w). That is a system of size n instead of the rank,
-    and most rows have few pairs. Rows with equally many are solved together.
+    and most keys have few pairs. Keys with equally many are solved together.
     """
-    rows, sizes, places, weights = _runs(pairs, fixed)
+    keys, sizes, places, weights = _runs(pairs, partners)
     spectrum, basis = np.linalg.eigh(gram)
-    vectors, rank, starts = to_matrix(fixed["features"]) @ basis, len(gram), starts_of(sizes)
-    solved = np.empty((len(rows), rank))
+    rotated, rank, starts = fixed @ basis, len(gram), starts_of(sizes)
+    solved = np.empty((len(keys), rank))
     for n, alike in positions_by_value(sizes).items():
         diagonal = np.maximum(spectrum, 0) + n * reg
-        for batch in np.array_split(alike, min(len(alike), -(-len(alike) * n // _PAIRS_AT_ONCE))):
+        step = math.ceil(_PAIRS_AT_ONCE / n)
+        for first in range(0, len(alike), step):
+            batch = alike[first : first + step]
             own = starts[batch, None] + np.arange(n)
-            y, w = vectors[places[own]], weights[own][:, :, None]
+            y, w = rotated[places[own]], weights[own][:, :, None]
             if n < rank:
-                scaled = (y / diagonal).swapaxes(1, 2)
+                scaled = (y * (1 / diagonal)).swapaxes(1, 2)
                 x = scaled @ np.linalg.solve(np.eye(n) + w * (y @ scaled), 1 + w)
             else:
                 across = y.swapaxes(1, 2)
                 x = np.linalg.solve(np.diag(diagonal) + across @ (w * y), across @ (1 + w))
             solved[batch] = x[:, :, 0]
-    return pa.table({"row": rows, "features": to_vectors(solved @ basis.T, np.float32)})
+    return _addressed(keys, solved @ basis.T, pairs)
 
 
-def partial_systems(pairs: pa.Table, fixed: pa.Table, reg: float) -> pa.Table:
-    """For rows whose pairs span tiles: this tile's terms of the system without G, right side last."""
-    rows, sizes, places, weights = _runs(pairs, fixed)
-    vectors, systems = to_matrix(fixed["features"]), []
+def partial_systems(pairs: pa.Table, partners: pa.Array, fixed: np.ndarray, reg: float) -> pa.Table:
+    """For keys whose pairs span tiles: this tile's `terms` of the system without G, right side last."""
+    keys, sizes, places, weights = _runs(pairs, partners)
+    systems = []
     for start, n in zip(starts_of(sizes), sizes):
-        y, w = vectors[places[start : start + n]], weights[start : start + n]
+        y, w = fixed[places[start : start + n]].astype(np.float64), weights[start : start + n]
         systems.append(np.vstack([n * reg * np.eye(y.shape[1]) + y.T @ (w[:, None] * y), (1 + w) @ y]).ravel())
-    return pa.table({"row": rows, "terms": to_vectors(np.array(systems), np.float64)})
+    return pa.table({"key": keys, "terms": to_vectors(np.array(systems), np.float64)})
 
 
-def solve_systems(systems: pa.RecordBatch, gram: np.ndarray) -> pa.RecordBatch:
-    """The vectors of rows whose `partial_systems` have been summed."""
+def solve_systems(systems: pa.RecordBatch, gram: np.ndarray) -> pa.Table:
+    """The vectors of keys whose `partial_systems` have been summed."""
     terms = to_matrix(systems["terms"]).reshape(len(systems), len(gram) + 1, len(gram))
     solved = np.linalg.solve(gram + terms[:, :-1], terms[:, -1, :, None])[:, :, 0]
-    return pa.record_batch({"row": systems["row"], "features": to_vectors(solved, np.float32)})
+    return pa.table({"key": systems["key"], "features": to_vectors(solved, np.float32)})
+
+
+def gram_terms(vectors: pa.RecordBatch) -> pa.Table:
+    """The sum of the outer products of `features` with themselves, flattened into one row of `terms`."""
+    matrix = to_matrix(vectors["features"])
+    return pa.table({"terms": [(matrix.T @ matrix).ravel()]})
+
+
+def _runs(pairs: pa.Table, partners: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys and their numbers of pairs; then key by key the pairs' places in `partners` and weights."""
+    keys = pairs["key"].combine_chunks().dictionary_encode()
+    codes = keys.indices.to_numpy()
+    order = np.argsort(codes)
+    places = pc.index_in(pairs["partner"], partners).to_numpy()
+    return keys.dictionary, np.bincount(codes), places[order], pairs["weight"].to_numpy()[order]
+
+
+def _addressed(keys: pa.Array, vectors: np.ndarray, pairs: pa.Table) -> pa.Table:
+    stride = pc.max(pairs["partner_tile"]).as_py() + 1
+    codes = pc.index_in(pairs["key"], keys).to_numpy().astype(np.int64)
+    senders, tiles = np.divmod(np.sort(pd.unique(codes * stride + pairs["partner_tile"].to_numpy())), stride)
+    addresses = to_lists(tiles.astype(np.int32), np.bincount(senders))
+    return pa.table({"key": keys, "features": to_vectors(vectors, np.float32), "tiles": addresses})

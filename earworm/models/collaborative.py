@@ -1,44 +1,24 @@
 """The recommender that learns taste from listen counts by implicit-feedback matrix factorisation."""
 
-import math
 from collections.abc import Iterator
 from itertools import islice
-from typing import NamedTuple
 
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earworm.columns import FEATURES, LISTENS, RANK, SCORE, TRACK, USER
+from earworm.columns import FEATURES, LISTENS, RANK, SCORE, SIMILAR_TRACK, SIMILARITY, TRACK, USER
 from earworm.errors import NotTrainedError
-from earworm.functions.scores import ratio_or_zero, vector_length
-from earworm.operators import requests as list_requests
-from earworm.operators.colisten import SIMILAR_TRACK, SIMILARITY
-from earworm.operators.factors import SideSolver, random_vector
-from earworm.operators.matrix import TRACK_IDX, USER_IDX, MatrixIndex
-from earworm.operators.requests import WANTED
-from earworm.operators.retrieval import ITEM, QUERY, self_pairs, top_scoring
-from earworm.operators.skew import find_hot_keys, lookup
+from earworm.functions.scores import unit_vector
+from earworm.operators.factors import WEIGHT, Factorisation, Factors
+from earworm.operators.ranking import as_rows
+from earworm.operators.requests import WANTED, answer_from_lists, wanted_lengths
+from earworm.operators.retrieval import QUERY, top_scoring, without_self
+from earworm.operators.skew import lookup
 from earworm.settings import CollaborativeSettings, TrainingSettings
 from earworm.sources import tables
-from earworm.sources.scratch import materialize, materialize_counted
+from earworm.sources.scratch import materialize
 
-STRENGTH = "strength"
-
-# MLlib takes strengths in single precision, where a smaller one would turn into "never heard".
-_LEAST_STRENGTH = 1e-30
-# MLlib numbers users and tracks with 32-bit integers; there are no more of either than of pairs.
-_MAX_MLLIB_PAIRS = 2**31 - 1
-_MIN_PAIRS_PER_BLOCK = 2_000
-_MAX_PAIRS_PER_BLOCK = 5_000_000
-_MAX_BLOCKS = 500
-
-
-class Factors(NamedTuple):
-    """The `features` vectors of users and of tracks, under their original ids."""
-
-    users: DataFrame
-    tracks: DataFrame
+_SAVED_AS = "collaborative_model.parquet"
 
 
 class CollaborativeModel:
@@ -61,120 +41,73 @@ class CollaborativeModel:
         return self._factors
 
     def fit(self, matrix: DataFrame, strength: str = LISTENS) -> "CollaborativeModel":
-        """Fit to the pairs of user and track whose column `strength` is positive.
-
-        MLlib does the work if it can. It gathers the vectors of a track's whole audience, or of a
-        user's whole history, in one task, so a matrix with hot keys is fitted by `iterate` instead.
-        """
-        pairs, n_pairs = materialize_counted(_positive_pairs(matrix, strength))
-        if 0 < n_pairs <= _MAX_MLLIB_PAIRS and not any(find_hot_keys(pairs, [side]) for side in (TRACK, USER)):
-            self._factors = self._fit_with_mllib(pairs, n_pairs)
-        else:
-            *_, self._factors = islice(self._alternate(pairs), self.settings.max_iter if n_pairs else 1)
+        """Fit to the distinct pairs of user and track whose column `strength` is positive."""
+        self._factors = next(self._factorisation(matrix, strength).alternate(self.seed, self.settings.max_iter))
         return self
 
     def iterate(self, matrix: DataFrame, strength: str = LISTENS) -> Iterator["CollaborativeModel"]:
         """The model after each iteration, up to `max_iter`. An iteration runs only when it is asked for."""
-        pairs = materialize(_positive_pairs(matrix, strength))
-        for factors in islice(self._alternate(pairs), self.settings.max_iter):
+        for factors in islice(self._factorisation(matrix, strength).alternate(self.seed, 1), self.settings.max_iter):
             yield CollaborativeModel(self.settings, self.seed, factors)
 
-    def predict(self, n: int | None = None, users: DataFrame | None = None, heard: DataFrame | None = None) -> DataFrame:
-        """User, rank, track and score of the `n` best tracks of every fitted user, or of those in `users`.
+    def lists(self, n: int | None = None, users: DataFrame | None = None, heard: DataFrame | None = None) -> DataFrame:
+        """The `n` best `tracks` and their `scores`, as arrays, of every fitted user or of those in `users`.
 
         Pairs of user and track in `heard` are passed over, without making any list shorter.
         """
         queries = self.factors.users
         if users is not None:
-            queries = materialize(queries.join(users.select(USER).distinct(), USER, "left_semi"))
+            queries = queries.join(users.select(USER).distinct(), USER, "left_semi")
         return self._lists(queries, self.settings.n_recommendations if n is None else n, heard)
 
+    def predict(
+        self, n: int | None = None, users: DataFrame | None = None, heard: DataFrame | None = None
+    ) -> DataFrame:
+        """Like `lists`, with a row of user, rank, track and score per entry."""
+        return as_rows(self.lists(n, users, heard))
+
     def answer(self, requests: DataFrame) -> DataFrame:
         """A list for each request of a fitted user. A user is scored once, for their longest request."""
-        wanted = list_requests.wanted_lengths(requests, self.settings.n_recommendations, self.factors.tracks.count())
-        queries = materialize(self.factors.users.join(wanted.groupBy(USER).agg(F.max(WANTED).alias(WANTED)), USER))
-        longest = queries.agg(F.max(WANTED)).first()[0] or 1
-        answerable = lookup(wanted, queries.select(USER), USER, "left_semi")
-        return list_requests.answer(answerable, materialize(self._lists(queries, longest)))
+        users, tracks = self.factors
+        named = requests.where(F.col(USER).isNotNull())
+        wanted = materialize(wanted_lengths(named, self.settings.n_recommendations, tracks.count()))
+        queries = users.join(wanted.groupBy(USER).agg(F.max(WANTED).alias(WANTED)), USER)
+        longest = wanted.agg(F.max(WANTED)).first()[0] or 1
+        return answer_from_lists(wanted, self._lists(queries, longest))
 
     def similar_tracks(self, n: int) -> DataFrame:
         """Each track's `n` nearest others by the cosine of their vectors."""
-        unit = F.transform(FEATURES, lambda x: ratio_or_zero(x.cast("double"), F.col("length")))
-        directions = materialize(
-            self.factors.tracks.withColumn("length", vector_length(F.col(FEATURES))).select(
-                TRACK, F.when(F.col("length").isNotNull(), unit).alias(FEATURES)
-            )
-        )
-        queries = directions.withColumnRenamed(TRACK, QUERY)
-        nearest = top_scoring(queries, directions.withColumnRenamed(TRACK, ITEM), n, self_pairs(queries))
+        directions = materialize(self.factors.tracks.withColumn(FEATURES, unit_vector(FEATURES)))
+        nearest = without_self(top_scoring(directions.withColumnRenamed(TRACK, QUERY), directions, n + 1), n)
         cosine = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), SCORE))
-        return nearest.select(F.col(QUERY).alias(TRACK), RANK, F.col(ITEM).alias(SIMILAR_TRACK), cosine.alias(SIMILARITY))
+        return as_rows(nearest).select(QUERY, RANK, TRACK, cosine).toDF(TRACK, RANK, SIMILAR_TRACK, SIMILARITY)
 
     def fold_in(self, matrix: DataFrame, strength: str = LISTENS) -> DataFrame:
         """Vectors for the unfitted users of `matrix` who played a fitted track. The model stays as it is."""
         users, tracks = self.factors
-        pairs = materialize(_positive_pairs(matrix, strength))
+        pairs = materialize(matrix)
         newcomers = lookup(pairs, users.select(USER), USER, "left_anti")
-        usable = materialize(lookup(newcomers, tracks.select(TRACK), TRACK, "left_semi", profile=pairs))
-        return self._solver(usable, USER, TRACK).solve(tracks)
+        usable = lookup(newcomers, tracks.select(TRACK), TRACK, "left_semi", profile=pairs)
+        return self._factorisation(usable, strength).users_for(tracks)
 
-    def save(self, path: str) -> None:
-        """Write both sides, with their original ids, as one table, so that they are replaced together."""
-        tables.save(self.factors.users.unionByName(self.factors.tracks, allowMissingColumns=True), path)
+    def save(self, folder: str) -> None:
+        """Write both sides into `folder` as one table, so that they are replaced together."""
+        users, tracks = self.factors
+        tables.save(users.unionByName(tracks, allowMissingColumns=True), f"{folder}/{_SAVED_AS}")
 
-    def load(self, spark: SparkSession, path: str) -> "CollaborativeModel":
+    def load(self, spark: SparkSession, folder: str) -> "CollaborativeModel":
+        path = f"{folder}/{_SAVED_AS}"
         if not tables.is_saved(spark, path):
-            raise NotTrainedError(f"There is no trained collaborative model at {path}")
+            raise NotTrainedError(f"There is no trained collaborative model in {folder}")
         saved = tables.load(spark, path)
-        self._factors = Factors(*(saved.where(F.col(side).isNotNull()).select(side, FEATURES) for side in (USER, TRACK)))
+        self._factors = Factors(*(saved.select(side, FEATURES).dropna(subset=side) for side in (USER, TRACK)))
         return self
 
     def _lists(self, queries: DataFrame, n: int, heard: DataFrame | None = None) -> DataFrame:
-        names = {USER: QUERY, TRACK: ITEM}
-        barred = None if heard is None else heard.select(USER, TRACK).withColumnsRenamed(names)
-        best = top_scoring(queries.withColumnsRenamed(names), self.factors.tracks.withColumnsRenamed(names), n, barred)
-        return best.withColumnsRenamed({QUERY: USER, ITEM: TRACK})
-
-    def _fit_with_mllib(self, pairs: DataFrame, n_pairs: int) -> Factors:
-        busy = min(pairs.sparkSession.sparkContext.defaultParallelism, n_pairs // _MIN_PAIRS_PER_BLOCK, _MAX_BLOCKS)
-        blocks = max(1, busy, math.ceil(n_pairs / _MAX_PAIRS_PER_BLOCK))
-        # Blocks take indexes in turn, so numbering by frequency gives each an even share of the work.
-        index = MatrixIndex.of(pairs)
-        fitted = ALS(
-            implicitPrefs=True,
-            rank=self.settings.rank,
-            regParam=self.settings.reg_param,
-            alpha=self.settings.alpha,
-            maxIter=self.settings.max_iter,
-            seed=self.seed,
-            userCol=USER_IDX,
-            itemCol=TRACK_IDX,
-            ratingCol=STRENGTH,
-            numUserBlocks=blocks,
-            numItemBlocks=blocks,
-            checkpointInterval=5,
-        ).fit(index.encode(pairs))
-
-        def named(vectors: DataFrame, dictionary: DataFrame, number: str, name: str) -> DataFrame:
-            return materialize(vectors.join(dictionary, F.col("id") == F.col(number)).select(name, FEATURES))
-
-        return Factors(
-            named(fitted.userFactors, index.users, USER_IDX, USER), named(fitted.itemFactors, index.tracks, TRACK_IDX, TRACK)
-        )
-
-    def _solver(self, pairs: DataFrame, side: str, other: str) -> SideSolver:
-        weight = self.settings.alpha * F.col(STRENGTH)
-        return SideSolver(pairs, side, other, weight, self.settings.rank, self.settings.reg_param)
-
-    def _alternate(self, pairs: DataFrame) -> Iterator[Factors]:
-        for_tracks, for_users = self._solver(pairs, TRACK, USER), self._solver(pairs, USER, TRACK)
-        users = pairs.select(USER).distinct().withColumn(FEATURES, random_vector(USER, self.settings.rank, self.seed))
-        while True:
-            tracks = materialize(for_tracks.solve(users))
-            users = materialize(for_users.solve(tracks))
-            yield Factors(users, tracks)
-
-
-def _positive_pairs(matrix: DataFrame, strength: str) -> DataFrame:
-    value = F.greatest(F.col(strength).cast("double"), F.lit(_LEAST_STRENGTH))
-    return matrix.where(F.col(strength) > 0).select(USER, TRACK, value.alias(STRENGTH))
+        barred = None if heard is None else heard.select(F.col(USER).alias(QUERY), TRACK)
+        best = top_scoring(queries.withColumnRenamed(USER, QUERY), self.factors.tracks, n, barred)
+        return best.withColumnRenamed(QUERY, USER)
+
+    def _factorisation(self, matrix: DataFrame, strength: str) -> Factorisation:
+        pairs = matrix.where(F.col(strength) > 0).withColumn(WEIGHT, self.settings.alpha * F.col(strength))
+        return Factorisation(pairs, self.settings.rank, self.settings.reg_param)

@@ -3,14 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earworm.columns import LISTENS, RANK
+from earworm.columns import RANK
 from earworm.errors import NotTrainedError
-from earworm.operators import requests as list_requests
 from earworm.operators.popularity import plain_chart, play_counts
+from earworm.operators.requests import answer_from_chart, wanted_lengths
 from earworm.settings import PopularitySettings
 from earworm.sources import tables
 from earworm.sources.scratch import materialize
 
+_SAVED_AS = "popularity_model.parquet"
+
 
 class PopularityModel:
     """One list of `n_recommendations` tracks, most listens first, ties to the smaller key."""
@@ -31,14 +33,15 @@ class PopularityModel:
 
     def answer(self, requests: DataFrame) -> DataFrame:
         """For each request as much of the list as it asks for, or all of it if it names no length."""
-        chart, length = self.predict().drop(LISTENS), self.settings.n_recommendations
-        return list_requests.answer(list_requests.wanted_lengths(requests, length, length), chart)
+        chart, length = self.predict(), self.settings.n_recommendations
+        return answer_from_chart(wanted_lengths(requests, length, length), chart)
 
-    def save(self, path: str) -> None:
-        tables.save(self.predict(), path)
+    def save(self, folder: str) -> None:
+        tables.save(self.predict(), f"{folder}/{_SAVED_AS}")
 
-    def load(self, spark: SparkSession, path: str) -> "PopularityModel":
+    def load(self, spark: SparkSession, folder: str) -> "PopularityModel":
+        path = f"{folder}/{_SAVED_AS}"
         if not tables.is_saved(spark, path):
-            raise NotTrainedError(f"There is no trained popularity model at {path}")
+            raise NotTrainedError(f"There is no trained popularity model in {folder}")
         self._chart = tables.load(spark, path)
         return self

@@ -11,6 +11,7 @@ from earworm.columns import RECORDING, TRACK, TRACK_ID
 from earworm.functions.identity import track_key
 from earworm.operators.ranking import number_rows
 from earworm.operators.skew import lookup
+from earworm.sources.scratch import materialize
 
 UPDATE_ORDER = ("updated_at", "update_id")
 
@@ -29,6 +30,13 @@ def track_dictionary(tracks: DataFrame) -> DataFrame:
     return number_rows(track_keys(tracks), [TRACK], TRACK_ID)
 
 
+def sparse_track_dictionary(tracks: DataFrame) -> DataFrame:
+    """Every key with a distinct `track_id`, without a global sort. Ids have gaps and differ from run to run."""
+    # A task that runs again must hand out the same ids, and so must see its keys in the same order.
+    keys = track_keys(tracks).sortWithinPartitions(TRACK)
+    return materialize(keys.withColumn(TRACK_ID, F.monotonically_increasing_id()))
+
+
 def track_mapping(tracks: DataFrame) -> DataFrame:
     """Key, recording and id of every row of `tracks`. A row without a key has no id."""
     return lookup(with_track_key(tracks).select(TRACK, RECORDING), track_dictionary(tracks), TRACK, "left")
@@ -43,6 +51,11 @@ def catalogue_of(tracks: DataFrame) -> DataFrame:
     return tracks.where(F.col(RECORDING).isNotNull()).groupBy(RECORDING).agg(F.min(track_key()).alias(TRACK))
 
 
+def numbered_catalogue(tracks: DataFrame) -> DataFrame:
+    """The catalogue with each track's id from `track_dictionary`."""
+    return lookup(catalogue_of(tracks), track_dictionary(tracks), TRACK, profile=with_track_key(tracks))
+
+
 def catalogue_of_mapping(mapping: DataFrame) -> DataFrame:
     """Like `catalogue_of`, from a saved `track_mapping` and with its ids."""
     return (

@@ -13,23 +13,19 @@ from functools import partial
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from earworm.columns import LISTENERS, RANK, TRACK, USER
-from earworm.functions.scores import DECIMALS, comparable
+from earworm import limits
+from earworm.columns import LISTENERS, RANK, SIMILAR_TRACK, SIMILARITY, TRACK, USER
+from earworm.functions.scores import TIE_WIDTH, comparable
 from earworm.kernels.cooccurrence import shared_listeners
 from earworm.operators.ranking import number_rows, top_per_group
 from earworm.operators.skew import lookup
 from earworm.operators.tiles import TILE, block_of, by_tile
 from earworm.sources.scratch import materialize
 
-SIMILAR_TRACK = "similar_track"
-SIMILARITY = "similarity"
 
-
-def colisten_neighbours(matrix: DataFrame, n: int, min_shared: int = 2, tile_entries: int = 4_000_000) -> DataFrame:
-    """Each track's `n` nearest by the cosine of their audiences, among those with `min_shared` listeners.
-
-    `tile_entries` is about how many history entries one task holds.
-    """
+def colisten_neighbours(matrix: DataFrame, n: int, min_shared: int = 2) -> DataFrame:
+    """Each track's `n` nearest by the cosine of their audiences, among those with `min_shared` listeners."""
+    tile_entries = limits.HISTORY_ENTRIES_PER_TILE.of(matrix.sparkSession)
     pairs = materialize(matrix.select(USER, TRACK))
     audiences = pairs.groupBy(TRACK).agg(F.count("*").alias(LISTENERS)).where(F.col(LISTENERS) >= min_shared)
     # Numbers in key order let the tiles break ties without the keys.
@@ -45,7 +41,7 @@ def colisten_neighbours(matrix: DataFrame, n: int, min_shared: int = 2, tile_ent
     n_blocks, n_slices = _tiling(classes, tile_entries, matrix.sparkSession.sparkContext.defaultParallelism)
     block_audience = max(min_shared, math.ceil(sum(users.entries for users in classes) / n_blocks))
 
-    kernel = partial(shared_listeners, n=n, min_shared=min_shared, whole_up_to=block_audience, decimals=DECIMALS)
+    kernel = partial(shared_listeners, n=n, min_shared=min_shared, whole_up_to=block_audience, tie_width=TIE_WIDTH)
     counts = (
         by_tile(_histories_by_tile(materialize(entries), n_blocks, n_slices, block_audience, tile_entries), n_blocks * n_slices)
         .applyInArrow(lambda tile: kernel(tile), "track bigint, other bigint, audiences double, shared bigint")
@@ -97,5 +93,5 @@ def _histories_by_tile(entries: DataFrame, n_blocks: int, n_slices: int, block_a
         .agg(F.collect_list(entry).alias("others"))
         .withColumn("sender", F.explode(F.sequence(F.lit(0), F.col("senders") - 1)))
     )
-    tile = (F.col("block") * n_slices + F.col("slice")).alias(TILE)
+    tile = (F.col("block") * n_slices + F.col("slice")).cast("int").alias(TILE)
     return anchors.join(others.hint("merge"), [USER, "slice", "sender"]).select(tile, "anchors", "others")

@@ -1,8 +1,9 @@
 """Scoring ranked lists against what users really played.
 
-Lists have one row per entry, with `rank` and track; personal lists also have a user. They are first
-*matched* with the truth, which leaves one short row per user and list. Every metric at every
-cut-off then follows from these rows, so the listens are read once and no history is collected.
+A *chart*, shared by all users, has a row per entry with `rank` and track. *Personal lists* have a row
+per user with the array `tracks`. Either is first *matched* with the truth, which leaves one short row
+per user and list. Every metric at every cut-off then follows from these rows, so the listens are
+read once and no history is collected.
 """
 
 from collections.abc import Sequence
@@ -10,12 +11,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from earworm.columns import LISTENS, RANK, RECORDING, TRACK, TRACK_ID, USER
+from earworm.columns import LISTENS, RANK, RECORDING, TRACK, TRACK_ID, TRACKS, USER
 from earworm.functions import metrics
-from earworm.functions.scores import DECIMALS
+from earworm.functions.scores import TIE_WIDTH
 from earworm.operators.catalogue import attach_tracks
 from earworm.operators.cohorts import TRAIN_LISTENS, with_history
-from earworm.operators.expansion import for_each, for_each_distinct
+from earworm.operators.expansion import for_each
+from earworm.operators.skew import lookup
 from earworm.settings import EvaluationSettings
 
 N_TRACKS = "n_tracks"
@@ -31,83 +33,53 @@ def truth_of(test: DataFrame, catalogue: DataFrame, *by: str) -> DataFrame:
     Unmatched listens stay as the null track, so that a user who has no others is still scored.
     """
     listens = test.where(F.col(USER).isNotNull()).select(*by, USER, RECORDING)
-    return attach_tracks(listens, catalogue, keep_unmatched=True).groupBy(*by, USER, TRACK).agg(F.count("*").alias(LISTENS))
+    with_tracks = attach_tracks(listens, catalogue, keep_unmatched=True)
+    return with_tracks.groupBy(*by, USER, TRACK).agg(F.count("*").alias(LISTENS))
 
 
-def truth_arrays(truth: DataFrame) -> DataFrame:
-    """From a truth with `track_id`, per user the sorted id of every listen, as MLlib's evaluators take it.
+def truth_arrays(test: DataFrame, numbered_catalogue: DataFrame) -> DataFrame:
+    """Per user the sorted `track_id` of every listen, as MLlib's evaluators take it.
 
     Replays travel as counts and are spelled out last, in the row that has to hold them.
     """
-    runs = F.sort_array(F.collect_list(F.when(F.col(TRACK_ID).isNotNull(), F.struct(TRACK_ID, LISTENS))))
-    ids = F.flatten(F.transform("runs", lambda run: F.array_repeat(run[TRACK_ID], run[LISTENS].cast("int"))))
+    listens = test.where(F.col(USER).isNotNull()).select(USER, RECORDING)
+    runs = F.sort_array(F.collect_list(F.when(F.col(TRACK_ID).isNotNull(), F.struct(TRACK_ID, "count"))))
+    ids = F.flatten(F.transform("runs", lambda run: F.array_repeat(run[TRACK_ID], run["count"].cast("int"))))
     return (
-        truth.groupBy(USER)
+        attach_tracks(listens, numbered_catalogue, keep_unmatched=True)
+        .groupBy(USER, TRACK_ID)
+        .count()
+        .groupBy(USER)
         .agg(runs.alias("runs"))
         .select(USER, ids.alias("ground_truth"), F.size("runs").cast("bigint").alias(N_TRACKS))
     )
 
 
-def match(truth: DataFrame, lists: DataFrame, k: int, by: Sequence[str] = ()) -> DataFrame:
+def match(
+    truth: DataFrame, lists: DataFrame, k: int, by: Sequence[str] = (), profile: DataFrame | None = None
+) -> DataFrame:
     """One row per `by` columns and user of `truth`, saying how their list of distinct tracks did.
 
     `n_tracks` and `truth_listens` size the truth, `hit_ranks` are the ranks up to `k` that hold one
-    of its tracks, and for personal lists `has_list` says whether there was one.
+    of its tracks, and for personal lists `has_list` says whether there was one. `profile`, the listens
+    that the truth was made from, saves computing the truth a second time to find its hot users.
     """
-    places = lists.where(F.col(RANK) <= k).withColumn("_places", F.array(F.struct(RANK)))
-    return _ranks_where(_match_places(truth, places, by), lambda place: F.lit(True))
-
-
-def match_each(truth: DataFrame, lists: DataFrame, k: int, label: str, labels: DataFrame | Sequence) -> DataFrame:
-    """Like `match` for several lists at once, told apart by column `label`: a row per user and label.
-
-    `labels` gives all values of `label`, or a table that holds them, as some may have no entries.
-    """
-    owner = [USER] if USER in lists.columns else []
-    places = (
-        lists.where(F.col(RANK) <= k).groupBy(*owner, TRACK).agg(F.collect_list(F.struct(RANK, label)).alias("_places"))
-    )
-    matched = _match_places(truth, places, ())
-    if isinstance(labels, DataFrame):
-        matched = for_each_distinct(matched, labels, label)
-    else:
-        matched = for_each(matched, label, labels, lists.schema[label].dataType.simpleString())
-    return _ranks_where(matched, lambda place: place[label] == F.col(label))
-
-
-def _match_places(truth: DataFrame, places: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Gather per user the `_places` that the lists give to the tracks of their truth."""
-    played = F.col(LISTENS).isNotNull() & F.col(TRACK).isNotNull()
+    played = F.col(TRACK).isNotNull()
     totals = [
-        F.count_if(played).alias(N_TRACKS),
+        F.count(TRACK).alias(N_TRACKS),
         F.sum(F.when(played, F.col(LISTENS)).otherwise(0)).alias(TRUTH_LISTENS),
-        F.flatten(F.collect_list(F.when(played, F.col("_places")))).alias("_hits"),
+        F.sort_array(F.collect_list(F.when(F.col(RANK).between(1, k), F.col(RANK)))).alias(HIT_RANKS),
     ]
-    if USER not in places.columns:
-        shared = F.broadcast(places.select(*by, TRACK, "_places"))
-        return truth.join(shared, [*by, TRACK], "left").groupBy(*by, USER).agg(*totals)
-
-    # The outer join keeps entries that miss, so that a list's first entry shows that it exists.
-    opens_list = F.array_contains(F.col("_places")[RANK], 1)
-    return (
-        truth.join(places.select(*by, USER, TRACK, "_places"), [*by, USER, TRACK], "full")
-        .groupBy(*by, USER)
-        .agg(
-            *totals,
-            F.flatten(F.collect_list(F.when(opens_list, F.col("_places")))).alias("_listed"),
-            F.count(LISTENS).alias("_truth_rows"),
-        )
-        .where(F.col("_truth_rows") > 0)
-        .drop("_truth_rows")
-    )
-
-
-def _ranks_where(matched: DataFrame, belongs) -> DataFrame:
-    """Reduce gathered places to those of one list, for which `belongs` holds."""
-    matched = matched.withColumn(HIT_RANKS, F.sort_array(F.filter("_hits", belongs)[RANK]))
-    if "_listed" in matched.columns:
-        matched = matched.withColumn(HAS_LIST, F.exists("_listed", belongs))
-    return matched.drop("_hits", "_listed")
+    if USER in lists.columns:
+        own = lookup(truth, lists.select(*by, USER, TRACKS), [*by, USER], "left", profile, may_broadcast=False)
+        ranked = own.withColumn(RANK, F.array_position(TRACKS, F.col(TRACK)).cast("int"))
+        ranked = ranked.withColumn(HAS_LIST, F.coalesce(F.array_size(TRACKS) > 0, F.lit(False)))
+        totals.append(F.max(HAS_LIST).alias(HAS_LIST))
+    else:
+        # At most `k` rows per chart, whatever the size of the data.
+        charts = F.broadcast(lists.where(F.col(RANK) <= k).select(*by, TRACK, RANK))
+        ranked = truth.join(charts, [*by, TRACK], "left")
+    return ranked.groupBy(USER, *by).agg(*totals)
 
 
 def hits() -> Column:
@@ -115,29 +87,31 @@ def hits() -> Column:
     return F.size(HIT_RANKS).cast("bigint").alias("hits")
 
 
-def with_metrics(matched: DataFrame, longest: int) -> DataFrame:
-    """Add `ndcg` and `ap` at the cut-off in column `k`, at most `longest`. A track is relevant once."""
-    hits = metrics.within(F.col(HIT_RANKS), F.col("k"))
-    relevant = F.least(N_TRACKS, "k")
-    return matched.withColumns(
-        {"ndcg": metrics.ndcg(hits, relevant, longest), "ap": metrics.average_precision(hits, relevant)}
-    )
-
-
-def _means() -> list[Column]:
-    return [F.avg("ndcg").alias("mean_ndcg"), F.avg("ap").alias("mean_ap")]
+def _means(longest: int) -> list[Column]:
+    """Aggregates over matched rows with a cut-off `k` of at most `longest`. A track is relevant once."""
+    kept, relevant = metrics.within(F.col(HIT_RANKS), F.col("k")), F.least(N_TRACKS, "k")
+    return [
+        F.avg(metrics.ndcg(kept, relevant, longest)).alias("mean_ndcg"),
+        F.avg(metrics.average_precision(kept, relevant)).alias("mean_ap"),
+    ]
 
 
 def mean_metrics(matched: DataFrame, k_values: Sequence[int], *by: str) -> DataFrame:
     """`users`, `mean_ndcg` and `mean_ap` per `by` columns and `k`; for personal lists also `users_with_list`."""
     with_list = [F.count_if(HAS_LIST).alias("users_with_list")] if HAS_LIST in matched.columns else []
-    scored = with_metrics(for_each(matched, "k", k_values, "int"), max(k_values))
-    return scored.groupBy(*by, "k").agg(F.count("*").alias("users"), *with_list, *_means())
+    at_each_k = for_each(matched, "k", k_values, "int")
+    return at_each_k.groupBy(*by, "k").agg(F.count("*").alias("users"), *with_list, *_means(max(k_values)))
 
 
-def evaluate(truth: DataFrame, lists: DataFrame, k_values: Sequence[int], by: Sequence[str] = ()) -> DataFrame:
-    """Mean NDCG and MAP of one shared list, or of one list per user, at every cut-off."""
-    return mean_metrics(match(truth, lists, max(k_values), by), k_values, *by)
+def evaluate(
+    truth: DataFrame,
+    lists: DataFrame,
+    k_values: Sequence[int],
+    by: Sequence[str] = (),
+    profile: DataFrame | None = None,
+) -> DataFrame:
+    """Mean NDCG and MAP of a chart, or of personal lists, at every cut-off."""
+    return mean_metrics(match(truth, lists, max(k_values), by, profile), k_values, *by)
 
 
 def cohort_metrics(matched: DataFrame, train: DataFrame, settings: EvaluationSettings, *by: str) -> DataFrame:
@@ -149,9 +123,10 @@ def cohort_metrics(matched: DataFrame, train: DataFrame, settings: EvaluationSet
     cells = F.array(*(cell("all", k) for k in settings.k_values))
     if settings.cold_start.enabled:
         matched = with_history(matched, train)
-        cells = F.when(F.col(TRAIN_LISTENS) == 0, F.array_append(cells, cell("cold_start", settings.k))).otherwise(cells)
-    scored = with_metrics(matched.select("*", F.inline(cells)), max(settings.k_values))
-    return scored.groupBy(*by, COHORT, "k").agg(F.count("*").alias("users"), *_means())
+        with_cold_start = F.array_append(cells, cell("cold_start", settings.k))
+        cells = F.when(F.col(TRAIN_LISTENS) == 0, with_cold_start).otherwise(cells)
+    in_each_cell = matched.select("*", F.inline(cells))
+    return in_each_cell.groupBy(*by, COHORT, "k").agg(F.count("*").alias("users"), *_means(max(settings.k_values)))
 
 
 def with_fallback(personal: DataFrame, shared: DataFrame) -> DataFrame:
@@ -171,11 +146,11 @@ def paired_differences(matched: DataFrame, k: int, label: str) -> DataFrame:
     per_user = scores.groupBy(USER).agg(F.sort_array(F.collect_list(F.struct(label, "ndcg"))).alias("scores"))
     first = per_user.select("scores", F.posexplode("scores").alias("position", "a"))
     pairs = first.select("a", F.explode(F.slice("scores", F.col("position") + 2, F.size("scores"))).alias("b"))
-    difference, noise = F.col("a.ndcg") - F.col("b.ndcg"), 10.0**-DECIMALS
+    difference = F.col("a.ndcg") - F.col("b.ndcg")
     return pairs.groupBy(F.col("a")[label].alias("model_a"), F.col("b")[label].alias("model_b")).agg(
         F.count("*").alias("users"),
-        F.count_if(difference > noise).alias("wins"),
-        F.count_if(difference < -noise).alias("losses"),
+        F.count_if(difference > TIE_WIDTH).alias("wins"),
+        F.count_if(difference < -TIE_WIDTH).alias("losses"),
         F.avg(difference).alias("mean_diff"),
         (F.stddev_samp(difference) / F.sqrt(F.count("*"))).alias("std_error"),
     )

@@ -1,104 +1,192 @@
-"""Half a step of alternating least squares: the best vectors of one side while the other is fixed.
+"""Implicit-feedback alternating least squares on DataFrames.
 
-MLlib can only fit from scratch. This step is what folds in new users, what lets training go on
-from one iteration to the next, and what takes over when a user or track is too large for one task.
+Users and tracks are each dealt into tiles. Half an iteration sends every vector of one side to the
+tiles of its partners, groups it there with the pairs, and solves for the other side.
+
+MLlib's ALS minimises the same loss. It is not used because it cannot go on from given vectors, which
+early stopping and fold-in need, takes only 32-bit ids, and gathers a hit's whole audience in one task.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from earworm.columns import FEATURES
-from earworm.kernels.arrays import to_matrix
-from earworm.kernels.least_squares import partial_systems, solve_rows, solve_systems
-from earworm.operators.skew import SALT, SLICES, find_hot_keys
-from earworm.operators.tiles import TILE, block_of, map_tile_pairs, type_of
-from earworm.sources.scratch import materialize
-
-_MAX_PAIRS_PER_TILE = 250_000
-_MIN_PAIRS_PER_TILE = 20_000
+from earworm import limits
+from earworm.columns import FEATURES, TRACK, USER
+from earworm.kernels.least_squares import best_vectors, gram_terms, partial_systems, random_vectors, solve_systems
+from earworm.kernels.parcels import receive_vectors, send_rows, send_vectors, unpack
+from earworm.operators.skew import lookup
+from earworm.operators.tiles import TILE, block_of, by_tile, map_batches, map_tile_pairs, type_of
+from earworm.sources.scratch import materialize, materialize_counted
 
+WEIGHT = "weight"
 
-def random_vector(key: str, rank: int, seed: int) -> Column:
-    """A vector of about unit length that depends only on the key and the seed."""
-    scale = math.sqrt(3 / rank) / 2**63
-    places = F.sequence(F.lit(1), F.lit(rank))
-    return F.transform(places, lambda place: (F.xxhash64(F.lit(seed), key, place) * scale).cast("float"))
-
+_PARTNER = {USER: TRACK, TRACK: USER}
+_MIN_PAIRS_PER_TILE = 20_000
+# A key too large for one tile is cut into slices, several of which fill a tile, so that tiles stay even.
+_SLICES_PER_TILE = 4
+# Up to this many tiles, each sends its share of the Gram matrix (80 kB at rank 100) to all the others.
+_MAX_CHAINED_TILES = 128
+_MAX_CHAINED_ITERATIONS = 5
 
-def gram_matrix(factors: DataFrame, rank: int) -> np.ndarray:
-    """The sum of the outer products of all vectors with themselves."""
 
-    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((rank, rank))
-        for batch in batches:
-            vectors = to_matrix(batch[FEATURES])
-            total += vectors.T @ vectors
-        yield pa.record_batch({"place": np.arange(rank * rank), "term": total.ravel()})
+class Factors(NamedTuple):
+    """The `features` vectors of users and of tracks, under their original ids."""
 
-    terms = factors.select(FEATURES).mapInArrow(partial_sums, "place bigint, term double")
-    sums = terms.groupBy("place").agg(F.sum("term").alias("term")).toArrow()
-    gram = np.zeros(rank * rank)
-    gram[sums["place"].to_numpy()] = sums["term"].to_numpy()
-    return gram.reshape(rank, rank)
+    users: DataFrame
+    tracks: DataFrame
 
 
-class SideSolver:
-    """Solves for the vectors of the `side` column of `pairs`, as often as needed.
+class Factorisation:
+    """The least-squares problems of `pairs`: distinct users and tracks with `weight`, their extra confidence.
 
-    `pairs` has one row per value of `side` and of `other`, and `weight` is its extra confidence.
-    The pairs are cut into tiles once. Each solution sends a fixed vector once to every tile that
-    needs it. The pairs of a hot key span several tiles, whose parts of its equations are added up.
+    Every solution needs the Gram matrix of the other side. With few tiles its shares travel along
+    with the vectors, so that several iterations are *chained* into one Spark query. With many tiles,
+    or with a key that spans several, each half iteration is written and its Gram matrix summed up.
     """
 
-    def __init__(self, pairs: DataFrame, side: str, other: str, weight: Column, rank: int, reg_param: float):
-        self.side, self.other, self.rank, self.reg_param = side, other, rank, reg_param
-        rows = pairs.select(F.col(side).alias("row"), F.col(other).alias("column"), weight.cast("double").alias("weight"))
-        n_pairs = rows.count()
-        busy = min(pairs.sparkSession.sparkContext.defaultParallelism, n_pairs // _MIN_PAIRS_PER_TILE)
-        self.n_tiles = max(1, busy, math.ceil(n_pairs / _MAX_PAIRS_PER_TILE))
-        self.row_type = type_of(rows, "row")
-
-        hot = find_hot_keys(rows, ["row"])
-        self.split = None
-        if hot:
-            salted = hot.scatter(rows)
-            spread = (block_of("row", self.n_tiles) + F.col(SALT)).alias(TILE)
-            self.split = self._tiled(salted.where(F.col(SLICES) > 1).select(*rows.columns, spread))
-            rows = salted.where(F.col(SLICES) == 1).select(*rows.columns)
-        self.whole = self._tiled(rows.withColumn(TILE, block_of("row", self.n_tiles)))
-
-    @staticmethod
-    def _tiled(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The pairs, and for each column the tiles that need its vector."""
-        stored = materialize(rows)
-        return stored, materialize(stored.groupBy("column").agg(F.collect_set(TILE).alias("tiles")))
-
-    def solve(self, fixed: DataFrame) -> DataFrame:
-        """The vectors of `side`, given `fixed` vectors that cover every value of `other` in the pairs."""
-        gram = gram_matrix(fixed, self.rank)
-        columns = fixed.select(F.col(self.other).alias("column"), FEATURES)
-        vectors = f"row {self.row_type}, features array<float>"
-
-        def on_tiles(tiled: tuple[DataFrame, DataFrame], kernel, schema: str) -> DataFrame:
-            rows, routes = tiled
-            sent = columns.join(routes, "column").select(F.explode("tiles").alias(TILE), "column", FEATURES)
-            return map_tile_pairs(rows, sent, self.n_tiles, partial(kernel, reg=self.reg_param), schema)
-
-        solved = on_tiles(self.whole, partial(solve_rows, gram=gram), vectors)
-        if self.split:
-            systems = (
-                on_tiles(self.split, partial_systems, f"row {self.row_type}, terms array<double>")
-                .select("row", F.posexplode("terms").alias("place", "term"))
-                .groupBy("row", "place")
-                .agg(F.sum("term").alias("term"))
-                .groupBy("row")
-                .agg(F.sort_array(F.collect_list(F.struct("place", "term")))["term"].alias("terms"))
-            )
-            solved = solved.unionByName(systems.mapInArrow(partial(map, partial(solve_systems, gram=gram)), vectors))
-        return solved.withColumnRenamed("row", self.side)
+    def __init__(self, pairs: DataFrame, rank: int, reg_param: float):
+        self.rank, self.reg_param = rank, reg_param
+        spark = pairs.sparkSession
+        stored, n_pairs = materialize_counted(pairs.select(USER, TRACK, F.col(WEIGHT).cast("double")))
+        tile_size = limits.PAIRS_PER_TILE.of(spark)
+        self.n_tiles = max(1, min(limits.cores(spark), n_pairs // _MIN_PAIRS_PER_TILE), math.ceil(n_pairs / tile_size))
+        self.key_types = {side: type_of(stored, side) for side in _PARTNER}
+
+        tiled = stored.withColumns({f"{side}_tile": block_of(side, self.n_tiles) for side in _PARTNER})
+        self.sliced_sides = set()
+        if n_pairs > tile_size:
+            for side in _PARTNER:
+                large, n_large = materialize_counted(stored.groupBy(side).count().where(F.col("count") > tile_size))
+                if n_large:
+                    self.sliced_sides.add(side)
+                    tiled = materialize(self._slice(tiled, side, large, tile_size))
+        self.chained = self.n_tiles <= _MAX_CHAINED_TILES and not self.sliced_sides
+        self.pairs = {side: _seen_from(side, tiled) for side in _PARTNER}
+        self.whole_pairs = {side: self._tiles_of_pairs(side, sliced=False) for side in _PARTNER}
+
+    def alternate(self, seed: int, stride: int) -> Iterator[Factors]:
+        """From random user vectors on, the factors after every `stride` iterations, computed on demand."""
+        users = self._random_users(seed)
+        longest = _MAX_CHAINED_ITERATIONS if self.chained else 1
+        while True:
+            for done in range(0, stride, longest):
+                further = min(longest, stride - done) - 1
+                tracks = materialize(self._solve(users, TRACK, via=[TRACK, USER] * further))
+                users = self._solve(tracks, USER)
+                if not self.chained or done + longest >= stride:
+                    users = materialize(users)
+            yield Factors(_named(users, USER), _named(tracks, TRACK))
+
+    def users_for(self, tracks: DataFrame) -> DataFrame:
+        """The best user vectors for the vectors `tracks`, which must cover the tracks of all pairs."""
+        addressed = tracks.withColumnRenamed(TRACK, "key").join(_addresses(self.pairs[TRACK]), "key")
+        return _named(self._solve(addressed, USER, gram=self._gram(tracks)), USER)
+
+    def _slice(self, tiled: DataFrame, side: str, large: DataFrame, tile_size: int) -> DataFrame:
+        """Spread the pairs of the `large` keys over a second set of tiles, numbered from `n_tiles`."""
+        home = F.col(f"{side}_tile")
+        piece = block_of(_PARTNER[side], F.ceil(F.col("count") * _SLICES_PER_TILE / tile_size))
+        tile = F.coalesce(self.n_tiles + (home + piece) % self.n_tiles, home)
+        return lookup(tiled, large, side, "left").withColumn(f"{side}_tile", tile).drop("count")
+
+    def _tiles(self, parcels: DataFrame, side: str, sliced: bool) -> GroupedData:
+        """Deliver the parcels for the tiles that hold the whole keys of `side`, or its `sliced` ones."""
+        if side in self.sliced_sides:
+            parcels = parcels.where((F.col(TILE) >= self.n_tiles) == sliced)
+        return by_tile(parcels, self.n_tiles)
+
+    def _tiles_of_pairs(self, side: str, sliced: bool) -> GroupedData:
+        pairs = self.pairs[side].where((F.col(TILE) >= self.n_tiles) == sliced)
+        lists = ", ".join(f"{name} array<{kind}>" for name, kind in pairs.dtypes if name != TILE)
+        return by_tile(map_batches(pairs, send_rows, f"{TILE} int, {lists}"), self.n_tiles)
+
+    def _vector_schema(self, side: str) -> str:
+        return f"key {self.key_types[side]}, {FEATURES} array<float>, tiles array<int>"
+
+    def _parcel_schema(self, side: str) -> str:
+        return f"{TILE} int, key array<{self.key_types[side]}>, values array<binary>"
+
+    def _random_users(self, seed: int) -> DataFrame:
+        draw = partial(random_vectors, rank=self.rank, seed=seed)
+        users = self.whole_pairs[USER].applyInArrow(lambda pairs: draw(unpack(pairs)), self._vector_schema(USER))
+        if USER in self.sliced_sides:
+            sliced = self.pairs[USER].where(F.col(TILE) >= self.n_tiles).select("key", "partner_tile").distinct()
+            users = users.union(sliced.groupBy("key").applyInArrow(lambda own: draw(own), self._vector_schema(USER)))
+        return users if self.chained else materialize(users)
+
+    def _solve(self, fixed: DataFrame, side: str, via: Sequence[str] = (), gram: np.ndarray | None = None) -> DataFrame:
+        """Key, features and partners' tiles of `side`, from the same of `fixed`, whose `gram` may be known.
+
+        In a chain, the sides `via` are solved for first, each from the one before.
+        """
+        rank, reg = self.rank, self.reg_param
+        if gram is None and not self.chained:
+            gram = self._gram(fixed)
+        send = partial(send_vectors, gram_tiles=self.n_tiles if gram is None else 0)
+
+        def solve(pairs: pa.Table, parcels: pa.Table) -> pa.Table:
+            partners, vectors, sent_gram = receive_vectors(parcels, rank)
+            return best_vectors(unpack(pairs), partners, vectors, sent_gram if gram is None else gram, reg)
+
+        def solve_and_send(pairs: pa.Table, parcels: pa.Table) -> pa.Table:
+            return send(solve(pairs, parcels))
+
+        parcels = map_batches(fixed, send, self._parcel_schema(_PARTNER[side]))
+        for step in via:
+            received = self._tiles(parcels, step, sliced=False)
+            parcels = map_tile_pairs(self.whole_pairs[step], received, solve_and_send, self._parcel_schema(step))
+        received = self._tiles(parcels, side, sliced=False)
+        solved = map_tile_pairs(self.whole_pairs[side], received, solve, self._vector_schema(side))
+        if side in self.sliced_sides:
+            solved = solved.unionByName(self._solve_sliced(side, parcels, gram))
+        return solved
+
+    def _solve_sliced(self, side: str, parcels: DataFrame, gram: np.ndarray) -> DataFrame:
+        """Solve for the keys that span several tiles, by adding up the tiles' parts of their equations."""
+        rank, reg, key = self.rank, self.reg_param, f"key {self.key_types[side]}"
+
+        def part(pairs: pa.Table, parcels: pa.Table) -> pa.Table:
+            partners, vectors, _ = receive_vectors(parcels, rank)
+            return partial_systems(unpack(pairs), partners, vectors, reg)
+
+        received = self._tiles(parcels, side, sliced=True)
+        parts = map_tile_pairs(self._tiles_of_pairs(side, sliced=True), received, part, f"{key}, terms array<double>")
+        solved = map_batches(_add_up(parts, "key"), partial(solve_systems, gram=gram), f"{key}, features array<float>")
+        return solved.join(_addresses(self.pairs[side].where(F.col(TILE) >= self.n_tiles)), "key")
+
+    def _gram(self, vectors: DataFrame) -> np.ndarray:
+        terms = _add_up(map_batches(vectors.select(FEATURES), gram_terms, "terms array<double>")).first().terms
+        return np.reshape(terms or np.zeros(self.rank**2), (self.rank, self.rank))
+
+
+def _seen_from(side: str, tiled: DataFrame) -> DataFrame:
+    partner = _PARTNER[side]
+    names = {side: "key", partner: "partner", f"{side}_tile": TILE, f"{partner}_tile": "partner_tile"}
+    return tiled.withColumnsRenamed(names)
+
+
+def _addresses(pairs: DataFrame) -> DataFrame:
+    """For each key the `tiles` that need its vector."""
+    return pairs.groupBy("key").agg(F.collect_set("partner_tile").alias("tiles"))
+
+
+def _named(vectors: DataFrame, side: str) -> DataFrame:
+    return vectors.select(F.col("key").alias(side), FEATURES)
+
+
+def _add_up(arrays: DataFrame, *by: str) -> DataFrame:
+    """The element-wise sum of the arrays `terms`, per `by` columns."""
+    return (
+        arrays.select(*by, F.posexplode("terms").alias("place", "term"))
+        .groupBy(*by, "place")
+        .agg(F.sum("term").alias("term"))
+        .groupBy(*by)
+        .agg(F.sort_array(F.collect_list(F.struct("place", "term")))["term"].alias("terms"))
+    )

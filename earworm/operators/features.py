@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earworm.columns import LISTENERS, LISTENS, PLAYED_AT, TRACK, USER
+from earworm.columns import DECAYED, LISTENERS, LISTENS, PLAYED_AT, TRACK, USER
 from earworm.operators.matrix import attributed_listens, timed_matrix
 from earworm.operators.popularity import audience
 from earworm.operators.running import rows_before
@@ -36,7 +36,7 @@ def pair_features(listens: DataFrame, catalogue: DataFrame, half_life_days: floa
     pairs = materialize(timed_matrix(listens, catalogue, half_life_days))
     totals = pairs.groupBy(USER).agg(F.sum(LISTENS).alias("total"))
     share = (F.col(LISTENS) / F.col("total")).alias("user_share")
-    return lookup(pairs, totals, USER).select(USER, TRACK, LISTENS, "decayed", share, "last_listen")
+    return lookup(pairs, totals, USER).select(USER, TRACK, LISTENS, DECAYED, share, "last_listen")
 
 
 def history_features(listens: DataFrame, catalogue: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from earworm.columns import LISTENERS, LISTENS, PLAYED_AT, RECORDING, TRACK, USER
+from earworm.columns import DECAYED, LISTENERS, LISTENS, PLAYED_AT, RECORDING, TRACK, USER
 from earworm.functions.recency import latest_day, recency_weight
 from earworm.operators.catalogue import attach_tracks
 from earworm.operators.ranking import number_rows
@@ -33,7 +33,7 @@ def timed_matrix(listens: DataFrame, catalogue: DataFrame, half_life_days: float
         attributed_listens(listens, catalogue, PLAYED_AT)
         .withColumn("weight", weight)
         .groupBy(USER, TRACK)
-        .agg(F.count("*").alias(LISTENS), F.sum("weight").alias("decayed"), F.max(PLAYED_AT).alias("last_listen"))
+        .agg(F.count("*").alias(LISTENS), F.sum("weight").alias(DECAYED), F.max(PLAYED_AT).alias("last_listen"))
     )
 
 
@@ -60,10 +60,6 @@ class MatrixIndex:
     users: DataFrame
     tracks: DataFrame
 
-    @classmethod
-    def of(cls, matrix: DataFrame) -> "MatrixIndex":
-        return cls(user_index(matrix), track_index(matrix))
-
     def encode(self, pairs: DataFrame) -> DataFrame:
         """Add `user_idx` and `track_idx` to rows with original ids. Unknown ids lose their rows."""
         return self._translate(pairs, USER, TRACK)

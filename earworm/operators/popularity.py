@@ -1,15 +1,16 @@
 """Popularity scores of tracks, and the charts that follow from them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from earworm.columns import LISTENERS, LISTENS, PLAYED_AT, RANK, RECORDING, SCORE, TRACK, USER
+from earworm.columns import DECAYED, LISTENERS, LISTENS, PLAYED_AT, RANK, RECORDING, SCORE, TRACK, USER
 from earworm.functions.recency import latest_day, recency_weight
 from earworm.functions.scores import comparable, ratio_or_zero
 from earworm.operators.catalogue import attach_tracks
 from earworm.operators.ranking import top, top_per_group
 from earworm.operators.splits import FOLD
-from earworm.sources.scratch import materialize
 
 MONTH = "month_start"
 
@@ -18,23 +19,22 @@ def most_listened_first() -> list[Column]:
     return [F.desc(LISTENS), F.asc(TRACK)]
 
 
-def _totals(listens: DataFrame, catalogue: DataFrame, by: tuple[str, ...], how: str, **sums: Column) -> DataFrame:
-    """Additive aggregates per track. Recordings are totalled before the join, which leaves no hot key."""
-    per_recording = listens.groupBy(*by, RECORDING).agg(*(total.alias(name) for name, total in sums.items()))
-    return (
-        per_recording.join(catalogue, RECORDING, how).groupBy(*by, TRACK).agg(*(F.sum(name).alias(name) for name in sums))
-    )
+def _per_track(per_recording: DataFrame, catalogue: DataFrame, by: Sequence[str], how: str) -> DataFrame:
+    """Add up the totals of each track's recordings. Totalling before the join leaves it no hot key."""
+    totals = [F.sum(name).alias(name) for name in per_recording.columns if name not in (*by, RECORDING)]
+    return per_recording.join(catalogue, RECORDING, how).groupBy(*by, TRACK).agg(*totals)
 
 
 def play_counts(listens: DataFrame, catalogue: DataFrame, *by: str, keep_unmatched: bool = False) -> DataFrame:
     """The `listens` per `by` columns and track. Unmatched listens can be kept, as the null track."""
-    return _totals(listens, catalogue, by, "left" if keep_unmatched else "inner", listens=F.count("*"))
+    per_recording = listens.groupBy(*by, RECORDING).agg(F.count("*").alias(LISTENS))
+    return _per_track(per_recording, catalogue, by, "left" if keep_unmatched else "inner")
 
 
 def recent_play_counts(listens: DataFrame, catalogue: DataFrame, half_life_days: float) -> DataFrame:
     """The `listens` of every played track, and `decayed`, the sum of their recency weights."""
-    weighted = _with_weight(listens, half_life_days)
-    return _totals(weighted, catalogue, (), "inner", listens=F.count("*"), decayed=F.sum("weight"))
+    totals = F.count("*").alias(LISTENS), F.sum("weight").alias(DECAYED)
+    return _per_track(_with_weight(listens, half_life_days).groupBy(RECORDING).agg(*totals), catalogue, (), "inner")
 
 
 def _with_weight(listens: DataFrame, half_life_days: float) -> DataFrame:
@@ -53,7 +53,7 @@ def audience(listens: DataFrame, catalogue: DataFrame) -> DataFrame:
 def track_statistics(listens: DataFrame, catalogue: DataFrame, half_life_days: float) -> DataFrame:
     """`listens`, `listeners` and `decayed` in one pass, for when several kinds of chart are wanted."""
     weighted = attach_tracks(_with_weight(listens, half_life_days), catalogue)
-    return weighted.groupBy(TRACK).agg(*_audience_counts(), F.sum("weight").alias("decayed"))
+    return weighted.groupBy(TRACK).agg(*_audience_counts(), F.sum("weight").alias(DECAYED))
 
 
 def with_damped_score(audiences: DataFrame, damping: Column | float) -> DataFrame:
@@ -80,7 +80,7 @@ def time_weighted_chart(counts: DataFrame, n: int, time_weight: float) -> DataFr
     def relative(name: str) -> Column:
         return ratio_or_zero(F.col(name), counts.select(F.max(name)).scalar())
 
-    score = (1 - time_weight) * relative(LISTENS) + time_weight * relative("decayed")
+    score = (1 - time_weight) * relative(LISTENS) + time_weight * relative(DECAYED)
     return top(counts.withColumn(SCORE, score), [comparable(SCORE).desc(), TRACK], n)
 
 
@@ -103,7 +103,8 @@ def charts_without_fold(counts: DataFrame, n: int, n_folds: int) -> DataFrame:
 
 def with_month(listens: DataFrame) -> DataFrame:
     """The dated listens, with `month_start`."""
-    return listens.where(F.col(PLAYED_AT).isNotNull()).withColumn(MONTH, F.trunc(F.col(PLAYED_AT).cast("date"), "month"))
+    dated = listens.where(F.col(PLAYED_AT).isNotNull())
+    return dated.withColumn(MONTH, F.trunc(F.col(PLAYED_AT).cast("date"), "month"))
 
 
 def charts_before_month(listens: DataFrame, catalogue: DataFrame, n: int) -> DataFrame:

@@ -1,13 +1,12 @@
 """Top lists and row numbers that never sort a whole table or a hot group in one task."""
 
 from collections.abc import Sequence
-from itertools import accumulate
 
-import pyarrow as pa
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from earworm.columns import RANK
+from earworm.columns import RANK, SCORE, SCORES, TRACK, TRACKS
 from earworm.sources.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -37,22 +36,29 @@ def top_per_group(frame: DataFrame, keys: Sequence[str], order: Order, n: int) -
     return best(frame, keys)
 
 
+def as_rows(lists: DataFrame) -> DataFrame:
+    """From lists with the arrays `tracks` and `scores`, a row per entry with its rank, track and score."""
+    owner = [name for name in lists.columns if name not in (TRACKS, SCORES)]
+    entries = lists.select(*owner, F.posexplode(F.arrays_zip(TRACKS, SCORES)).alias("position", "entry"))
+    rank, entry = F.col("position") + 1, F.col("entry")
+    return entries.select(*owner, rank.alias(RANK), entry[TRACKS].alias(TRACK), entry[SCORES].alias(SCORE))
+
+
+def as_arrays(entries: DataFrame, *owner: str) -> DataFrame:
+    """The reverse of `as_rows`, for top lists whose ranks have no gaps. The score is optional."""
+    arrays = {name: array for name, array in ((TRACK, TRACKS), (SCORE, SCORES)) if name in entries.columns}
+    ordered = entries.groupBy(*owner).agg(F.sort_array(F.collect_list(F.struct(RANK, *arrays))).alias("entries"))
+    return ordered.select(*owner, *(F.col("entries")[name].alias(array) for name, array in arrays.items()))
+
+
 def number_rows(frame: DataFrame, order: Order, name: str) -> DataFrame:
     """Add column `name`: each row's position from 0 in `order`, which must have no ties.
 
     A distributed sort numbers the rows within each range; one count per range gives the offsets.
     The sorted rows are written first because a second sort could draw other range boundaries.
     """
-    serial = F.col("_serial")
-    placed = materialize(
-        frame.orderBy(*order)
-        .withColumn("_serial", F.monotonically_increasing_id())
-        .select(*frame.columns, F.shiftright(serial, _ROW_BITS).alias("_range"), (serial % 2**_ROW_BITS).alias(name))
-    )
-    sizes = dict(sorted(placed.groupBy("_range").count().collect()))
-    if len(sizes) <= 1:
-        return placed.drop("_range")
-    offsets = pa.table({"_range": list(sizes), "_offset": [0, *accumulate(sizes.values())][:-1]})
-    return placed.join(F.broadcast(frame.sparkSession.createDataFrame(offsets)), "_range").select(
-        *frame.columns, (F.col(name) + F.col("_offset")).alias(name)
-    )
+    placed = materialize(frame.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
+    part, position = F.shiftright(name, _ROW_BITS).cast("int"), F.col(name) % 2**_ROW_BITS
+    sizes = dict(placed.groupBy(part).count().collect())
+    offsets = np.cumsum([0, *(sizes.get(earlier, 0) for earlier in range(max(sizes, default=0)))])
+    return placed.withColumn(name, F.get(F.lit(offsets), part) + position)

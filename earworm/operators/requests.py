@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earworm.columns import RANK, USER
-from earworm.operators.skew import lookup
+from earworm.columns import RANK, SCORES, TRACK, TRACKS, USER
+from earworm.operators.ranking import as_rows
+from earworm.operators.skew import lookup, spread
 
 REQUEST = "request_id"
 WANTED = "wanted"
@@ -16,7 +17,13 @@ def wanted_lengths(requests: DataFrame, default: int, longest: int) -> DataFrame
     return requests.select(REQUEST, USER, wanted.alias(WANTED)).where(F.col(WANTED) > 0).distinct()
 
 
-def answer(wanted: DataFrame, lists: DataFrame) -> DataFrame:
-    """The first `wanted` entries for every request, of the shared list or of its user's own."""
-    slots = wanted.select(REQUEST, USER, F.explode(F.sequence(F.lit(1), WANTED)).alias(RANK))
-    return lookup(slots, lists, [USER, RANK] if USER in lists.columns else RANK)
+def answer_from_chart(wanted: DataFrame, chart: DataFrame) -> DataFrame:
+    """For every request the first `wanted` entries of the list that all users share."""
+    slots = spread(wanted, REQUEST).select(REQUEST, USER, F.explode(F.sequence(F.lit(1), WANTED)).alias(RANK))
+    return lookup(slots, chart.select(RANK, TRACK), RANK)
+
+
+def answer_from_lists(wanted: DataFrame, lists: DataFrame) -> DataFrame:
+    """For every request the first `wanted` entries of its user's list, if there is one."""
+    heads = [F.slice(array, 1, F.least(WANTED, F.size(array))).alias(array) for array in (TRACKS, SCORES)]
+    return as_rows(lookup(wanted, lists, USER, may_broadcast=False).select(REQUEST, USER, *heads))

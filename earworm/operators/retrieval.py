@@ -1,191 +1,201 @@
-"""For every query vector, the item vectors with the highest dot product.
+"""For every query vector, the track vectors with the highest dot product.
 
-Queries are `query, features` and items `item, features`. Both sides are cut into blocks of bounded
-size, a task multiplies one block of each, and only the best few per query leave the task. Neither
-table is broadcast or collected, and the score matrix never exists as rows.
+Queries have `query` and `features`, tracks their key and `features`; the result has a row per query
+with the arrays `tracks` and `scores`. The tracks are filed in *shards*, and a query visits only the
+shards that can matter to it. Within a shard both sides are cut into blocks of bounded size, a task
+multiplies one block of each, and only the best few per query leave the task. Neither table is
+broadcast or collected, and the score matrix never exists as rows.
 """
 
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from functools import partial
 
 import numpy as np
-import pyarrow as pa
 from pyspark.ml.clustering import KMeans
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from earworm.columns import FEATURES, RANK, SCORE
-from earworm.functions.scores import DECIMALS, comparable
-from earworm.kernels.arrays import to_matrix, to_vectors
-from earworm.kernels.dot_products import best_items, nearest_centres, promising_centres
-from earworm.operators.ranking import top_per_group
+from earworm import limits
+from earworm.columns import FEATURES, RANK, SCORE, SCORES, TRACK, TRACKS
+from earworm.functions.scores import TIE_WIDTH, comparable, vector_length
+from earworm.kernels.dot_products import best_tracks, with_nearest_centre, with_promising_centres
+from earworm.operators.ranking import as_arrays, as_rows, number_rows, top_per_group
 from earworm.operators.requests import WANTED
-from earworm.operators.tiles import TILE, block_of, map_tile_pairs, type_of
+from earworm.operators.skew import lookup
+from earworm.operators.tiles import TILE, block_of, by_tile, map_batches, map_tile_pairs, type_of
 from earworm.sources.scratch import materialize
 
 QUERY = "query"
-ITEM = "item"
-BLOCK_ROWS = "spark.earworm.vectorsPerBlock"
-DEFAULT_BLOCK_ROWS = 200_000
 
+_SHARD, _SHARDS = "shard", "shards"
 _MIN_SCORES_PER_TASK = 500_000
-_MAX_CELLS = 4096
-_TRAINING_ITEMS_PER_CELL = 64
+# A query's list takes about as much memory as this many track vectors.
+_QUERY_WEIGHT = 8
+# Rows that go to more tiles than this are first spread out, so that many tasks share the copying.
+_MAX_COPIES_PER_ROW = 16
+
+_MIN_CLUSTERS, _MAX_CLUSTERS = 16, 4096
+_TRAINING_TRACKS_PER_CLUSTER = 64
 _CALIBRATION_QUERIES = 500
+# Beyond this share of the clusters, sending queries to each costs more than scoring everything.
+_MAX_PROBED_SHARE = 1 / 3
 
 
 def top_scoring(
-    queries: DataFrame, items: DataFrame, n: int, barred: DataFrame | None = None, rounded: bool = False
+    queries: DataFrame, tracks: DataFrame, n: int, barred: DataFrame | None = None, rounded: bool = False
 ) -> DataFrame:
-    """Query, rank, item and score of each query's `n` best items, exactly; ties go to the smaller item.
+    """Each query's `n` best tracks, exactly; ties go to the smaller key.
 
-    A column `wanted` in `queries` shortens single lists. `barred` holds pairs of query and item that
+    A column `wanted` in `queries` shortens single lists. `barred` holds pairs of query and track that
     must not appear; lists stay full however many there are. `rounded` compares at nine decimals.
     """
-    sizes = {0: (queries.count(), items.count())}
-    shard = F.lit(0)
-    return _score_shards(queries.withColumn("shard", shard), items.withColumn("shard", shard), sizes, n, barred, rounded)
-
-
-def self_pairs(queries: DataFrame) -> DataFrame:
-    """What to bar so that no query finds the item of its own name."""
-    return queries.select(QUERY, F.col(QUERY).alias(ITEM))
+    queries = queries.withColumn(WANTED, F.least(WANTED, F.lit(n)) if WANTED in queries.columns else F.lit(n))
+    everyone, everything = queries.withColumn(_SHARDS, F.array(F.lit(0))), tracks.withColumn(_SHARD, F.lit(0))
+    sizes = _shard_sizes(everyone, everything)
+    block_size = limits.VECTORS_PER_BLOCK.of(queries.sparkSession)
+    if all(n_tracks <= block_size for _, n_tracks in sizes.values()):
+        barred = None if barred is None else barred.withColumn(_SHARD, F.lit(0))
+        return _score(everyone, everything, sizes, barred, rounded).drop(WANTED)
+    return _merge(_score_longest_first(everyone, tracks, block_size, barred, rounded), n, rounded)
 
 
-def top_scoring_others_approx(
-    queries: DataFrame, items: DataFrame, n: int, recall: float = 0.95, seed: int = 0
+def top_scoring_approx(
+    queries: DataFrame, tracks: DataFrame, n: int, recall: float = 0.95, seed: int = 0, cluster_size: int = 2048
 ) -> DataFrame:
-    """About `recall` of what `top_scoring` finds among the items not named like the query; scores are true.
+    """At least about `recall` of what `top_scoring` finds, with true scores.
 
-    Items are clustered into cells, and a query meets only those of the cells whose centres it
-    scores highest. How many cells that takes is measured on a sample of queries with exact results:
-    few for vectors with structure, most for vectors without.
+    The tracks are clustered, and a query visits only the clusters whose centres it scores highest.
+    How many that takes is measured on a sample of queries against exact results. Where the index
+    cannot pay, because the tracks are few or their vectors lack structure, the search is exact.
     """
-    n_queries, n_items = queries.count(), items.count()
-    n_cells = min(math.isqrt(n_items), _MAX_CELLS)
-    if n_cells < 3 or n_queries == 0:
-        return top_scoring(queries, items, n, self_pairs(queries))
-
-    sample = items.sample(min(1.0, n_cells * _TRAINING_ITEMS_PER_CELL / n_items), seed)
-    clustering = KMeans(k=n_cells, featuresCol=FEATURES, initMode="random", maxIter=5, seed=seed).fit(sample)
-    index = _CellIndex(items, np.array(clustering.clusterCenters()))
-    trial = materialize(queries.sample(min(1.0, _CALIBRATION_QUERIES / n_queries), seed))
-    probes = index.probes_for(trial, top_scoring(trial, items, n, self_pairs(trial)), recall)
-
-    # A query travels once to each shard of cells that it probes, not once to each cell.
-    n_shards = math.ceil(n_items / _block_rows(items))
-    shards = F.array_distinct(F.transform("cells", lambda cell: cell % n_shards))
-    routed = (
-        materialize(index.with_cells(queries, probes))
-        .withColumn("shard", F.explode(shards))
-        .withColumn("cells", F.filter("cells", lambda cell: cell % n_shards == F.col("shard")))
-    )
-    sizes = {
-        shard: (visitors, sum(size for cell, size in index.sizes.items() if cell % n_shards == shard))
-        for shard, visitors in routed.groupBy("shard").count().collect()
-    }
-    sharded = index.items.withColumn("shard", F.col("cell") % n_shards)
-    return _score_shards(routed, sharded, sizes, n, self_pairs(queries), rounded=False)
+    n_tracks = tracks.count()
+    n_clusters = min(n_tracks // cluster_size, _MAX_CLUSTERS)
+    if n_clusters < _MIN_CLUSTERS or not (n_queries := queries.count()):
+        return top_scoring(queries, tracks, n)
 
+    sample = tracks.sample(min(1.0, n_clusters * _TRAINING_TRACKS_PER_CLUSTER / n_tracks), seed)
+    clustering = KMeans(k=n_clusters, featuresCol=FEATURES, maxIter=5, seed=seed).fit(materialize(sample))
+    centres = np.array(clustering.clusterCenters())[np.array(clustering.summary.clusterSizes).nonzero()]
+    file_tracks = partial(with_nearest_centre, centres=centres)
+    filed = materialize(map_batches(tracks, file_tracks, f"{tracks.schema.toDDL()}, {_SHARD} int"))
 
-class _CellIndex:
-    """Items filed under the nearest of at most a few thousand centres."""
+    def routed(rows: DataFrame, probes: int) -> DataFrame:
+        route = partial(with_promising_centres, centres=centres, n=probes)
+        return map_batches(rows, route, f"{rows.schema.toDDL()}, {_SHARDS} array<int>")
 
-    def __init__(self, items: DataFrame, centres: np.ndarray):
-        def file_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                cells = nearest_centres(to_matrix(batch[FEATURES]), centres)
-                yield batch.append_column("cell", pa.array(cells, pa.int32()))
-
-        self.items = materialize(items.mapInArrow(file_items, f"{items.schema.toDDL()}, cell int"))
-        self.sizes = dict(sorted(self.items.groupBy("cell").count().collect()))
-        self.centres = centres[list(self.sizes)]
-
-    def with_cells(self, queries: DataFrame, probes: int) -> DataFrame:
-        """Add `cells`: the `probes` most promising cells that hold any items, best first."""
-        centres, names = self.centres, np.array(list(self.sizes))
-
-        def choose_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                cells = names[promising_centres(to_matrix(batch[FEATURES]), centres, probes)]
-                yield batch.append_column("cells", to_vectors(cells, np.int32))
+    trial = materialize(queries.sample(min(1.0, _CALIBRATION_QUERIES / n_queries), seed))
+    found = as_rows(top_scoring(trial, tracks, n)).join(filed, TRACK).groupBy(QUERY).agg(F.collect_list(_SHARD))
+    depths = F.explode(F.transform("found", lambda shard: F.array_position(_SHARDS, shard))).alias("depth")
+    needed = routed(trial, len(centres)).join(found.toDF(QUERY, "found"), QUERY).select(depths)
+    # Two at least, because one cluster may hold nothing but the query's own vector.
+    probes = max(2, needed.agg(F.percentile_approx("depth", recall)).first()[0])
+    if probes > _MAX_PROBED_SHARE * len(centres):
+        return top_scoring(queries, tracks, n)
+    visitors = materialize(routed(queries, probes)).withColumn(WANTED, F.lit(n))
+    return _merge(_score(visitors, filed, _shard_sizes(visitors, filed)), n)
 
-        return queries.mapInArrow(choose_cells, f"{queries.schema.toDDL()}, cells array<int>")
 
-    def probes_for(self, queries: DataFrame, exact: DataFrame, recall: float) -> int:
-        """How many cells `queries` must probe to meet `recall` of their `exact` results.
+def without_self(lists: DataFrame, n: int) -> DataFrame:
+    """From lists one longer than needed, the first `n` tracks other than the query itself."""
+    others = F.slice(F.filter(F.arrays_zip(TRACKS, SCORES), lambda entry: entry[TRACKS] != F.col(QUERY)), 1, n)
+    return lists.select(QUERY, others.alias("others")).select(QUERY, f"others.{TRACKS}", f"others.{SCORES}")
 
-        It is at least two, because one cell may hold nothing but the query itself.
-        """
-        found = exact.join(self.items.select(ITEM, "cell"), ITEM).groupBy(QUERY).agg(F.collect_list("cell").alias("found"))
-        depths = F.explode(F.transform("found", lambda cell: F.array_position("cells", cell))).alias("depth")
-        ordered = self.with_cells(queries, len(self.sizes)).join(found, QUERY)
-        return max(2, ordered.select(depths).agg(F.percentile_approx("depth", recall)).first()[0])
 
+def _score_longest_first(
+    queries: DataFrame, tracks: DataFrame, block_size: int, barred: DataFrame | None, rounded: bool
+) -> DataFrame:
+    """Shard the tracks by the length of their vectors, which a dot product with a unit vector cannot exceed.
 
-def _block_rows(frame: DataFrame) -> int:
-    return int(frame.sparkSession.conf.get(BLOCK_ROWS, str(DEFAULT_BLOCK_ROWS)))
+    Every query visits the first shard, and after that only those long enough to improve its list.
+    Rarely played tracks have short vectors, so most of a large catalogue is never scored.
+    """
+    ordered = number_rows(tracks.withColumn("length", vector_length(FEATURES)), [F.desc("length"), TRACK], "place")
+    filed = ordered.withColumn(_SHARD, F.floor(F.col("place") / block_size).cast("int"))
+    longest = np.array([length for _, length in sorted(filed.groupBy(_SHARD).max("length").collect())])
+    if barred is not None:
+        barred = lookup(barred, filed.select(TRACK, _SHARD), TRACK)
+
+    def score(visitors: DataFrame, shards: Column) -> DataFrame:
+        own = filed.where(shards)
+        own_barred = None if barred is None else barred.where(shards)
+        return _score(visitors, own, _shard_sizes(visitors, own), own_barred, rounded)
+
+    first = materialize(score(queries, F.col(_SHARD) == 0))
+    floor = F.coalesce(F.get(SCORES, F.col(WANTED) - 1) - (TIE_WIDTH if rounded else 0), F.lit(-math.inf))
+    hopeful = F.filter(
+        F.sequence(F.lit(1), F.lit(len(longest) - 1)),
+        lambda shard: F.get(F.lit(longest * (1 + 1e-12)), shard) * F.col("length") >= F.col("floor"),
+    )
+    visitors = materialize(
+        queries.join(first.drop(WANTED), QUERY)
+        .select(QUERY, FEATURES, WANTED, vector_length(FEATURES).alias("length"), floor.alias("floor"))
+        .withColumn(_SHARDS, hopeful)
+    )
+    return first.unionByName(score(visitors, F.col(_SHARD) > 0))
 
 
-def _layout(sizes: Mapping[int, tuple[int, int]], block_rows: int, cores: int) -> tuple[pa.Table, int]:
-    """Cut each shard's queries and items into blocks, enough to occupy all cores; also count the tiles."""
-    work = sum(n_queries * n_items for n_queries, n_items in sizes.values())
-    per_task = max(_MIN_SCORES_PER_TASK, math.ceil(work / cores))
-    shards, tiles = [], 0
-    for shard, (n_queries, n_items) in sorted(sizes.items()):
-        item_blocks = max(1, math.ceil(n_items / block_rows))
-        query_blocks = max(1, math.ceil(4 * n_queries / block_rows), math.ceil(n_queries * n_items / item_blocks / per_task))
-        shards.append({"shard": shard, "first_tile": tiles, "query_blocks": query_blocks, "item_blocks": item_blocks})
-        tiles += query_blocks * item_blocks
-    return pa.Table.from_pylist(shards), tiles
+def _shard_sizes(queries: DataFrame, tracks: DataFrame) -> dict[int, tuple[int, int]]:
+    """For each shard the numbers of its visitors and of its tracks."""
+    visits = queries.select(F.explode(_SHARDS).alias(_SHARD), F.lit(True).alias("visits"))
+    both = visits.union(tracks.select(_SHARD, F.lit(False)))
+    counts = both.groupBy(_SHARD).agg(F.count_if("visits"), F.count_if(~F.col("visits")))
+    return {shard: (n_queries, n_tracks) for shard, n_queries, n_tracks in counts.collect()}
 
 
-def _score_shards(
+def _score(
     queries: DataFrame,
-    items: DataFrame,
+    tracks: DataFrame,
     sizes: Mapping[int, tuple[int, int]],
-    n: int,
-    barred: DataFrame | None,
-    rounded: bool,
+    barred: DataFrame | None = None,
+    rounded: bool = False,
 ) -> DataFrame:
-    """Score the queries of each `shard` against its items, of which `sizes` has the numbers."""
+    """A list per query and block of tracks in its `shards`. With `barred`, a shard must be a single block."""
     spark = queries.sparkSession
-    shards, tiles = _layout(sizes, _block_rows(items), spark.sparkContext.defaultParallelism)
-    layout = F.broadcast(spark.createDataFrame(shards))
-    tile = (F.col("first_tile") + F.col("query_block") * F.col("item_blocks") + F.col("item_block")).alias(TILE)
-
-    def spread(rows: DataFrame, own: str, other: str) -> DataFrame:
-        """Put a row into one block of its own side and send it to every block of the other."""
-        return rows.join(layout, "shard").withColumns(
-            {
-                f"{own}_block": block_of(own, F.col(f"{own}_blocks")),
-                f"{other}_block": F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks").cast("int") - 1)),
-            }
-        )
-
-    queries = queries.withColumn(WANTED, F.least(WANTED, F.lit(n)) if WANTED in queries.columns else F.lit(n))
-    query_tiles = spread(queries, QUERY, ITEM)
-    carried = queries.columns
-    if barred is not None:
-        # A query's barred items are gathered per item block, which bounds them as it bounds the block.
-        block_counts = F.explode(F.lit(sorted(set(shards["item_blocks"].to_pylist())))).alias("item_blocks")
-        gathered = (
-            barred.select(QUERY, ITEM, block_counts)
-            .groupBy(QUERY, "item_blocks", block_of(ITEM, F.col("item_blocks")).alias("item_block"))
-            .agg(F.collect_list(ITEM).alias("barred"))
-        )
-        query_tiles = query_tiles.join(gathered, [QUERY, "item_blocks", "item_block"], "left")
-        carried = [*carried, "barred"]
-
-    found = map_tile_pairs(
-        query_tiles.select(tile, *carried),
-        spread(items, ITEM, QUERY).select(tile, *items.columns),
-        tiles,
-        partial(best_items, decimals=DECIMALS if rounded else None),
-        f"query {type_of(queries, QUERY)}, wanted int, rank int, item {type_of(items, ITEM)}, score double",
+    block_size = limits.VECTORS_PER_BLOCK.of(spark)
+    n_queries, n_tracks = np.array([sizes.get(shard, (0, 0)) for shard in range(max(sizes, default=0) + 1)], float).T
+    per_task = max(_MIN_SCORES_PER_TASK, n_queries @ n_tracks / limits.cores(spark))
+    track_blocks = np.ceil(n_tracks / block_size).clip(1)
+    load = np.maximum(n_queries * _QUERY_WEIGHT / block_size, n_queries * n_tracks / track_blocks / per_task)
+    query_blocks = np.ceil(load).clip(1)
+    tiles = query_blocks * track_blocks
+
+    def of_shard(values: np.ndarray) -> Column:
+        return F.get(F.lit(values.astype(np.int32)), F.col(_SHARD))
+
+    def every_block(blocks: np.ndarray) -> Column:
+        return F.explode(F.sequence(F.lit(0), of_shard(blocks) - 1))
+
+    def tile(query_block: Column, track_block: Column) -> Column:
+        return (of_shard(np.cumsum(tiles) - tiles) + query_block * of_shard(track_blocks) + track_block).alias(TILE)
+
+    if (copies := n_queries @ track_blocks) > _MAX_COPIES_PER_ROW * n_queries.max():
+        queries = queries.repartition(math.ceil(copies / block_size), QUERY)
+    if (copies := n_tracks @ query_blocks) > _MAX_COPIES_PER_ROW * n_tracks.sum():
+        tracks = tracks.repartition(math.ceil(copies / block_size), TRACK)
+
+    track_type = type_of(tracks, TRACK)
+    visits = queries.select(QUERY, FEATURES, WANTED, F.explode(_SHARDS).alias(_SHARD))
+    if barred is None:
+        visits = visits.withColumn("barred", F.lit(None).cast(f"array<{track_type}>"))
+    else:
+        gathered = barred.groupBy(QUERY, _SHARD).agg(F.collect_list(TRACK).alias("barred"))
+        visits = visits.join(gathered.hint("merge"), [QUERY, _SHARD], "left")
+    query_tiles = visits.withColumn("block", every_block(track_blocks)).select(
+        tile(block_of(QUERY, of_shard(query_blocks)), F.col("block")), QUERY, FEATURES, WANTED, "barred"
+    )
+    track_tiles = tracks.withColumn("block", every_block(query_blocks)).select(
+        tile(F.col("block"), block_of(TRACK, of_shard(track_blocks))), F.col(TRACK).alias("key"), FEATURES
+    )
+    return map_tile_pairs(
+        by_tile(query_tiles, int(tiles.sum())),
+        by_tile(track_tiles, int(tiles.sum())),
+        partial(best_tracks, tie_width=TIE_WIDTH if rounded else 0.0),
+        f"{QUERY} {type_of(queries, QUERY)}, {WANTED} int, {TRACKS} array<{track_type}>, {SCORES} array<double>",
     )
-    if shards["item_blocks"].to_pylist() != [1]:
-        order = [(comparable(SCORE) if rounded else F.col(SCORE)).desc(), ITEM]
-        found = top_per_group(found, [QUERY], order, n).where(F.col(RANK) <= F.col(WANTED))
-    return found.select(QUERY, RANK, ITEM, SCORE)
+
+
+def _merge(found: DataFrame, n: int, rounded: bool = False) -> DataFrame:
+    """One list per query from the lists that it got from several blocks."""
+    order = [(comparable(SCORE) if rounded else F.col(SCORE)).desc(), TRACK]
+    return as_arrays(top_per_group(as_rows(found), [QUERY], order, n).where(F.col(RANK) <= F.col(WANTED)), QUERY)

@@ -9,27 +9,28 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-HOT_KEY_ROWS = "spark.earworm.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 250_000
+from earworm import limits
+
 SALT = "_salt"
 SLICES = "_slices"
 
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def is_small(frame: DataFrame) -> bool:
     """Whether the optimizer's size estimate of `frame` is within the session's broadcast threshold."""
     limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
+def spread(frame: DataFrame, *keys: str) -> DataFrame:
+    """Deal small rows that are about to grow over all partitions, which Spark would coalesce by their size."""
+    return frame.repartition(limits.shuffle_partitions(frame.sparkSession), *keys)
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The keys with too many rows for one task: by key hash, the number of slices to cut each into.
@@ -46,21 +47,19 @@ class HotKeys:
 
     def mark(self, frame: DataFrame) -> DataFrame:
         """Add the column `SLICES`, which is 1 for rows whose key is not hot."""
-        counts = pa.table(
-            {"_key_hash": pa.array(self.slices.keys(), pa.int64()), SLICES: pa.array(self.slices.values(), pa.int32())}
-        )
-        hot = F.broadcast(frame.sparkSession.createDataFrame(counts))
+        hashes, counts = pa.array(self.slices.keys(), pa.int64()), pa.array(self.slices.values(), pa.int32())
+        hot = F.broadcast(frame.sparkSession.createDataFrame(pa.table({"_key_hash": hashes, SLICES: counts})))
         marked = frame.join(hot, F.xxhash64(*self.keys) == F.col("_key_hash"), "left")
         return marked.select(*frame.columns, F.coalesce(SLICES, F.lit(1)).alias(SLICES))
 
     def scatter(self, frame: DataFrame) -> DataFrame:
-        """Add `SLICES`, and `SALT`, the slice of its key that a row falls into.
+        """Add `SALT`, the slice of its key that a row falls into.
 
         The partition number parts identical rows. Unlike a random number it is the same when a lost
         task runs again, so a retry neither drops nor doubles rows.
         """
-        spread = F.xxhash64(F.spark_partition_id(), *frame.columns)
-        return self.mark(frame).withColumn(SALT, F.pmod(spread, F.col(SLICES)).cast("int"))
+        salt = F.pmod(F.xxhash64(F.spark_partition_id(), *frame.columns), F.col(SLICES)).cast("int")
+        return self.mark(frame).select(*frame.columns, F.when(F.col(SLICES) > 1, salt).otherwise(0).alias(SALT))
 
     def replicate(self, frame: DataFrame) -> DataFrame:
         """Add `SALT`, repeating a row for every slice of its key."""
@@ -71,13 +70,14 @@ class HotKeys:
 def find_hot_keys(frame: DataFrame, keys: Sequence[str]) -> HotKeys:
     """Estimate from a sample which keys, null included, have more rows than `spark.earworm.hotKeyRows`.
 
-    The sample only steers how work is spread; no result depends on it.
+    The sample only steers how work is spread; no result depends on it. A key that is not among the
+    heaviest few holds less than one partition's fair share of the rows, and so needs no slicing.
     """
     spark = frame.sparkSession
-    threshold = int(spark.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS)))
+    threshold = limits.HOT_KEY_ROWS.of(spark)
     if is_small(frame):
         return HotKeys(keys, {}, threshold)
-    partitions = shuffle_partitions(spark)
+    partitions = limits.shuffle_partitions(spark)
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / threshold)
     heaviest = (
         frame.select(*keys)
@@ -99,18 +99,21 @@ def lookup(
     on: str | Sequence[str],
     how: str = "inner",
     profile: DataFrame | None = None,
+    may_broadcast: bool = True,
 ) -> DataFrame:
     """Join `facts`, in which a key may be hot, to `dimension`, which has few rows per key.
 
-    `how` is inner, left, left_semi or left_anti. A small dimension is broadcast. Otherwise both
-    sides are shuffled, with hot keys cut into slices. They are looked for in `profile` if given:
-    a table with the same key frequencies, for facts that are a stream or costly to compute twice.
+    `how` is inner, left, left_semi or left_anti. A small dimension is broadcast, unless the caller
+    knows it to be far larger in memory than on disk. Otherwise both sides are shuffled, with hot
+    keys cut into slices. They are looked for in `profile` if given: a table with at least one of the
+    keys and the same skew, for facts that are a stream or costly to compute twice.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if is_small(dimension):
-        joined = facts.join(F.broadcast(dimension), keys, how)
-    elif hot := find_hot_keys(facts if profile is None else profile, keys):
-        joined = hot.scatter(facts).join(hot.replicate(dimension), [*keys, SALT], how).drop(SALT, SLICES)
-    else:
-        joined = facts.join(dimension, keys, how)
+    profile = facts if profile is None else profile
+    left, right = facts, dimension
+    if may_broadcast and is_small(dimension):
+        right = F.broadcast(dimension)
+    elif hot := find_hot_keys(profile, [key for key in keys if key in profile.columns]):
+        left, right, keys = hot.scatter(facts), hot.replicate(dimension), [*keys, SALT]
+    joined = left.join(right if may_broadcast else right.hint("merge"), keys, how).drop(SALT)
     return joined.select(*facts.columns, *(name for name in joined.columns if name not in facts.columns))

@@ -1,9 +1,11 @@
 """Ranked lists handed in by outside recommenders: one array of tracks and ratings per model and user."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from earworm.columns import MODEL, RANK, SCORE, TRACK, USER
+from earworm.columns import MODEL, SCORES, TRACK, TRACKS, USER
 from earworm.functions.scores import is_finite
 from earworm.operators.expansion import for_each
 from earworm.operators.skew import lookup
@@ -12,69 +14,78 @@ RECOMMENDATIONS = "recommendations"
 ENTRIES = "entries"
 
 
-def _size(array: Column) -> Column:
+def _size(array: Column | str) -> Column:
     return F.coalesce(F.array_size(array), F.lit(0)).cast("bigint")
 
 
-def _tracks() -> Column:
-    return F.col(RECOMMENDATIONS)[TRACK]
-
-
 def _repeats() -> Column:
     """How many entries of a list name a track that an earlier entry has named."""
-    named = F.array_compact(_tracks())
+    named = F.array_compact(TRACKS)
     return _size(named) - _size(F.array_distinct(named))
 
 
+def _lists(submitted: DataFrame) -> DataFrame:
+    """One copy of every list, as the arrays `tracks` and `scores`."""
+    entries = F.col(RECOMMENDATIONS)
+    arrays = submitted.select(MODEL, USER, entries[TRACK].alias(TRACKS), entries["rating"].alias(SCORES))
+    return arrays.groupBy(MODEL, USER).agg(*(F.any_value(name).alias(name) for name in (TRACKS, SCORES)))
+
+
+def as_submission(lists: DataFrame, model_name: str) -> DataFrame:
+    """Personal lists in the layout in which lists are handed in."""
+    entries = F.arrays_zip(F.col(TRACKS).alias(TRACK), F.col(SCORES).cast("array<float>").alias("rating"))
+    return lists.select(USER, F.lit(model_name).alias(MODEL), entries.alias(RECOMMENDATIONS))
+
+
 def accepted(submitted: DataFrame) -> DataFrame:
-    """One copy of every list that may be scored. One that names a track twice could hit twice with it."""
-    return submitted.where(_repeats() == 0).dropDuplicates([MODEL, USER])
+    """The lists that may be scored. One that names a track twice could hit twice with it, and is left out."""
+    return _lists(submitted).where(_repeats() == 0)
 
 
 def refused(submitted: DataFrame) -> DataFrame:
     """Model, user and number of `repeats` of every list that is not accepted."""
-    return submitted.select(MODEL, USER, _repeats().alias("repeats")).where(F.col("repeats") > 0).distinct()
+    return _lists(submitted).select(MODEL, USER, _repeats().alias("repeats")).where(F.col("repeats") > 0)
 
 
-def ranked_entries(submitted: DataFrame) -> DataFrame:
-    """The accepted lists with one row per entry. An entry without a track keeps its rank."""
-    entries = accepted(submitted).select(MODEL, USER, F.posexplode(_tracks()).alias("position", TRACK))
-    return entries.select(MODEL, USER, (F.col("position") + 1).alias(RANK), TRACK)
-
-
-def rated_lists(submitted: DataFrame) -> DataFrame:
-    """The accepted lists as `entries` of track and score, without those that lack a usable one."""
-    usable = F.filter(RECOMMENDATIONS, lambda entry: entry[TRACK].isNotNull() & is_finite(entry["rating"]))
-    entries = F.transform(
-        usable, lambda entry: F.struct(entry[TRACK].alias(TRACK), entry["rating"].cast("double").alias(SCORE))
-    )
-    return accepted(submitted).select(MODEL, USER, entries.alias(ENTRIES))
+def rated(submitted: DataFrame) -> DataFrame:
+    """The accepted lists without the entries that lack a track or a finite rating."""
+    entries = F.arrays_zip(TRACKS, F.col(SCORES).cast("array<double>").alias(SCORES))
+    usable = F.filter(entries, lambda entry: entry[TRACKS].isNotNull() & is_finite(entry[SCORES]))
+    lists = accepted(submitted).select(MODEL, USER, usable.alias("usable"))
+    return lists.select(MODEL, USER, f"usable.{TRACKS}", f"usable.{SCORES}")
 
 
 def list_defects(submitted: DataFrame, known_tracks: DataFrame) -> DataFrame:
     """For every list its length, its counts of faulty entries and whether it is refused."""
-    lists = submitted.dropDuplicates([MODEL, USER])
-    named = lists.select(MODEL, USER, F.explode(_tracks()).alias(TRACK)).where(F.col(TRACK).isNotNull())
-    unknown = (
-        lookup(named, known_tracks, TRACK, "left_anti").groupBy(MODEL, USER).agg(F.count("*").alias("unknown_tracks"))
-    )
-    entries = F.col(RECOMMENDATIONS)
-    return lists.join(unknown, [MODEL, USER], "left").select(
+    lists = _lists(submitted)
+    named = lists.select(MODEL, USER, F.explode(TRACKS).alias(TRACK)).where(F.col(TRACK).isNotNull())
+    mentions = submitted.select(F.explode(F.col(RECOMMENDATIONS)[TRACK]).alias(TRACK))
+    unknown = lookup(named, known_tracks, TRACK, "left_anti", profile=mentions).groupBy(MODEL, USER).count()
+    counts = lists.select(
         MODEL,
         USER,
-        _size(entries).alias(ENTRIES),
-        _size(F.filter(_tracks(), F.isnull)).alias("null_tracks"),
+        _size(TRACKS).alias(ENTRIES),
+        _size(F.filter(TRACKS, F.isnull)).alias("null_tracks"),
         _repeats().alias("repeats"),
-        F.coalesce("unknown_tracks", F.lit(0)).alias("unknown_tracks"),
-        _size(F.filter(entries["rating"], lambda rating: ~is_finite(rating))).alias("bad_ratings"),
-        (_repeats() > 0).alias("refused"),
+        _size(F.filter(SCORES, lambda rating: ~is_finite(rating))).alias("bad_ratings"),
+    )
+    return counts.join(unknown, [MODEL, USER], "left").select(
+        MODEL,
+        USER,
+        ENTRIES,
+        "null_tracks",
+        "repeats",
+        F.coalesce("count", F.lit(0)).alias("unknown_tracks"),
+        "bad_ratings",
+        (F.col("repeats") > 0).alias("refused"),
     )
 
 
-def coverage(submitted: DataFrame, known_tracks: DataFrame, chart: DataFrame, k_values: tuple[int, ...]) -> DataFrame:
+def coverage(submitted: DataFrame, known_tracks: DataFrame, chart: DataFrame, k_values: Sequence[int]) -> DataFrame:
     """Per model and cut-off: how much of the catalogue its lists reach, and how much is from `chart`."""
-    named = ranked_entries(submitted).where(F.col(TRACK).isNotNull())
-    mentions = named.groupBy(MODEL, TRACK).agg(F.array(*(F.count_if(F.col(RANK) <= k) for k in k_values)).alias("by_k"))
+    entries = accepted(submitted).select(MODEL, F.posexplode(TRACKS).alias("position", TRACK))
+    by_k = F.array(*(F.count_if(F.col("position") < k) for k in k_values))
+    mentions = entries.where(F.col(TRACK).isNotNull()).groupBy(MODEL, TRACK).agg(by_k.alias("by_k"))
     classified = (
         mentions.join(known_tracks.withColumn("known", F.lit(True)), TRACK, "left")
         .join(chart.select(TRACK, F.lit(True).alias("popular")), TRACK, "left")

@@ -1,6 +1,6 @@
 """Running a numpy kernel on each tile of a large matrix."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
@@ -21,18 +21,28 @@ def type_of(frame: DataFrame, column: str) -> str:
 
 
 def by_tile(frame: DataFrame, tasks: int) -> GroupedData:
-    """Group by `tile`, dealing the tiles out in turn; hashing so few keys would leave tasks idle."""
-    numbered = frame.withColumn(TILE, F.col(TILE).cast("int"))
-    return numbered.repartitionById(tasks, TILE).groupBy(TILE)
+    """Group by the int column `tile`, dealing the tiles out in turn; hashing so few keys would leave tasks idle."""
+    return frame.repartitionById(tasks, TILE).groupBy(TILE)
 
 
 def map_tile_pairs(
-    left: DataFrame, right: DataFrame, tasks: int, kernel: Callable[[pa.Table, pa.Table], pa.Table], schema: str
+    left: GroupedData, right: GroupedData, kernel: Callable[[pa.Table, pa.Table], pa.Table], schema: str
 ) -> DataFrame:
-    """Apply `kernel` to the rows of both sides of every `tile` that has rows on both."""
-    nothing = to_arrow_schema(StructType.fromDDL(schema)).empty_table()
+    """Apply `kernel` to the rows of both sides of every tile that has rows on both."""
+    columns = StructType.fromDDL(schema)
+    nothing = to_arrow_schema(columns).empty_table()
 
-    def apply(left_rows, right_rows):
+    def apply(left_rows: pa.Table, right_rows: pa.Table) -> pa.Table:
         return kernel(left_rows, right_rows) if len(left_rows) and len(right_rows) else nothing
 
-    return by_tile(left, tasks).cogroup(by_tile(right, tasks)).applyInArrow(apply, schema)
+    return left.cogroup(right).applyInArrow(apply, columns)
+
+
+def map_batches(frame: DataFrame, kernel: Callable[[pa.RecordBatch], pa.Table], schema: str) -> DataFrame:
+    """Apply `kernel` to the rows of `frame` where they lie, some thousands at a time."""
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            yield from kernel(batch).to_batches()
+
+    return frame.mapInArrow(apply, schema)

@@ -8,7 +8,7 @@ from earworm.operators.catalogue import attach_tracks
 from earworm.operators.matrix import attributed_listens
 from earworm.operators.popularity import most_listened_first, play_counts
 from earworm.operators.ranking import number_rows, top, top_per_group
-from earworm.operators.skew import lookup, shuffle_partitions
+from earworm.operators.skew import lookup, spread
 from earworm.sources.scratch import materialize
 
 _PLACE = "place"
@@ -34,7 +34,7 @@ def popular_unheard(listens: DataFrame, catalogue: DataFrame, n: int, spare: int
     fits_head = F.size("places") <= spare
     free_places = F.slice(F.array_except(F.sequence(F.lit(1), F.size("places") + n), "places"), 1, n)
     lists = (
-        heard.where(fits_head)
+        spread(heard.where(fits_head), USER)
         .select(USER, F.posexplode(free_places).alias("position", _PLACE))
         .join(F.broadcast(head), _PLACE)
         .select(USER, (F.col("position") + 1).alias(RANK), TRACK, LISTENS)
@@ -54,10 +54,7 @@ def _from_whole_chart(heard: DataFrame, counts: DataFrame, n: int, page: int) ->
     chart = number_rows(counts, most_listened_first(), _PLACE)
     depths = heard.groupBy(USER).agg((F.count("*") + n).alias("depth"))
     start = F.col("start")
-    places = (
-        depths.select(USER, F.explode(F.sequence(F.lit(0), F.col("depth") - 1, F.lit(page))).alias("start"))
-        .repartition(shuffle_partitions(heard.sparkSession), USER, "start")
-        .select(USER, F.explode(F.sequence(start, start + page - 1)).alias(_PLACE))
-    )
+    pages = depths.select(USER, F.explode(F.sequence(F.lit(0), F.col("depth") - 1, F.lit(page))).alias("start"))
+    places = spread(pages, USER, "start").select(USER, F.explode(F.sequence(start, start + page - 1)).alias(_PLACE))
     unheard = lookup(places, chart, _PLACE).join(heard, [USER, TRACK], "left_anti")
     return top_per_group(unheard, [USER], [_PLACE], n).select(USER, RANK, TRACK, LISTENS)

@@ -9,6 +9,11 @@ from earworm.plans.run import Run, Source
 from earworm.sources import files, tables
 
 
+def track_key(spark: SparkSession, source: Source) -> DataFrame:
+    """Give every catalogue row its track key: the canonical id, or the recording id while that is unresolved."""
+    return catalogue.with_track_key(Run(spark, source).tracks)
+
+
 def preprocess_track_mapping(spark: SparkSession, source: Source) -> DataFrame:
     """Save the key and numeric id of every catalogue row, in place of any earlier mapping."""
     run = Run(spark, source)
@@ -20,6 +25,11 @@ def track_id_dense(spark: SparkSession, source: Source) -> DataFrame:
     return catalogue.track_dictionary(Run(spark, source).tracks)
 
 
+def track_id_sparse(spark: SparkSession, source: Source) -> DataFrame:
+    """Give the track keys distinct ids in the cheapest way, for one-off uses that tolerate gaps."""
+    return catalogue.sparse_track_dictionary(Run(spark, source).tracks)
+
+
 def apply_track_mapping(spark: SparkSession, source: Source) -> DataFrame:
     """Save the mapping, and give every training listen its key and id from it; null if unmatched."""
     run = Run(spark, source)

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from earworm.columns import MODEL, RANK, TRACK, USER
 from earworm.functions import metrics
 from earworm.operators import cohorts, evaluation, popularity, submissions
-from earworm.operators.catalogue import track_dictionary, track_keys
+from earworm.operators.catalogue import numbered_catalogue, track_keys
 from earworm.operators.evaluation import HIT_RANKS, TRUTH_LISTENS
+from earworm.operators.expansion import for_each, for_each_distinct
+from earworm.operators.ranking import as_arrays
 from earworm.operators.reports import stack
-from earworm.operators.skew import lookup
 from earworm.plans.run import Run, Source
 from earworm.sources import tables
 from earworm.sources.scratch import materialize
@@ -22,13 +23,15 @@ _MEANS = ("users", "mean_ndcg", "mean_ap")
 
 
 def _match_submitted(run: Run, truth: DataFrame, k: int) -> DataFrame:
-    return evaluation.match_each(truth, submissions.ranked_entries(run.submitted), k, MODEL, run.submitted)
+    """A matched row for every user of `truth` and every submitted model, whether it has a list for them or not."""
+    per_model = for_each_distinct(truth, run.submitted, MODEL)
+    return evaluation.match(per_model, submissions.accepted(run.submitted), k, [MODEL], profile=run.test)
 
 
 def ground_truth_lists(spark: SparkSession, source: Source) -> DataFrame:
     """Export each test user's listens as one sorted array of track ids, for evaluators that need arrays."""
     run = Run(spark, source)
-    return evaluation.truth_arrays(lookup(run.truth, track_dictionary(run.tracks), TRACK, "left"))
+    return evaluation.truth_arrays(run.test, numbered_catalogue(run.tracks))
 
 
 def user_ndcg(spark: SparkSession, source: Source) -> DataFrame:
@@ -61,7 +64,7 @@ def evaluate_cold_start(spark: SparkSession, source: Source) -> DataFrame:
     """Score every submitted model on new users, with and without the popular list for those it lacks."""
     run = Run(spark, source)
     k = run.evaluation.k
-    truth = materialize(evaluation.truth_of(cohorts.of_cold_users(run.test, run.train), run.catalogue))
+    truth = evaluation.truth_of(materialize(cohorts.of_cold_users(run.test, run.train)), run.catalogue)
     matched = evaluation.with_fallback(_match_submitted(run, truth, k), evaluation.match(truth, run.chart, k))
     return evaluation.mean_metrics(matched, [k], MODEL, "fallback").select(MODEL, "fallback", *_MEANS)
 
@@ -78,14 +81,14 @@ def evaluate_by_history_size(spark: SparkSession, source: Source) -> DataFrame:
 def evaluate_replay_baseline(spark: SparkSession, source: Source) -> DataFrame:
     """Score the baseline that recommends to each user what they have played most."""
     run = Run(spark, source)
-    lists = popularity.personal_charts(run.matrix, run.models.popularity.n_recommendations)
-    return evaluation.evaluate(run.truth, lists, run.evaluation.k_values)
+    lists = as_arrays(popularity.personal_charts(run.matrix, run.models.popularity.n_recommendations), USER)
+    return evaluation.evaluate(run.truth, lists, run.evaluation.k_values, profile=run.test)
 
 
 def compare_popularity_variants(spark: SparkSession, source: Source) -> DataFrame:
     """Score the plain, the damped and the time-weighted popular list side by side."""
     run = Run(spark, source)
-    settings, k_values = run.models.popularity, run.evaluation.k_values
+    settings = run.models.popularity
     statistics = materialize(popularity.track_statistics(run.train, run.catalogue, run.models.half_life_days))
     charts = {
         "plain": popularity.plain_chart(statistics, settings.n_recommendations),
@@ -93,8 +96,8 @@ def compare_popularity_variants(spark: SparkSession, source: Source) -> DataFram
         "time_weighted": popularity.time_weighted_chart(statistics, settings.n_recommendations, settings.time_weight),
     }
     lists = stack({name: chart.select(RANK, TRACK) for name, chart in charts.items()}, "variant")
-    matched = evaluation.match_each(run.truth, lists, max(k_values), "variant", list(charts))
-    return evaluation.mean_metrics(matched, k_values, "variant")
+    truth = for_each(run.truth, "variant", list(charts), "string")
+    return evaluation.evaluate(truth, lists, run.evaluation.k_values, by=["variant"])
 
 
 def compare_models_paired(spark: SparkSession, source: Source) -> DataFrame:

@@ -14,6 +14,7 @@ from earworm.operators.popularity import plain_chart, play_counts
 from earworm.settings import Settings
 from earworm.sources.scratch import new_folder
 from earworm.sources.tables import read_input
+from earworm.threads import SparkThreads
 
 Source = Settings | str | os.PathLike
 
@@ -73,6 +74,10 @@ class Run:
         """A collaborative model with this run's settings, not yet fitted."""
         return CollaborativeModel(self.models.collaborative_filtering, self.training.random_state)
 
+    def threads(self) -> SparkThreads:
+        """A pool in which to fit or score several models at once."""
+        return SparkThreads(self.spark, self.training.parallel_fits)
+
     @cached_property
     def output_dir(self) -> str:
         return (self.settings.data.processed.output_dir or new_folder(self.spark)).rstrip("/")
@@ -82,4 +87,4 @@ class Run:
 
     @property
     def mapping_path(self) -> str:
-        return self.settings.data.processed.track_key_mapping or self.output("track_key_mapping.parquet")
+        return self.output("track_key_mapping.parquet")

@@ -25,6 +25,11 @@ def split_by_time(spark: SparkSession, source: Source) -> DataFrame:
     return splits.holdout_latest(run.train, run.training.test_size)
 
 
+def distinct_users(spark: SparkSession, source: Source) -> DataFrame:
+    """List the users who have any training listen."""
+    return cohorts.distinct_users(Run(spark, source).train)
+
+
 def cold_start_users(spark: SparkSession, source: Source) -> DataFrame:
     """Find the test users without any training listen."""
     run = Run(spark, source)

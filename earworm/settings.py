@@ -10,6 +10,8 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field, fields, is_dataclass
 from typing import Any
 
+from earworm.errors import SettingsError
+
 log = logging.getLogger(__name__)
 
 METRICS = ("ndcg", "map")
@@ -17,7 +19,12 @@ METRICS = ("ndcg", "map")
 
 def _require(condition: bool, message: str) -> None:
     if not condition:
-        raise ValueError(f"Invalid settings: {message}")
+        raise SettingsError(f"Invalid settings: {message}")
+
+
+def _require_positive(section: object, *names: str) -> None:
+    for name in names:
+        _require(getattr(section, name) > 0, f"{name} must be positive")
 
 
 @dataclass(frozen=True)
@@ -25,7 +32,6 @@ class OutputSettings:
     """Where results are saved. Without `output_dir` they last as long as the Spark application."""
 
     output_dir: str | None = None
-    track_key_mapping: str | None = None
 
 
 @dataclass(frozen=True)
@@ -52,8 +58,7 @@ class PopularitySettings:
     time_weight: float = 0.3
 
     def __post_init__(self) -> None:
-        _require(self.n_recommendations > 0, "n_recommendations must be positive")
-        _require(self.damping_factor > 0, "damping_factor must be positive")
+        _require_positive(self, "n_recommendations", "damping_factor")
         _require(0 <= self.time_weight <= 1, "time_weight must lie between 0 and 1")
 
 
@@ -67,8 +72,7 @@ class CollaborativeSettings:
     alpha: float = 1.0
 
     def __post_init__(self) -> None:
-        for name in ("n_recommendations", "rank", "reg_param", "max_iter"):
-            _require(getattr(self, name) > 0, f"{name} must be positive")
+        _require_positive(self, "n_recommendations", "rank", "reg_param", "max_iter")
         _require(self.alpha >= 0, "alpha must not be negative")
 
 
@@ -82,6 +86,10 @@ class HybridSettings:
     popularity_weight: float = 0.3
     cf_weight: float = 0.7
 
+    def __post_init__(self) -> None:
+        _require_positive(self, "n_recommendations", "n_blended")
+        _require(min(self.popularity_weight, self.cf_weight) >= 0, "the hybrid's weights must not be negative")
+
 
 @dataclass(frozen=True)
 class ModelSettings:
@@ -93,6 +101,9 @@ class ModelSettings:
     half_life_days: float = 90.0
     n_neighbours: int = 10
 
+    def __post_init__(self) -> None:
+        _require_positive(self, "half_life_days", "n_neighbours")
+
 
 @dataclass(frozen=True)
 class SearchSettings:
@@ -103,6 +114,10 @@ class SearchSettings:
     reg_params: tuple[float, ...] = (0.01, 0.1)
     popularity_weights: tuple[float, ...] = (0.0, 0.3, 0.5, 0.7, 1.0)
 
+    def __post_init__(self) -> None:
+        for name, values in vars(self).items():
+            _require(0 < len(set(values)) == len(values), f"{name} must hold one or more distinct values")
+
 
 @dataclass(frozen=True)
 class TrainingSettings:
@@ -112,13 +127,13 @@ class TrainingSettings:
     random_state: int = 42
     n_folds: int = 5
     early_stopping_patience: int = 5
-    parallel_fits: int = 3
+    parallel_fits: int = 5
     search: SearchSettings = SearchSettings()
 
     def __post_init__(self) -> None:
         _require(0 < self.test_size < 1, "test_size must lie strictly between 0 and 1")
         _require(self.n_folds > 1, "n_folds must be at least 2")
-        _require(self.early_stopping_patience > 0, "early_stopping_patience must be positive")
+        _require_positive(self, "early_stopping_patience", "parallel_fits")
 
 
 @dataclass(frozen=True)
@@ -152,6 +167,15 @@ class StreamingSettings:
     max_files_per_batch: int = 1000
     chart_length: int = 10
 
+    def __post_init__(self) -> None:
+        _require_positive(self, "batches", "max_files_per_batch", "chart_length")
+
+
+@dataclass(frozen=True)
+class LoggingSettings:
+    level: str = "INFO"
+    format: str = "%(asctime)s %(levelname)s %(name)s: %(message)s"
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -163,7 +187,7 @@ class Settings:
     evaluation: EvaluationSettings = EvaluationSettings()
     streaming: StreamingSettings = StreamingSettings()
     spark: Mapping[str, Any] = field(default_factory=dict)
-    logging: Mapping[str, Any] = field(default_factory=dict)
+    logging: LoggingSettings = LoggingSettings()
 
     @classmethod
     def for_folder(cls, folder: str | os.PathLike, output_dir: str | os.PathLike | None = None) -> "Settings":

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from earworm.errors import UnfinishedOutputError
 from earworm.sources import files
-from earworm.sources.tables import SUCCESS_MARKER, marked_writer
+from earworm.sources.tables import SUCCESS_MARKER, writer
 
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
 _VERSION = "_version"
@@ -62,6 +62,14 @@ class KeyedTable:
         untouched = snapshot.join(changes, self.keys, "left_anti")
         return (changes if len(live) == 2 else self._newest(changes)).unionByName(untouched).drop(_VERSION)
 
+    def rows_of(self, wanted: DataFrame) -> DataFrame:
+        """The rows that agree with a row of `wanted`, whose columns are some or all of the keys.
+
+        They are picked before versions are compared, so a small batch scans the table but does not shuffle it.
+        """
+        versions = self.spark.read.parquet(*(commit.path for commit in self._live_commits()))
+        return self._newest(versions.join(wanted, wanted.columns, "left_semi")).drop(_VERSION)
+
     def replace(self, rows: DataFrame, label: str) -> None:
         """Make `rows` the whole table, unless `label` is already in."""
         if not self.contains(label):
@@ -93,7 +101,7 @@ class KeyedTable:
         attempts = files.matching(self.spark, f"{self.path}/[0-9]*-*-*")
         version = _Commit.at(attempts[-1]).version + 1 if attempts else 0
         folder = f"{self.path}/{version:010d}-{kind}-{quote(label, safe='')}"
-        marked_writer(rows.withColumn(_VERSION, F.lit(version))).parquet(folder)
+        writer(rows.withColumn(_VERSION, F.lit(version))).parquet(folder)
 
     def _commits(self) -> list[_Commit]:
         markers = files.matching(self.spark, f"{self.path}/[0-9]*-*-*/{SUCCESS_MARKER}")

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from earworm.sources.files import hadoop_path
+from earworm.sources.tables import writer
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -45,7 +46,7 @@ def materialize(frame: DataFrame) -> DataFrame:
     """Compute `frame` once and return a scan of the result."""
     spark = frame.sparkSession
     path = f"{new_folder(spark)}/rows"
-    frame.write.parquet(path)
+    writer(frame).parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 

@@ -18,7 +18,7 @@ def stream_table(spark: SparkSession, path: str, schema: str, settings: Streamin
         if not tables.is_saved(spark, pieces):
             rows = spark.read.schema(schema).parquet(path)
             per_piece = max(1, math.ceil(rows.count() / settings.batches))
-            tables.marked_writer(rows).option("maxRecordsPerFile", per_piece).mode("overwrite").parquet(pieces)
+            tables.writer(rows).option("maxRecordsPerFile", per_piece).mode("overwrite").parquet(pieces)
         path = pieces
     per_batch = min(settings.max_files_per_batch, max(1, files.count_files(spark, path) // settings.batches))
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", per_batch).parquet(path)

@@ -4,7 +4,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from earworm.columns import CANONICAL, MODEL, RECORDING, USER
+from earworm.columns import CANONICAL, FEATURES, MODEL, RECORDING, USER
 from earworm.errors import MissingColumnError, UnfinishedOutputError
 from earworm.sources import files
 
@@ -27,6 +27,13 @@ REQUIRED_COLUMNS = {
     "embeddings": ("vec_id", "embedding"),
 }
 
+_WRITE_OPTIONS = {
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+    "partitionOverwriteMode": "static",
+    # Factors never repeat, so trying a dictionary on them would only waste most of the time of a write.
+    f"parquet.enable.dictionary#{FEATURES}.list.element": "false",
+}
+
 
 def require_columns(frame: DataFrame, columns: Iterable[str], name: str) -> DataFrame:
     """Return `frame`, or say which of `columns` the table called `name` lacks."""
@@ -43,16 +50,14 @@ def read_input(spark: SparkSession, table: str, path: str) -> DataFrame:
     return require_columns(spark.read.parquet(path), REQUIRED_COLUMNS[table], f"Table {table} at {path}")
 
 
-def marked_writer(frame: DataFrame) -> DataFrameWriter:
+def writer(frame: DataFrame) -> DataFrameWriter:
     """A writer that leaves a success marker after the last file, whatever the session's defaults."""
-    return frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").option(
-        "partitionOverwriteMode", "static"
-    )
+    return frame.write.options(**_WRITE_OPTIONS)
 
 
 def save(frame: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write `frame` in place of any earlier output at `path`, and return a scan of what was written."""
-    marked_writer(frame).mode("overwrite").parquet(path, partitionBy=partition_by)
+    writer(frame).mode("overwrite").parquet(path, partitionBy=partition_by)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

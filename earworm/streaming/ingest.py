@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earworm.columns import PLAYED_AT, PLAYED_ON, RECORDING, TRACK, USER
-from earworm.operators.skew import shuffle_partitions
+from earworm.limits import shuffle_partitions
 from earworm.operators.validation import REASON, with_rejection_reason
 from earworm.sources import files, tables
 from earworm.sources.scratch import cached

@@ -7,14 +7,15 @@ reduced before it is shuffled, so an account with a third of all listens does no
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earworm.columns import LISTENS, MODEL, PLAYED_AT, TRACK, USER
+from earworm.columns import LISTENS, MODEL, PLAYED_AT, TRACK, TRACKS, USER
 from earworm.functions import metrics
 from earworm.operators import evaluation
 from earworm.operators.evaluation import HIT_RANKS, N_TRACKS
+from earworm.operators.expansion import for_each_distinct
 from earworm.operators.ranking import top_per_group
-from earworm.operators.submissions import ranked_entries
+from earworm.operators.submissions import accepted
 from earworm.sources.keyed_table import KeyedTable
-from earworm.sources.scratch import cached, materialize
+from earworm.sources.scratch import materialize
 from earworm.streaming.live_table import LiveKeyedTable
 
 
@@ -36,7 +37,7 @@ class LiveWarmup(LiveKeyedTable):
         counts = batch.groupBy(USER).agg(F.count("*").alias(LISTENS))
         parts = counts.unionByName(earliest.select(USER, F.array(PLAYED_AT).alias("earliest")), allowMissingColumns=True)
         if self.table.exists():
-            parts = parts.unionByName(self.table.read().join(counts, USER, "left_semi"))
+            parts = parts.unionByName(self.table.rows_of(counts.select(USER)))
         merged = F.slice(F.sort_array(F.flatten(F.collect_list("earliest"))), 1, self.min_listens)
         self.table.upsert(parts.groupBy(USER).agg(F.sum(LISTENS).alias(LISTENS), merged.alias("earliest")), label)
 
@@ -62,25 +63,26 @@ class LiveListScores(LiveKeyedTable):
         super().__init__(spark, folder)
         self.first_plays = KeyedTable(spark, f"{folder}/first_plays", [USER, TRACK])
         self.catalogue = catalogue
-        self.entries = materialize(ranked_entries(submitted))
+        self.lists = materialize(accepted(submitted).select(MODEL, USER, TRACKS))
         self.models = materialize(submitted.select(MODEL).distinct())
         self.k = k
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        fresh = evaluation.truth_of(batch, self.catalogue)
+        fresh = played = materialize(evaluation.truth_of(batch, self.catalogue))
         if self.first_plays.exists():
             # An interrupted attempt at this batch may have recorded its plays already.
-            earlier = self.first_plays.read().where(F.col("batch") != label)
-            fresh = fresh.join(earlier, [USER, TRACK], "left_anti")
-        with cached(fresh):
-            self.first_plays.upsert(fresh.where(F.col(TRACK).isNotNull()).select(USER, TRACK, F.lit(label).alias("batch")), label)
-            gains = evaluation.match_each(fresh, self.entries, self.k, MODEL, self.models)
-            self.table.upsert(self._added_to_saved(gains.select(MODEL, USER, N_TRACKS, HIT_RANKS)), label)
-
-    def _added_to_saved(self, gains: DataFrame) -> DataFrame:
+            earlier = self.first_plays.rows_of(played.select(USER, TRACK)).where(F.col("batch") != label)
+            fresh = materialize(played.join(earlier, [USER, TRACK], "left_anti"))
+        self.first_plays.upsert(fresh.dropna(subset=TRACK).select(USER, TRACK, F.lit(label).alias("batch")), label)
+        users = fresh.select(USER).distinct()
+        lists = self.lists.join(users, USER, "left_semi")
+        gains = evaluation.match(for_each_distinct(fresh, self.models, MODEL), lists, self.k, [MODEL])
+        self.table.upsert(self._added_to_saved(gains.select(MODEL, USER, N_TRACKS, HIT_RANKS), users), label)
+
+    def _added_to_saved(self, gains: DataFrame, users: DataFrame) -> DataFrame:
         if not self.table.exists():
             return gains
-        saved = self.table.read().select(MODEL, USER, F.struct(N_TRACKS, HIT_RANKS).alias("saved"))
+        saved = self.table.rows_of(users).select(MODEL, USER, F.struct(N_TRACKS, HIT_RANKS).alias("saved"))
         return gains.join(saved, [MODEL, USER], "left").select(
             MODEL,
             USER,

@@ -29,7 +29,7 @@ def best_tracks(queries: pa.Table, tracks: pa.Table, tie_width: float) -> pa.Tab
     list, which by the Cauchy-Schwarz inequality loses nothing.
     """
     tracks = tracks.sort_by("key")
-    keys, vectors = tracks["key"].combine_chunks(), to_matrix(tracks["features"])
+    keys, vectors = tracks["key"].combine_chunks(), to_matrix(tracks["vector"])
     lengths = np.linalg.norm(vectors, axis=1)
     order = np.argsort(-lengths)
     starts = range(0, len(order), _TRACKS_AT_ONCE)

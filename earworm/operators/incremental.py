@@ -92,11 +92,11 @@ def rekey_corrections(listens: DataFrame, catalogue: DataFrame, updates: DataFra
         .join(updated, RECORDING, "full")
         .select(RECORDING, "before", F.coalesce(TRACK, "before").alias("after"))
     )
-    memberships = recordings.withColumn(TRACK, F.explode(F.array_compact(F.array_distinct(F.array("before", "after")))))
+    either = F.array_compact(F.array_distinct(F.array("before", "after")))
+    memberships = recordings.withColumn(TRACK, F.explode(either))
     touched = memberships.where(~F.col("before").eqNullSafe(F.col("after"))).select(TRACK).distinct()
-    relevant = lookup(memberships, touched, TRACK, "left_semi").select(
-        RECORDING, TRACK, *(F.col(moment).eqNullSafe(F.col(TRACK)).alias(moment) for moment in ("before", "after"))
-    )
+    is_member = [F.col(moment).eqNullSafe(F.col(TRACK)).alias(moment) for moment in ("before", "after")]
+    relevant = materialize(lookup(memberships, touched, TRACK, "left_semi").select(RECORDING, TRACK, *is_member))
     return (
         lookup(listens.where(F.col(USER).isNotNull()).select(USER, RECORDING), relevant, RECORDING)
         .groupBy(USER, TRACK)

@@ -184,8 +184,11 @@ def _score(
     query_tiles = visits.withColumn("block", every_block(track_blocks)).select(
         tile(block_of(QUERY, of_shard(query_blocks)), F.col("block")), QUERY, FEATURES, WANTED, "barred"
     )
+    # Both sides may come from one table, and a cogroup confuses columns that they share; hence the new names.
     track_tiles = tracks.withColumn("block", every_block(query_blocks)).select(
-        tile(F.col("block"), block_of(TRACK, of_shard(track_blocks))), F.col(TRACK).alias("key"), FEATURES
+        tile(F.col("block"), block_of(TRACK, of_shard(track_blocks))),
+        F.col(TRACK).alias("key"),
+        F.col(FEATURES).alias("vector"),
     )
     return map_tile_pairs(
         by_tile(query_tiles, int(tiles.sum())),

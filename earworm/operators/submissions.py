@@ -21,7 +21,9 @@ def _size(array: Column | str) -> Column:
 def _repeats() -> Column:
     """How many entries of a list name a track that an earlier entry has named."""
     named = F.array_compact(TRACKS)
-    return _size(named) - _size(F.array_distinct(named))
+    # Dropping nulls is slow, and needless in the usual list, whose entries all differ.
+    all_differ = _size(TRACKS) == _size(F.array_distinct(TRACKS))
+    return F.when(all_differ, 0).otherwise(_size(named) - _size(F.array_distinct(named)))
 
 
 def _lists(submitted: DataFrame) -> DataFrame:

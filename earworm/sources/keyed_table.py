@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from typing import NamedTuple
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earworm.errors import UnfinishedOutputError
@@ -94,8 +94,8 @@ class KeyedTable:
         return [commit.path for commit in self._commits() if commit not in live]
 
     def _newest(self, versions: DataFrame) -> DataFrame:
-        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc(_VERSION)))
-        return versions.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
+        values = [F.max_by(name, _VERSION).alias(name) for name in versions.columns if name not in self.keys]
+        return versions.groupBy(*self.keys).agg(*values).select(*versions.columns)
 
     def _write(self, rows: DataFrame, kind: str, label: str) -> None:
         attempts = files.matching(self.spark, f"{self.path}/[0-9]*-*-*")

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earworm.columns import PLAYED_AT, PLAYED_ON, RECORDING, TRACK, USER
-from earworm.limits import shuffle_partitions
+from earworm.operators.skew import is_small
 from earworm.operators.validation import REASON, with_rejection_reason
 from earworm.sources import files, tables
 from earworm.sources.scratch import cached
 from earworm.streaming.live_table import LiveTable
 
 _CLEAN_SCHEMA = f"{tables.LISTEN_SCHEMA}, {TRACK} string, {PLAYED_ON} date"
+_IDENTITY = [USER, RECORDING, PLAYED_AT]
 
 
 class LiveListens(LiveTable):
@@ -28,18 +29,27 @@ class LiveListens(LiveTable):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with cached(with_rejection_reason(batch, self.catalogue, require_time=True)) as checked:
-            tables.save(checked.where(F.col(REASON).isNotNull()).drop(TRACK), f"{self.folder}/quarantine/batch={batch_id}")
-            valid = checked.where(F.col(REASON).isNull()).drop(REASON).withColumn(PLAYED_ON, F.col(PLAYED_AT).cast("date"))
-            fresh = valid.distinct()
-            if files.exists(self.spark, self.path):
-                days = valid.agg(F.collect_set(PLAYED_ON)).first()[0]
-                fresh = fresh.join(self.read().where(F.col(PLAYED_ON).isin(days)), [USER, RECORDING, PLAYED_AT], "left_anti")
-            # Ranges of time give each day few files, and still spread a very busy day over many tasks.
-            laid_out = fresh.repartitionByRange(shuffle_partitions(self.spark), PLAYED_AT, USER, RECORDING)
-            laid_out.write.mode("append").parquet(self.path, partitionBy=PLAYED_ON)
+            rejected = checked.where(F.col(REASON).isNotNull()).drop(TRACK)
+            tables.save(rejected, f"{self.folder}/quarantine/batch={batch_id}")
+            valid = checked.where(F.col(REASON).isNull()).drop(REASON)
+            fresh = self._without_saved(valid.withColumn(PLAYED_ON, F.col(PLAYED_AT).cast("date")))
+            # Rebalancing gives a quiet day one file and splits a busy day over as many tasks as it needs.
+            fresh.hint("rebalance", PLAYED_ON).write.mode("append").parquet(self.path, partitionBy=PLAYED_ON)
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(_CLEAN_SCHEMA).parquet(self.path)
 
     def quarantined(self) -> DataFrame:
         return self.spark.read.parquet(f"{self.folder}/quarantine")
+
+    def _without_saved(self, listens: DataFrame) -> DataFrame:
+        """One copy of each of `listens` that the table lacks. Only the folders of their own days are listed."""
+        days = listens.agg(F.collect_set(F.col(PLAYED_ON).cast("string"))).first()[0]
+        folders = [folder for day in days if files.exists(self.spark, folder := f"{self.path}/{PLAYED_ON}={day}")]
+        if not folders:
+            return listens.distinct()
+        saved = self.spark.read.schema(tables.LISTEN_SCHEMA).parquet(*folders)
+        if is_small(listens):
+            # A few late listens then cost a scan of their days, but no shuffle of them.
+            saved = saved.join(F.broadcast(listens), _IDENTITY, "left_semi")
+        return listens.distinct().join(saved, _IDENTITY, "left_anti")

@@ -2,20 +2,28 @@
 
 import importlib
 import importlib.util
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from itertools import groupby
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from earworm.jobs import JOBS
+from earworm.plans.shared_sql import WITH_SHARED
 from earworm.sources.tables import REQUIRED_COLUMNS
 
 
+def job(name: str) -> pytest.MarkDecorator:
+    """Name the job whose `result` a test checks."""
+    return pytest.mark.parametrize("job", [name])
+
+
 def arrow_table(rows: Iterable[Sequence], schema: str) -> pa.Table:
     fields = to_arrow_schema(StructType.fromDDL(schema))
     return pa.Table.from_pylist([dict(zip(fields.names, row, strict=True)) for row in rows], fields)
@@ -70,3 +78,24 @@ def run_sql(sql: str, folder: Path | str) -> pa.Table:
 
 def physical_plan(table: DataFrame) -> str:
     return table._jdf.queryExecution().executedPlan().toString()
+
+
+def sql_rows(select: str, folder: Path | str) -> list[tuple]:
+    """The rows of a statement that may use the shared tables of the reference SQL."""
+    return rows_of(run_sql(f"{WITH_SHARED} {select}", folder))
+
+
+def assert_best_lists(
+    entries, scores: Mapping[object, Mapping], n: int | Mapping[object, int], tolerance: float = 1e-4
+) -> None:
+    """`entries`, rows of owner, rank, track and score, hold every owner's `n` best `scores`. Ties may go either way."""
+    lists = {owner: list(own) for owner, own in groupby(rows_of(entries), key=lambda row: row[0])}
+    assert set(lists) == {owner for owner, own in scores.items() if own}
+    for owner, rows in lists.items():
+        _, ranks, tracks, listed = map(list, zip(*rows))
+        best = sorted(scores[owner].values(), reverse=True)[: n if isinstance(n, int) else n[owner]]
+        assert ranks == list(range(1, len(best) + 1))
+        assert len(set(tracks)) == len(tracks)
+        assert listed == sorted(listed, reverse=True)
+        np.testing.assert_allclose(listed, best, atol=tolerance)
+        np.testing.assert_allclose(listed, [scores[owner][track] for track in tracks], atol=tolerance)

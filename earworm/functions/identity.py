@@ -14,9 +14,9 @@ def track_key() -> Column:
     return F.coalesce(CANONICAL, RECORDING)
 
 
-def has_canonical_id() -> Column:
-    """Whether a row's canonical id can tie it to other rows. An empty one says nothing."""
-    return F.coalesce(F.col(CANONICAL) != "", F.lit(False))
+def linking_id() -> Column:
+    """A row's canonical id if it can tie the row to others, else null. An empty one says nothing."""
+    return F.nullif(F.col(CANONICAL), F.lit("")).alias(CANONICAL)
 
 
 def comparable_name(name: Column | str) -> Column:

@@ -1,4 +1,8 @@
-"""One tile of the sparse product that counts the listeners whom two tracks share."""
+"""One tile of the sparse product that counts the listeners whom two tracks share.
+
+A tile has a row per user with two lists of their tracks: the `anchors`, whose neighbours are sought
+here, and the `others`, which may be those neighbours. An entry is a `track` and its `listeners`.
+"""
 
 import numpy as np
 import pyarrow as pa
@@ -6,71 +10,70 @@ import pyarrow.compute as pc
 
 from earworm.kernels.arrays import list_lengths, positions_by_value, ranges, starts_of
 
-_PRODUCTS_AT_ONCE = 1 << 20
+_PRODUCTS_AT_ONCE = 1 << 18
+
+
+class _Histories:
+    """One list column of a tile, with its tracks coded from 0 in ascending order."""
+
+    def __init__(self, lists: pa.ChunkedArray):
+        entries = pc.list_flatten(lists).combine_chunks()
+        self.tracks, first, self.codes = np.unique(entries.field("track"), return_index=True, return_inverse=True)
+        self.listeners = entries.field("listeners").to_numpy()[first].astype(np.float64)
+        self.lengths = list_lengths(lists)
+        self.users = np.repeat(np.arange(len(lists)), self.lengths)
+        self._starts = starts_of(self.lengths)
+        self._entries = np.sort(self.users * len(self.tracks) + self.codes)
 
+    def of(self, users: np.ndarray) -> np.ndarray:
+        """The codes in the histories of `users`, end to end."""
+        return self.codes[ranges(self._starts[users], self.lengths[users])]
 
-def _unpack(lists: pa.ChunkedArray):
-    """Lists of (track, listeners) as: their lengths, a code per entry, and each code's track and listeners."""
-    entries = pc.list_flatten(lists).combine_chunks()
-    tracks = entries.field("track").dictionary_encode()
-    codes = tracks.indices.to_numpy().astype(np.int64)
-    listeners = np.empty(len(tracks.dictionary), np.int64)
-    listeners[codes] = entries.field("listeners").to_numpy()
-    return list_lengths(lists), codes, tracks.dictionary.to_numpy(), listeners
+    def contain(self, users: np.ndarray, codes: np.ndarray) -> np.ndarray:
+        sought = users * len(self.tracks) + codes
+        return self._entries[np.searchsorted(self._entries, sought, side="right") - 1] == sought
 
 
 def shared_listeners(tile: pa.Table, n: int, min_shared: int, whole_up_to: int, tie_width: float) -> pa.Table:
-    """Count over rows, one per user, how often each of their `anchors` meets each of their `others`.
+    """The `shared` listeners of anchors and others, and `audiences`, the product of their listener counts.
 
     An anchor with at most `whole_up_to` listeners has them all here, so its counts are final and
     only its `n` most similar neighbours leave. Larger anchors return all their partial counts.
     """
-    anchor_counts, anchor_codes, anchor_tracks, anchor_listeners = _unpack(tile["anchors"])
-    widths, other_codes, other_tracks, other_listeners = _unpack(tile["others"])
-    n_others, other_starts = len(other_tracks), starts_of(widths)
-    whole = anchor_listeners <= whole_up_to
+    anchors, others = _Histories(tile["anchors"]), _Histories(tile["others"])
+    is_whole = anchors.listeners <= whole_up_to
 
-    users = np.repeat(np.arange(len(tile)), anchor_counts)
-    users = users[np.lexsort((widths[users], anchor_codes))]
-    audiences = np.bincount(anchor_codes)
-    audience_starts = starts_of(audiences)
-    work = np.add.reduceat(widths[users], audience_starts)
+    # The listeners of each anchor in turn, the one with the longest history last.
+    listeners = anchors.users[np.lexsort((others.lengths[anchors.users], anchors.codes))]
+    sizes = np.bincount(anchors.codes)
+    starts = starts_of(sizes)
+    work = np.add.reduceat(others.lengths[listeners], starts)
 
     # One user alone makes no neighbours. So where an anchor's broadest listener outweighs the rest,
     # that history is only searched for what the rest found, and its square is never paid for.
-    broadest = users[audience_starts + audiences - 1]
-    searched = whole & (min_shared > 1) & (2 * widths[broadest] > work)
-    work -= searched * widths[broadest]
-    broad = np.unique(broadest[searched])
-    histories = np.sort(np.repeat(broad, widths[broad]) * n_others + other_codes[ranges(other_starts[broad], widths[broad])])
-
-    results = []
-    for batch in positions_by_value(starts_of(work) // _PRODUCTS_AT_ONCE).values():
-        spread = audiences[batch] - searched[batch]
-        rows = users[ranges(audience_starts[batch], spread)]
-        anchors = np.repeat(np.repeat(batch, spread), widths[rows])
-        pairs = anchors * n_others + other_codes[ranges(other_starts[rows], widths[rows])]
-        pairs, shared = np.unique(pairs, return_counts=True)
-        a, b = np.divmod(pairs, n_others)
-
-        asked = np.flatnonzero(searched[a])
-        sought = broadest[a[asked]] * n_others + b[asked]
-        shared[asked] += histories[np.searchsorted(histories, sought, side="right") - 1] == sought
-
-        kept = np.flatnonzero((shared >= min_shared) | ~whole[a])
-        kept = kept[anchor_tracks[a[kept]] != other_tracks[b[kept]]]
-        a, b, shared = a[kept], b[kept], shared[kept]
-        similarity = shared / np.sqrt(anchor_listeners[a].astype(np.float64) * other_listeners[b])
-        order = np.lexsort((other_tracks[b], -np.rint(similarity / tie_width), a))
-        order = order[(ranges(0, np.bincount(a)) < n) | ~whole[a]]
-        results.append(
-            pa.table(
-                {
-                    "track": anchor_tracks[a[order]],
-                    "other": other_tracks[b[order]],
-                    "audiences": anchor_listeners[a[order]].astype(np.float64) * other_listeners[b[order]],
-                    "shared": shared[order],
-                }
-            )
-        )
-    return pa.concat_tables(results)
+    broadest = listeners[starts + sizes - 1]
+    is_searched = is_whole & (min_shared > 1) & (2 * others.lengths[broadest] > work)
+    work -= is_searched * others.lengths[broadest]
+    sizes -= is_searched
+
+    def count(batch: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        users = listeners[ranges(starts[batch], sizes[batch])]
+        met_by = np.repeat(np.repeat(batch, sizes[batch]), others.lengths[users])
+        pairs, shared = np.unique(met_by * len(others.tracks) + others.of(users), return_counts=True)
+        anchor, other = np.divmod(pairs, len(others.tracks))
+        asked = np.flatnonzero(is_searched[anchor])
+        shared[asked] += others.contain(broadest[anchor[asked]], other[asked])
+        kept = np.flatnonzero((shared >= min_shared) | ~is_whole[anchor])
+        kept = kept[anchors.tracks[anchor[kept]] != others.tracks[other[kept]]]
+        return anchor[kept], other[kept], shared[kept]
+
+    def nearest(anchor: np.ndarray, other: np.ndarray, shared: np.ndarray) -> pa.Table:
+        audiences = anchors.listeners[anchor] * others.listeners[other]
+        # The pairs come sorted by anchor and other, so a stable sort leaves ties in key order.
+        order = np.lexsort((-np.rint(shared / np.sqrt(audiences) / tie_width), anchor))
+        leaving = order[(ranges(0, np.bincount(anchor)) < n) | ~is_whole[anchor]]
+        columns = [anchors.tracks[anchor], others.tracks[other], audiences, shared]
+        return pa.table(columns, ["track", "other", "audiences", "shared"]).take(leaving)
+
+    batches = positions_by_value(starts_of(work) // _PRODUCTS_AT_ONCE).values()
+    return pa.concat_tables(nearest(*count(batch)) for batch in batches)

@@ -4,6 +4,7 @@ These are Spark properties rather than job settings because they go with the siz
 They decide how work is cut up, never what its result is.
 """
 
+import math
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -33,3 +34,8 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def cores(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
+
+
+def task_count(spark: SparkSession, rows: int, fewest: int, most: int) -> int:
+    """How many tasks share `rows`: one per core, as far as each then gets between `fewest` and `most`."""
+    return max(1, min(cores(spark), rows // fewest), math.ceil(rows / most))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from earworm.columns import FEATURES, LISTENS, RANK, SCORE, SIMILAR_TRACK, SIMILARITY, TRACK, USER
 from earworm.errors import NotTrainedError
 from earworm.functions.scores import unit_vector
+from earworm.models.mllib import fit_with_mllib
 from earworm.operators.factors import WEIGHT, Factorisation, Factors
 from earworm.operators.ranking import as_rows
 from earworm.operators.requests import WANTED, answer_from_lists, wanted_lengths
@@ -42,7 +43,10 @@ class CollaborativeModel:
 
     def fit(self, matrix: DataFrame, strength: str = LISTENS) -> "CollaborativeModel":
         """Fit to the distinct pairs of user and track whose column `strength` is positive."""
-        self._factors = next(self._factorisation(matrix, strength).alternate(self.seed, self.settings.max_iter))
+        if self.settings.solver == "mllib":
+            self._factors = fit_with_mllib(matrix, strength, self.settings, self.seed)
+        else:
+            self._factors = next(self._factorisation(matrix, strength).alternate(self.seed, self.settings.max_iter))
         return self
 
     def iterate(self, matrix: DataFrame, strength: str = LISTENS) -> Iterator["CollaborativeModel"]:

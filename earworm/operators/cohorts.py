@@ -73,7 +73,13 @@ def history_band(min_listens: int) -> Column:
 def cohort_sizes(train: DataFrame, test: DataFrame) -> DataFrame:
     """Users and listens of the train, test, returning, cold_start and lapsed cohorts."""
     trained, tested = F.col(TRAIN_LISTENS) > 0, F.col(TEST_LISTENS) > 0
-    members = {"train": trained, "test": tested, "returning": trained & tested, "cold_start": ~trained, "lapsed": ~tested}
+    members = {
+        "train": trained,
+        "test": tested,
+        "returning": trained & tested,
+        "cold_start": ~trained,
+        "lapsed": ~tested,
+    }
 
     def total(listens: str, member: Column) -> Column:
         return F.coalesce(F.sum(F.when(member, F.col(listens))), F.lit(0))

@@ -7,10 +7,10 @@ track is left out for its size: long histories are sliced, and large audiences s
 """
 
 import math
-from collections.abc import Sequence
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earworm import limits
@@ -23,27 +23,31 @@ from earworm.operators.tiles import TILE, block_of, by_tile
 from earworm.sources.scratch import materialize
 
 
+class _Tiling(NamedTuple):
+    """A tile is one of `blocks` of tracks, against one of `slices` of their listeners' histories."""
+
+    blocks: int
+    slices: int
+    # A track with more listeners than this has them split over several blocks.
+    block_audience: int
+    entries_per_tile: int
+
+
 def colisten_neighbours(matrix: DataFrame, n: int, min_shared: int = 2) -> DataFrame:
     """Each track's `n` nearest by the cosine of their audiences, among those with `min_shared` listeners."""
-    tile_entries = limits.HISTORY_ENTRIES_PER_TILE.of(matrix.sparkSession)
     pairs = materialize(matrix.select(USER, TRACK))
     audiences = pairs.groupBy(TRACK).agg(F.count("*").alias(LISTENERS)).where(F.col(LISTENERS) >= min_shared)
     # Numbers in key order let the tiles break ties without the keys.
     tracks = number_rows(audiences, [TRACK], "track")
-    breadths = pairs.groupBy(USER).agg(F.count("*").alias("breadth")).where(F.col("breadth") > 1)
-    entries = lookup(lookup(pairs, tracks, TRACK), breadths, USER, profile=pairs).drop(TRACK)
+    breadths = materialize(pairs.groupBy(USER).agg(F.count("*").alias("breadth")).where(F.col("breadth") > 1))
+    entries = materialize(lookup(lookup(pairs, tracks, TRACK), breadths, USER, profile=pairs).drop(TRACK))
 
-    classes = (
-        breadths.groupBy(F.floor(F.log2("breadth")))
-        .agg(F.sum("breadth").alias("entries"), F.avg("breadth").alias("breadth"))
-        .collect()
+    tiling = _tiling(breadths, min_shared)
+    kernel = partial(
+        shared_listeners, n=n, min_shared=min_shared, whole_up_to=tiling.block_audience, tie_width=TIE_WIDTH
     )
-    n_blocks, n_slices = _tiling(classes, tile_entries, matrix.sparkSession.sparkContext.defaultParallelism)
-    block_audience = max(min_shared, math.ceil(sum(users.entries for users in classes) / n_blocks))
-
-    kernel = partial(shared_listeners, n=n, min_shared=min_shared, whole_up_to=block_audience, tie_width=TIE_WIDTH)
     counts = (
-        by_tile(_histories_by_tile(materialize(entries), n_blocks, n_slices, block_audience, tile_entries), n_blocks * n_slices)
+        by_tile(_histories_by_tile(entries, tiling), tiling.blocks * tiling.slices)
         .applyInArrow(lambda tile: kernel(tile), "track bigint, other bigint, audiences double, shared bigint")
         .groupBy("track", "other", "audiences")
         .agg(F.sum("shared").alias("shared"))
@@ -52,46 +56,52 @@ def colisten_neighbours(matrix: DataFrame, n: int, min_shared: int = 2) -> DataF
     )
     nearest = materialize(top_per_group(counts, ["track"], [comparable(SIMILARITY).desc(), "other"], n))
     others = tracks.select(F.col("track").alias("other"), F.col(TRACK).alias(SIMILAR_TRACK))
-    return lookup(nearest, others, "other").join(tracks, "track").select(TRACK, RANK, SIMILAR_TRACK, "shared", SIMILARITY)
+    named = lookup(nearest, others, "other").join(tracks, "track")
+    return named.select(TRACK, RANK, SIMILAR_TRACK, "shared", SIMILARITY)
 
 
-def _tiling(classes: Sequence[Row], tile_entries: int, cores: int) -> tuple[int, int]:
-    """Numbers of track blocks and of history slices at which a tile holds about `tile_entries`.
+def _tiling(breadths: DataFrame, min_shared: int) -> _Tiling:
+    """Enough blocks and slices for a tile to fit in a task, judged from a histogram of history lengths.
 
     More blocks mean fewer listeners per block, except for those broad enough to be in every block.
     Once these are most of the load, only slicing their histories helps.
     """
+    spark = breadths.sparkSession
+    most = limits.HISTORY_ENTRIES_PER_TILE.of(spark)
+    by_magnitude = breadths.groupBy(F.floor(F.log2("breadth")))
+    histogram = by_magnitude.agg(F.sum("breadth").alias("entries"), F.avg("breadth").alias("breadth")).collect()
 
-    def load(blocks: int) -> float:
-        return sum(users.entries * min(1.0, users.breadth / blocks) for users in classes)
+    def entries_per_block(blocks: int) -> float:
+        return sum(users.entries * min(1.0, users.breadth / blocks) for users in histogram)
 
-    blocks, slices = cores, 1
-    while load(blocks) / slices > tile_entries:
-        if max(users.breadth for users in classes) / slices > tile_entries / 4:
+    blocks, slices = limits.cores(spark), 1
+    while entries_per_block(blocks) / slices > most:
+        if max(users.breadth for users in histogram) / slices > most / 4:
             slices *= 2
         else:
             blocks *= 2
-    return blocks, slices
+    return _Tiling(blocks, slices, max(min_shared, math.ceil(entries_per_block(1) / blocks)), most)
 
 
-def _histories_by_tile(entries: DataFrame, n_blocks: int, n_slices: int, block_audience: int, tile_entries: int) -> DataFrame:
+def _histories_by_tile(entries: DataFrame, tiling: _Tiling) -> DataFrame:
     """Per user and tile: their tracks in its block, as `anchors`, and in its slice, as `others`."""
     entry = F.struct("track", LISTENERS)
-    piece = block_of(USER, F.ceil(F.col(LISTENERS) / block_audience))
-    block = ((block_of("track", n_blocks) + piece) % n_blocks).alias("block")
+    piece = block_of(USER, F.ceil(F.col(LISTENERS) / tiling.block_audience))
+    block = ((block_of("track", tiling.blocks) + piece) % tiling.blocks).alias("block")
     # A long history is copied to many blocks; so many senders share the copying.
-    senders = F.ceil(F.least("breadth", F.lit(n_blocks)) * (F.col("breadth") / n_slices / tile_entries)).alias("senders")
+    copied = F.least("breadth", F.lit(tiling.blocks)) * (F.col("breadth") / tiling.slices)
+    senders = F.ceil(copied / tiling.entries_per_tile).alias("senders")
 
     anchors = (
         entries.groupBy(USER, senders, block)
         .agg(F.collect_list(entry).alias("anchors"))
-        .select("*", F.explode(F.sequence(F.lit(0), F.lit(n_slices - 1))).alias("slice"))
+        .withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(tiling.slices - 1))))
         .withColumn("sender", F.col("block") % F.col("senders"))
     )
     others = (
-        entries.groupBy(USER, senders, (F.col("track") % n_slices).alias("slice"))
+        entries.groupBy(USER, senders, (F.col("track") % tiling.slices).cast("int").alias("slice"))
         .agg(F.collect_list(entry).alias("others"))
         .withColumn("sender", F.explode(F.sequence(F.lit(0), F.col("senders") - 1)))
     )
-    tile = (F.col("block") * n_slices + F.col("slice")).cast("int").alias(TILE)
+    tile = (F.col("block") * tiling.slices + F.col("slice")).alias(TILE)
     return anchors.join(others.hint("merge"), [USER, "slice", "sender"]).select(tile, "anchors", "others")

@@ -19,6 +19,7 @@ from earworm.operators.cohorts import TRAIN_LISTENS, with_history
 from earworm.operators.expansion import for_each
 from earworm.operators.skew import lookup
 from earworm.settings import EvaluationSettings
+from earworm.sources.scratch import materialize
 
 N_TRACKS = "n_tracks"
 TRUTH_LISTENS = "truth_listens"
@@ -64,22 +65,25 @@ def match(
     of its tracks, and for personal lists `has_list` says whether there was one. `profile`, the listens
     that the truth was made from, saves computing the truth a second time to find its hot users.
     """
-    played = F.col(TRACK).isNotNull()
     totals = [
         F.count(TRACK).alias(N_TRACKS),
-        F.sum(F.when(played, F.col(LISTENS)).otherwise(0)).alias(TRUTH_LISTENS),
+        F.sum(F.when(F.col(TRACK).isNotNull(), F.col(LISTENS)).otherwise(0)).alias(TRUTH_LISTENS),
         F.sort_array(F.collect_list(F.when(F.col(RANK).between(1, k), F.col(RANK)))).alias(HIT_RANKS),
     ]
-    if USER in lists.columns:
-        own = lookup(truth, lists.select(*by, USER, TRACKS), [*by, USER], "left", profile, may_broadcast=False)
-        ranked = own.withColumn(RANK, F.array_position(TRACKS, F.col(TRACK)).cast("int"))
-        ranked = ranked.withColumn(HAS_LIST, F.coalesce(F.array_size(TRACKS) > 0, F.lit(False)))
-        totals.append(F.max(HAS_LIST).alias(HAS_LIST))
-    else:
-        # At most `k` rows per chart, whatever the size of the data.
-        charts = F.broadcast(lists.where(F.col(RANK) <= k).select(*by, TRACK, RANK))
-        ranked = truth.join(charts, [*by, TRACK], "left")
-    return ranked.groupBy(USER, *by).agg(*totals)
+    if USER not in lists.columns:
+        return _with_chart_rank(truth, lists, k, by).groupBy(USER, *by).agg(*totals)
+    own = lookup(truth, lists.select(*by, USER, TRACKS), [*by, USER], "left", profile, may_broadcast=False)
+    rank = F.array_position(TRACKS, F.col(TRACK)).cast("int")
+    ranked = own.withColumns({RANK: rank, HAS_LIST: F.coalesce(F.array_size(TRACKS) > 0, F.lit(False))})
+    return ranked.groupBy(USER, *by).agg(*totals, F.max(HAS_LIST).alias(HAS_LIST))
+
+
+def _with_chart_rank(truth: DataFrame, charts: DataFrame, k: int, by: Sequence[str]) -> DataFrame:
+    """One chart has at most `k` rows. The number of charts may depend on the data, so their size is checked."""
+    heads = charts.where(F.col(RANK) <= k).select(*by, TRACK, RANK)
+    if by:
+        return lookup(truth, materialize(heads), [*by, TRACK], "left")
+    return truth.join(F.broadcast(heads), TRACK, "left")
 
 
 def hits() -> Column:

@@ -3,11 +3,10 @@
 Users and tracks are each dealt into tiles. Half an iteration sends every vector of one side to the
 tiles of its partners, groups it there with the pairs, and solves for the other side.
 
-MLlib's ALS minimises the same loss. It is not used because it cannot go on from given vectors, which
-early stopping and fold-in need, takes only 32-bit ids, and gathers a hit's whole audience in one task.
+MLlib's ALS minimises the same loss, but it cannot go on from given vectors, which early stopping and
+fold-in need, takes only 32-bit ids, and gathers a hit's whole audience in one task.
 """
 
-import math
 from collections.abc import Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
@@ -56,7 +55,7 @@ class Factorisation:
         spark = pairs.sparkSession
         stored, n_pairs = materialize_counted(pairs.select(USER, TRACK, F.col(WEIGHT).cast("double")))
         tile_size = limits.PAIRS_PER_TILE.of(spark)
-        self.n_tiles = max(1, min(limits.cores(spark), n_pairs // _MIN_PAIRS_PER_TILE), math.ceil(n_pairs / tile_size))
+        self.n_tiles = limits.task_count(spark, n_pairs, _MIN_PAIRS_PER_TILE, tile_size)
         self.key_types = {side: type_of(stored, side) for side in _PARTNER}
 
         tiled = stored.withColumns({f"{side}_tile": block_of(side, self.n_tiles) for side in _PARTNER})

@@ -27,8 +27,9 @@ def bipartite_core(edges: DataFrame, left: str, right: str, min_degree: int) ->
         degrees = alive[side]
         if dropped is not None:
             losses = lookup(ends, dropped, other, "left_semi").select(side, F.lit(-1).alias("degree"))
+            lowered = degrees.unionByName(losses).groupBy(side).agg(F.sum("degree").alias("degree"))
             # Nodes dropped earlier have only losses, and so a negative sum.
-            degrees = degrees.unionByName(losses).groupBy(side).agg(F.sum("degree").alias("degree")).where("degree >= 0")
+            degrees = lowered.where(F.col("degree") >= 0)
         degrees, n_weak = materialize_counted(degrees, is_weak)
         alive[side] = degrees.where(~is_weak)
         if n_weak == 0 and dropped is not None:

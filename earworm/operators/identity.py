@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earworm.columns import CANONICAL, RECORDING
-from earworm.functions.identity import comparable_name, has_canonical_id
+from earworm.functions.identity import comparable_name, linking_id
 from earworm.operators.graphs import COMPONENT, NODE, connected_components
 from earworm.operators.skew import lookup
 from earworm.sources.scratch import materialize, materialize_counted
@@ -16,34 +16,27 @@ def identity_clusters(rows: DataFrame) -> DataFrame:
     The graph is over canonical ids, with edges only from recordings that have several. It is
     therefore small, and an id shared by any number of recordings is a single node.
     """
-    linked = rows.where(F.col(RECORDING).isNotNull()).select(
-        RECORDING, F.when(has_canonical_id(), F.col(CANONICAL)).alias(CANONICAL)
-    )
-    recordings = materialize(linked.groupBy(RECORDING).agg(F.min(CANONICAL).alias(NODE), F.max(CANONICAL).alias("last")))
-    bridges = recordings.where(F.col(NODE) != F.col("last")).drop("last")
+    linked = rows.where(F.col(RECORDING).isNotNull()).select(RECORDING, linking_id())
+    first, last = F.min(CANONICAL), F.max(CANONICAL)
+    recordings = materialize(linked.groupBy(RECORDING).agg(first.alias(NODE), (first != last).alias("is_bridge")))
+    bridges = recordings.where("is_bridge").select(RECORDING, NODE)
     components = connected_components(lookup(linked, bridges, RECORDING), CANONICAL, NODE)
 
     # A recording without a canonical id is a cluster by itself, even if its name equals some id.
     cluster = F.struct(F.col(NODE).isNull().alias("alone"), F.coalesce(COMPONENT, NODE, RECORDING).alias("name"))
-    members = materialize(lookup(recordings.drop("last"), components, NODE, "left").select(RECORDING, cluster.alias("cluster")))
-    clusters = members.groupBy("cluster").agg(F.min(RECORDING).alias("cluster_msid"), F.count("*").alias("cluster_size"))
-    return lookup(members, clusters, "cluster").drop("cluster")
+    members = materialize(lookup(recordings, components, NODE, "left").select(RECORDING, cluster.alias("cluster")))
+    summary = F.min(RECORDING).alias("cluster_msid"), F.count("*").alias("cluster_size")
+    return lookup(members, members.groupBy("cluster").agg(*summary), "cluster").drop("cluster")
 
 
 def suggest_canonical_ids(tracks: DataFrame) -> DataFrame:
     """For each unresolved recording, how many canonical ids go by its artist and title, and the only one.
 
     Ids are counted per name before recordings look their names up, so a name that many recordings
-    and many ids share does not pair them all.
+    and many ids share does not pair them all. Names travel as digests, because they can be long.
     """
     full_name = F.concat(comparable_name("artist_name"), F.lit("\n"), comparable_name("track_name"))
-    named = materialize(
-        tracks.select(
-            RECORDING,
-            F.when(has_canonical_id(), F.col(CANONICAL)).alias(CANONICAL),
-            F.unhex(F.sha2(full_name, 256)).alias("name"),
-        )
-    )
+    named = materialize(tracks.select(RECORDING, linking_id(), F.unhex(F.sha2(full_name, 256)).alias("name")))
     resolved = named.where(F.col(CANONICAL).isNotNull())
     offers = resolved.where(F.col("name").isNotNull()).select("name", CANONICAL).distinct()
     per_name = offers.groupBy("name").agg(F.count("*").alias("ids"), F.min(CANONICAL).alias(CANONICAL))
@@ -53,21 +46,19 @@ def suggest_canonical_ids(tracks: DataFrame) -> DataFrame:
     matches = materialize(lookup(unresolved, per_name, "name", "left", profile=spellings))
 
     matched = F.col("ids").isNotNull()
-    digest_of_names = F.struct(*(F.bit_xor(F.when(matched, F.xxhash64(F.lit(half), "name"))).alias(half) for half in "ab"))
-    recordings, n_ambiguous = materialize_counted(
-        matches.groupBy(RECORDING).agg(
-            F.max(F.when(matched, F.struct("ids", "name", CANONICAL))).alias("main"),
-            F.when(F.count("ids") > 1, digest_of_names).alias("names"),
-        ),
-        F.col("names").isNotNull(),
+    halves = [F.bit_xor(F.when(matched, F.xxhash64(F.lit(half), "name"))).alias(half) for half in ("low", "high")]
+    per_recording = matches.groupBy(RECORDING).agg(
+        F.max(F.when(matched, F.struct("ids", "name", CANONICAL))).alias("main"),
+        # Where a recording matches under several names, a 128-bit digest stands for their set.
+        F.when(F.count("ids") > 1, F.struct(*halves)).alias("names"),
     )
+    recordings, n_with_several = materialize_counted(per_recording, F.col("names").isNotNull())
     candidates = F.coalesce("main.ids", F.lit(0))
-    if n_ambiguous:
+    if n_with_several:
         recordings = lookup(recordings, _further_ids(recordings, matches.where(matched), offers), "names", "left")
         candidates += F.coalesce("further_ids", F.lit(0))
-    return recordings.select(
-        RECORDING, candidates.alias("candidates"), F.when(candidates == 1, F.col("main")[CANONICAL]).alias("suggested_mbid")
-    )
+    only_id = F.when(candidates == 1, F.col("main")[CANONICAL])
+    return recordings.select(RECORDING, candidates.alias("candidates"), only_id.alias("suggested_mbid"))
 
 
 def _further_ids(recordings: DataFrame, matches: DataFrame, offers: DataFrame) -> DataFrame:

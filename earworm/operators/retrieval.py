@@ -13,6 +13,7 @@ from functools import partial
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -74,25 +75,16 @@ def top_scoring_approx(
     if n_clusters < _MIN_CLUSTERS or not (n_queries := queries.count()):
         return top_scoring(queries, tracks, n)
 
-    sample = tracks.sample(min(1.0, n_clusters * _TRAINING_TRACKS_PER_CLUSTER / n_tracks), seed)
-    clustering = KMeans(k=n_clusters, featuresCol=FEATURES, maxIter=5, seed=seed).fit(materialize(sample))
-    centres = np.array(clustering.clusterCenters())[np.array(clustering.summary.clusterSizes).nonzero()]
+    centres = _cluster_centres(tracks, n_tracks, n_clusters, seed)
     file_tracks = partial(with_nearest_centre, centres=centres)
     filed = materialize(map_batches(tracks, file_tracks, f"{tracks.schema.toDDL()}, {_SHARD} int"))
 
-    def routed(rows: DataFrame, probes: int) -> DataFrame:
-        route = partial(with_promising_centres, centres=centres, n=probes)
-        return map_batches(rows, route, f"{rows.schema.toDDL()}, {_SHARDS} array<int>")
-
     trial = materialize(queries.sample(min(1.0, _CALIBRATION_QUERIES / n_queries), seed))
-    found = as_rows(top_scoring(trial, tracks, n)).join(filed, TRACK).groupBy(QUERY).agg(F.collect_list(_SHARD))
-    depths = F.explode(F.transform("found", lambda shard: F.array_position(_SHARDS, shard))).alias("depth")
-    needed = routed(trial, len(centres)).join(found.toDF(QUERY, "found"), QUERY).select(depths)
-    # Two at least, because one cluster may hold nothing but the query's own vector.
-    probes = max(2, needed.agg(F.percentile_approx("depth", recall)).first()[0])
+    exact = as_rows(top_scoring(trial, tracks, n)).join(filed, TRACK)
+    probes = _probes_needed(_routed(trial, centres, len(centres)), exact, recall)
     if probes > _MAX_PROBED_SHARE * len(centres):
         return top_scoring(queries, tracks, n)
-    visitors = materialize(routed(queries, probes)).withColumn(WANTED, F.lit(n))
+    visitors = materialize(_routed(queries, centres, probes)).withColumn(WANTED, F.lit(n))
     return _merge(_score(visitors, filed, _shard_sizes(visitors, filed)), n)
 
 
@@ -102,6 +94,29 @@ def without_self(lists: DataFrame, n: int) -> DataFrame:
     return lists.select(QUERY, others.alias("others")).select(QUERY, f"others.{TRACKS}", f"others.{SCORES}")
 
 
+def _cluster_centres(tracks: DataFrame, n_tracks: int, n_clusters: int, seed: int) -> np.ndarray:
+    """The centres of the non-empty k-means clusters of a sample."""
+    sample = tracks.sample(min(1.0, n_clusters * _TRAINING_TRACKS_PER_CLUSTER / n_tracks), seed)
+    vectors = materialize(sample.select(array_to_vector(F.col(FEATURES)).alias(FEATURES)))
+    clustering = KMeans(k=n_clusters, featuresCol=FEATURES, maxIter=5, seed=seed).fit(vectors)
+    return np.array(clustering.clusterCenters())[np.nonzero(clustering.summary.clusterSizes)]
+
+
+def _routed(queries: DataFrame, centres: np.ndarray, probes: int) -> DataFrame:
+    route = partial(with_promising_centres, centres=centres, n=probes)
+    return map_batches(queries, route, f"{queries.schema.toDDL()}, {_SHARDS} array<int>")
+
+
+def _probes_needed(routed: DataFrame, exact: DataFrame, recall: float) -> int:
+    """How far down their `shards` the `routed` queries must go to meet `recall` of their `exact` results.
+
+    It is two at least, because one cluster may hold nothing but the query's own vector.
+    """
+    found = exact.groupBy(QUERY).agg(F.collect_list(_SHARD).alias("found"))
+    depths = F.explode(F.transform("found", lambda shard: F.array_position(_SHARDS, shard))).alias("depth")
+    return max(2, routed.join(found, QUERY).select(depths).agg(F.percentile_approx("depth", recall)).first()[0])
+
+
 def _score_longest_first(
     queries: DataFrame, tracks: DataFrame, block_size: int, barred: DataFrame | None, rounded: bool
 ) -> DataFrame:

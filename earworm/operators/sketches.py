@@ -10,12 +10,14 @@ from earworm.columns import LISTENS, RECORDING, TRACK, USER
 from earworm.operators.catalogue import attach_tracks
 from earworm.operators.cohorts import IS_TEST, both_periods
 
-SKETCH = "listener_sketch"
+SKETCH = "sketch"
 
 # 2**12 HyperLogLog registers give a standard error of 1.6 percent.
 _LOG_REGISTERS = 12
 # The frequent-items sketch miscounts by at most this many rows per row seen and counter kept.
 _ERROR_PER_COUNTER = 3.5
+# The tasks' sketches are first merged in this many groups, so that no task has to read them all.
+_MERGERS = 512
 _QUANTILE_ACCURACY = 10_000
 
 
@@ -52,10 +54,15 @@ def heavy_tracks(listens: DataFrame, catalogue: DataFrame, share: float = 0.001)
     `est_listens` is never too low, and too high by at most a quarter of `share` of all listens.
     """
     counters = math.ceil(4 * _ERROR_PER_COUNTER / share)
-    frequent = F.call_function("approx_top_k", F.col(TRACK), F.lit(math.ceil(2 / share)), F.lit(counters))
+    frequent = F.expr(f"approx_top_k_estimate(approx_top_k_combine({SKETCH}, {counters}), {math.ceil(2 / share)})")
     return (
         attach_tracks(listens.select(RECORDING), catalogue)
-        .agg(frequent.alias("frequent"), F.count("*").alias("total"))
+        .withColumn("merger", F.spark_partition_id() % _MERGERS)
+        .groupBy("merger")
+        .agg(F.expr(f"approx_top_k_accumulate({TRACK}, {counters})").alias(SKETCH), F.count("*").alias(LISTENS))
+        # Unlike a global aggregate, a constant group gives no row when there is no sketch to merge.
+        .groupBy(F.lit(True))
+        .agg(frequent.alias("frequent"), F.sum(LISTENS).alias("total"))
         .select(F.inline("frequent").alias(TRACK, "est_listens"), "total")
         .where(F.col("est_listens") >= share * F.col("total"))
         .drop("total")

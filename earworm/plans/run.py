@@ -1,6 +1,7 @@
 """What every job starts from: its settings, its input tables and a place for its outputs."""
 
 import os
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -70,9 +71,9 @@ class Run:
         """A popularity model with this run's settings, not yet fitted."""
         return PopularityModel(self.models.popularity)
 
-    def collaborative_model(self) -> CollaborativeModel:
-        """A collaborative model with this run's settings, not yet fitted."""
-        return CollaborativeModel(self.models.collaborative_filtering, self.training.random_state)
+    def collaborative_model(self, **changes) -> CollaborativeModel:
+        """A collaborative model with this run's settings and any `changes` to them, not yet fitted."""
+        return CollaborativeModel(replace(self.models.collaborative_filtering, **changes), self.training.random_state)
 
     def threads(self) -> SparkThreads:
         """A pool in which to fit or score several models at once."""

@@ -15,6 +15,7 @@ from earworm.errors import SettingsError
 log = logging.getLogger(__name__)
 
 METRICS = ("ndcg", "map")
+SOLVERS = ("tiled", "mllib")
 
 
 def _require(condition: bool, message: str) -> None:
@@ -64,16 +65,20 @@ class PopularitySettings:
 
 @dataclass(frozen=True)
 class CollaborativeSettings:
+    """`solver` fits the model. Early stopping and fold-in, which MLlib cannot do, are always tiled."""
+
     enabled: bool = True
     n_recommendations: int = 100
     rank: int = 100
     reg_param: float = 0.1
     max_iter: int = 10
     alpha: float = 1.0
+    solver: str = "tiled"
 
     def __post_init__(self) -> None:
         _require_positive(self, "n_recommendations", "rank", "reg_param", "max_iter")
         _require(self.alpha >= 0, "alpha must not be negative")
+        _require(self.solver in SOLVERS, f"solver must be one of {SOLVERS}")
 
 
 @dataclass(frozen=True)

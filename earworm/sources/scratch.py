@@ -5,7 +5,6 @@ a true size to plan the next join with.
 """
 
 import tempfile
-import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -13,29 +12,25 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from earworm.errors import SettingsError
 from earworm.sources.files import hadoop_path
 from earworm.sources.tables import writer
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
-_choosing_folder = threading.Lock()
-
 
 def checkpoint_folder(spark: SparkSession) -> str:
-    """The folder that all executors share. Only a local session may leave it unset."""
-    context = spark.sparkContext
-    configured = spark.conf.get(CHECKPOINT_DIR, None)
-    with _choosing_folder:
-        if context.getCheckpointDir() is None:
-            if not configured and not context.master.startswith("local"):
-                raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that every executor can reach")
-            context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="earworm-"))
-    return configured or context.getCheckpointDir()
+    """The folder that all executors share. Only a session on a single machine may leave it unset."""
+    if configured := spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir():
+        return configured.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise SettingsError(f"Set {CHECKPOINT_DIR} to a folder that every executor can reach")
+    return f"file://{tempfile.gettempdir()}"
 
 
 def new_folder(spark: SparkSession) -> str:
     """Make an empty folder of our own in the checkpoint folder. It goes when the application ends."""
-    folder = f"{checkpoint_folder(spark).rstrip('/')}/earworm-{uuid.uuid4().hex}"
+    folder = f"{checkpoint_folder(spark)}/earworm-{uuid.uuid4().hex}"
     system, location = hadoop_path(spark, folder)
     system.mkdirs(location)
     system.deleteOnExit(location)

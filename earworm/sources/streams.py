@@ -8,17 +8,27 @@ from earworm.settings import StreamingSettings
 from earworm.sources import files, tables
 
 
-def stream_table(spark: SparkSession, path: str, schema: str, settings: StreamingSettings, pieces: str) -> DataFrame:
+def stream_table(spark: SparkSession, path: str, schema: str, settings: StreamingSettings, folder: str) -> DataFrame:
     """Stream the files that are in the folder `path` and those that arrive later, a few at a time.
 
     Spark streams whole files only, so a table that is one file is first cut into several, in its own
-    order, in the folder `pieces`. They are kept, because a stopped stream resumes by file name.
+    order, inside the stream's `folder`. They are kept, because a stopped stream resumes by file name.
     """
     if files.is_file(spark, path):
-        if not tables.is_saved(spark, pieces):
-            rows = spark.read.schema(schema).parquet(path)
+        rows, path = spark.read.schema(schema).parquet(path), f"{folder}/input"
+        if not tables.is_saved(spark, path):
             per_piece = max(1, math.ceil(rows.count() / settings.batches))
-            tables.writer(rows).option("maxRecordsPerFile", per_piece).mode("overwrite").parquet(pieces)
-        path = pieces
-    per_batch = min(settings.max_files_per_batch, max(1, files.count_files(spark, path) // settings.batches))
+            tables.writer(rows).option("maxRecordsPerFile", per_piece).mode("overwrite").parquet(path)
+    per_batch = _files_per_batch(files.count_files(spark, path), settings)
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", per_batch).parquet(path)
+
+
+def typical_batch(spark: SparkSession, path: str, schema: str, settings: StreamingSettings) -> DataFrame:
+    """As many of the table's last files as make a batch: enough to see which keys will be hot."""
+    reader = spark.read.schema(schema)
+    paths = sorted(reader.parquet(path).inputFiles())
+    return reader.parquet(*paths[-_files_per_batch(len(paths), settings) :])
+
+
+def _files_per_batch(n_files: int, settings: StreamingSettings) -> int:
+    return min(settings.max_files_per_batch, max(1, n_files // settings.batches))

@@ -3,46 +3,43 @@
 There is no watermark: a listen counts however late it arrives.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from earworm.columns import LISTENS, PLAYED_AT, PLAYED_ON, RANK, TRACK, USER
-from earworm.operators.catalogue import attach_tracks
 from earworm.operators.popularity import most_listened_first, plain_chart
 from earworm.operators.ranking import top_per_group
 from earworm.streaming.live_table import LiveKeyedTable
 
-
-class _TrackCounts(LiveKeyedTable):
-    """`typical` is a stored table of listens like the stream's, in which hot recordings can be found."""
-
-    def __init__(self, spark: SparkSession, folder: str, catalogue: DataFrame, typical: DataFrame):
-        super().__init__(spark, folder)
-        self.catalogue = catalogue
-        self.typical = typical
-
-    def _with_tracks(self, stream: DataFrame) -> DataFrame:
-        return attach_tracks(stream, self.catalogue, profile=self.typical)
+# Gives each listen of a stream its track, and drops those that have none.
+TrackLookup = Callable[[DataFrame], DataFrame]
 
 
-class LiveMatrix(_TrackCounts):
+class LiveMatrix(LiveKeyedTable):
     """The listens and the last listen of every user and track. A batch writes only the pairs it changes."""
 
     keys = (USER, TRACK)
 
+    def __init__(self, spark: SparkSession, folder: str, with_tracks: TrackLookup):
+        super().__init__(spark, folder)
+        self.with_tracks = with_tracks
+
     def changes(self, stream: DataFrame) -> DataFrame:
         return (
-            self._with_tracks(stream.where(F.col(USER).isNotNull()))
+            self.with_tracks(stream.where(F.col(USER).isNotNull()))
             .groupBy(USER, TRACK)
             .agg(F.count("*").alias(LISTENS), F.max(PLAYED_AT).alias("last_listen"))
         )
 
 
-class _Charts(_TrackCounts):
+class _Charts(LiveKeyedTable):
     """Counts only grow, so a new chart comes from the old one and the tracks whose counts changed."""
 
-    def __init__(self, spark: SparkSession, folder: str, catalogue: DataFrame, typical: DataFrame, length: int):
-        super().__init__(spark, folder, catalogue, typical)
+    def __init__(self, spark: SparkSession, folder: str, with_tracks: TrackLookup, length: int):
+        super().__init__(spark, folder)
+        self.with_tracks = with_tracks
         self.length = length
 
     def _contenders(self, batch: DataFrame, *by: str) -> DataFrame:
@@ -60,7 +57,7 @@ class LiveChart(_Charts):
     keys = (RANK,)
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        return self._with_tracks(stream).groupBy(TRACK).agg(F.count("*").alias(LISTENS))
+        return self.with_tracks(stream).groupBy(TRACK).agg(F.count("*").alias(LISTENS))
 
     def apply(self, batch: DataFrame, label: str) -> None:
         self.table.replace(plain_chart(self._contenders(batch).drop("changed"), self.length), label)
@@ -73,7 +70,7 @@ class LiveDailyCharts(_Charts):
 
     def changes(self, stream: DataFrame) -> DataFrame:
         return (
-            self._with_tracks(stream.where(F.col(PLAYED_AT).isNotNull()))
+            self.with_tracks(stream.where(F.col(PLAYED_AT).isNotNull()))
             .groupBy(F.col(PLAYED_AT).cast("date").alias(PLAYED_ON), TRACK)
             .agg(F.count("*").alias(LISTENS))
         )

@@ -35,7 +35,8 @@ class LiveWarmup(LiveKeyedTable):
         # A late listen can move the moment, so the earliest few times are kept rather than the moment.
         earliest = top_per_group(batch.where(F.col(PLAYED_AT).isNotNull()), [USER], [PLAYED_AT], self.min_listens)
         counts = batch.groupBy(USER).agg(F.count("*").alias(LISTENS))
-        parts = counts.unionByName(earliest.select(USER, F.array(PLAYED_AT).alias("earliest")), allowMissingColumns=True)
+        times = earliest.select(USER, F.array(PLAYED_AT).alias("earliest"))
+        parts = counts.unionByName(times, allowMissingColumns=True)
         if self.table.exists():
             parts = parts.unionByName(self.table.rows_of(counts.select(USER)))
         merged = F.slice(F.sort_array(F.flatten(F.collect_list("earliest"))), 1, self.min_listens)

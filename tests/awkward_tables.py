@@ -33,9 +33,9 @@ def _canonical(number: int) -> str | None:
 
 
 def _tracks() -> list[tuple]:
-    songs = [(song, _canonical(number), f"Band {number % 5}", f"Tune {number % 31}") for number, song in enumerate(SONGS)]
+    songs = [(song, _canonical(at), f"Band {at % 5}", f"Tune {at % 31}") for at, song in enumerate(SONGS)]
     spellings = [(f"spelling{number}", "mb-hit", "Star", "Hit") for number in range(60)]
-    chain = [(f"link{number:02}", f"chain{(number + step) * 7 % 13}", None, None) for number in range(12) for step in (0, 1)]
+    chain = [(f"link{at:02}", f"chain{(at + step) * 7 % 13}", None, None) for at in range(12) for step in (0, 1)]
     return [
         *songs,
         *spellings,
@@ -120,9 +120,8 @@ def _lists(rng: random.Random) -> list[tuple]:
     def entries(length: int) -> list[tuple]:
         return [(key, rng.randint(-8, 8) / 4) for key in rng.sample(keys, length)]
 
-    regular = [(user, model, entries(rng.choice([3, 30, 120]))) for user in LISTENERS[2:] for model in ("alpha", "Beta")]
     return [
-        *regular,
+        *[(user, model, entries(rng.choice([3, 30, 120]))) for user in LISTENERS[2:] for model in ("alpha", "Beta")],
         *[(RADIO, "alpha", entries(110))] * 45,
         (OMNIVORE, "alpha", entries(120)),
         (RADIO, "Beta", [None, (None, 1.0), (None, 2.0), ("mb-hit", nan), ("mb000", None), ("mb001", inf), ("", -inf)]),

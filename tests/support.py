@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from earworm.jobs import JOBS
 from earworm.plans.shared_sql import WITH_SHARED
+from earworm.settings import Settings
 from earworm.sources.tables import REQUIRED_COLUMNS
 
 
@@ -99,3 +100,10 @@ def assert_best_lists(
         assert listed == sorted(listed, reverse=True)
         np.testing.assert_allclose(listed, best, atol=tolerance)
         np.testing.assert_allclose(listed, [scores[owner][track] for track in tracks], atol=tolerance)
+
+
+def settings_for(folder: Path, output: Path | None = None, raw: Mapping | None = None, **sections) -> Settings:
+    """Settings for the tables of `folder`, apart from those in `raw`, with further `sections` as in a settings file."""
+    paths = {table: str(path) for table, path in (raw or {}).items()}
+    data = {"folder": str(folder), "raw": paths, "processed": {"output_dir": output and str(output)}}
+    return Settings.from_mapping({"data": data, **sections})

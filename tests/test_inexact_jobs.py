@@ -71,10 +71,10 @@ def test_names_suggest_canonical_ids(result, folder):
     def plain(name: str | None) -> str:
         return re.sub(r"\s+", " ", unicodedata.normalize("NFKC", name or "").lower()).strip()
 
-    rows = [(msid, mbid, (plain(artist), plain(title))) for msid, mbid, artist, title in sql_rows("FROM tracks", folder)]
+    rows = [(msid, mbid, list(map(plain, names))) for msid, mbid, *names in sql_rows("FROM tracks", folder)]
     resolved = {msid for msid, mbid, _ in rows if mbid}
-    candidates = defaultdict(set)
+    found = defaultdict(set)
     for msid, _, name in rows:
         if msid is not None and msid not in resolved:
-            candidates[msid] |= {mbid for _, mbid, other in rows if mbid and other == name and all(name)}
-    assert_same_rows(result, [(msid, len(ids), min(ids) if len(ids) == 1 else None) for msid, ids in candidates.items()])
+            found[msid] |= {mbid for _, mbid, other in rows if mbid and other == name and all(name)}
+    assert_same_rows(result, [(msid, len(ids), min(ids) if len(ids) == 1 else None) for msid, ids in found.items()])

@@ -20,3 +20,7 @@ SIMILARITY = "similarity"
 # A personal list in one row: its tracks, best first, and their scores.
 TRACKS = "tracks"
 SCORES = "scores"
+
+# In a vector search: whose vector is searched with, and how long a list is asked for.
+QUERY = "query"
+WANTED = "wanted"

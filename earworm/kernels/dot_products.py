@@ -8,6 +8,9 @@ import pyarrow.compute as pc
 
 from earworm.kernels.arrays import list_lengths, ranges, to_lists, to_matrix, to_vectors
 
+# A computed dot product can exceed the computed product of the two lengths by up to this factor.
+ROUNDING_MARGIN = 1 + 1e-12
+
 _QUERIES_AT_ONCE = 128
 _TRACKS_AT_ONCE = 2048
 # Below every real score, and above the minus infinity that stands for a barred track.
@@ -56,7 +59,7 @@ def _search(vectors: np.ndarray, wanted: np.ndarray, barred: pa.Array, bands: li
     """Go through the bands, keeping whatever reaches a query's `floor`: the last score of its list so far."""
     barred_rows = np.repeat(np.arange(len(vectors)), list_lengths(barred))
     barred_bands, barred_columns = np.divmod(pc.list_flatten(barred).fill_null(-1).to_numpy(), _TRACKS_AT_ONCE)
-    reach = np.linalg.norm(vectors, axis=1) * (1 + 1e-12)
+    reach = np.linalg.norm(vectors, axis=1) * ROUNDING_MARGIN
     floor, depth, pile = np.full(len(vectors), _LOWEST), wanted.max(), []
     for band, (places, columns, longest) in enumerate(bands):
         is_active = reach * longest >= floor - tie_width

@@ -35,8 +35,8 @@ def send_vectors(vectors: pa.Table | pa.RecordBatch, gram_tiles: int) -> pa.Tabl
     The first `gram_tiles` tiles also get the Gram matrix of these vectors, under the null key.
     """
     matrix = to_matrix(vectors["features"])
-    width = matrix.shape[1] * np.dtype(np.float32).itemsize
-    values = pa.Array.from_buffers(pa.binary(width), len(matrix), [None, pa.py_buffer(matrix.astype(np.float32))])
+    buffers = [None, pa.py_buffer(matrix.astype(np.float32))]
+    values = pa.Array.from_buffers(_vector_bytes(matrix.shape[1]), len(matrix), buffers)
     rows = pa.table({"key": vectors["key"], "values": values.cast(pa.binary())})
     gram = pa.table([[None], [(matrix.T @ matrix).tobytes()]], schema=rows.schema)
     sent = np.repeat(np.arange(len(rows) + 1), np.append(list_lengths(vectors["tiles"]), gram_tiles))
@@ -44,11 +44,18 @@ def send_vectors(vectors: pa.Table | pa.RecordBatch, gram_tiles: int) -> pa.Tabl
     return pack(pa.concat_tables([rows, gram]), sent, tiles)
 
 
-def receive_vectors(parcels: pa.Table, rank: int) -> tuple[pa.ChunkedArray, np.ndarray, np.ndarray]:
-    """The keys, the vectors and the summed Gram matrices that `send_vectors` sent to one tile."""
-    rows = unpack(parcels)
-    named = rows.drop_null()
-    values = named["values"].cast(pa.binary(rank * np.dtype(np.float32).itemsize)).combine_chunks()
-    vectors = np.frombuffer(values.buffers()[1], np.float32, len(values) * rank).reshape(-1, rank)
-    grams = b"".join(rows["values"].filter(rows["key"].is_null()).to_pylist())
-    return named["key"], vectors, np.frombuffer(grams).reshape(-1, rank, rank).sum(axis=0)
+def received_vectors(parcels: pa.Table, rank: int) -> tuple[pa.ChunkedArray, np.ndarray]:
+    """The keys and the vectors that `send_vectors` sent to one tile."""
+    rows = unpack(parcels).drop_null()
+    values = rows["values"].cast(_vector_bytes(rank)).combine_chunks()
+    return rows["key"], np.frombuffer(values.buffers()[1], np.float32, len(values) * rank).reshape(-1, rank)
+
+
+def received_gram(parcels: pa.Table, rank: int) -> np.ndarray:
+    """The sum of the Gram matrices that `send_vectors` sent to one tile, added in an order that repeats."""
+    shares = pc.list_flatten(parcels["values"]).filter(pc.list_flatten(parcels["key"]).is_null())
+    return np.frombuffer(b"".join(sorted(shares.to_pylist()))).reshape(-1, rank, rank).sum(axis=0)
+
+
+def _vector_bytes(rank: int) -> pa.DataType:
+    return pa.binary(rank * np.dtype(np.float32).itemsize)

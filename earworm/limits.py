@@ -37,5 +37,7 @@ def cores(spark: SparkSession) -> int:
 
 
 def task_count(spark: SparkSession, rows: int, fewest: int, most: int) -> int:
-    """How many tasks share `rows`: one per core, as far as each then gets between `fewest` and `most`."""
-    return max(1, min(cores(spark), rows // fewest), math.ceil(rows / most))
+    """How many tasks share `rows`: equally many on every core, as far as each gets between `fewest` and `most`."""
+    needed = math.ceil(rows / most)
+    waves = math.ceil(needed / cores(spark))
+    return max(1, needed, min(waves * cores(spark), rows // fewest))

@@ -6,14 +6,14 @@ from itertools import islice
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earworm.columns import FEATURES, LISTENS, RANK, SCORE, SIMILAR_TRACK, SIMILARITY, TRACK, USER
+from earworm.columns import FEATURES, LISTENS, QUERY, RANK, SCORE, SIMILAR_TRACK, SIMILARITY, TRACK, USER, WANTED
 from earworm.errors import NotTrainedError
 from earworm.functions.scores import unit_vector
 from earworm.models.mllib import fit_with_mllib
 from earworm.operators.factors import WEIGHT, Factorisation, Factors
 from earworm.operators.ranking import as_rows
-from earworm.operators.requests import WANTED, answer_from_lists, wanted_lengths
-from earworm.operators.retrieval import QUERY, top_scoring, without_self
+from earworm.operators.requests import answer_from_lists, wanted_lengths
+from earworm.operators.retrieval import top_scoring, without_self
 from earworm.operators.skew import lookup
 from earworm.settings import CollaborativeSettings, TrainingSettings
 from earworm.sources import tables

@@ -72,7 +72,7 @@ def match(
     ]
     if USER not in lists.columns:
         return _with_chart_rank(truth, lists, k, by).groupBy(USER, *by).agg(*totals)
-    own = lookup(truth, lists.select(*by, USER, TRACKS), [*by, USER], "left", profile, may_broadcast=False)
+    own = lookup(truth, lists.select(*by, USER, TRACKS), [*by, USER], "left", profile, bulky=True)
     rank = F.array_position(TRACKS, F.col(TRACK)).cast("int")
     ranked = own.withColumns({RANK: rank, HAS_LIST: F.coalesce(F.array_size(TRACKS) > 0, F.lit(False))})
     return ranked.groupBy(USER, *by).agg(*totals, F.max(HAS_LIST).alias(HAS_LIST))

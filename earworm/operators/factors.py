@@ -1,13 +1,14 @@
 """Implicit-feedback alternating least squares on DataFrames.
 
 Users and tracks are each dealt into tiles. Half an iteration sends every vector of one side to the
-tiles of its partners, groups it there with the pairs, and solves for the other side.
+tiles of its partners, groups it there with the pairs, and solves for the other side. In between, the
+vectors of a side are a table of `key`, `features` and the `tiles` that need them.
 
 MLlib's ALS minimises the same loss, but it cannot go on from given vectors, which early stopping and
 fold-in need, takes only 32-bit ids, and gathers a hit's whole audience in one task.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -19,19 +20,19 @@ from pyspark.sql import functions as F
 from earworm import limits
 from earworm.columns import FEATURES, TRACK, USER
 from earworm.kernels.least_squares import best_vectors, gram_terms, partial_systems, random_vectors, solve_systems
-from earworm.kernels.parcels import receive_vectors, send_rows, send_vectors, unpack
+from earworm.kernels.parcels import received_gram, received_vectors, send_rows, send_vectors, unpack
 from earworm.operators.skew import lookup
 from earworm.operators.tiles import TILE, block_of, by_tile, map_batches, map_tile_pairs, type_of
 from earworm.sources.scratch import materialize, materialize_counted
 
 WEIGHT = "weight"
 
-_PARTNER = {USER: TRACK, TRACK: USER}
 _MIN_PAIRS_PER_TILE = 20_000
 # A key too large for one tile is cut into slices, several of which fill a tile, so that tiles stay even.
 _SLICES_PER_TILE = 4
 # Up to this many tiles, each sends its share of the Gram matrix (80 kB at rank 100) to all the others.
 _MAX_CHAINED_TILES = 128
+# A lost executor sets a chain back by at most this many iterations.
 _MAX_CHAINED_ITERATIONS = 5
 
 
@@ -42,6 +43,31 @@ class Factors(NamedTuple):
     tracks: DataFrame
 
 
+class _Side:
+    """The pairs as the users or as the tracks see them: `key`, `partner`, weight and the tiles of both.
+
+    Keys that fit in a tile are in the first `n_tiles` tiles; the slices of larger ones in as many more.
+    """
+
+    def __init__(self, tiled: DataFrame, name: str, partner: str, n_tiles: int, has_slices: bool):
+        self.name, self.n_tiles, self.has_slices = name, n_tiles, has_slices
+        roles = {name: "key", partner: "partner", f"{name}_tile": TILE, f"{partner}_tile": "partner_tile"}
+        self.pairs = tiled.withColumnsRenamed(roles)
+        self.is_slice = F.col(TILE) >= n_tiles
+        self.whole_pairs = self.grouped(self.pairs.where(~self.is_slice))
+
+        self.key = f"key {type_of(tiled, name)}"
+        self.vector_schema = f"{self.key}, {FEATURES} array<float>, tiles array<int>"
+        self.parcel_schema = f"{TILE} int, key array<{type_of(tiled, name)}>, values array<binary>"
+
+    def grouped(self, pairs: DataFrame) -> GroupedData:
+        lists = ", ".join(f"{name} array<{kind}>" for name, kind in pairs.dtypes if name != TILE)
+        return by_tile(map_batches(pairs, send_rows, f"{TILE} int, {lists}"), self.n_tiles)
+
+    def named(self, vectors: DataFrame) -> DataFrame:
+        return vectors.select(F.col("key").alias(self.name), FEATURES)
+
+
 class Factorisation:
     """The least-squares problems of `pairs`: distinct users and tracks with `weight`, their extra confidence.
 
@@ -52,123 +78,103 @@ class Factorisation:
 
     def __init__(self, pairs: DataFrame, rank: int, reg_param: float):
         self.rank, self.reg_param = rank, reg_param
-        spark = pairs.sparkSession
         stored, n_pairs = materialize_counted(pairs.select(USER, TRACK, F.col(WEIGHT).cast("double")))
-        tile_size = limits.PAIRS_PER_TILE.of(spark)
-        self.n_tiles = limits.task_count(spark, n_pairs, _MIN_PAIRS_PER_TILE, tile_size)
-        self.key_types = {side: type_of(stored, side) for side in _PARTNER}
+        tile_size = limits.PAIRS_PER_TILE.of(pairs.sparkSession)
+        self.n_tiles = limits.task_count(pairs.sparkSession, n_pairs, _MIN_PAIRS_PER_TILE, tile_size)
 
-        tiled = stored.withColumns({f"{side}_tile": block_of(side, self.n_tiles) for side in _PARTNER})
-        self.sliced_sides = set()
+        tiled = stored.withColumns({f"{side}_tile": block_of(side, self.n_tiles) for side in (USER, TRACK)})
+        sliced = set()
         if n_pairs > tile_size:
-            for side in _PARTNER:
+            for side, partner in ((USER, TRACK), (TRACK, USER)):
                 large, n_large = materialize_counted(stored.groupBy(side).count().where(F.col("count") > tile_size))
                 if n_large:
-                    self.sliced_sides.add(side)
-                    tiled = materialize(self._slice(tiled, side, large, tile_size))
-        self.chained = self.n_tiles <= _MAX_CHAINED_TILES and not self.sliced_sides
-        self.pairs = {side: _seen_from(side, tiled) for side in _PARTNER}
-        self.whole_pairs = {side: self._tiles_of_pairs(side, sliced=False) for side in _PARTNER}
+                    tiled = materialize(self._slice(tiled, side, partner, large, tile_size))
+                    sliced.add(side)
+        self.users = _Side(tiled, USER, TRACK, self.n_tiles, USER in sliced)
+        self.tracks = _Side(tiled, TRACK, USER, self.n_tiles, TRACK in sliced)
 
     def alternate(self, seed: int, stride: int) -> Iterator[Factors]:
         """From random user vectors on, the factors after every `stride` iterations, computed on demand."""
-        users = self._random_users(seed)
-        longest = _MAX_CHAINED_ITERATIONS if self.chained else 1
+        can_chain = self.n_tiles <= _MAX_CHAINED_TILES and not (self.users.has_slices or self.tracks.has_slices)
+        advance = self._advance_in_chains if can_chain else self._advance_step_by_step
+        users = self._random(self.users, seed)
         while True:
-            for done in range(0, stride, longest):
-                further = min(longest, stride - done) - 1
-                tracks = materialize(self._solve(users, TRACK, via=[TRACK, USER] * further))
-                users = self._solve(tracks, USER)
-                if not self.chained or done + longest >= stride:
-                    users = materialize(users)
-            yield Factors(_named(users, USER), _named(tracks, TRACK))
+            users, tracks = advance(users, stride)
+            yield Factors(self.users.named(users), self.tracks.named(tracks))
 
     def users_for(self, tracks: DataFrame) -> DataFrame:
         """The best user vectors for the vectors `tracks`, which must cover the tracks of all pairs."""
-        addressed = tracks.withColumnRenamed(TRACK, "key").join(_addresses(self.pairs[TRACK]), "key")
-        return _named(self._solve(addressed, USER, gram=self._gram(tracks)), USER)
-
-    def _slice(self, tiled: DataFrame, side: str, large: DataFrame, tile_size: int) -> DataFrame:
-        """Spread the pairs of the `large` keys over a second set of tiles, numbered from `n_tiles`."""
-        home = F.col(f"{side}_tile")
-        piece = block_of(_PARTNER[side], F.ceil(F.col("count") * _SLICES_PER_TILE / tile_size))
-        tile = F.coalesce(self.n_tiles + (home + piece) % self.n_tiles, home)
-        return lookup(tiled, large, side, "left").withColumn(f"{side}_tile", tile).drop("count")
-
-    def _tiles(self, parcels: DataFrame, side: str, sliced: bool) -> GroupedData:
-        """Deliver the parcels for the tiles that hold the whole keys of `side`, or its `sliced` ones."""
-        if side in self.sliced_sides:
-            parcels = parcels.where((F.col(TILE) >= self.n_tiles) == sliced)
-        return by_tile(parcels, self.n_tiles)
-
-    def _tiles_of_pairs(self, side: str, sliced: bool) -> GroupedData:
-        pairs = self.pairs[side].where((F.col(TILE) >= self.n_tiles) == sliced)
-        lists = ", ".join(f"{name} array<{kind}>" for name, kind in pairs.dtypes if name != TILE)
-        return by_tile(map_batches(pairs, send_rows, f"{TILE} int, {lists}"), self.n_tiles)
-
-    def _vector_schema(self, side: str) -> str:
-        return f"key {self.key_types[side]}, {FEATURES} array<float>, tiles array<int>"
+        needed = tracks.withColumnRenamed(TRACK, "key").join(_addresses(self.tracks.pairs), "key")
+        return self.users.named(self._step(needed, self.tracks, self.users, self._gram(tracks)))
+
+    def _advance_in_chains(self, users: DataFrame, iterations: int) -> tuple[DataFrame, DataFrame]:
+        for done in range(0, iterations, _MAX_CHAINED_ITERATIONS):
+            turns = [self.users, self.tracks] * min(_MAX_CHAINED_ITERATIONS, iterations - done)
+            tracks = materialize(self._chain(users, *turns))
+            users = self._chain(tracks, self.tracks, self.users)
+        return materialize(users), tracks
+
+    def _advance_step_by_step(self, users: DataFrame, iterations: int) -> tuple[DataFrame, DataFrame]:
+        for _ in range(iterations):
+            tracks = materialize(self._step(users, self.users, self.tracks, self._gram(users)))
+            users = materialize(self._step(tracks, self.tracks, self.users, self._gram(tracks)))
+        return users, tracks
+
+    def _chain(self, vectors: DataFrame, owner: _Side, *turns: _Side) -> DataFrame:
+        """From the `vectors` of `owner`, solve for each of `turns` in turn; the vectors of the last."""
+        rank, reg, send = self.rank, self.reg_param, partial(send_vectors, gram_tiles=self.n_tiles)
 
-    def _parcel_schema(self, side: str) -> str:
-        return f"{TILE} int, key array<{self.key_types[side]}>, values array<binary>"
+        def solve(pairs: pa.Table, parcels: pa.Table) -> pa.Table:
+            return best_vectors(unpack(pairs), *received_vectors(parcels, rank), received_gram(parcels, rank), reg)
 
-    def _random_users(self, seed: int) -> DataFrame:
-        draw = partial(random_vectors, rank=self.rank, seed=seed)
-        users = self.whole_pairs[USER].applyInArrow(lambda pairs: draw(unpack(pairs)), self._vector_schema(USER))
-        if USER in self.sliced_sides:
-            sliced = self.pairs[USER].where(F.col(TILE) >= self.n_tiles).select("key", "partner_tile").distinct()
-            users = users.union(sliced.groupBy("key").applyInArrow(lambda own: draw(own), self._vector_schema(USER)))
-        return users if self.chained else materialize(users)
+        def solve_and_send(pairs: pa.Table, parcels: pa.Table) -> pa.Table:
+            return send(solve(pairs, parcels))
 
-    def _solve(self, fixed: DataFrame, side: str, via: Sequence[str] = (), gram: np.ndarray | None = None) -> DataFrame:
-        """Key, features and partners' tiles of `side`, from the same of `fixed`, whose `gram` may be known.
+        sent = map_batches(vectors, send, owner.parcel_schema)
+        *earlier, last = turns
+        for side in earlier:
+            sent = map_tile_pairs(side.whole_pairs, by_tile(sent, self.n_tiles), solve_and_send, side.parcel_schema)
+        return map_tile_pairs(last.whole_pairs, by_tile(sent, self.n_tiles), solve, last.vector_schema)
 
-        In a chain, the sides `via` are solved for first, each from the one before.
-        """
+    def _step(self, vectors: DataFrame, owner: _Side, side: _Side, gram: np.ndarray) -> DataFrame:
+        """From the `vectors` of `owner` and their `gram` matrix, those of `side`."""
         rank, reg = self.rank, self.reg_param
-        if gram is None and not self.chained:
-            gram = self._gram(fixed)
-        send = partial(send_vectors, gram_tiles=self.n_tiles if gram is None else 0)
 
         def solve(pairs: pa.Table, parcels: pa.Table) -> pa.Table:
-            partners, vectors, sent_gram = receive_vectors(parcels, rank)
-            return best_vectors(unpack(pairs), partners, vectors, sent_gram if gram is None else gram, reg)
-
-        def solve_and_send(pairs: pa.Table, parcels: pa.Table) -> pa.Table:
-            return send(solve(pairs, parcels))
-
-        parcels = map_batches(fixed, send, self._parcel_schema(_PARTNER[side]))
-        for step in via:
-            received = self._tiles(parcels, step, sliced=False)
-            parcels = map_tile_pairs(self.whole_pairs[step], received, solve_and_send, self._parcel_schema(step))
-        received = self._tiles(parcels, side, sliced=False)
-        solved = map_tile_pairs(self.whole_pairs[side], received, solve, self._vector_schema(side))
-        if side in self.sliced_sides:
-            solved = solved.unionByName(self._solve_sliced(side, parcels, gram))
-        return solved
-
-    def _solve_sliced(self, side: str, parcels: DataFrame, gram: np.ndarray) -> DataFrame:
-        """Solve for the keys that span several tiles, by adding up the tiles' parts of their equations."""
-        rank, reg, key = self.rank, self.reg_param, f"key {self.key_types[side]}"
-
-        def part(pairs: pa.Table, parcels: pa.Table) -> pa.Table:
-            partners, vectors, _ = receive_vectors(parcels, rank)
-            return partial_systems(unpack(pairs), partners, vectors, reg)
-
-        received = self._tiles(parcels, side, sliced=True)
-        parts = map_tile_pairs(self._tiles_of_pairs(side, sliced=True), received, part, f"{key}, terms array<double>")
-        solved = map_batches(_add_up(parts, "key"), partial(solve_systems, gram=gram), f"{key}, features array<float>")
-        return solved.join(_addresses(self.pairs[side].where(F.col(TILE) >= self.n_tiles)), "key")
+            return best_vectors(unpack(pairs), *received_vectors(parcels, rank), gram, reg)
+
+        def build_part(pairs: pa.Table, parcels: pa.Table) -> pa.Table:
+            return partial_systems(unpack(pairs), *received_vectors(parcels, rank), reg)
+
+        sent = map_batches(vectors, partial(send_vectors, gram_tiles=0), owner.parcel_schema)
+        to_whole, to_slices = (by_tile(sent.where(part), self.n_tiles) for part in (~side.is_slice, side.is_slice))
+        whole = map_tile_pairs(side.whole_pairs, to_whole, solve, side.vector_schema)
+        if not side.has_slices:
+            return whole
+        slices = side.pairs.where(side.is_slice)
+        parts = map_tile_pairs(side.grouped(slices), to_slices, build_part, f"{side.key}, terms array<double>")
+        finish = partial(solve_systems, gram=gram)
+        sliced = map_batches(_add_up(parts, "key"), finish, f"{side.key}, {FEATURES} array<float>")
+        return whole.unionByName(sliced.join(_addresses(slices), "key"))
 
     def _gram(self, vectors: DataFrame) -> np.ndarray:
         terms = _add_up(map_batches(vectors.select(FEATURES), gram_terms, "terms array<double>")).first().terms
         return np.reshape(terms or np.zeros(self.rank**2), (self.rank, self.rank))
 
-
-def _seen_from(side: str, tiled: DataFrame) -> DataFrame:
-    partner = _PARTNER[side]
-    names = {side: "key", partner: "partner", f"{side}_tile": TILE, f"{partner}_tile": "partner_tile"}
-    return tiled.withColumnsRenamed(names)
+    def _random(self, side: _Side, seed: int) -> DataFrame:
+        draw = partial(random_vectors, rank=self.rank, seed=seed)
+        whole = side.whole_pairs.applyInArrow(lambda pairs: draw(unpack(pairs)), side.vector_schema)
+        if not side.has_slices:
+            return whole
+        routes = side.pairs.where(side.is_slice).select("key", "partner_tile").distinct()
+        return whole.unionByName(routes.groupBy("key").applyInArrow(lambda own: draw(own), side.vector_schema))
+
+    def _slice(self, tiled: DataFrame, side: str, partner: str, large: DataFrame, tile_size: int) -> DataFrame:
+        """Move the pairs of the `large` keys of `side` from their one tile to the tiles for slices."""
+        home = F.col(f"{side}_tile")
+        piece = block_of(partner, F.ceil(F.col("count") * _SLICES_PER_TILE / tile_size))
+        tile = F.coalesce(self.n_tiles + (home + piece) % self.n_tiles, home)
+        return lookup(tiled, large, side, "left").withColumn(f"{side}_tile", tile).drop("count")
 
 
 def _addresses(pairs: DataFrame) -> DataFrame:
@@ -176,10 +182,6 @@ def _addresses(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("key").agg(F.collect_set("partner_tile").alias("tiles"))
 
 
-def _named(vectors: DataFrame, side: str) -> DataFrame:
-    return vectors.select(F.col("key").alias(side), FEATURES)
-
-
 def _add_up(arrays: DataFrame, *by: str) -> DataFrame:
     """The element-wise sum of the arrays `terms`, per `by` columns."""
     return (

@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earworm.columns import RANK, SCORES, TRACK, TRACKS, USER
+from earworm.columns import RANK, SCORES, TRACK, TRACKS, USER, WANTED
 from earworm.operators.ranking import as_rows
 from earworm.operators.skew import lookup, spread
 
 REQUEST = "request_id"
-WANTED = "wanted"
 
 
 def wanted_lengths(requests: DataFrame, default: int, longest: int) -> DataFrame:
@@ -26,4 +25,4 @@ def answer_from_chart(wanted: DataFrame, chart: DataFrame) -> DataFrame:
 def answer_from_lists(wanted: DataFrame, lists: DataFrame) -> DataFrame:
     """For every request the first `wanted` entries of its user's list, if there is one."""
     heads = [F.slice(array, 1, F.least(WANTED, F.size(array))).alias(array) for array in (TRACKS, SCORES)]
-    return as_rows(lookup(wanted, lists, USER, may_broadcast=False).select(REQUEST, USER, *heads))
+    return as_rows(lookup(wanted, lists, USER, bulky=True).select(REQUEST, USER, *heads))

@@ -1,91 +1,42 @@
-"""For every query vector, the track vectors with the highest dot product.
+"""For every query vector, exactly the track vectors with the highest dot product.
 
-Queries have `query` and `features`, tracks their key and `features`; the result has a row per query
-with the arrays `tracks` and `scores`. The tracks are filed in *shards*, and a query visits only the
-shards that can matter to it. Within a shard both sides are cut into blocks of bounded size, a task
-multiplies one block of each, and only the best few per query leave the task. Neither table is
-broadcast or collected, and the score matrix never exists as rows.
+Queries have `query` and `features`, tracks their key and `features`. Both are read more than once,
+so they should be stored tables. The result has a row per query with the arrays `tracks` and `scores`.
 """
 
 import math
-from collections.abc import Mapping
-from functools import partial
 
 import numpy as np
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earworm import limits
-from earworm.columns import FEATURES, RANK, SCORE, SCORES, TRACK, TRACKS
-from earworm.functions.scores import TIE_WIDTH, comparable, vector_length
-from earworm.kernels.dot_products import best_tracks, with_nearest_centre, with_promising_centres
-from earworm.operators.ranking import as_arrays, as_rows, number_rows, top_per_group
-from earworm.operators.requests import WANTED
+from earworm.columns import FEATURES, QUERY, SCORES, TRACK, TRACKS, WANTED
+from earworm.functions.scores import TIE_WIDTH, vector_length
+from earworm.kernels.dot_products import ROUNDING_MARGIN
+from earworm.operators.ranking import number_rows
+from earworm.operators.scoring import SHARD, SHARDS, merge_lists, score_shards, shard_sizes
 from earworm.operators.skew import lookup
-from earworm.operators.tiles import TILE, block_of, by_tile, map_batches, map_tile_pairs, type_of
 from earworm.sources.scratch import materialize
 
-QUERY = "query"
-
-_SHARD, _SHARDS = "shard", "shards"
-_MIN_SCORES_PER_TASK = 500_000
-# A query's list takes about as much memory as this many track vectors.
-_QUERY_WEIGHT = 8
-# Rows that go to more tiles than this are first spread out, so that many tasks share the copying.
-_MAX_COPIES_PER_ROW = 16
-
-_MIN_CLUSTERS, _MAX_CLUSTERS = 16, 4096
-_TRAINING_TRACKS_PER_CLUSTER = 64
-_CALIBRATION_QUERIES = 500
-# Beyond this share of the clusters, sending queries to each costs more than scoring everything.
-_MAX_PROBED_SHARE = 1 / 3
-
 
 def top_scoring(
     queries: DataFrame, tracks: DataFrame, n: int, barred: DataFrame | None = None, rounded: bool = False
 ) -> DataFrame:
-    """Each query's `n` best tracks, exactly; ties go to the smaller key.
+    """Each query's `n` best tracks; ties go to the smaller key.
 
     A column `wanted` in `queries` shortens single lists. `barred` holds pairs of query and track that
     must not appear; lists stay full however many there are. `rounded` compares at nine decimals.
     """
-    queries = queries.withColumn(WANTED, F.least(WANTED, F.lit(n)) if WANTED in queries.columns else F.lit(n))
-    everyone, everything = queries.withColumn(_SHARDS, F.array(F.lit(0))), tracks.withColumn(_SHARD, F.lit(0))
-    sizes = _shard_sizes(everyone, everything)
+    wanted = F.least(WANTED, F.lit(n)) if WANTED in queries.columns else F.lit(n)
+    queries = queries.withColumns({WANTED: wanted, SHARDS: F.array(F.lit(0))})
+    as_one_shard = tracks.withColumn(SHARD, F.lit(0))
+    sizes = shard_sizes(queries, as_one_shard)
     block_size = limits.VECTORS_PER_BLOCK.of(queries.sparkSession)
-    if all(n_tracks <= block_size for _, n_tracks in sizes.values()):
-        barred = None if barred is None else barred.withColumn(_SHARD, F.lit(0))
-        return _score(everyone, everything, sizes, barred, rounded).drop(WANTED)
-    return _merge(_score_longest_first(everyone, tracks, block_size, barred, rounded), n, rounded)
-
-
-def top_scoring_approx(
-    queries: DataFrame, tracks: DataFrame, n: int, recall: float = 0.95, seed: int = 0, cluster_size: int = 2048
-) -> DataFrame:
-    """At least about `recall` of what `top_scoring` finds, with true scores.
-
-    The tracks are clustered, and a query visits only the clusters whose centres it scores highest.
-    How many that takes is measured on a sample of queries against exact results. Where the index
-    cannot pay, because the tracks are few or their vectors lack structure, the search is exact.
-    """
-    n_tracks = tracks.count()
-    n_clusters = min(n_tracks // cluster_size, _MAX_CLUSTERS)
-    if n_clusters < _MIN_CLUSTERS or not (n_queries := queries.count()):
-        return top_scoring(queries, tracks, n)
-
-    centres = _cluster_centres(tracks, n_tracks, n_clusters, seed)
-    file_tracks = partial(with_nearest_centre, centres=centres)
-    filed = materialize(map_batches(tracks, file_tracks, f"{tracks.schema.toDDL()}, {_SHARD} int"))
-
-    trial = materialize(queries.sample(min(1.0, _CALIBRATION_QUERIES / n_queries), seed))
-    exact = as_rows(top_scoring(trial, tracks, n)).join(filed, TRACK)
-    probes = _probes_needed(_routed(trial, centres, len(centres)), exact, recall)
-    if probes > _MAX_PROBED_SHARE * len(centres):
-        return top_scoring(queries, tracks, n)
-    visitors = materialize(_routed(queries, centres, probes)).withColumn(WANTED, F.lit(n))
-    return _merge(_score(visitors, filed, _shard_sizes(visitors, filed)), n)
+    if any(n_tracks > block_size for _, n_tracks in sizes.values()):
+        return merge_lists(_score_longest_first(queries, tracks, block_size, barred, rounded), n, rounded)
+    barred = None if barred is None else barred.withColumn(SHARD, F.lit(0))
+    return score_shards(queries, as_one_shard, sizes, barred, rounded).drop(WANTED)
 
 
 def without_self(lists: DataFrame, n: int) -> DataFrame:
@@ -94,126 +45,34 @@ def without_self(lists: DataFrame, n: int) -> DataFrame:
     return lists.select(QUERY, others.alias("others")).select(QUERY, f"others.{TRACKS}", f"others.{SCORES}")
 
 
-def _cluster_centres(tracks: DataFrame, n_tracks: int, n_clusters: int, seed: int) -> np.ndarray:
-    """The centres of the non-empty k-means clusters of a sample."""
-    sample = tracks.sample(min(1.0, n_clusters * _TRAINING_TRACKS_PER_CLUSTER / n_tracks), seed)
-    vectors = materialize(sample.select(array_to_vector(F.col(FEATURES)).alias(FEATURES)))
-    clustering = KMeans(k=n_clusters, featuresCol=FEATURES, maxIter=5, seed=seed).fit(vectors)
-    return np.array(clustering.clusterCenters())[np.nonzero(clustering.summary.clusterSizes)]
-
-
-def _routed(queries: DataFrame, centres: np.ndarray, probes: int) -> DataFrame:
-    route = partial(with_promising_centres, centres=centres, n=probes)
-    return map_batches(queries, route, f"{queries.schema.toDDL()}, {_SHARDS} array<int>")
-
-
-def _probes_needed(routed: DataFrame, exact: DataFrame, recall: float) -> int:
-    """How far down their `shards` the `routed` queries must go to meet `recall` of their `exact` results.
-
-    It is two at least, because one cluster may hold nothing but the query's own vector.
-    """
-    found = exact.groupBy(QUERY).agg(F.collect_list(_SHARD).alias("found"))
-    depths = F.explode(F.transform("found", lambda shard: F.array_position(_SHARDS, shard))).alias("depth")
-    return max(2, routed.join(found, QUERY).select(depths).agg(F.percentile_approx("depth", recall)).first()[0])
-
-
 def _score_longest_first(
     queries: DataFrame, tracks: DataFrame, block_size: int, barred: DataFrame | None, rounded: bool
 ) -> DataFrame:
     """Shard the tracks by the length of their vectors, which a dot product with a unit vector cannot exceed.
 
     Every query visits the first shard, and after that only those long enough to improve its list.
-    Rarely played tracks have short vectors, so most of a large catalogue is never scored.
+    Rarely played tracks have short vectors, so the tail of a large catalogue is seldom scored.
     """
     ordered = number_rows(tracks.withColumn("length", vector_length(FEATURES)), [F.desc("length"), TRACK], "place")
-    filed = ordered.withColumn(_SHARD, F.floor(F.col("place") / block_size).cast("int"))
-    longest = np.array([length for _, length in sorted(filed.groupBy(_SHARD).max("length").collect())])
+    filed = ordered.withColumn(SHARD, F.floor(F.col("place") / block_size).cast("int"))
+    longest = np.array([length for _, length in sorted(filed.groupBy(SHARD).max("length").collect())])
     if barred is not None:
-        barred = lookup(barred, filed.select(TRACK, _SHARD), TRACK)
+        barred = lookup(barred, filed.select(TRACK, SHARD), TRACK)
 
     def score(visitors: DataFrame, shards: Column) -> DataFrame:
-        own = filed.where(shards)
-        own_barred = None if barred is None else barred.where(shards)
-        return _score(visitors, own, _shard_sizes(visitors, own), own_barred, rounded)
+        own, own_barred = filed.where(shards), None if barred is None else barred.where(shards)
+        return score_shards(visitors, own, shard_sizes(visitors, own), own_barred, rounded)
 
-    first = materialize(score(queries, F.col(_SHARD) == 0))
+    first = materialize(score(queries, F.col(SHARD) == 0))
     floor = F.coalesce(F.get(SCORES, F.col(WANTED) - 1) - (TIE_WIDTH if rounded else 0), F.lit(-math.inf))
     hopeful = F.filter(
         F.sequence(F.lit(1), F.lit(len(longest) - 1)),
-        lambda shard: F.get(F.lit(longest * (1 + 1e-12)), shard) * F.col("length") >= F.col("floor"),
-    )
-    visitors = materialize(
-        queries.join(first.drop(WANTED), QUERY)
-        .select(QUERY, FEATURES, WANTED, vector_length(FEATURES).alias("length"), floor.alias("floor"))
-        .withColumn(_SHARDS, hopeful)
-    )
-    return first.unionByName(score(visitors, F.col(_SHARD) > 0))
-
-
-def _shard_sizes(queries: DataFrame, tracks: DataFrame) -> dict[int, tuple[int, int]]:
-    """For each shard the numbers of its visitors and of its tracks."""
-    visits = queries.select(F.explode(_SHARDS).alias(_SHARD), F.lit(True).alias("visits"))
-    both = visits.union(tracks.select(_SHARD, F.lit(False)))
-    counts = both.groupBy(_SHARD).agg(F.count_if("visits"), F.count_if(~F.col("visits")))
-    return {shard: (n_queries, n_tracks) for shard, n_queries, n_tracks in counts.collect()}
-
-
-def _score(
-    queries: DataFrame,
-    tracks: DataFrame,
-    sizes: Mapping[int, tuple[int, int]],
-    barred: DataFrame | None = None,
-    rounded: bool = False,
-) -> DataFrame:
-    """A list per query and block of tracks in its `shards`. With `barred`, a shard must be a single block."""
-    spark = queries.sparkSession
-    block_size = limits.VECTORS_PER_BLOCK.of(spark)
-    n_queries, n_tracks = np.array([sizes.get(shard, (0, 0)) for shard in range(max(sizes, default=0) + 1)], float).T
-    per_task = max(_MIN_SCORES_PER_TASK, n_queries @ n_tracks / limits.cores(spark))
-    track_blocks = np.ceil(n_tracks / block_size).clip(1)
-    load = np.maximum(n_queries * _QUERY_WEIGHT / block_size, n_queries * n_tracks / track_blocks / per_task)
-    query_blocks = np.ceil(load).clip(1)
-    tiles = query_blocks * track_blocks
-
-    def of_shard(values: np.ndarray) -> Column:
-        return F.get(F.lit(values.astype(np.int32)), F.col(_SHARD))
-
-    def every_block(blocks: np.ndarray) -> Column:
-        return F.explode(F.sequence(F.lit(0), of_shard(blocks) - 1))
-
-    def tile(query_block: Column, track_block: Column) -> Column:
-        return (of_shard(np.cumsum(tiles) - tiles) + query_block * of_shard(track_blocks) + track_block).alias(TILE)
-
-    if (copies := n_queries @ track_blocks) > _MAX_COPIES_PER_ROW * n_queries.max():
-        queries = queries.repartition(math.ceil(copies / block_size), QUERY)
-    if (copies := n_tracks @ query_blocks) > _MAX_COPIES_PER_ROW * n_tracks.sum():
-        tracks = tracks.repartition(math.ceil(copies / block_size), TRACK)
-
-    track_type = type_of(tracks, TRACK)
-    visits = queries.select(QUERY, FEATURES, WANTED, F.explode(_SHARDS).alias(_SHARD))
-    if barred is None:
-        visits = visits.withColumn("barred", F.lit(None).cast(f"array<{track_type}>"))
-    else:
-        gathered = barred.groupBy(QUERY, _SHARD).agg(F.collect_list(TRACK).alias("barred"))
-        visits = visits.join(gathered.hint("merge"), [QUERY, _SHARD], "left")
-    query_tiles = visits.withColumn("block", every_block(track_blocks)).select(
-        tile(block_of(QUERY, of_shard(query_blocks)), F.col("block")), QUERY, FEATURES, WANTED, "barred"
-    )
-    # Both sides may come from one table, and a cogroup confuses columns that they share; hence the new names.
-    track_tiles = tracks.withColumn("block", every_block(query_blocks)).select(
-        tile(F.col("block"), block_of(TRACK, of_shard(track_blocks))),
-        F.col(TRACK).alias("key"),
-        F.col(FEATURES).alias("vector"),
+        lambda shard: F.get(F.lit(longest * ROUNDING_MARGIN), shard) * F.col("length") >= F.col("floor"),
     )
-    return map_tile_pairs(
-        by_tile(query_tiles, int(tiles.sum())),
-        by_tile(track_tiles, int(tiles.sum())),
-        partial(best_tracks, tie_width=TIE_WIDTH if rounded else 0.0),
-        f"{QUERY} {type_of(queries, QUERY)}, {WANTED} int, {TRACKS} array<{track_type}>, {SCORES} array<double>",
+    # Stored, or the optimizer would move both bounds into the lambda and compute them anew for every shard.
+    bounds = materialize(
+        queries.join(first.drop(WANTED), QUERY).select(
+            QUERY, FEATURES, WANTED, vector_length(FEATURES).alias("length"), floor.alias("floor")
+        )
     )
-
-
-def _merge(found: DataFrame, n: int, rounded: bool = False) -> DataFrame:
-    """One list per query from the lists that it got from several blocks."""
-    order = [(comparable(SCORE) if rounded else F.col(SCORE)).desc(), TRACK]
-    return as_arrays(top_per_group(as_rows(found), [QUERY], order, n).where(F.col(RANK) <= F.col(WANTED)), QUERY)
+    return first.unionByName(score(bounds.withColumn(SHARDS, hopeful), F.col(SHARD) > 0))

@@ -20,10 +20,10 @@ SLICES = "_slices"
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 
 
-def is_small(frame: DataFrame) -> bool:
-    """Whether the optimizer's size estimate of `frame` is within the session's broadcast threshold."""
+def is_small(frame: DataFrame, parts: int = 1) -> bool:
+    """Whether, by the optimizer's estimate, each of so many `parts` of `frame` is within the broadcast threshold."""
     limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit * parts
 
 
 def spread(frame: DataFrame, *keys: str) -> DataFrame:
@@ -99,21 +99,29 @@ def lookup(
     on: str | Sequence[str],
     how: str = "inner",
     profile: DataFrame | None = None,
-    may_broadcast: bool = True,
+    bulky: bool = False,
 ) -> DataFrame:
     """Join `facts`, in which a key may be hot, to `dimension`, which has few rows per key.
 
-    `how` is inner, left, left_semi or left_anti. A small dimension is broadcast, unless the caller
-    knows it to be far larger in memory than on disk. Otherwise both sides are shuffled, with hot
-    keys cut into slices. They are looked for in `profile` if given: a table with at least one of the
-    keys and the same skew, for facts that are a stream or costly to compute twice.
+    `how` is inner, left, left_semi or left_anti. A small dimension is broadcast. Otherwise both sides
+    are shuffled, with hot keys cut into slices. They are looked for in `profile` if given: a table with
+    at least one of the keys and the same skew, for facts that are a stream or costly to compute twice.
+
+    A `bulky` dimension is far larger in memory than its files suggest, and is never held there.
     """
     keys = [on] if isinstance(on, str) else list(on)
     profile = facts if profile is None else profile
-    left, right = facts, dimension
-    if may_broadcast and is_small(dimension):
-        right = F.broadcast(dimension)
+
+    def shuffled(side: DataFrame) -> DataFrame:
+        if bulky:
+            return side.hint("merge")
+        # Where a partition of the dimension fits in memory, hashing it saves sorting all the facts.
+        return side.hint("shuffle_hash") if is_small(dimension, limits.shuffle_partitions(facts.sparkSession)) else side
+
+    if not bulky and is_small(dimension):
+        joined = facts.join(F.broadcast(dimension), keys, how)
     elif hot := find_hot_keys(profile, [key for key in keys if key in profile.columns]):
-        left, right, keys = hot.scatter(facts), hot.replicate(dimension), [*keys, SALT]
-    joined = left.join(right if may_broadcast else right.hint("merge"), keys, how).drop(SALT)
+        joined = hot.scatter(facts).join(shuffled(hot.replicate(dimension)), [*keys, SALT], how).drop(SALT)
+    else:
+        joined = facts.join(shuffled(dimension), keys, how)
     return joined.select(*facts.columns, *(name for name in joined.columns if name not in facts.columns))

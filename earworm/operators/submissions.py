@@ -26,11 +26,14 @@ def _repeats() -> Column:
     return F.when(all_differ, 0).otherwise(_size(named) - _size(F.array_distinct(named)))
 
 
+def _arrays(submitted: DataFrame) -> DataFrame:
+    entries = F.col(RECOMMENDATIONS)
+    return submitted.select(MODEL, USER, entries[TRACK].alias(TRACKS), entries["rating"].alias(SCORES))
+
+
 def _lists(submitted: DataFrame) -> DataFrame:
     """One copy of every list, as the arrays `tracks` and `scores`."""
-    entries = F.col(RECOMMENDATIONS)
-    arrays = submitted.select(MODEL, USER, entries[TRACK].alias(TRACKS), entries["rating"].alias(SCORES))
-    return arrays.groupBy(MODEL, USER).agg(*(F.any_value(name).alias(name) for name in (TRACKS, SCORES)))
+    return _arrays(submitted).groupBy(MODEL, USER).agg(*(F.any_value(name).alias(name) for name in (TRACKS, SCORES)))
 
 
 def as_submission(lists: DataFrame, model_name: str) -> DataFrame:
@@ -46,7 +49,7 @@ def accepted(submitted: DataFrame) -> DataFrame:
 
 def refused(submitted: DataFrame) -> DataFrame:
     """Model, user and number of `repeats` of every list that is not accepted."""
-    return _lists(submitted).select(MODEL, USER, _repeats().alias("repeats")).where(F.col("repeats") > 0)
+    return _arrays(submitted).select(MODEL, USER, _repeats().alias("repeats")).where(F.col("repeats") > 0).distinct()
 
 
 def rated(submitted: DataFrame) -> DataFrame:

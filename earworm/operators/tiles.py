@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from earworm import limits
+
 TILE = "tile"
 
 
@@ -20,9 +22,13 @@ def type_of(frame: DataFrame, column: str) -> str:
     return frame.schema[column].dataType.simpleString()
 
 
-def by_tile(frame: DataFrame, tasks: int) -> GroupedData:
-    """Group by the int column `tile`, dealing the tiles out in turn; hashing so few keys would leave tasks idle."""
-    return frame.repartitionById(tasks, TILE).groupBy(TILE)
+def by_tile(frame: DataFrame, n_tiles: int) -> GroupedData:
+    """Group by the int column `tile`, dealing the tiles out in turn; hashing so few keys would leave tasks idle.
+
+    Beyond the session's shuffle width a task takes several tiles, one after the other.
+    """
+    width = max(limits.shuffle_partitions(frame.sparkSession), limits.cores(frame.sparkSession))
+    return frame.repartitionById(min(n_tiles, width), TILE).groupBy(TILE)
 
 
 def map_tile_pairs(

@@ -1,5 +1,6 @@
 """What every job starts from: its settings, its input tables and a place for its outputs."""
 
+import logging
 import os
 from dataclasses import replace
 from functools import cached_property
@@ -17,6 +18,8 @@ from earworm.sources.scratch import new_folder
 from earworm.sources.tables import read_input
 from earworm.threads import SparkThreads
 
+log = logging.getLogger(__name__)
+
 Source = Settings | str | os.PathLike
 
 
@@ -81,7 +84,10 @@ class Run:
 
     @cached_property
     def output_dir(self) -> str:
-        return (self.settings.data.processed.output_dir or new_folder(self.spark)).rstrip("/")
+        if configured := self.settings.data.processed.output_dir:
+            return configured.rstrip("/")
+        log.info("No output folder is set, so what this job saves lasts only as long as the Spark application")
+        return new_folder(self.spark)
 
     def output(self, name: str) -> str:
         return f"{self.output_dir}/{name}"

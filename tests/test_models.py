@@ -62,9 +62,9 @@ def test_a_user_and_a_track_too_large_for_one_tile(cramped):
     pairs = skewed_pairs()
     matrix = frame(cramped, pairs, MATRIX)
     problem = factors.Factorisation(matrix.withColumnRenamed("listens", "weight"), SMALL.rank, SMALL.reg_param)
-    assert problem.sliced_sides == {"user_id", "track_string_id"}
-    for side in problem.pairs.values():
-        largest = max(size for *_, size in rows_of(side.groupBy("tile", "key").count()))
+    for side in (problem.users, problem.tracks):
+        assert side.has_slices
+        largest = max(size for *_, size in rows_of(side.pairs.groupBy("tile", "key").count()))
         assert largest <= limits.PAIRS_PER_TILE.of(cramped)
 
     model, dense = CollaborativeModel(SMALL).fit(matrix), DenseModel(pairs, SMALL).fit()

@@ -10,9 +10,11 @@ from hypothesis import strategies as st
 
 from earworm import limits
 from earworm.kernels import dot_products
-from earworm.operators import retrieval
+from earworm.operators import scoring
 from earworm.operators.colisten import colisten_neighbours
 from earworm.operators.ranking import as_rows
+from earworm.operators.retrieval import top_scoring
+from earworm.operators.vector_index import top_scoring_approx
 from tests.support import arrow_table, assert_best_lists, assert_same_rows, frame, rows_of
 
 # Small whole numbers make many ties, zero vectors and copies.
@@ -29,8 +31,8 @@ def tables_of(spark, queries: np.ndarray, tracks: np.ndarray):
 @pytest.fixture
 def scored_pairs():
     """Tells for each search so far how many pairs of query and track it sent to be scored."""
-    with patch.object(retrieval, "_score", wraps=retrieval._score) as score:
-        yield lambda: [sum(map(np.prod, call.args[2].values())) for call in score.call_args_list]
+    with patch.object(scoring, "_Layout", wraps=scoring._Layout) as layout:
+        yield lambda: [sum(map(np.prod, call.args[1].values())) for call in layout.call_args_list]
 
 
 @settings(deadline=None, database=None, derandomize=True, max_examples=300)
@@ -59,7 +61,7 @@ def test_a_long_tail_of_short_vectors_is_skipped_without_loss(cramped, scored_pa
     # The first query has heard nearly everything, so it does have to search the tail.
     barred = {(0, track) for track in np.argsort(-products[0])[:880].tolist()} | {(1, int(products[1].argmax()))}
 
-    found = retrieval.top_scoring(
+    found = top_scoring(
         *tables_of(cramped, queries, tracks), 5, frame(cramped, barred, "query bigint, track_string_id bigint")
     )
     scores = {q: {t: score for t, score in enumerate(own) if (q, t) not in barred} for q, own in enumerate(products)}
@@ -74,7 +76,7 @@ def test_approximate_search_keeps_its_recall(spark, scored_pairs, noise, most_wo
     queries, tracks = (genres[rng.integers(30, size=n)] + noise * rng.normal(size=(n, 32)) for n in (1500, 3000))
     products = queries @ tracks.T
 
-    lists = rows_of(retrieval.top_scoring_approx(*tables_of(spark, queries, tracks), 10, cluster_size=60))
+    lists = rows_of(top_scoring_approx(*tables_of(spark, queries, tracks), 10, cluster_size=60))
     assert [query for query, *_ in lists] == list(range(len(queries)))
     np.testing.assert_allclose([scores for *_, scores in lists], [products[query, own] for query, own, _ in lists])
     assert np.mean([np.isin(np.argsort(-products[query])[:10], own) for query, own, _ in lists]) >= 0.93

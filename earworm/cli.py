@@ -17,6 +17,7 @@ _PRINTED_ROWS = 100
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="earworm", description=__doc__)
     parser.add_argument("job", choices=["list", *JOBS], metavar="JOB", help="the job to run, or 'list' to see all")
+    parser.add_argument("--describe", action="store_true", help="say what the job does and returns, without running it")
     parser.add_argument("--config", help="a YAML settings file; whatever it leaves out keeps its default")
     parser.add_argument("--data", help="the folder of the input tables, instead of data.folder")
     parser.add_argument("--output", help="the folder for models and reports, instead of data.processed.output_dir")
@@ -48,8 +49,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     if arguments.job == "list":
         for name, job in JOBS.items():
             print(f"{name:<30}{inspect.getdoc(job).splitlines()[0]}")
-        return
-    try:
-        _run(arguments)
-    except (MissingColumnError, NotTrainedError, SettingsError, UnfinishedOutputError) as error:
-        parser.exit(1, f"{parser.prog}: {error}\n")
+    elif arguments.describe:
+        print(inspect.getdoc(JOBS[arguments.job]))
+    else:
+        try:
+            _run(arguments)
+        except (MissingColumnError, NotTrainedError, SettingsError, UnfinishedOutputError) as error:
+            parser.exit(1, f"{parser.prog}: {error}\n")

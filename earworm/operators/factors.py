@@ -23,7 +23,7 @@ from earworm.kernels.least_squares import best_vectors, gram_terms, partial_syst
 from earworm.kernels.parcels import received_gram, received_vectors, send_rows, send_vectors, unpack
 from earworm.operators.skew import lookup
 from earworm.operators.tiles import TILE, block_of, by_tile, map_batches, map_tile_pairs, type_of
-from earworm.sources.scratch import materialize, materialize_counted
+from earworm.sources.scratch import materialize, materialize_counted, release_shuffles
 
 WEIGHT = "weight"
 
@@ -34,6 +34,7 @@ _SLICES_PER_TILE = 4
 _MAX_CHAINED_TILES = 128
 # A lost executor sets a chain back by at most this many iterations.
 _MAX_CHAINED_ITERATIONS = 5
+_MIN_PAIRS_TO_RELEASE_SHUFFLES = 500_000
 
 
 class Factors(NamedTuple):
@@ -78,13 +79,13 @@ class Factorisation:
 
     def __init__(self, pairs: DataFrame, rank: int, reg_param: float):
         self.rank, self.reg_param = rank, reg_param
-        stored, n_pairs = materialize_counted(pairs.select(USER, TRACK, F.col(WEIGHT).cast("double")))
+        stored, self.n_pairs = materialize_counted(pairs.select(USER, TRACK, F.col(WEIGHT).cast("double")))
         tile_size = limits.PAIRS_PER_TILE.of(pairs.sparkSession)
-        self.n_tiles = limits.task_count(pairs.sparkSession, n_pairs, _MIN_PAIRS_PER_TILE, tile_size)
+        self.n_tiles = limits.task_count(pairs.sparkSession, self.n_pairs, _MIN_PAIRS_PER_TILE, tile_size)
 
         tiled = stored.withColumns({f"{side}_tile": block_of(side, self.n_tiles) for side in (USER, TRACK)})
         sliced = set()
-        if n_pairs > tile_size:
+        if self.n_pairs > tile_size:
             for side, partner in ((USER, TRACK), (TRACK, USER)):
                 large, n_large = materialize_counted(stored.groupBy(side).count().where(F.col("count") > tile_size))
                 if n_large:
@@ -110,16 +111,22 @@ class Factorisation:
     def _advance_in_chains(self, users: DataFrame, iterations: int) -> tuple[DataFrame, DataFrame]:
         for done in range(0, iterations, _MAX_CHAINED_ITERATIONS):
             turns = [self.users, self.tracks] * min(_MAX_CHAINED_ITERATIONS, iterations - done)
-            tracks = materialize(self._chain(users, *turns))
+            tracks = self._store(self._chain(users, *turns))
             users = self._chain(tracks, self.tracks, self.users)
         return materialize(users), tracks
 
     def _advance_step_by_step(self, users: DataFrame, iterations: int) -> tuple[DataFrame, DataFrame]:
         for _ in range(iterations):
-            tracks = materialize(self._step(users, self.users, self.tracks, self._gram(users)))
-            users = materialize(self._step(tracks, self.tracks, self.users, self._gram(tracks)))
+            tracks = self._store(self._step(users, self.users, self.tracks, self._gram(users)))
+            users = self._store(self._step(tracks, self.tracks, self.users, self._gram(tracks)))
         return users, tracks
 
+    def _store(self, vectors: DataFrame) -> DataFrame:
+        stored = materialize(vectors)
+        if self.n_pairs > _MIN_PAIRS_TO_RELEASE_SHUFFLES:
+            release_shuffles(vectors.sparkSession)
+        return stored
+
     def _chain(self, vectors: DataFrame, owner: _Side, *turns: _Side) -> DataFrame:
         """From the `vectors` of `owner`, solve for each of `turns` in turn; the vectors of the last."""
         rank, reg, send = self.rank, self.reg_param, partial(send_vectors, gram_tiles=self.n_tiles)

@@ -13,6 +13,12 @@ from earworm.sources.scratch import materialize, materialize_counted
 _INITIAL = "initial"
 
 
+def batch_name(rows: DataFrame) -> str:
+    """A name that depends only on the rows, so that a batch is recognised even if it was copied or rewritten."""
+    count, checksum = rows.agg(F.count("*"), F.sum(F.xxhash64(*rows.columns).cast("decimal(38, 0)"))).first()
+    return f"{count}_{int(checksum or 0) % 2**64:016x}"
+
+
 class SavedMapping:
     """The track and id of every recording. An id, once given, means the same track for ever.
 

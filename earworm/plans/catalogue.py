@@ -4,60 +4,95 @@ from pyspark.sql import DataFrame, SparkSession
 
 from earworm.columns import CANONICAL, RECORDING
 from earworm.operators import catalogue, identity
-from earworm.operators.incremental import SavedMapping
+from earworm.operators.incremental import SavedMapping, batch_name
 from earworm.plans.run import Run, Source
-from earworm.sources import files, tables
+from earworm.sources import tables
 
 
 def track_key(spark: SparkSession, source: Source) -> DataFrame:
-    """Give every catalogue row its track key: the canonical id, or the recording id while that is unresolved."""
+    """Give every catalogue row its track key: the canonical id, or the recording id while that is unresolved.
+
+    Returns the rows of `tracks` as they are, conflicts included, with `track_string_id` added.
+    """
     return catalogue.with_track_key(Run(spark, source).tracks)
 
 
 def preprocess_track_mapping(spark: SparkSession, source: Source) -> DataFrame:
-    """Save the key and numeric id of every catalogue row, in place of any earlier mapping."""
+    """Save the key and numeric id of every catalogue row, in place of any earlier mapping.
+
+    Writes `track_key_mapping.parquet` and returns it: `track_string_id`, `recording_msid` and
+    `track_id` for each input row. The ids are those of `track_id_dense`; a row without a key has none.
+    """
     run = Run(spark, source)
     return tables.save(catalogue.track_mapping(run.tracks), run.mapping_path)
 
 
 def track_id_dense(spark: SparkSession, source: Source) -> DataFrame:
-    """Number the track keys from 0 in key order, so that all runs and models agree on the ids."""
+    """Number the track keys from 0 in key order, so that all runs and models agree on the ids.
+
+    Returns `track_string_id` and `track_id` for every key in the catalogue, even one that lost a conflict.
+    """
     return catalogue.track_dictionary(Run(spark, source).tracks)
 
 
 def track_id_sparse(spark: SparkSession, source: Source) -> DataFrame:
-    """Give the track keys distinct ids in the cheapest way, for one-off uses that tolerate gaps."""
+    """Give the track keys distinct ids in the cheapest way, for one-off uses that tolerate gaps.
+
+    Returns `track_string_id` and `track_id`. The ids mean nothing outside this run.
+    """
     return catalogue.sparse_track_dictionary(Run(spark, source).tracks)
 
 
 def apply_track_mapping(spark: SparkSession, source: Source) -> DataFrame:
-    """Save the mapping, and give every training listen its key and id from it; null if unmatched."""
+    """Save the mapping, and give every training listen its key and id from it; null if unmatched.
+
+    Returns each listen exactly once, with `track_string_id` and `track_id`, for tools that need numbers.
+    """
     run = Run(spark, source)
     mapping = tables.save(catalogue.track_mapping(run.tracks), run.mapping_path)
     return catalogue.attach_tracks(run.train, catalogue.catalogue_of_mapping(mapping), keep_unmatched=True)
 
 
 def clean_tracks(spark: SparkSession, source: Source) -> DataFrame:
-    """Reduce the catalogue to one row per recording, with counts that show where rows disagreed."""
+    """Reduce the catalogue to one row per recording, with counts that show where rows disagreed.
+
+    Returns the recording, its winning `track_string_id` and the names from a row with that key, with
+    its `source_rows` and `n_keys`. More than one key is a conflict that someone should look at.
+    """
     return catalogue.described_catalogue(Run(spark, source).tracks)
 
 
 def track_mapping_upsert(spark: SparkSession, source: Source) -> DataFrame:
-    """Apply the catalogue updates to the saved mapping. Ids stay, so trained models remain valid."""
+    """Apply the catalogue updates to the saved mapping. Ids stay, so trained models remain valid.
+
+    The first run saves the mapping of `tracks` in `live_track_mapping`. Each recording then takes the
+    key of its newest update, and new keys get the next free ids. Returns every recording with its key,
+    its id and the `outcome`: inserted, rekeyed or unchanged.
+    """
     run = Run(spark, source)
     mapping = SavedMapping(spark, run.output("live_track_mapping"))
     mapping.initialise(run.tracks)
-    mapping.apply(run.table("track_updates"), files.fingerprint(spark, run.settings.data.path_of("track_updates")))
+    updates = run.table("track_updates")
+    mapping.apply(updates, batch_name(updates.select(RECORDING, CANONICAL, *catalogue.UPDATE_ORDER)))
     return mapping.read()
 
 
 def resolve_tracks_by_name(spark: SparkSession, source: Source) -> DataFrame:
-    """Suggest canonical ids for unresolved recordings from resolved ones of the same artist and title."""
+    """Suggest canonical ids for unresolved recordings from resolved ones of the same artist and title.
+
+    Accepting a suggestion lets the listens of both count for one track. Case, spacing and Unicode form
+    are ignored. Returns per unresolved recording the number of `candidates`, and `suggested_mbid` if
+    there is just one.
+    """
     return identity.suggest_canonical_ids(Run(spark, source).tracks)
 
 
 def track_identity_clusters(spark: SparkSession, source: Source) -> DataFrame:
-    """Group recordings that past or present canonical ids tie together, to expose conflicting identities."""
+    """Group recordings that past or present canonical ids tie together, to expose conflicting identities.
+
+    Returns each recording with its cluster's smallest recording, `cluster_msid`, and `cluster_size`. An
+    implausibly large cluster points to a wrong id that chains different songs together.
+    """
     run = Run(spark, source)
     ids = (RECORDING, CANONICAL)
     return identity.identity_clusters(run.tracks.select(*ids).union(run.table("track_updates").select(*ids)))

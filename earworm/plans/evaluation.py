@@ -29,13 +29,19 @@ def _match_submitted(run: Run, truth: DataFrame, k: int) -> DataFrame:
 
 
 def ground_truth_lists(spark: SparkSession, source: Source) -> DataFrame:
-    """Export each test user's listens as one sorted array of track ids, for evaluators that need arrays."""
+    """Export each test user's listens as one sorted array of track ids, for evaluators that need arrays.
+
+    Returns user, `ground_truth` with an id per listen, and `n_tracks`. The jobs here score without it.
+    """
     run = Run(spark, source)
     return evaluation.truth_arrays(run.test, numbered_catalogue(run.tracks))
 
 
 def user_ndcg(spark: SparkSession, source: Source) -> DataFrame:
-    """Give each test user's NDCG for the popular list, where every replay lengthens the perfect list."""
+    """Give each test user's NDCG for the popular list, where every replay lengthens the perfect list.
+
+    Returns user, `truth_listens`, `hits` and `ndcg`, to find the users whom the chart fails.
+    """
     run = Run(spark, source)
     k = run.evaluation.k
     ndcg = metrics.ndcg(F.col(HIT_RANKS), F.col(TRUTH_LISTENS), k)
@@ -43,7 +49,10 @@ def user_ndcg(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def user_average_precision(spark: SparkSession, source: Source) -> DataFrame:
-    """Give each test user's average precision per submitted model, divided by all their listens."""
+    """Give each test user's average precision per submitted model, divided by all their listens.
+
+    Returns model, user, `truth_listens`, `hits` and `ap`. Unlike in `mean_ap`, the divisor is not capped at k.
+    """
     run = Run(spark, source)
     ap = metrics.average_precision(F.col(HIT_RANKS), F.col(TRUTH_LISTENS))
     matched = _match_submitted(run, run.truth, run.evaluation.k)
@@ -51,7 +60,12 @@ def user_average_precision(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def evaluate_submitted_lists(spark: SparkSession, source: Source) -> DataFrame:
-    """Score every submitted model at every cut-off. Lists that name a track twice are refused and saved."""
+    """Score every submitted model at every cut-off. Lists that name a track twice are refused and saved.
+
+    Returns per model and `k` the `users`, `users_with_list`, `mean_ndcg` and `mean_ap`. All models are
+    averaged over the same users, so none gains by skipping hard ones. Refusals go to
+    `refused_lists.parquet`.
+    """
     run = Run(spark, source)
     path = run.output("refused_lists.parquet")
     if n_refused := tables.save(submissions.refused(run.submitted), path).count():
@@ -61,7 +75,11 @@ def evaluate_submitted_lists(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def evaluate_cold_start(spark: SparkSession, source: Source) -> DataFrame:
-    """Score every submitted model on new users, with and without the popular list for those it lacks."""
+    """Score every submitted model on new users, with and without the popular list for those it lacks.
+
+    Returns per model and `fallback` the `users`, `mean_ndcg` and `mean_ap`; the gap is what the
+    fallback is worth.
+    """
     run = Run(spark, source)
     k = run.evaluation.k
     truth = evaluation.truth_of(materialize(cohorts.of_cold_users(run.test, run.train)), run.catalogue)
@@ -70,7 +88,11 @@ def evaluate_cold_start(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def evaluate_by_history_size(spark: SparkSession, source: Source) -> DataFrame:
-    """Score every submitted model apart for users with no, little, regular and heavy training history."""
+    """Score every submitted model apart for users with no, little, regular and heavy training history.
+
+    An overall mean hides whom a model serves. Returns per model and `band` the `users`, `mean_ndcg` and
+    `mean_ap`.
+    """
     run = Run(spark, source)
     k = run.evaluation.k
     band = cohorts.history_band(run.evaluation.cold_start.min_interactions)
@@ -79,14 +101,21 @@ def evaluate_by_history_size(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def evaluate_replay_baseline(spark: SparkSession, source: Source) -> DataFrame:
-    """Score the baseline that recommends to each user what they have played most."""
+    """Score the baseline that recommends to each user what they have played most.
+
+    People replay a lot, so this is hard to beat. Returns per `k` the `users`, `users_with_list`,
+    `mean_ndcg` and `mean_ap`.
+    """
     run = Run(spark, source)
     lists = as_arrays(popularity.personal_charts(run.matrix, run.models.popularity.n_recommendations), USER)
     return evaluation.evaluate(run.truth, lists, run.evaluation.k_values, profile=run.test)
 
 
 def compare_popularity_variants(spark: SparkSession, source: Source) -> DataFrame:
-    """Score the plain, the damped and the time-weighted popular list side by side."""
+    """Score the plain, the damped and the time-weighted popular list side by side.
+
+    Returns per `variant` and `k` the `users`, `mean_ndcg` and `mean_ap`.
+    """
     run = Run(spark, source)
     settings = run.models.popularity
     statistics = materialize(popularity.track_statistics(run.train, run.catalogue, run.models.half_life_days))
@@ -101,13 +130,21 @@ def compare_popularity_variants(spark: SparkSession, source: Source) -> DataFram
 
 
 def compare_models_paired(spark: SparkSession, source: Source) -> DataFrame:
-    """Compare every two submitted models user by user, to tell a real difference in NDCG from noise."""
+    """Compare every two submitted models user by user, to tell a real difference in NDCG from noise.
+
+    Returns for `model_a` against `model_b` the `users`, `wins`, `losses`, `mean_diff` and its `std_error`.
+    """
     run = Run(spark, source)
     k = run.evaluation.k
     return evaluation.paired_differences(_match_submitted(run, run.truth, k), k, MODEL)
 
 
 def list_coverage_report(spark: SparkSession, source: Source) -> DataFrame:
-    """Show how much of the catalogue each submitted model reaches, and how much it leans on hits."""
+    """Show how much of the catalogue each submitted model reaches, and how much it leans on hits.
+
+    Accuracy alone rewards recommending only hits. Returns per model and `k` its `entries`, the
+    catalogued `n_tracks` among them, their `coverage` of the catalogue, and the `popular_share` of the
+    entries.
+    """
     run = Run(spark, source)
     return submissions.coverage(run.submitted, track_keys(run.tracks), run.chart, run.evaluation.k_values)

@@ -8,31 +8,50 @@ from earworm.sources import tables
 
 
 def user_features(spark: SparkSession, source: Source) -> DataFrame:
-    """Describe each user's history by its size, its breadth and its first and last listen."""
+    """Describe each user's history by its size, its breadth and its first and last listen.
+
+    Returns `listens`, `n_tracks`, `first_listen` and `last_listen` per user, from listens of known tracks.
+    """
     run = Run(spark, source)
     return features.user_features(run.train, run.catalogue)
 
 
 def track_features(spark: SparkSession, source: Source) -> DataFrame:
-    """Count the recordings, listens and listeners of every track, played or not."""
+    """Count the recordings, listens and listeners of every track, played or not.
+
+    Returns `recordings`, `listens` and `listeners` per track. Anonymous listens count, but add no listener.
+    """
     run = Run(spark, source)
     return features.track_features(run.train, run.catalogue)
 
 
 def user_track_features(spark: SparkSession, source: Source) -> DataFrame:
-    """Describe how much and how recently each user played each of their tracks."""
+    """Describe how much and how recently each user played each of their tracks.
+
+    Returns per pair its `listens`, their recency-weighted sum `decayed`, the `user_share` of the user's
+    listens that they make up, and the `last_listen`.
+    """
     run = Run(spark, source)
     return features.pair_features(run.train, run.catalogue, run.models.half_life_days)
 
 
 def listen_history_features(spark: SparkSession, source: Source) -> DataFrame:
-    """Give each listen the counts as they stood before it, so that a ranker cannot learn from the future."""
+    """Give each listen the counts as they stood before it, so that a ranker cannot learn from the future.
+
+    Returns every dated listen of a user and known track with `user_before`, `track_before` and
+    `pair_before`. Listens at the same instant do not count each other.
+    """
     run = Run(spark, source)
     return features.history_features(run.train, run.catalogue)
 
 
 def approx_track_listeners(spark: SparkSession, source: Source) -> DataFrame:
-    """Save a listener sketch per track and period, and estimate each period's and the joint audience."""
+    """Save a listener sketch per track and period, and estimate each period's and the joint audience.
+
+    Exact listener counts cannot be added over periods, but the sketches in `listener_sketches` can.
+    Returns per track the exact `listens` and estimates of `train_listeners`, `test_listeners` and
+    `all_listeners`.
+    """
     run = Run(spark, source)
     train = tables.save(sketches.listener_sketches(run.train, run.catalogue), run.output("listener_sketches/train"))
     test = tables.save(sketches.listener_sketches(run.test, run.catalogue), run.output("listener_sketches/test"))
@@ -40,11 +59,17 @@ def approx_track_listeners(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def approx_heavy_tracks(spark: SparkSession, source: Source) -> DataFrame:
-    """Find the tracks with over a thousandth of all listens, with a fixed number of counters."""
+    """Find the tracks with over a thousandth of all listens, with a fixed number of counters.
+
+    Returns `track_string_id` and `est_listens`. Tracks just below the bar may be included.
+    """
     run = Run(spark, source)
     return sketches.heavy_tracks(run.train, run.catalogue)
 
 
 def approx_activity_quantiles(spark: SparkSession, source: Source) -> DataFrame:
-    """Estimate percentiles of listens per user, track and pair, a guide to thresholds and weights."""
+    """Estimate percentiles of listens per user, track and pair, a guide to thresholds and weights.
+
+    Returns per `unit` and `percentile` the exact `n_units` and the `listens` at about that rank.
+    """
     return sketches.activity_quantiles(Run(spark, source).matrix)

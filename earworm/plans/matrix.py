@@ -5,29 +5,42 @@ from pyspark.sql import DataFrame, SparkSession
 from earworm.columns import LISTENS, TRACK, USER
 from earworm.operators import matrix
 from earworm.operators.graphs import bipartite_core
-from earworm.operators.incremental import SavedMatrix, rekey_corrections
+from earworm.operators.incremental import SavedMatrix, batch_name, rekey_corrections
 from earworm.plans.run import Run, Source
-from earworm.sources import files, tables
+from earworm.sources import tables
 from earworm.sources.scratch import materialize
 
 
 def interaction_matrix(spark: SparkSession, source: Source) -> DataFrame:
-    """Count the listens of every user and track: what collaborative filtering trains on."""
+    """Count the listens of every user and track: what collaborative filtering trains on.
+
+    Returns `user_id`, `track_string_id` and `listens`. Listens without a user or a known track are left out.
+    """
     return Run(spark, source).matrix
 
 
 def user_frequency_index(spark: SparkSession, source: Source) -> DataFrame:
-    """Number the users of the matrix from 0, those with most tracks first."""
+    """Number the users of the matrix from 0, those with most tracks first.
+
+    Returns `user_id`, `n_tracks` and `user_idx`. Ties go by the id as text, as in MLlib's StringIndexer.
+    """
     return matrix.user_index(Run(spark, source).matrix)
 
 
 def track_frequency_index(spark: SparkSession, source: Source) -> DataFrame:
-    """Number the tracks of the matrix from 0, those with most listeners first."""
+    """Number the tracks of the matrix from 0, those with most listeners first.
+
+    Returns `track_string_id`, `listeners` and `track_idx`, for tools that address tracks by position.
+    """
     return matrix.track_index(Run(spark, source).matrix)
 
 
 def indexed_matrix_round_trip(spark: SparkSession, source: Source) -> DataFrame:
-    """Save the matrix under frequency indexes with both dictionaries, and restore its ids from these."""
+    """Save the matrix under frequency indexes with both dictionaries, and restore its ids from these.
+
+    This is the export for tools that want small integers, and the proof that it loses nothing. Returns
+    `user_idx`, `track_idx` and `listens` of each pair with the ids decoded from the saved tables.
+    """
     run = Run(spark, source)
     counts = materialize(run.matrix)
     index = matrix.MatrixIndex(
@@ -39,22 +52,33 @@ def indexed_matrix_round_trip(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def interaction_matrix_merge(spark: SparkSession, source: Source) -> DataFrame:
-    """Add the test period to the saved matrix of the training period, which is not counted again."""
+    """Add the test period to the saved matrix of the training period, which is not counted again.
+
+    The matrix lives in `merged_matrix`. A batch is known by its rows, so merging it twice is harmless.
+    Returns every pair with its `listens` afterwards and how many of them the batch `added`.
+    """
     run = Run(spark, source)
     saved = SavedMatrix(spark, run.output("merged_matrix"))
     saved.merge(run.matrix, "initial")
-    batch = files.fingerprint(spark, run.settings.data.path_of("interactions_test"))
+    batch = batch_name(run.test)
     saved.merge(matrix.interaction_matrix(run.test, run.catalogue), batch)
     return saved.read(batch)
 
 
 def interaction_matrix_rekey(spark: SparkSession, source: Source) -> DataFrame:
-    """List the cells of the matrix that change when catalogue updates add, merge or split tracks."""
+    """List the cells of the matrix that change when catalogue updates add, merge or split tracks.
+
+    These corrections spare a full recount. Returns user, track, `listens_before` and `listens_after`.
+    """
     run = Run(spark, source)
     return rekey_corrections(run.train, run.catalogue, run.table("track_updates"))
 
 
 def min_interactions_core(spark: SparkSession, source: Source) -> DataFrame:
-    """Prune the matrix until every user and every track left has the minimum number of partners."""
+    """Prune the matrix until every user and every track left has the minimum number of partners.
+
+    Users and tracks with hardly any data add cost and noise to a fit. The minimum is
+    `evaluation.cold_start.min_interactions`. Returns the remaining rows of the matrix.
+    """
     run = Run(spark, source)
     return bipartite_core(run.matrix, USER, TRACK, run.evaluation.cold_start.min_interactions)

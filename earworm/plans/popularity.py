@@ -17,19 +17,28 @@ log = logging.getLogger(__name__)
 
 
 def track_play_counts(spark: SparkSession, source: Source) -> DataFrame:
-    """Count the training listens per track. Unmatched listens are the null track, so nothing goes missing."""
+    """Count the training listens per track. Unmatched listens are the null track, so nothing goes missing.
+
+    Returns `track_string_id` and `listens`.
+    """
     run = Run(spark, source)
     return popularity.play_counts(run.train, run.catalogue, keep_unmatched=True)
 
 
 def popularity_top_n(spark: SparkSession, source: Source) -> DataFrame:
-    """Rank the most-listened tracks, with their numeric ids."""
+    """Rank the most-listened tracks, with their numeric ids.
+
+    This chart is the popularity model. Returns `rank`, `track_string_id`, `track_id` and `listens`.
+    """
     run = Run(spark, source)
     return track_dictionary(run.tracks).join(F.broadcast(run.chart), TRACK).select(RANK, TRACK, TRACK_ID, LISTENS)
 
 
 def popularity_damped(spark: SparkSession, source: Source) -> DataFrame:
-    """Rank tracks by damped listens per listener, which favours those that people come back to."""
+    """Rank tracks by damped listens per listener, which favours those that people come back to.
+
+    Returns the chart with `listens`, `listeners` and `score` = listens / (listeners + `damping_factor`).
+    """
     run = Run(spark, source)
     settings = run.models.popularity
     audiences = popularity.audience(run.train, run.catalogue)
@@ -37,7 +46,11 @@ def popularity_damped(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def popularity_time_weighted(spark: SparkSession, source: Source) -> DataFrame:
-    """Rank tracks by a blend of all-time and recent listens."""
+    """Rank tracks by a blend of all-time and recent listens.
+
+    A rising song can thus overtake a faded hit. Returns the chart with `listens`, their
+    recency-weighted sum `decayed` and the `score`, in which `decayed` has the share `time_weight`.
+    """
     run = Run(spark, source)
     settings = run.models.popularity
     counts = materialize(popularity.recent_play_counts(run.train, run.catalogue, run.models.half_life_days))
@@ -45,25 +58,37 @@ def popularity_time_weighted(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def popularity_unheard(spark: SparkSession, source: Source) -> DataFrame:
-    """Give every training user the most popular tracks that are new to them."""
+    """Give every training user the most popular tracks that are new to them.
+
+    This is the baseline for discovery. Returns user, `rank`, track and the track's overall `listens`.
+    """
     run = Run(spark, source)
     return popular_unheard(run.train, run.catalogue, run.models.popularity.n_recommendations)
 
 
 def user_top_tracks(spark: SparkSession, source: Source) -> DataFrame:
-    """Rank each user's own most-played tracks: the baseline that a personal recommender has to beat."""
+    """Rank each user's own most-played tracks: the baseline that a personal recommender has to beat.
+
+    Returns user, `rank`, track and the user's `listens` of it.
+    """
     run = Run(spark, source)
     return popularity.personal_charts(run.matrix, run.models.popularity.n_recommendations)
 
 
 def popularity_predict_requests(spark: SparkSession, source: Source) -> DataFrame:
-    """Train the popularity model once and answer every request with as many tracks as it asks for."""
+    """Train the popularity model once and answer every request with as many tracks as it asks for.
+
+    Returns `request_id`, user, `rank` and track. Everyone gets the same list, and never more than was trained.
+    """
     run = Run(spark, source)
     return run.popularity_model().fit(run.train, run.catalogue).answer(run.table("list_requests"))
 
 
 def popularity_train_evaluate(spark: SparkSession, source: Source) -> DataFrame:
-    """Train the popularity model and score its list for all test users at every cut-off."""
+    """Train the popularity model and score its list for all test users at every cut-off.
+
+    Returns per `k` the number of `users`, `mean_ndcg` and `mean_ap`.
+    """
     run = Run(spark, source)
     model = run.popularity_model().fit(run.train, run.catalogue)
     # The lookup keeps unmatched listens and multiplies none, so the number is known without running it.

@@ -12,13 +12,22 @@ from earworm.sources import tables
 
 
 def validation_report(spark: SparkSession, source: Source) -> DataFrame:
-    """Count the rows of the listens and of the catalogue that fail each validation rule."""
+    """Count the rows of the listens and of the catalogue that fail each validation rule.
+
+    Run it before training: a jump in unmatched listens usually means a stale catalogue. Every rule gets
+    its row of `table_name`, `rule_name`, `failing_rows` and `total_rows`, also if nothing fails, and
+    one row may fail several rules.
+    """
     run = Run(spark, source)
     return validation.validation_report({"interactions": run.train, "interactions_test": run.test}, run.tracks)
 
 
 def clean_interactions(spark: SparkSession, source: Source) -> DataFrame:
-    """Save the valid training listens, and quarantine the others with the first rule that each fails."""
+    """Save the valid training listens, and quarantine the others with the first rule that each fails.
+
+    A listen is valid if it names a user and a catalogued recording. The two parts are saved as
+    `checked_interactions/status=clean` and `status=quarantine`; the clean rows are returned.
+    """
     run = Run(spark, source)
     checked = validation.with_rejection_reason(run.train, run.catalogue).drop(TRACK)
     status = F.when(F.col(REASON).isNull(), "clean").otherwise("quarantine")
@@ -28,18 +37,32 @@ def clean_interactions(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def unmatched_recordings(spark: SparkSession, source: Source) -> DataFrame:
-    """List the played recordings that the catalogue lacks, and the listens lost to each."""
+    """List the played recordings that the catalogue lacks, and the listens lost to each.
+
+    This is the catalogue team's to-do list: per `recording_msid` its `train_listens`, `test_listens`
+    and distinct `listeners` over both periods.
+    """
     run = Run(spark, source)
     return validation.unmatched_recordings(run.train, run.test, run.tracks)
 
 
 def validate_submitted_lists(spark: SparkSession, source: Source) -> DataFrame:
-    """Count the repeated, missing and unknown tracks and the unusable ratings of every submitted list."""
+    """Count the repeated, missing and unknown tracks and the unusable ratings of every submitted list.
+
+    It tells a submitter why a model scores low. Per model and user: the number of `entries`,
+    `null_tracks`, `repeats`, `unknown_tracks` and `bad_ratings`, and whether repeats get the list
+    `refused`.
+    """
     run = Run(spark, source)
     return submissions.list_defects(run.submitted, track_keys(run.tracks))
 
 
 def train_test_overlap(spark: SparkSession, source: Source) -> DataFrame:
-    """Measure how much of the test data training has seen: leaked listens, known users, tracks and pairs."""
+    """Measure how much of the test data training has seen: leaked listens, known users, tracks and pairs.
+
+    Per `unit` (listen, user, track, user_track): its distinct complete values `in_test`, and how many
+    of them are `also_in_train`. Shared listens inflate every metric; unseen users and tracks limit
+    them.
+    """
     run = Run(spark, source)
     return cohorts.overlap(run.train, run.test, run.catalogue)

@@ -8,47 +8,72 @@ from earworm.plans.run import Run, Source
 
 
 def split_holdout(spark: SparkSession, source: Source) -> DataFrame:
-    """Mark a repeatable random share of the user and recording pairs as test."""
+    """Mark a repeatable random share of the user and recording pairs as test.
+
+    Returns every listen with its `side`. Replays stay together, so a model gains nothing by memorising them.
+    """
     run = Run(spark, source)
     return splits.holdout(run.train, run.training.test_size, run.training.random_state)
 
 
 def split_kfold(spark: SparkSession, source: Source) -> DataFrame:
-    """Deal the user and recording pairs into repeatable random folds."""
+    """Deal the user and recording pairs into repeatable random folds.
+
+    Returns every listen with its `fold`, which depends only on the seed, the user and the recording.
+    """
     run = Run(spark, source)
     return splits.folds(run.train, run.training.n_folds, run.training.random_state)
 
 
 def split_by_time(spark: SparkSession, source: Source) -> DataFrame:
-    """Mark each user's latest listens as test, so that training never sees their future."""
+    """Mark each user's latest listens as test, so that training never sees their future.
+
+    Returns every listen with its `side`. The test share is rounded down, so short histories stay whole.
+    """
     run = Run(spark, source)
     return splits.holdout_latest(run.train, run.training.test_size)
 
 
 def distinct_users(spark: SparkSession, source: Source) -> DataFrame:
-    """List the users who have any training listen."""
+    """List the users who have any training listen.
+
+    Returns `user_id`: everyone who is not a cold-start user, whether or not their tracks are known.
+    """
     return cohorts.distinct_users(Run(spark, source).train)
 
 
 def cold_start_users(spark: SparkSession, source: Source) -> DataFrame:
-    """Find the test users without any training listen."""
+    """Find the test users without any training listen.
+
+    Returns `user_id`. No personal model can serve these users, so they are evaluated apart.
+    """
     run = Run(spark, source)
     return cohorts.cold_users(run.train, run.test).select(USER)
 
 
 def cold_start_interactions(spark: SparkSession, source: Source) -> DataFrame:
-    """Select the test listens of the users without any training listen."""
+    """Select the test listens of the users without any training listen.
+
+    Returns the rows unchanged, as the test set on which to judge a fallback for new users.
+    """
     run = Run(spark, source)
     return cohorts.of_cold_users(run.test, run.train)
 
 
 def cold_start_min_history(spark: SparkSession, source: Source) -> DataFrame:
-    """Find the test users with too few training listens to personalise on."""
+    """Find the test users with too few training listens to personalise on.
+
+    Returns `user_id` and `train_listens`, which is below `evaluation.cold_start.min_interactions`.
+    """
     run = Run(spark, source)
     return cohorts.cold_users(run.train, run.test, run.evaluation.cold_start.min_interactions)
 
 
 def cohort_sizes(spark: SparkSession, source: Source) -> DataFrame:
-    """Count the users and listens of the training, test, returning, cold-start and lapsed cohorts."""
+    """Count the users and listens of the training, test, returning, cold-start and lapsed cohorts.
+
+    It shows how much of the audience a model can know. Returns a row of `users`, `train_listens` and
+    `test_listens` for each `cohort`, zeros if it is empty.
+    """
     run = Run(spark, source)
     return cohorts.cohort_sizes(run.train, run.test)

@@ -53,6 +53,15 @@ def materialize_counted(frame: DataFrame, where: Column | None = None) -> tuple[
     return stored, written.get["rows"]
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark drop the shuffle files of finished queries now.
+
+    It does so only once their plans are garbage-collected, and in the half hour that it may wait for
+    that, a large iterative job fills the executors' disks.
+    """
+    spark._jvm.java.lang.System.gc()
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep `frame` on the executors while a block uses it several times. Lost parts are recomputed."""

@@ -31,39 +31,60 @@ def _track_lookup(run: Run) -> TrackLookup:
 
 
 def stream_clean_listens(spark: SparkSession, source: Source) -> DataFrame:
-    """Ingest listens: quarantine the invalid, drop re-sent copies, and append the rest by day."""
+    """Ingest listens: quarantine the invalid, drop re-sent copies, and append the rest by day.
+
+    Returns the table in `live_listens`: each distinct listen that has a user, a time and a known track,
+    with that track and its day, `played_on`.
+    """
     run = Run(spark, source)
     return _catch_up(run, LiveListens(spark, run.output("live_listens"), materialize(run.catalogue)))
 
 
 def stream_popularity_top_n(spark: SparkSession, source: Source) -> DataFrame:
-    """Keep the popular list current as listens arrive."""
+    """Keep the popular list current as listens arrive.
+
+    Returns the chart in `live_chart`: `rank`, track and `listens`.
+    """
     run = Run(spark, source)
     length = run.models.popularity.n_recommendations
     return _catch_up(run, LiveChart(spark, run.output("live_chart"), _track_lookup(run), length))
 
 
 def stream_daily_charts(spark: SparkSession, source: Source) -> DataFrame:
-    """Keep a chart for each day, and correct past days when late listens arrive."""
+    """Keep a chart for each day, and correct past days when late listens arrive.
+
+    Returns the charts in `live_daily_charts`: `played_on`, `rank`, track and that day's `listens`.
+    """
     run = Run(spark, source)
     folder, length = run.output("live_daily_charts"), run.settings.streaming.chart_length
     return _catch_up(run, LiveDailyCharts(spark, folder, _track_lookup(run), length))
 
 
 def stream_interaction_matrix(spark: SparkSession, source: Source) -> DataFrame:
-    """Keep the interaction matrix current as listens arrive, ready for retraining at any time."""
+    """Keep the interaction matrix current as listens arrive, ready for retraining at any time.
+
+    Returns the table in `live_matrix`: user, track, `listens` and `last_listen`.
+    """
     run = Run(spark, source)
     return _catch_up(run, LiveMatrix(spark, run.output("live_matrix"), _track_lookup(run)))
 
 
 def stream_user_warmup(spark: SparkSession, source: Source) -> DataFrame:
-    """Follow each user's listens and record the moment at which they leave cold start."""
+    """Follow each user's listens and record the moment at which they leave cold start.
+
+    Serving can then switch them to personal lists. Returns the table in `live_warmup`: user, `listens`,
+    `is_cold` and `warm_at`, the time of the dated listen that made the minimum.
+    """
     run = Run(spark, source)
     return _catch_up(run, LiveWarmup(spark, run.output("live_warmup"), run.evaluation.cold_start.min_interactions))
 
 
 def stream_list_evaluation(spark: SparkSession, source: Source) -> DataFrame:
-    """Keep each user's hits and NDCG for the submitted lists current as test listens arrive."""
+    """Keep each user's hits and NDCG for the submitted lists current as test listens arrive.
+
+    A failing model thus shows before the period is over. Returns the table in `live_list_scores`:
+    model, user, the `n_tracks` heard so far, `hits` and `ndcg`.
+    """
     run = Run(spark, source)
     folder = run.output("live_list_scores")
     live = LiveListScores(spark, folder, materialize(run.catalogue), run.submitted, run.evaluation.k)
@@ -71,6 +92,10 @@ def stream_list_evaluation(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def stream_catalogue_upsert(spark: SparkSession, source: Source) -> DataFrame:
-    """Keep the latest state of every recording from catalogue updates that arrive out of order."""
+    """Keep the latest state of every recording from catalogue updates that arrive out of order.
+
+    Returns the table in `live_catalogue`: each recording's newest update, by time and then by id, with
+    the `track_string_id` that it gives.
+    """
     run = Run(spark, source)
     return _catch_up(run, LiveCatalogue(spark, run.output("live_catalogue")), "track_updates", UPDATE_SCHEMA)

@@ -13,6 +13,11 @@ def test_every_job_is_listed_with_what_it_does(capsys):
     assert [name for name, _ in lines] == list(JOBS)
 
 
+def test_a_job_describes_its_result(capsys):
+    main(["user_features", "--describe"])
+    assert "`n_tracks`" in capsys.readouterr().out
+
+
 def test_a_job_takes_its_settings_from_a_file_and_writes_its_result(spark, awkward_folder, tmp_path):
     config, result = tmp_path / "settings.yaml", str(tmp_path / "chart")
     config.write_text(f"data: {{folder: {awkward_folder}}}\nmodels: {{popularity: {{n_recommendations: 3}}}}")

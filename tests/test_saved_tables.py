@@ -1,5 +1,6 @@
 """Saved outputs are replaced whole, take a batch at most once and survive a failed write."""
 
+import shutil
 from collections import Counter
 from datetime import datetime
 from pathlib import Path
@@ -73,12 +74,12 @@ def test_track_ids_are_never_reused_and_late_updates_lose(spark, tmp_path):
 @pytest.mark.parametrize(
     "name", ["preprocess_track_mapping", "clean_interactions", "track_mapping_upsert", "interaction_matrix_merge"]
 )
-def test_a_second_run_into_the_same_folder_changes_nothing(spark, awkward_folder, tmp_path, name):
+def test_a_second_run_on_a_copy_of_the_inputs_changes_nothing(spark, awkward_folder, tmp_path, name):
     bystander = tmp_path / "notes.txt"
     bystander.write_text("not ours")
-    settings = settings_for(awkward_folder, tmp_path)
-    JOBS[name](spark, settings)
-    assert_same_rows(JOBS[name](spark, settings), run_sql(reference_sql(name), awkward_folder))
+    JOBS[name](spark, settings_for(awkward_folder, tmp_path))
+    again = JOBS[name](spark, settings_for(shutil.copytree(awkward_folder, tmp_path / "copy"), tmp_path))
+    assert_same_rows(again, run_sql(reference_sql(name), awkward_folder))
     assert bystander.exists()
 
 

@@ -41,8 +41,8 @@ def pair_features(listens: DataFrame, catalogue: DataFrame, half_life_days: floa
 
 def history_features(listens: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Every dated listen with the number of strictly earlier ones by its user, of its track and of both."""
-    rows = materialize(attributed_listens(listens.where(F.col(PLAYED_AT).isNotNull()), catalogue, PLAYED_AT))
+    rows = stored = materialize(attributed_listens(listens.where(F.col(PLAYED_AT).isNotNull()), catalogue, PLAYED_AT))
     # Pairs come straight after users, whose shuffle already brings each pair together.
     for name, keys in (("user_before", [USER]), ("pair_before", [USER, TRACK]), ("track_before", [TRACK])):
-        rows = rows_before(rows, keys, [PLAYED_AT], name)
+        rows = rows_before(rows, keys, [PLAYED_AT], name, profile=stored)
     return rows.select(USER, TRACK, PLAYED_AT, "user_before", "track_before", "pair_before")

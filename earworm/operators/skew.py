@@ -116,7 +116,9 @@ def lookup(
         if bulky:
             return side.hint("merge")
         # Where a partition of the dimension fits in memory, hashing it saves sorting all the facts.
-        return side.hint("shuffle_hash") if is_small(dimension, limits.shuffle_partitions(facts.sparkSession)) else side
+        # A stream is left to Spark, which can tell batch by batch whether the facts are the small side.
+        fits = is_small(dimension, limits.shuffle_partitions(facts.sparkSession))
+        return side.hint("shuffle_hash") if fits and not facts.isStreaming else side
 
     if not bulky and is_small(dimension):
         joined = facts.join(F.broadcast(dimension), keys, how)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earworm.columns import CANONICAL, LISTENERS, PLAYED_AT, RECORDING, TRACK, USER
-from earworm.operators.catalogue import attach_tracks, known_recordings
+from earworm.operators.catalogue import known_recordings
 from earworm.operators.cohorts import both_periods, period_counts
 from earworm.operators.reports import stack, summary_rows
 from earworm.operators.skew import lookup
@@ -13,16 +13,14 @@ from earworm.sources.tables import require_columns
 REASON = "reason"
 
 
-def with_rejection_reason(listens: DataFrame, catalogue: DataFrame, require_time: bool = False) -> DataFrame:
-    """Add each listen's track and `reason`: the first rule that it fails, or null if it is valid."""
+def rejection_reason(require_time: bool = False) -> Column:
+    """For a listen with its track attached, the first rule that it fails; null if it is valid."""
     reason = (
         F.when(F.col(USER).isNull(), "null_user")
         .when(F.col(RECORDING).isNull(), "null_msid")
         .when(F.col(TRACK).isNull(), "unmatched_msid")
     )
-    if require_time:
-        reason = reason.when(F.col(PLAYED_AT).isNull(), "null_played_at")
-    return attach_tracks(listens, catalogue, keep_unmatched=True).withColumn(REASON, reason)
+    return reason.when(F.col(PLAYED_AT).isNull(), "null_played_at") if require_time else reason
 
 
 def validation_report(listen_tables: dict[str, DataFrame], tracks: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from earworm.columns import TRACK
 from earworm.operators import cohorts, submissions, validation
-from earworm.operators.catalogue import track_keys
+from earworm.operators.catalogue import attach_tracks, track_keys
 from earworm.operators.validation import REASON
 from earworm.plans.run import Run, Source
 from earworm.sources import tables
@@ -29,7 +29,8 @@ def clean_interactions(spark: SparkSession, source: Source) -> DataFrame:
     `checked_interactions/status=clean` and `status=quarantine`; the clean rows are returned.
     """
     run = Run(spark, source)
-    checked = validation.with_rejection_reason(run.train, run.catalogue).drop(TRACK)
+    listens = attach_tracks(run.train, run.catalogue, keep_unmatched=True)
+    checked = listens.withColumn(REASON, validation.rejection_reason()).drop(TRACK)
     status = F.when(F.col(REASON).isNull(), "clean").otherwise("quarantine")
     # As two partitions of one table, both outputs take a single pass and are replaced together.
     saved = tables.save(checked.withColumn("status", status), run.output("checked_interactions"), partition_by="status")

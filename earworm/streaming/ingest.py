@@ -1,11 +1,12 @@
 """Ingesting listens into a plain Parquet table laid out by day."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earworm.columns import PLAYED_AT, PLAYED_ON, RECORDING, TRACK, USER
+from earworm.operators.catalogue import attach_tracks
 from earworm.operators.skew import is_small
-from earworm.operators.validation import REASON, with_rejection_reason
+from earworm.operators.validation import REASON, rejection_reason
 from earworm.sources import files, tables
 from earworm.sources.scratch import cached
 from earworm.streaming.live_table import LiveTable
@@ -14,8 +15,12 @@ _CLEAN_SCHEMA = f"{tables.LISTEN_SCHEMA}, {TRACK} string, {PLAYED_ON} date"
 _IDENTITY = [USER, RECORDING, PLAYED_AT]
 
 
+def _day() -> Column:
+    return F.col(PLAYED_AT).cast("date")
+
+
 class LiveListens(LiveTable):
-    """Valid listens, each once, in `<folder>/listens`; the invalid ones, with their reason, in quarantine.
+    """Valid listens, each once, in `<folder>/listens`; invalid ones with `reason` and `copies` in quarantine.
 
     A copy can only be of a listen of the same day, so a batch is checked against the saved listens
     of its own days. That catches a copy however late it comes, without holding every listen in
@@ -28,13 +33,13 @@ class LiveListens(LiveTable):
         self.path = f"{folder}/listens"
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(with_rejection_reason(batch, self.catalogue, require_time=True)) as checked:
-            rejected = checked.where(F.col(REASON).isNotNull()).drop(TRACK)
+        fresh = attach_tracks(self._unsaved(batch), self.catalogue, keep_unmatched=True, profile=batch)
+        with cached(fresh.withColumn(REASON, rejection_reason(require_time=True))) as checked:
+            rejected = checked.where(F.col(REASON).isNotNull()).select(*_IDENTITY, REASON, "copies")
             tables.save(rejected, f"{self.folder}/quarantine/batch={batch_id}")
-            valid = checked.where(F.col(REASON).isNull()).drop(REASON)
-            fresh = self._without_saved(valid.withColumn(PLAYED_ON, F.col(PLAYED_AT).cast("date")))
+            valid = checked.where(F.col(REASON).isNull()).select(*_IDENTITY, TRACK, _day().alias(PLAYED_ON))
             # Rebalancing gives a quiet day one file and splits a busy day over as many tasks as it needs.
-            fresh.hint("rebalance", PLAYED_ON).write.mode("append").parquet(self.path, partitionBy=PLAYED_ON)
+            valid.hint("rebalance", PLAYED_ON).write.mode("append").parquet(self.path, partitionBy=PLAYED_ON)
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(_CLEAN_SCHEMA).parquet(self.path)
@@ -42,14 +47,15 @@ class LiveListens(LiveTable):
     def quarantined(self) -> DataFrame:
         return self.spark.read.parquet(f"{self.folder}/quarantine")
 
-    def _without_saved(self, listens: DataFrame) -> DataFrame:
-        """One copy of each of `listens` that the table lacks. Only the folders of their own days are listed."""
-        days = listens.agg(F.collect_set(F.col(PLAYED_ON).cast("string"))).first()[0]
+    def _unsaved(self, batch: DataFrame) -> DataFrame:
+        """The distinct rows of `batch` that the table lacks. Only the folders of its own days are listed."""
+        distinct = batch.groupBy(*_IDENTITY).agg(F.count("*").alias("copies"))
+        days = batch.agg(F.collect_set(_day()).cast("array<string>")).first()[0]
         folders = [folder for day in days if files.exists(self.spark, folder := f"{self.path}/{PLAYED_ON}={day}")]
         if not folders:
-            return listens.distinct()
+            return distinct
         saved = self.spark.read.schema(tables.LISTEN_SCHEMA).parquet(*folders)
-        if is_small(listens):
+        if is_small(batch):
             # A few late listens then cost a scan of their days, but no shuffle of them.
-            saved = saved.join(F.broadcast(listens), _IDENTITY, "left_semi")
-        return listens.distinct().join(saved, _IDENTITY, "left_anti")
+            saved = saved.join(F.broadcast(batch), _IDENTITY, "left_semi")
+        return distinct.join(saved, _IDENTITY, "left_anti")

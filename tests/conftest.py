@@ -28,9 +28,11 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
-            # Tests run thousands of tiny queries, for which the optimising compiler only costs time.
+            # Tests run thousands of tiny queries, which gain from less compiling and smaller buffers.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.buffer.pageSize": "1m",
+            "spark.sql.codegen.cache.maxEntries": 3000,
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.shuffle.partitions": 4,
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

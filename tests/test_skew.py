@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from earworm import limits
 from earworm.operators.expansion import for_each_distinct
 from earworm.operators.ranking import number_rows, top_per_group
-from earworm.operators.running import rows_before
+from earworm.operators.running import row_positions, rows_before
 from earworm.operators.skew import find_hot_keys, lookup
 from tests.support import assert_same_rows, frame, physical_plan, rows_of
 
@@ -77,7 +77,7 @@ def test_running_counts_in_a_hot_group(wide, hot_key, hot_values):
 
     tied = rows_before(facts, ["key"], ["value"], "before")
     assert_same_rows(tied, [(key, value, bisect_left(groups[key], value)) for key, value in rows])
-    untied = rows_before(facts, ["key"], ["value"], "before", break_ties=True, group_size="size")
+    untied = row_positions(facts, ["key"], ["value"], "position", "size")
     assert_same_rows(untied, [(key, own[at], at, len(own)) for key, own in groups.items() for at in range(len(own))])
     # Each task of the window wrote one of the files that the result reads.
     assert largest_share(wide.read.parquet(*untied.inputFiles()), F.input_file_name()) < 1 / 6

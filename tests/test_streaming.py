@@ -96,5 +96,6 @@ def test_ingest_lays_listens_out_by_day_and_quarantines_the_rest(spark, awkward_
 
     quarantine = rows_of(LiveListens(spark, str(folder), Run(spark, awkward_folder).catalogue).quarantined())
     valid = "SELECT user_id, recording_msid, played_at FROM attributed WHERE played_at IS NOT NULL"
-    assert_same_rows([row[:3] for row in quarantine], sql_rows(f"FROM interactions EXCEPT ALL {valid}", awkward_folder))
+    rejected = [listen for *listen, _, copies, _ in quarantine for _ in range(copies)]
+    assert_same_rows(rejected, sql_rows(f"FROM interactions EXCEPT ALL {valid}", awkward_folder))
     assert {row[3] for row in quarantine} == {"null_user", "null_msid", "unmatched_msid", "null_played_at"}

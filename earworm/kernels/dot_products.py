@@ -17,17 +17,26 @@ _TRACKS_AT_ONCE = 2048
 _LOWEST = np.finfo(np.float64).min
 
 
+class _Band(NamedTuple):
+    """Tracks with vectors of similar length: their places in key order, the vectors and the greatest length."""
+
+    places: np.ndarray
+    vectors: np.ndarray
+    longest: float
+
+
 class _Finds(NamedTuple):
     """Parallel arrays: the row of a query, the place of a track in key order, and their score."""
 
-    rows: np.ndarray
-    places: np.ndarray
-    scores: np.ndarray
+    rows: np.ndarray = np.empty(0, np.int64)
+    places: np.ndarray = np.empty(0, np.int64)
+    scores: np.ndarray = np.empty(0)
 
 
 def best_tracks(queries: pa.Table, tracks: pa.Table, tie_width: float) -> pa.Table:
-    """The `tracks` and `scores` of each query's `wanted` best that are not `barred`, ties to the smaller key.
+    """The `tracks` and `scores` of each query's `wanted` best, ties to the smaller key.
 
+    A query passes over the tracks that are `barred` for it and those that score below its `floor`.
     Tracks are met longest vector first. A query drops out once the rest are too short to enter its
     list, which by the Cauchy-Schwarz inequality loses nothing.
     """
@@ -35,48 +44,51 @@ def best_tracks(queries: pa.Table, tracks: pa.Table, tie_width: float) -> pa.Tab
     keys, vectors = tracks["key"].combine_chunks(), to_matrix(tracks["vector"])
     lengths = np.linalg.norm(vectors, axis=1)
     order = np.argsort(-lengths)
-    starts = range(0, len(order), _TRACKS_AT_ONCE)
-    bands = [(own, vectors[own].T, lengths[own[0]]) for own in np.split(order, starts[1:])]
-    barred_places = pc.index_in(pc.list_flatten(queries["barred"]), keys.take(order)).combine_chunks()
-    barred = to_lists(barred_places, list_lengths(queries["barred"]))
-
-    results = []
-    for first in range(0, len(queries), _QUERIES_AT_ONCE):
-        batch = queries.slice(first, _QUERIES_AT_ONCE)
-        asking, wanted = to_matrix(batch["features"]), batch["wanted"].to_numpy()
-        rows, places, _ = _search(asking, wanted, barred.slice(first, len(batch)), bands, tie_width)
-        # Summed in one fixed order, a pair scores exactly the same in any tile and either way round.
+    ends = range(_TRACKS_AT_ONCE, len(order), _TRACKS_AT_ONCE)
+    bands = [_Band(places, vectors[places], lengths[places[0]]) for places in np.split(order, ends)]
+    barred_in_order = pc.index_in(pc.list_flatten(queries["barred"]), keys.take(order)).combine_chunks()
+    queries = queries.append_column("barred_in_order", to_lists(barred_in_order, list_lengths(queries["barred"])))
+
+    def answer(batch: pa.Table) -> pa.Table:
+        rows, places, _ = _search(batch, bands, tie_width)
         counts = np.bincount(rows, minlength=len(batch))
-        chosen = np.split(places, np.cumsum(counts)[:-1])
-        scores = np.concatenate([(vectors[own] * vector).sum(axis=1) for vector, own in zip(asking, chosen)])
-        best = _leaders([_Finds(rows, places, scores)], wanted, tie_width)
+        # Summed in one fixed order, a pair scores exactly the same in any tile and either way round.
+        chosen = zip(to_matrix(batch["features"]), np.split(places, np.cumsum(counts)[:-1]))
+        scores = np.concatenate([(vectors[own] * vector).sum(axis=1) for vector, own in chosen])
+        best = _leaders([_Finds(rows, places, scores)], batch["wanted"].to_numpy(), tie_width)
         lists = {"tracks": to_lists(keys.take(best.places), counts), "scores": to_lists(best.scores, counts)}
-        results.append(pa.table({"query": batch["query"], "wanted": batch["wanted"], **lists}))
-    return pa.concat_tables(results)
+        return pa.table({"query": batch["query"], "wanted": batch["wanted"], **lists})
 
+    starts = range(0, len(queries), _QUERIES_AT_ONCE)
+    return pa.concat_tables(answer(queries.slice(start, _QUERIES_AT_ONCE)) for start in starts)
 
-def _search(vectors: np.ndarray, wanted: np.ndarray, barred: pa.Array, bands: list, tie_width: float) -> _Finds:
-    """Go through the bands, keeping whatever reaches a query's `floor`: the last score of its list so far."""
-    barred_rows = np.repeat(np.arange(len(vectors)), list_lengths(barred))
-    barred_bands, barred_columns = np.divmod(pc.list_flatten(barred).fill_null(-1).to_numpy(), _TRACKS_AT_ONCE)
+
+def _search(queries: pa.Table, bands: list[_Band], tie_width: float) -> _Finds:
+    """Go through the bands, keeping what reaches a query's floor, which rises to the last score of its list."""
+    vectors, wanted = to_matrix(queries["features"]), queries["wanted"].to_numpy()
+    floor = np.maximum(queries["floor"].to_numpy(), _LOWEST)
     reach = np.linalg.norm(vectors, axis=1) * ROUNDING_MARGIN
-    floor, depth, pile = np.full(len(vectors), _LOWEST), wanted.max(), []
-    for band, (places, columns, longest) in enumerate(bands):
-        is_active = reach * longest >= floor - tie_width
+    barred = queries["barred_in_order"]
+    barred_rows = np.repeat(np.arange(len(queries)), list_lengths(barred))
+    barred_bands, barred_columns = np.divmod(pc.list_flatten(barred).fill_null(-1).to_numpy(), _TRACKS_AT_ONCE)
+
+    pile = [_Finds()]
+    for number, band in enumerate(bands):
+        is_active = reach * band.longest >= floor - tie_width
         active = np.flatnonzero(is_active)
         if not len(active):
             break
-        scores = vectors[active] @ columns
-        here = (barred_bands == band) & is_active[barred_rows]
+        scores = vectors[active] @ band.vectors.T
+        here = (barred_bands == number) & is_active[barred_rows]
         scores[np.searchsorted(active, barred_rows[here]), barred_columns[here]] = -np.inf
-        if band == 0 and depth < len(places):
-            floor = np.maximum(floor, np.partition(scores, -depth, axis=1)[:, -depth])
-        rows, at = np.divmod(np.flatnonzero(scores >= floor[active, None] - tie_width), len(places))
-        pile.append(_Finds(active[rows], places[at], scores[rows, at]))
+        if number == 0 and (depth := wanted.max()) < len(band.places):
+            floor[active] = np.maximum(floor[active], np.partition(scores, -depth, axis=1)[:, -depth])
+        rows, columns = np.divmod(np.flatnonzero(scores >= floor[active, None] - tie_width), len(band.places))
+        pile.append(_Finds(active[rows], band.places[columns], scores[rows, columns]))
         if sum(len(finds.rows) for finds in pile) > 2 * wanted.sum():
             best = _leaders(pile, wanted, tie_width)
-            last = ranges(1, np.bincount(best.rows)) == wanted[best.rows]
-            floor[best.rows[last]], pile = best.scores[last], [best]
+            is_last = ranges(1, np.bincount(best.rows)) == wanted[best.rows]
+            floor[best.rows[is_last]], pile = best.scores[is_last], [best]
     return _leaders(pile, wanted, tie_width)
 
 

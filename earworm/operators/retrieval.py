@@ -15,7 +15,7 @@ from earworm.columns import FEATURES, QUERY, SCORES, TRACK, TRACKS, WANTED
 from earworm.functions.scores import TIE_WIDTH, vector_length
 from earworm.kernels.dot_products import ROUNDING_MARGIN
 from earworm.operators.ranking import number_rows
-from earworm.operators.scoring import SHARD, SHARDS, merge_lists, score_shards, shard_sizes
+from earworm.operators.scoring import FLOOR, SHARD, SHARDS, merge_lists, score_shards, shard_sizes
 from earworm.operators.skew import lookup
 from earworm.sources.scratch import materialize
 
@@ -50,8 +50,8 @@ def _score_longest_first(
 ) -> DataFrame:
     """Shard the tracks by the length of their vectors, which a dot product with a unit vector cannot exceed.
 
-    Every query visits the first shard, and after that only those long enough to improve its list.
-    Rarely played tracks have short vectors, so the tail of a large catalogue is seldom scored.
+    Every query visits the first shard, whose last score for it is then its floor. After that it visits
+    only the shards long enough to reach the floor. Rarely played tracks have the shortest vectors.
     """
     ordered = number_rows(tracks.withColumn("length", vector_length(FEATURES)), [F.desc("length"), TRACK], "place")
     filed = ordered.withColumn(SHARD, F.floor(F.col("place") / block_size).cast("int"))
@@ -67,12 +67,12 @@ def _score_longest_first(
     floor = F.coalesce(F.get(SCORES, F.col(WANTED) - 1) - (TIE_WIDTH if rounded else 0), F.lit(-math.inf))
     hopeful = F.filter(
         F.sequence(F.lit(1), F.lit(len(longest) - 1)),
-        lambda shard: F.get(F.lit(longest * ROUNDING_MARGIN), shard) * F.col("length") >= F.col("floor"),
+        lambda shard: F.get(F.lit(longest * ROUNDING_MARGIN), shard) * F.col("length") >= F.col(FLOOR),
     )
     # Stored, or the optimizer would move both bounds into the lambda and compute them anew for every shard.
     bounds = materialize(
         queries.join(first.drop(WANTED), QUERY).select(
-            QUERY, FEATURES, WANTED, vector_length(FEATURES).alias("length"), floor.alias("floor")
+            QUERY, FEATURES, WANTED, vector_length(FEATURES).alias("length"), floor.alias(FLOOR)
         )
     )
     return first.unionByName(score(bounds.withColumn(SHARDS, hopeful), F.col(SHARD) > 0))

@@ -21,6 +21,7 @@ from earworm.operators.skew import spread
 from earworm.operators.tiles import TILE, block_of, by_tile, map_tile_pairs, type_of
 
 SHARD, SHARDS = "shard", "shards"
+FLOOR = "floor"
 
 # For each shard the numbers of its visitors and of its tracks.
 ShardSizes = dict[int, tuple[int, int]]
@@ -44,12 +45,14 @@ def score_shards(
 ) -> DataFrame:
     """The `wanted` best `tracks` and their `scores`, per query and block of tracks in its `shards`.
 
+    Where `queries` have a `floor`, lower scores are not reported, so most blocks return next to nothing.
     `barred` has rows of query, track and shard to pass over; with it, a shard must be a single block.
     """
     layout, track_type = _Layout(queries.sparkSession, sizes), type_of(tracks, TRACK)
     if layout.n_tiles > _MAX_TILES_PER_SENDER:
         queries, tracks = spread(queries, QUERY), spread(tracks, TRACK)
-    visits = queries.select(QUERY, FEATURES, WANTED, F.explode(SHARDS).alias(SHARD))
+    floor = F.col(FLOOR) if FLOOR in queries.columns else F.lit(-math.inf).alias(FLOOR)
+    visits = queries.select(QUERY, FEATURES, WANTED, floor, F.explode(SHARDS).alias(SHARD))
     if barred is None:
         visits = visits.withColumn("barred", F.lit(None).cast(f"array<{track_type}>"))
     else:

@@ -33,7 +33,9 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
             "spark.buffer.pageSize": "1m",
             "spark.sql.codegen.cache.maxEntries": 3000,
             "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.ui.retainedExecutions": 10,
             "spark.sql.shuffle.partitions": 4,
+            "spark.stage.maxConsecutiveAttempts": 30,
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",

@@ -35,23 +35,26 @@ def scored_pairs():
         yield lambda: [sum(map(np.prod, call.args[1].values())) for call in layout.call_args_list]
 
 
+@pytest.mark.usefixtures("spark")
 @settings(deadline=None, database=None, derandomize=True, max_examples=300)
 @given(
     queries=st.lists(st.tuples(VECTORS, st.integers(1, 12), st.none() | st.lists(st.integers(0, 30))), min_size=1),
     tracks=st.dictionaries(st.integers(0, 30), VECTORS, min_size=1),
+    floor=st.sampled_from([-np.inf, -np.inf, 0.0, 3.0]),
     tie_width=st.sampled_from([0.0, 1e-9]),
 )
-def test_kernel_finds_the_best_unbarred_tracks_with_ties_to_the_smaller_key(queries, tracks, tie_width):
-    rows = [(number, *query) for number, query in enumerate(queries)]
+def test_kernel_finds_the_best_unbarred_tracks_with_ties_to_the_smaller_key(queries, tracks, floor, tie_width):
+    rows = [(number, *query, floor) for number, query in enumerate(queries)]
     with patch.multiple(dot_products, _QUERIES_AT_ONCE=3, _TRACKS_AT_ONCE=4):
         found = dot_products.best_tracks(
-            arrow_table(rows, "query int, features array<float>, wanted int, barred array<int>"),
+            arrow_table(rows, "query int, features array<float>, wanted int, barred array<int>, floor double"),
             arrow_table(tracks.items(), "key int, vector array<float>"),
             tie_width,
         )
     for (vector, wanted, barred), (_, _, keys, scores) in zip(queries, rows_of(found), strict=True):
         allowed = [(key, np.dot(vector, own)) for key, own in tracks.items() if key not in (barred or [])]
-        assert list(zip(keys, scores)) == sorted(allowed, key=lambda entry: (-entry[1], entry[0]))[:wanted]
+        best = sorted(allowed, key=lambda entry: (-entry[1], entry[0]))[:wanted]
+        assert list(zip(keys, scores)) == [(key, score) for key, score in best if score >= floor]
 
 
 def test_a_long_tail_of_short_vectors_is_skipped_without_loss(cramped, scored_pairs):

@@ -9,7 +9,7 @@ TIE_WIDTH = 1e-9
 
 def comparable(score: Column | str) -> Column:
     """What to sort by instead of `score`: the score in whole units of its last compared decimal."""
-    return F.rint((F.col(score) if isinstance(score, str) else score) / TIE_WIDTH)
+    return F.rint((F.col(score) if isinstance(score, str) else score) * round(1 / TIE_WIDTH))
 
 
 def is_finite(number: Column) -> Column:

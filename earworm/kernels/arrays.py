@@ -39,3 +39,8 @@ def positions_by_value(values: np.ndarray) -> dict[int, np.ndarray]:
     order = np.argsort(values, kind="stable")
     distinct, starts = np.unique(values[order], return_index=True)
     return dict(zip(distinct.tolist(), np.split(order, starts[1:])))
+
+
+def comparable(scores: np.ndarray, tie_width: float) -> np.ndarray:
+    """The scores in whole units of `tie_width`, or as they are if that is 0."""
+    return np.rint(scores * round(1 / tie_width)) if tie_width else scores

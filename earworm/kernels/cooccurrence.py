@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from earworm.kernels.arrays import list_lengths, positions_by_value, ranges, starts_of
+from earworm.kernels.arrays import comparable, list_lengths, positions_by_value, ranges, starts_of
 
 _PRODUCTS_AT_ONCE = 1 << 18
 
@@ -70,7 +70,7 @@ def shared_listeners(tile: pa.Table, n: int, min_shared: int, whole_up_to: int,
     def nearest(anchor: np.ndarray, other: np.ndarray, shared: np.ndarray) -> pa.Table:
         audiences = anchors.listeners[anchor] * others.listeners[other]
         # The pairs come sorted by anchor and other, so a stable sort leaves ties in key order.
-        order = np.lexsort((-np.rint(shared / np.sqrt(audiences) / tie_width), anchor))
+        order = np.lexsort((-comparable(shared / np.sqrt(audiences), tie_width), anchor))
         leaving = order[(ranges(0, np.bincount(anchor)) < n) | ~is_whole[anchor]]
         columns = [anchors.tracks[anchor], others.tracks[other], audiences, shared]
         return pa.table(columns, ["track", "other", "audiences", "shared"]).take(leaving)

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from earworm.kernels.arrays import list_lengths, ranges, to_lists, to_matrix, to_vectors
+from earworm.kernels.arrays import comparable, list_lengths, ranges, to_lists, to_matrix, to_vectors
 
 # A computed dot product can exceed the computed product of the two lengths by up to this factor.
 ROUNDING_MARGIN = 1 + 1e-12
@@ -95,7 +95,7 @@ def _search(queries: pa.Table, bands: list[_Band], tie_width: float) -> _Finds:
 def _leaders(pile: list[_Finds], wanted: np.ndarray, tie_width: float) -> _Finds:
     """Each query's `wanted` best finds, query by query and best first."""
     rows, places, scores = map(np.concatenate, zip(*pile))
-    order = np.lexsort((places, -(np.rint(scores / tie_width) if tie_width else scores), rows))
+    order = np.lexsort((places, -comparable(scores, tie_width), rows))
     order = order[ranges(0, np.bincount(rows)) < wanted[rows[order]]]
     return _Finds(rows[order], places[order], scores[order])
 

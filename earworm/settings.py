@@ -137,6 +137,7 @@ class TrainingSettings:
 
     def __post_init__(self) -> None:
         _require(0 < self.test_size < 1, "test_size must lie strictly between 0 and 1")
+        _require(self.random_state >= 0, "random_state must not be negative")
         _require(self.n_folds > 1, "n_folds must be at least 2")
         _require_positive(self, "early_stopping_patience", "parallel_fits")
 

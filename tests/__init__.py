@@ -1,3 +1,7 @@
+import os
+
 import pytest
 
+# The brute-force models solve small systems, for which numpy's threads would only compete with Spark's.
+os.environ.setdefault("OMP_NUM_THREADS", "1")
 pytest.register_assert_rewrite("tests.support")

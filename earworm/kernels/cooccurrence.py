@@ -1,10 +1,11 @@
 """One tile of the sparse product that counts the listeners whom two tracks share.
 
 A tile has a row per user with two lists of their tracks: the `anchors`, whose neighbours are sought
-here, and the `others`, which may be those neighbours. An entry is a `track` and its `listeners`.
+here, and the `others`, which may be those neighbours. Each is the arrays `track` and `listeners`.
 """
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
@@ -17,10 +18,11 @@ class _Histories:
     """One list column of a tile, with its tracks coded from 0 in ascending order."""
 
     def __init__(self, lists: pa.ChunkedArray):
-        entries = pc.list_flatten(lists).combine_chunks()
-        self.tracks, first, self.codes = np.unique(entries.field("track"), return_index=True, return_inverse=True)
-        self.listeners = entries.field("listeners").to_numpy()[first].astype(np.float64)
-        self.lengths = list_lengths(lists)
+        tracks, listeners = (pc.struct_field(lists, name) for name in ("track", "listeners"))
+        self.codes, self.tracks = pd.factorize(pc.list_flatten(tracks).to_numpy(), sort=True)
+        self.listeners = np.empty(len(self.tracks))
+        self.listeners[self.codes] = pc.list_flatten(listeners).to_numpy()
+        self.lengths = list_lengths(tracks)
         self.users = np.repeat(np.arange(len(lists)), self.lengths)
         self._starts = starts_of(self.lengths)
         self._entries = np.sort(self.users * len(self.tracks) + self.codes)

@@ -10,7 +10,7 @@ import math
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earworm import limits
@@ -85,23 +85,22 @@ def _tiling(breadths: DataFrame, min_shared: int) -> _Tiling:
 
 def _histories_by_tile(entries: DataFrame, tiling: _Tiling) -> DataFrame:
     """Per user and tile: their tracks in its block, as `anchors`, and in its slice, as `others`."""
-    entry = F.struct("track", LISTENERS)
     piece = block_of(USER, F.ceil(F.col(LISTENERS) / tiling.block_audience))
     block = ((block_of("track", tiling.blocks) + piece) % tiling.blocks).alias("block")
     # A long history is copied to many blocks; so many senders share the copying.
     copied = F.least("breadth", F.lit(tiling.blocks)) * (F.col("breadth") / tiling.slices)
     senders = F.ceil(copied / tiling.entries_per_tile).alias("senders")
 
-    anchors = (
-        entries.groupBy(USER, senders, block)
-        .agg(F.collect_list(entry).alias("anchors"))
-        .withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(tiling.slices - 1))))
-        .withColumn("sender", F.col("block") % F.col("senders"))
-    )
-    others = (
-        entries.groupBy(USER, senders, (F.col("track") % tiling.slices).cast("int").alias("slice"))
-        .agg(F.collect_list(entry).alias("others"))
-        .withColumn("sender", F.explode(F.sequence(F.lit(0), F.col("senders") - 1)))
-    )
+    def gathered(part: Column, name: str) -> DataFrame:
+        fields = ("track", LISTENERS)
+        lists = entries.groupBy(USER, senders, part).agg(F.collect_list(F.struct(*fields)).alias(name))
+        # Two arrays of numbers take half the room of one array of structs, and reach Python much faster.
+        return lists.withColumn(name, F.struct(*(F.col(name)[field].alias(field) for field in fields)))
+
+    every_slice = F.explode(F.sequence(F.lit(0), F.lit(tiling.slices - 1)))
+    every_sender = F.explode(F.sequence(F.lit(0), F.col("senders") - 1))
+    own_slice, own_sender = (F.col("track") % tiling.slices).cast("int"), F.col("block") % F.col("senders")
+    anchors = gathered(block, "anchors").withColumn("slice", every_slice).withColumn("sender", own_sender)
+    others = gathered(own_slice.alias("slice"), "others").withColumn("sender", every_sender)
     tile = (F.col("block") * tiling.slices + F.col("slice")).alias(TILE)
     return anchors.join(others.hint("merge"), [USER, "slice", "sender"]).select(tile, "anchors", "others")

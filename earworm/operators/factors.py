@@ -23,7 +23,7 @@ from earworm.kernels.least_squares import best_vectors, gram_terms, partial_syst
 from earworm.kernels.parcels import received_gram, received_vectors, send_rows, send_vectors, unpack
 from earworm.operators.skew import lookup
 from earworm.operators.tiles import TILE, block_of, by_tile, map_batches, map_tile_pairs, type_of
-from earworm.sources.scratch import materialize, materialize_counted, release_shuffles
+from earworm.sources.scratch import materialize, materialize_counted, release
 
 WEIGHT = "weight"
 
@@ -34,7 +34,6 @@ _SLICES_PER_TILE = 4
 _MAX_CHAINED_TILES = 128
 # A lost executor sets a chain back by at most this many iterations.
 _MAX_CHAINED_ITERATIONS = 5
-_MIN_PAIRS_TO_RELEASE_SHUFFLES = 500_000
 
 
 class Factors(NamedTuple):
@@ -109,24 +108,23 @@ class Factorisation:
         return self.users.named(self._step(needed, self.tracks, self.users, self._gram(tracks)))
 
     def _advance_in_chains(self, users: DataFrame, iterations: int) -> tuple[DataFrame, DataFrame]:
+        superseded = []
         for done in range(0, iterations, _MAX_CHAINED_ITERATIONS):
             turns = [self.users, self.tracks] * min(_MAX_CHAINED_ITERATIONS, iterations - done)
-            tracks = self._store(self._chain(users, *turns))
-            users = self._chain(tracks, self.tracks, self.users)
+            tracks = materialize(self._chain(users, *turns))
+            release(*superseded)
+            users, superseded = self._chain(tracks, self.tracks, self.users), [tracks]
         return materialize(users), tracks
 
     def _advance_step_by_step(self, users: DataFrame, iterations: int) -> tuple[DataFrame, DataFrame]:
+        superseded = []
         for _ in range(iterations):
-            tracks = self._store(self._step(users, self.users, self.tracks, self._gram(users)))
-            users = self._store(self._step(tracks, self.tracks, self.users, self._gram(tracks)))
+            tracks = materialize(self._step(users, self.users, self.tracks, self._gram(users)))
+            release(*superseded)
+            users = materialize(self._step(tracks, self.tracks, self.users, self._gram(tracks)))
+            superseded = [users, tracks]
         return users, tracks
 
-    def _store(self, vectors: DataFrame) -> DataFrame:
-        stored = materialize(vectors)
-        if self.n_pairs > _MIN_PAIRS_TO_RELEASE_SHUFFLES:
-            release_shuffles(vectors.sparkSession)
-        return stored
-
     def _chain(self, vectors: DataFrame, owner: _Side, *turns: _Side) -> DataFrame:
         """From the `vectors` of `owner`, solve for each of `turns` in turn; the vectors of the last."""
         rank, reg, send = self.rank, self.reg_param, partial(send_vectors, gram_tiles=self.n_tiles)

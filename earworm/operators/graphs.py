@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earworm.operators.skew import lookup
-from earworm.sources.scratch import materialize, materialize_counted
+from earworm.sources.scratch import materialize, materialize_counted, release
 
 NODE = "node"
 COMPONENT = "component"
@@ -46,16 +46,21 @@ def connected_components(edges: DataFrame, one_end: str, other_end: str) -> Data
     A chain takes a number of passes that is logarithmic in its length, and edges never multiply.
     """
     links = edges.select(F.greatest(one_end, other_end).alias("high"), F.least(one_end, other_end).alias("low"))
+    superseded = []
     while True:
         links = materialize(links.where(F.col("high") != F.col("low")).distinct())
+        release(*superseded)
         neighbours = links.select(F.col("high").alias(NODE), "low").unionByName(
             links.select(F.col("low").alias(NODE)), allowMissingColumns=True
         )
         parents = neighbours.groupBy(NODE).agg(F.min("low").alias(COMPONENT), F.count("*").alias("degree"))
         parents, n_inner = materialize_counted(parents.where(F.col(COMPONENT).isNotNull()), F.col("degree") > 1)
         if n_inner == 0:
+            release(links)
             return parents.drop("degree")
-        links = _small_star(materialize(_large_star(links, parents)))
+        moved = materialize(_large_star(links, parents))
+        release(links, parents)
+        links, superseded = _small_star(moved), [moved]
 
 
 def _large_star(links: DataFrame, parents: DataFrame) -> DataFrame:

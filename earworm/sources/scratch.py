@@ -1,13 +1,15 @@
 """Intermediate tables in the cluster's shared checkpoint folder.
 
 A written table outlives any executor, cuts the lineage of iterative jobs and gives the optimizer
-a true size to plan the next join with.
+a true size to plan the next join with. It lasts until it is released, its `temporary_tables` block
+is left, or the application ends, whichever comes first.
 """
 
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -17,15 +19,21 @@ from earworm.sources.files import hadoop_path
 from earworm.sources.tables import writer
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+# Without this, the shuffle files of a finished query stay until its plan happens to be garbage-collected.
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+# The folders that `materialize` made, by the scans that it returned. Nothing else is ever removed.
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_made_in_block: ContextVar[list[DataFrame]] = ContextVar("made_in_block")
 
 
 def checkpoint_folder(spark: SparkSession) -> str:
-    """The folder that all executors share. Only a session on a single machine may leave it unset."""
+    """The folder that all executors share. A session on a single machine may name none, and uses its warehouse."""
     if configured := spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir():
         return configured.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if spark.sparkContext.master.partition("[")[0] != "local":
         raise SettingsError(f"Set {CHECKPOINT_DIR} to a folder that every executor can reach")
-    return f"file://{tempfile.gettempdir()}"
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
 
 
 def new_folder(spark: SparkSession) -> str:
@@ -37,12 +45,20 @@ def new_folder(spark: SparkSession) -> str:
     return folder
 
 
-def materialize(frame: DataFrame) -> DataFrame:
-    """Compute `frame` once and return a scan of the result."""
+def materialize(frame: DataFrame, partition_by: str | None = None) -> DataFrame:
+    """Compute `frame` once and return a scan of the result.
+
+    Unless the session says otherwise, Spark is told to drop the shuffle files of queries that have ended.
+    """
     spark = frame.sparkSession
-    path = f"{new_folder(spark)}/rows"
-    writer(frame).parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    if spark.conf.get(_SHUFFLE_CLEANUP, None) is None:
+        spark.conf.set(_SHUFFLE_CLEANUP, True)
+    folder = new_folder(spark)
+    writer(frame).parquet(f"{folder}/rows", partitionBy=partition_by)
+    stored = spark.read.schema(frame.schema).parquet(f"{folder}/rows")
+    _folders[stored] = folder
+    _made_in_block.get([]).append(stored)
+    return stored
 
 
 def materialize_counted(frame: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:
@@ -53,13 +69,32 @@ def materialize_counted(frame: DataFrame, where: Column | None = None) -> tuple[
     return stored, written.get["rows"]
 
 
-def release_shuffles(spark: SparkSession) -> None:
-    """Let Spark drop the shuffle files of finished queries now.
+def release(*tables: DataFrame) -> None:
+    """Remove results of `materialize` that nothing will read again. Any other DataFrame is left alone."""
+    for table in tables:
+        if folder := _folders.pop(table, None):
+            system, location = hadoop_path(table.sparkSession, folder)
+            system.delete(location, True)
+            system.cancelDeleteOnExit(location)
 
-    It does so only once their plans are garbage-collected, and in the half hour that it may wait for
-    that, a large iterative job fills the executors' disks.
-    """
-    spark._jvm.java.lang.System.gc()
+
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """Release at the end of the block whatever this thread materializes in it, unless it is `kept`."""
+    made: list[DataFrame] = []
+    outer = _made_in_block.set(made)
+    try:
+        yield
+    finally:
+        _made_in_block.reset(outer)
+        release(*made)
+
+
+def kept(table: DataFrame) -> DataFrame:
+    """Let a result of `materialize` outlive the `temporary_tables` block that it was made in."""
+    made = _made_in_block.get([])
+    made[:] = [other for other in made if other is not table]
+    return table
 
 
 @contextmanager

@@ -36,8 +36,8 @@ def plan_bins(histogram: Mapping[int, int], capacity: int, n_groups: int, small_
     fractions of bins and the small ones follow, longest first, each into the fullest bin that takes it.
     Items that fill a bin alone need no plan, and would only use up the groups.
 
-    Rounding leaves gaps too narrow for most small items. So the last step is also tried with the gaps
-    widened, and the plan with fewer bins is taken.
+    Rounding leaves gaps too narrow for most small items. So the bins that end up with a gap are emptied
+    and filled again by best fit, if that takes fewer.
     """
     large = {length: n for length, n in histogram.items() if small_share * capacity < length < capacity}
     members = _linear_groups(large, n_groups)
@@ -48,8 +48,9 @@ def plan_bins(histogram: Mapping[int, int], capacity: int, n_groups: int, small_
         for size in np.repeat(sizes, configuration).tolist():
             alike = [part for bins in alike for part in _substitute(bins, members[size])]
         plan += [bins for bins in alike if bins.contents]
-    completed = (_completed(start, histogram, capacity) for start in (plan, _with_wider_gaps(plan, capacity)))
-    return min(completed, key=lambda own: sum(bins.count for bins in own))
+    plan = _completed(plan, histogram, capacity)
+    refilled = _completed((bins for bins in plan if not bins.room), histogram, capacity)
+    return min(plan, refilled, key=lambda own: sum(bins.count for bins in own))
 
 
 def _linear_groups(histogram: Mapping[int, int], n_groups: int) -> dict[int, deque[tuple[int, int]]]:
@@ -123,18 +124,6 @@ def _substitute(bins: Bins, members: deque[tuple[int, int]]) -> Iterator[Bins]:
         yield bins._replace(count=waiting)
 
 
-def _with_wider_gaps(plan: list[Bins], capacity: int) -> Iterator[Bins]:
-    """Take the shortest item out of each bin with a gap, and empty as many bins of short items as the gaps add up to."""
-    surplus = sum(bins.room * bins.count for bins in plan) // capacity
-    for room, count, contents in sorted(plan, key=lambda bins: bins.contents):
-        emptied = min(surplus, count)
-        surplus -= emptied
-        if room and len(contents) > 1:
-            room, contents = room + contents[-1][0], contents[:-1]
-        if count > emptied:
-            yield Bins(room, count - emptied, contents)
-
-
 def _completed(start: Iterable[Bins], histogram: Mapping[int, int], capacity: int) -> list[Bins]:
     """The bins of `start` and further ones, with the items of `histogram` that they lacked."""
     plan, left = sorted(start), Counter(histogram)

@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -13,6 +13,8 @@ from pyspark.sql.types import StructType
 DOC_ID = "doc_id"
 TEXT = "text"
 CARRIED = "_carried"
+# Two numbers, never null, that rows share only if they have the same id and the same text.
+ROW_KEY = ["_id", "_text_hash"]
 
 # The arrays made from this much text stay within a processor's cache, or near it.
 _TEXT_BYTES_AT_ONCE = 1 << 19
@@ -34,6 +36,17 @@ def unstow(rows: DataFrame) -> DataFrame:
     return rows.select(*rows.columns[:place], *restored, *rows.columns[place + 1 :])
 
 
+def keyed(docs: DataFrame) -> DataFrame:
+    """`doc_id`, `text`, the other columns stowed, and the `ROW_KEY`, by which results find their way back."""
+    key = F.coalesce(F.col(DOC_ID).try_cast("long"), F.lit(0)), F.xxhash64(TEXT)
+    return stow(docs, DOC_ID, TEXT).withColumn(TEXT, valid_text()).withColumns(dict(zip(ROW_KEY, key)))
+
+
+def valid_text() -> Column:
+    """The text, with the replacement character for any bytes that are not UTF-8."""
+    return F.make_valid_utf8(F.col(TEXT).cast("string"))
+
+
 def text_slices(batches: Iterable[pa.RecordBatch], size: int = _TEXT_BYTES_AT_ONCE) -> Iterator[pa.RecordBatch]:
     """The rows in slices whose texts, but for the first, have at most `size` bytes together."""
     for batch in filter(len, batches):
@@ -60,5 +73,5 @@ def annotate(
                 rows = rows.append_column(field, pa.array(values[field.name], field.type))
             yield rows
 
-    rows = stow(docs, TEXT).withColumn(TEXT, F.make_valid_utf8(F.col(TEXT).cast("string")))
+    rows = stow(docs, TEXT).withColumn(TEXT, valid_text())
     return unstow(rows.mapInArrow(apply, StructType(rows.schema.fields + fields.fields).toNullable()))

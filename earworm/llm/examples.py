@@ -5,7 +5,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from earworm.llm.documents import DOC_ID, TEXT
+from earworm.llm.documents import DOC_ID, TEXT, valid_text
 from earworm.operators.skew import lookup
 from earworm.sources.scratch import materialize, temporary_tables
 
@@ -48,7 +48,7 @@ def sample_examples(docs: DataFrame, labels: DataFrame, max_examples: int, max_b
     drawn = labels.withColumn("draw", F.xxhash64(DOC_ID))
     good, bad = (drawn.where(F.col(LABEL) == label).orderBy("draw").limit(max_examples // 2) for label in (1, 0))
     chosen = docs.select(DOC_ID, TEXT).join(F.broadcast(good.union(bad)), DOC_ID)
-    text = F.make_valid_utf8(F.coalesce(F.col(TEXT).cast("string"), F.lit("")))
+    text = F.coalesce(valid_text(), F.lit(""))
     with temporary_tables():
         sample = materialize(chosen.groupBy("draw", LABEL).agg(F.min(text).alias(TEXT)))
         sample = sample.where(F.octet_length(TEXT) <= max_bytes)

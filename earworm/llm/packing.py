@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from earworm.kernels.arrays import ranges
-from earworm.llm.documents import DOC_ID, TEXT, stow, text_slices, texts_of, unstow
+from earworm.llm.documents import DOC_ID, TEXT, stow, text_slices, texts_of, unstow, valid_text
 from earworm.llm.packing_plan import Bins, plan_bins
 from earworm.llm.tokens import IDS, TEXT_BYTES_TO_ENCODE, WordCache, pack_ids
 from earworm.operators.ranking import number_rows
@@ -55,7 +55,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id:
             yield pa.record_batch({DOC_ID: rows[DOC_ID].take(owner), **columns, IDS: tokens})
 
     schema = f"{DOC_ID} {type_of(docs, DOC_ID)}, piece int, start long, {LENGTH} long, {IDS} binary"
-    return docs.select(DOC_ID, F.make_valid_utf8(F.col(TEXT).cast("string")).alias(TEXT)).mapInArrow(cut, schema)
+    return docs.select(DOC_ID, valid_text().alias(TEXT)).mapInArrow(cut, schema)
 
 
 def pack_pieces(

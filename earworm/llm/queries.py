@@ -7,7 +7,18 @@ The folder holds `documents` (doc_id, text), `labels` (doc_id, quality, toxic) a
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earworm.llm import bpe, licenses, line_labels, packing, pii
+from earworm.llm import (
+    bpe,
+    curve_search,
+    licenses,
+    line_labels,
+    packing,
+    pii,
+    quality_classifier,
+    simhash,
+    substrings,
+    toxicity,
+)
 from earworm.llm.documents import DOC_ID, TEXT
 from earworm.llm.examples import fold, settled_labels
 from earworm.llm.tokens import IDS, tokenizer_file
@@ -68,6 +79,12 @@ def sequence_packing(spark: SparkSession, folder: str) -> DataFrame:
     return packing_manifest(_texts(spark, folder))
 
 
+def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document its SimHash of four-word shingles in hex, and the smallest id linked to it by steps of up to 4 bits."""
+    groups = simhash.near_duplicate_groups(_texts(spark, folder))
+    return groups.withColumn(simhash.FINGERPRINT, F.lower(F.lpad(F.hex(simhash.FINGERPRINT), 16, "0")))
+
+
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Per document the number of its tokens, and the digests of their ids and of the text that they decode to."""
     encoded = bpe.encode_texts(_texts(spark, folder), tokenizer_file("word_bpe_49k.json"), round_trip=True)
@@ -75,6 +92,33 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     return encoded.select(DOC_ID, "n_tokens", *digests)
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document its toxicity score and verdict, and whether it is in the fifth whose labels were held out."""
+    docs = _texts(spark, folder)
+    model = toxicity.fit_toxicity_model(docs, _training_labels(spark, folder, "toxic"))
+    return _predictions(toxicity.score_toxicity(docs, model), "toxic")
+
+
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """For every embedding whose id is divisible by 20, the 20 others with the largest inner products found."""
+    embeddings = _table(spark, folder, "embeddings", "vec_id", "embedding")
+    return curve_search.nearest_neighbours(embeddings, F.col("vec_id") % 20 == 0, k=20)
+
+
+def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document its words, how many lie in 35-word passages that recur anywhere, and the digest of the others."""
+    single_spaced = F.trim(F.regexp_replace(TEXT, r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
+    cut = substrings.remove_repeated_passages(_texts(spark, folder))
+    return cut.select(DOC_ID, "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document its quality score and verdict, and whether it is in the third whose labels were held out."""
+    docs = _texts(spark, folder)
+    model = quality_classifier.fit_quality_model(docs, _training_labels(spark, folder, "quality"))
+    return _predictions(quality_classifier.score_quality(docs, model), "quality")
+
+
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     return _table(spark, folder, "documents", DOC_ID, TEXT)
 
@@ -102,6 +146,10 @@ def _training_labels(spark: SparkSession, folder: str, label: str) -> DataFrame:
     return settled_labels(_table(spark, folder, "labels", DOC_ID, label).where(~_is_held_out(label)), label)
 
 
+def _predictions(scored: DataFrame, label: str) -> DataFrame:
+    return scored.select(DOC_ID, _is_held_out(label).alias("held_out"), "score", "predicted")
+
+
 def _texts(spark: SparkSession, folder: str) -> DataFrame:
     return read_documents(spark, folder).select(DOC_ID, TEXT)
 

@@ -63,22 +63,22 @@ def split_sentences(texts: pa.StringArray) -> Sentences:
 
 
 def subsequences(string: str, decay: float) -> dict[str, float]:
-    """The features of a word or sentence, to which a space is added at either end."""
-    spaced, features = f" {string} ", {}
-    for start in range(len(spaced)):
-        for rest in combinations(range(start + 1, min(start + _ORDER + _MAX_SKIPPED, len(spaced))), _ORDER - 1):
-            sequence = spaced[start] + "".join(spaced[place] for place in rest)
+    """The features of a string. A sentence has those of its words with a space before, between and after them."""
+    features = {}
+    for start in range(len(string)):
+        for rest in combinations(range(start + 1, min(start + _ORDER + _MAX_SKIPPED, len(string))), _ORDER - 1):
+            sequence = string[start] + "".join(string[place] for place in rest)
             features[sequence] = max(features.get(sequence, 0), decay ** (rest[-1] - start + 1 - _ORDER))
     return features
 
 
 class Landmarks:
-    """Some words, and a trie of their subsequences, in which node 0 is a dead end and node 1 the root."""
+    """Some strings, and a trie of their subsequences, in which node 0 is a dead end and node 1 the root."""
 
-    def __init__(self, words: Sequence[str], decay: float):
-        self.words, self.decay = list(words), decay
-        self.sequences = sorted({sequence for word in words for sequence in subsequences(word, decay)})
-        alphabet = sorted({_SPACE, *map(ord, "".join(words))})
+    def __init__(self, strings: Sequence[str], decay: float):
+        self.strings, self.decay = list(strings), decay
+        self.sequences = sorted({sequence for string in strings for sequence in subsequences(string, decay)})
+        alphabet = sorted({_SPACE, *map(ord, "".join(strings))})
         self.symbols, self.n_symbols = np.zeros(alphabet[-1] + 2, np.int32), len(alphabet) + 1
         self.symbols[alphabet] = np.arange(1, self.n_symbols)
         inner = sorted({"", *(sequence[:end] for sequence in self.sequences for end in range(_ORDER))})
@@ -91,9 +91,9 @@ class Landmarks:
     def nystroem_map(self) -> np.ndarray:
         """The matrix that takes a sentence's `features` to its kernel with the landmarks, whitened by their own."""
         places = {sequence: place for place, sequence in enumerate(self.sequences)}
-        vectors = np.zeros((len(places), len(self.words)), np.float32)
-        for column, word in enumerate(self.words):
-            for sequence, value in subsequences(word, self.decay).items():
+        vectors = np.zeros((len(places), len(self.strings)), np.float32)
+        for column, string in enumerate(self.strings):
+            for sequence, value in subsequences(string, self.decay).items():
                 vectors[places[sequence], column] = value
         spectrum, basis = np.linalg.eigh(vectors.T @ vectors)
         return vectors @ (basis[:, spectrum > 1e-3] / np.sqrt(spectrum[spectrum > 1e-3]))

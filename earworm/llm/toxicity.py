@@ -1,14 +1,15 @@
 """Toxicity: a support vector machine on sentences, with a string kernel that sees through disguised insults.
 
 The subsequence kernel finds "idiot" in "idxiot", and stray punctuation or spacing is dropped before it.
-It is approximated by the Nyström method from a few hundred landmarks: the words that mark toxic examples,
-and the harmless words most like them. The fitted machine folds into one weight per subsequence of a
-landmark, so scoring is a scan without a shuffle. A document is as toxic as its worst sentence.
+It is approximated by the Nyström method from a few hundred landmarks: the stems and words that mark toxic
+examples, and the harmless words most like them. The fitted machine folds into one weight per subsequence
+of a landmark, so scoring is a scan without a shuffle. A document is as toxic as its worst sentence.
 """
 
 import random
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator
+from string import ascii_lowercase
 from typing import NamedTuple
 
 import numpy as np
@@ -20,7 +21,9 @@ from earworm.llm.examples import LABEL, sample_examples
 from earworm.llm.subsequence_kernel import Landmarks, split_sentences
 from earworm.llm.svm import fit_hinge, verdicts
 
-_MARKER_ODDS = 20
+_STEM_LETTERS = (4, 5, 6, 7)
+# A suspect is at least so many times as common in toxic texts as in clean ones.
+_SUSPECT_ODDS = 10
 
 
 class ToxicityModel(NamedTuple):
@@ -30,6 +33,14 @@ class ToxicityModel(NamedTuple):
     weights: np.ndarray
     bias: float
 
+    def margins(self, texts: pa.StringArray) -> np.ndarray:
+        """For each text the margin of its worst sentence, and at least that of an empty one."""
+        sentences = split_sentences(texts)
+        owners, sequences, values = self.landmarks.features(sentences)
+        totals, worst = np.bincount(owners, values * self.weights[sequences], len(sentences.text_of)), np.zeros(len(texts))
+        np.maximum.at(worst, sentences.text_of, totals)
+        return worst + self.bias
+
 
 def fit_toxicity_model(
     docs: DataFrame,
@@ -39,34 +50,38 @@ def fit_toxicity_model(
     max_sentences: int = 24_000,
     n_landmarks: int = 768,
     decay: float = 0.5,
-    cost: float = 1.0,
+    cost: float = 0.5,
 ) -> ToxicityModel:
     """Learn from a sample, bounded by `max_examples` and `max_bytes`, of texts labelled toxic (1) or clean (0).
 
     The texts may be single sentences. In longer ones, all sentences of a clean text are labelled clean, and
     those of a toxic text are labelled toxic if they hold a word that is to blame for its label. At most
-    `max_sentences` are used: the toxic ones, once more with a letter slipped into each such word, and the
-    clean ones most like them. Without examples every score is 0.5, and with those of a single class that
-    class is always predicted.
+    `max_sentences` are used: the toxic ones, some of them again with a letter slipped into each such word,
+    and the clean ones most like them. The bias is then set on whole texts. Without examples every score
+    is 0.5, and if nothing tells the classes apart, the more common one is always predicted.
     """
     sample = sample_examples(docs, labels, max_examples, max_bytes)
-    clean, toxic = (list(_sentences_by_text(sample.filter(sample[LABEL].to_numpy() == label))) for label in (0, 1))
-    markers = _blamed_words(toxic, clean, n_landmarks // 2) if toxic and clean else []
+    is_toxic = sample[LABEL].to_numpy() == 1
+    toxic, clean = (list(_sentences_by_text(sample.filter(chosen))) for chosen in (is_toxic, ~is_toxic))
+    markers = _blamed_stems(toxic, clean, n_landmarks // 4) if toxic and clean else []
     if not markers:
         return ToxicityModel(Landmarks([], decay), np.empty(0), float(np.sign(len(toxic) - len(clean))))
 
-    draw, is_marker = random.Random(0), set(markers).__contains__
-    offending = [own for own in _distinct(toxic) if any(map(is_marker, own.split()))][: max_sentences // 4]
-    offending += [" ".join(_disguised(w, draw) if is_marker(w) else w for w in own.split()) for own in offending]
-    harmless = _most_like(markers, _distinct(clean), max_sentences - len(offending), decay)
-    decoys = _most_like(markers, _distinct(own.split() for own in harmless), n_landmarks - len(markers), decay)
+    words, draw = _distinct(sentence.split() for text in toxic for sentence in text), random.Random(0)
+    insults = dict.fromkeys(word for word in words if f" {word} ".startswith(tuple(markers)))
+    offending = [own for own in _distinct(toxic) if not insults.keys().isdisjoint(own.split())][: max_sentences // 3]
+    offending += [" ".join(_disguised(w, draw) if w in insults else w for w in own.split()) for own in offending[::4]]
+    marks = _distinct([markers, map(" {} ".format, insults)])[: 2 * n_landmarks // 3]
+    harmless = _most_like(marks, _distinct(clean), max_sentences - len(offending), decay)
+    decoys = _most_like(marks, _distinct(own.split() for own in harmless), n_landmarks - len(marks), decay)
 
-    landmarks = Landmarks(list(dict.fromkeys([*markers, *decoys])), decay)
+    landmarks = Landmarks(_distinct([marks, map(" {} ".format, decoys)]), decay)
     projection = landmarks.nystroem_map()
     examples = [(slice(None), values @ projection[own]) for own, values in _features(landmarks, offending + harmless)]
-    classes = np.repeat([1, 0], [len(offending), len(harmless)])
-    weights, bias = fit_hinge(examples, classes, projection.shape[1], cost)
-    return ToxicityModel(landmarks, projection @ weights, bias)
+    weights, bias = fit_hinge(examples, np.repeat([1, 0], [len(offending), len(harmless)]), projection.shape[1], cost)
+    model = ToxicityModel(landmarks, projection @ weights, bias)
+    margins = np.concatenate([model.margins(texts_of(rows)) for rows in text_slices([sample])])
+    return model._replace(bias=bias - _best_threshold(margins, is_toxic))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -75,16 +90,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     A text without letters gets the score of the bias, and no text scores lower.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def score(texts: pa.StringArray) -> dict:
-        landmarks, weights, bias = shared.value
-        sentences = split_sentences(texts)
-        owners, sequences, values = landmarks.features(sentences)
-        worst = np.zeros(len(texts))
-        np.maximum.at(worst, sentences.text_of, np.bincount(owners, values * weights[sequences], len(sentences.text_of)))
-        return verdicts(worst + bias)
-
-    return annotate(docs, score, "score double, predicted int")
+    return annotate(docs, lambda texts: verdicts(shared.value.margins(texts)), "score double, predicted int")
 
 
 def _sentences_by_text(sample: pa.RecordBatch) -> Iterator[list[str]]:
@@ -94,39 +100,48 @@ def _sentences_by_text(sample: pa.RecordBatch) -> Iterator[list[str]]:
         yield from (strings[start:end] for start, end in zip(cuts, cuts[1:]))
 
 
-def _distinct(groups: Iterator[Sequence[str]]) -> list[str]:
+def _distinct(groups: Iterable[Iterable[str]]) -> list[str]:
     return list(dict.fromkeys(string for group in groups for string in group))
 
 
-def _blamed_words(toxic: list[list[str]], clean: list[list[str]], n: int) -> list[str]:
-    """Up to `n` words that account for the toxic texts.
+def _stems(word: str) -> list[str]:
+    """The beginnings of a word and the whole of it, with the spaces around it."""
+    return [*(f" {word} "[: letters + 1] for letters in _STEM_LETTERS), f" {word} "]
+
+
+def _blamed_stems(toxic: list[list[str]], clean: list[list[str]], n: int) -> list[str]:
+    """Up to `n` stems or words that account for the toxic texts.
 
     Suspects are far more common in toxic texts than in clean ones. Each toxic text shares out one unit of
-    blame among its suspects, in proportion to what they got last time. So a word that merely stands
-    beside insults, as those of a much-copied text do, ends up with none.
+    blame among its suspects, in proportion to what they got last time and to how seldom they are innocent.
+    So a word that merely stands beside insults, as those of a much-copied text do, ends up with next to none.
     """
-    vocabularies = [sorted(set(" ".join(text).split())) for text in toxic]
-    in_toxic, in_clean = Counter(word for own in vocabularies for word in own), Counter()
-    for text in clean:
-        in_clean.update(in_toxic.keys() & " ".join(text).split())
-    most_in_clean = len(clean) / len(toxic) / _MARKER_ODDS
-    suspects = [word for word, texts in in_toxic.items() if texts > 1 and in_clean[word] <= texts * most_in_clean]
-    numbers = {word: number for number, word in enumerate(suspects)}
-    pairs = [(text, numbers[word]) for text, own in enumerate(vocabularies) for word in own if word in numbers]
-    texts, words = np.array(pairs, int).reshape(-1, 2).T
-    blame = np.ones(len(suspects))
-    for _ in range(12):
-        blame = np.bincount(words, blame[words] / np.bincount(texts, blame[words])[texts], len(suspects))
-    return [suspects[word] for word in np.argsort(-blame, kind="stable")[:n] if blame[word] >= 0.5]
+
+    def stems_in(text: list[str]) -> set[str]:
+        return {stem for word in set(" ".join(text).split()) for stem in _stems(word)}
+
+    in_toxic = Counter(stem for text in toxic for stem in stems_in(text))
+    in_clean = Counter(stem for text in clean for stem in stems_in(text) if in_toxic[stem] > 1)
+    most_in_clean = len(clean) / len(toxic) / _SUSPECT_ODDS
+    suspects = sorted(stem for stem, texts in in_toxic.items() if texts > 1 and in_clean[stem] <= texts * most_in_clean)
+    numbers = {stem: number for number, stem in enumerate(suspects)}
+    pairs = sorted((row, numbers[stem]) for row, text in enumerate(toxic) for stem in numbers.keys() & stems_in(text))
+    texts, stems = np.array(pairs, int).reshape(-1, 2).T
+    blame = guilt = np.array([in_toxic[stem] / (in_toxic[stem] + in_clean[stem]) for stem in suspects])
+    for _ in range(3):
+        claims = (blame * guilt)[stems]
+        blame = np.bincount(stems, claims / np.bincount(texts, claims)[texts], len(suspects))
+    least = 0.4 * min(1.0, blame.max(initial=0))
+    return [suspects[stem] for stem in np.argsort(-blame, kind="stable")[:n] if blame[stem] >= least]
 
 
 def _disguised(word: str, draw: random.Random) -> str:
     place = draw.randrange(len(word)) + 1
-    return word[:place] + draw.choice([word[place - 1], draw.choice("abcdefghijklmnopqrstuvwxyz")]) + word[place:]
+    return word[:place] + draw.choice([word[place - 1], draw.choice(ascii_lowercase)]) + word[place:]
 
 
-def _most_like(words: list[str], strings: list[str], n: int, decay: float) -> list[str]:
-    likeness = np.array([values @ values for _, values in _features(Landmarks(words, decay), strings)])
+def _most_like(marks: list[str], strings: list[str], n: int, decay: float) -> list[str]:
+    likeness = np.array([values @ values for _, values in _features(Landmarks(marks, decay), strings)])
     return [strings[place] for place in np.argsort(-likeness, kind="stable")[:n]]
 
 
@@ -138,3 +153,9 @@ def _features(landmarks: Landmarks, strings: list[str]) -> Iterator[tuple[np.nda
         cuts = np.searchsorted(sentences.text_of[owners], np.arange(len(rows) + 1)).tolist()
         values = values.astype(np.float32)
         yield from ((sequences[start:end], values[start:end]) for start, end in zip(cuts, cuts[1:]))
+
+
+def _best_threshold(margins: np.ndarray, is_toxic: np.ndarray) -> float:
+    """Of the cut-offs that misjudge the fewest texts, the nearest to 0. Many sentences make a false alarm likelier."""
+    cuts = np.array(sorted(np.linspace(-1, 2, 61), key=abs))
+    return float(cuts[((margins >= cuts[:, None]) != is_toxic).sum(axis=1).argmin()])

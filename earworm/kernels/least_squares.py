@@ -73,10 +73,11 @@ def solve_systems(systems: pa.RecordBatch, gram: np.ndarray) -> pa.Table:
     return pa.table({"key": systems["key"], "features": to_vectors(solved, np.float32)})
 
 
-def gram_terms(vectors: pa.RecordBatch) -> pa.Table:
-    """The sum of the outer products of `features` with themselves, flattened into one row of `terms`."""
+def with_gram_share(vectors: pa.Table | pa.RecordBatch) -> pa.Table:
+    """Add `gram`: in the first row the sum of the outer products of all `features` with themselves, flattened."""
     matrix = to_matrix(vectors["features"])
-    return pa.table({"terms": [(matrix.T @ matrix).ravel()]})
+    lengths = (np.arange(len(matrix)) == 0) * matrix.shape[1] ** 2
+    return pa.table(vectors).append_column("gram", to_lists((matrix.T @ matrix).ravel(), lengths))
 
 
 def _runs(pairs: pa.Table, partners: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:

@@ -22,6 +22,8 @@ class Limit(NamedTuple):
 HOT_KEY_ROWS = Limit("spark.earworm.hotKeyRows", 250_000)
 # The user and track pairs that a task solves for in matrix factorisation; about 1 kB each at rank 100.
 PAIRS_PER_TILE = Limit("spark.earworm.pairsPerTile", 250_000)
+# Up to so many tiles of a factorisation each send their share of the Gram matrix, 80 kB at rank 100, to all the others.
+CHAINED_TILES = Limit("spark.earworm.chainedTiles", 128)
 # The track vectors that a task scores users against; about 2 kB each at rank 100.
 VECTORS_PER_BLOCK = Limit("spark.earworm.vectorsPerBlock", 200_000)
 # The entries of listening histories that a task counts shared listeners in; about 100 bytes each.

@@ -8,6 +8,7 @@ track is left out for its size: long histories are sliced, and large audiences s
 
 import math
 from functools import partial
+from itertools import product
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -22,6 +23,9 @@ from earworm.operators.skew import lookup
 from earworm.operators.tiles import TILE, block_of, by_tile
 from earworm.sources.scratch import materialize
 
+# A user's row in a tile costs about as much as so many entries of their history.
+_ROW_COST = 12
+
 
 class _Tiling(NamedTuple):
     """A tile is one of `blocks` of tracks, against one of `slices` of their listeners' histories."""
@@ -61,26 +65,29 @@ def colisten_neighbours(matrix: DataFrame, n: int, min_shared: int = 2) -> DataF
 
 
 def _tiling(breadths: DataFrame, min_shared: int) -> _Tiling:
-    """Enough blocks and slices for a tile to fit in a task, judged from a histogram of history lengths.
+    """The blocks and slices that copy the histories least while a tile fits in a task, judged from their lengths.
 
-    More blocks mean fewer listeners per block, except for those broad enough to be in every block.
-    Once these are most of the load, only slicing their histories helps.
+    A history is copied to every block that it has a track in, and its anchors to every slice. Many blocks
+    and one slice suit short histories. For long ones, about as many blocks as slices copy far less.
     """
     spark = breadths.sparkSession
     most = limits.HISTORY_ENTRIES_PER_TILE.of(spark)
     by_magnitude = breadths.groupBy(F.floor(F.log2("breadth")))
     histogram = by_magnitude.agg(F.sum("breadth").alias("entries"), F.avg("breadth").alias("breadth")).collect()
 
-    def entries_per_block(blocks: int) -> float:
-        return sum(users.entries * min(1.0, users.breadth / blocks) for users in histogram)
-
-    blocks, slices = limits.cores(spark), 1
-    while entries_per_block(blocks) / slices > most:
-        if max(users.breadth for users in histogram) / slices > most / 4:
-            slices *= 2
-        else:
-            blocks *= 2
-    return _Tiling(blocks, slices, max(min_shared, math.ceil(entries_per_block(1) / blocks)), most)
+    def tile_size(blocks: int, slices: int) -> float:
+        size = 0.0
+        for _, entries, breadth in histogram:
+            in_block, in_slice = (1 - (1 - 1 / parts) ** breadth for parts in (blocks, slices))
+            size += entries * (in_block / slices + in_slice / blocks + _ROW_COST * in_block * in_slice / breadth)
+        return size
+
+    options = product((limits.cores(spark) << power for power in range(22)), (1 << power for power in range(16)))
+    blocks, slices = min(
+        (option for option in options if math.prod(option) < 2**31),
+        key=lambda option: (max(tile_size(*option), most), math.prod(option) * tile_size(*option)),
+    )
+    return _Tiling(blocks, slices, max(min_shared, math.ceil(sum(own.entries for own in histogram) / blocks)), most)
 
 
 def _histories_by_tile(entries: DataFrame, tiling: _Tiling) -> DataFrame:

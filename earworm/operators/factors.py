@@ -14,12 +14,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import DataFrame, GroupedData, Observation
 from pyspark.sql import functions as F
 
 from earworm import limits
 from earworm.columns import FEATURES, TRACK, USER
-from earworm.kernels.least_squares import best_vectors, gram_terms, partial_systems, random_vectors, solve_systems
+from earworm.kernels.least_squares import best_vectors, partial_systems, random_vectors, solve_systems, with_gram_share
 from earworm.kernels.parcels import received_gram, received_vectors, send_rows, send_vectors, unpack
 from earworm.operators.skew import lookup
 from earworm.operators.tiles import TILE, block_of, by_tile, map_batches, map_tile_pairs, type_of
@@ -27,11 +29,10 @@ from earworm.sources.scratch import materialize, materialize_counted, release
 
 WEIGHT = "weight"
 
+_GRAM = "gram array<double>"
 _MIN_PAIRS_PER_TILE = 20_000
 # A key too large for one tile is cut into slices, several of which fill a tile, so that tiles stay even.
 _SLICES_PER_TILE = 4
-# Up to this many tiles, each sends its share of the Gram matrix (80 kB at rank 100) to all the others.
-_MAX_CHAINED_TILES = 128
 # A lost executor sets a chain back by at most this many iterations.
 _MAX_CHAINED_ITERATIONS = 5
 
@@ -43,6 +44,13 @@ class Factors(NamedTuple):
     tracks: DataFrame
 
 
+class _Stored(NamedTuple):
+    """The written vectors of one side, and their Gram matrix."""
+
+    vectors: DataFrame
+    gram: np.ndarray
+
+
 class _Side:
     """The pairs as the users or as the tracks see them: `key`, `partner`, weight and the tiles of both.
 
@@ -73,7 +81,7 @@ class Factorisation:
 
     Every solution needs the Gram matrix of the other side. With few tiles its shares travel along
     with the vectors, so that several iterations are *chained* into one Spark query. With many tiles,
-    or with a key that spans several, each half iteration is written and its Gram matrix summed up.
+    or with a key that spans several, each half iteration is one query, which sums it as it writes.
     """
 
     def __init__(self, pairs: DataFrame, rank: int, reg_param: float):
@@ -94,36 +102,43 @@ class Factorisation:
         self.tracks = _Side(tiled, TRACK, USER, self.n_tiles, TRACK in sliced)
 
     def alternate(self, seed: int, stride: int) -> Iterator[Factors]:
-        """From random user vectors on, the factors after every `stride` iterations, computed on demand."""
-        can_chain = self.n_tiles <= _MAX_CHAINED_TILES and not (self.users.has_slices or self.tracks.has_slices)
-        advance = self._advance_in_chains if can_chain else self._advance_step_by_step
+        """From random user vectors on, the factors after every `stride` iterations, computed on demand.
+
+        The tables written on the way are released; only those of the yielded factors stay.
+        """
         users = self._random(self.users, seed)
-        while True:
-            users, tracks = advance(users, stride)
-            yield Factors(self.users.named(users), self.tracks.named(tracks))
+        has_slices = self.users.has_slices or self.tracks.has_slices
+        can_chain = self.n_tiles <= limits.CHAINED_TILES.of(users.sparkSession) and not has_slices
+        for own_users, own_tracks in (self._in_chains if can_chain else self._step_by_step)(users, stride):
+            yield Factors(self.users.named(own_users), self.tracks.named(own_tracks))
 
     def users_for(self, tracks: DataFrame) -> DataFrame:
         """The best user vectors for the vectors `tracks`, which must cover the tracks of all pairs."""
-        needed = tracks.withColumnRenamed(TRACK, "key").join(_addresses(self.tracks.pairs), "key")
-        return self.users.named(self._step(needed, self.tracks, self.users, self._gram(tracks)))
-
-    def _advance_in_chains(self, users: DataFrame, iterations: int) -> tuple[DataFrame, DataFrame]:
-        superseded = []
-        for done in range(0, iterations, _MAX_CHAINED_ITERATIONS):
-            turns = [self.users, self.tracks] * min(_MAX_CHAINED_ITERATIONS, iterations - done)
-            tracks = materialize(self._chain(users, *turns))
-            release(*superseded)
-            users, superseded = self._chain(tracks, self.tracks, self.users), [tracks]
-        return materialize(users), tracks
-
-    def _advance_step_by_step(self, users: DataFrame, iterations: int) -> tuple[DataFrame, DataFrame]:
-        superseded = []
-        for _ in range(iterations):
-            tracks = materialize(self._step(users, self.users, self.tracks, self._gram(users)))
-            release(*superseded)
-            users = materialize(self._step(tracks, self.tracks, self.users, self._gram(tracks)))
-            superseded = [users, tracks]
-        return users, tracks
+        addressed = tracks.withColumnRenamed(TRACK, "key").join(_addresses(self.tracks.pairs), "key", "left")
+        return self.users.named(self._step(self._store_given(addressed), self.tracks, self.users).vectors)
+
+    def _in_chains(self, users: DataFrame, stride: int) -> Iterator[tuple[DataFrame, DataFrame]]:
+        while True:
+            superseded = []
+            for done in range(0, stride, _MAX_CHAINED_ITERATIONS):
+                turns = [self.users, self.tracks] * min(_MAX_CHAINED_ITERATIONS, stride - done)
+                tracks = materialize(self._chain(users, *turns))
+                release(*superseded)
+                users, superseded = self._chain(tracks, self.tracks, self.users), [tracks]
+            users = materialize(users)
+            yield users, tracks
+
+    def _step_by_step(self, first_users: DataFrame, stride: int) -> Iterator[tuple[DataFrame, DataFrame]]:
+        users = self._store_given(first_users)
+        superseded = [users.vectors]
+        while True:
+            for _ in range(stride):
+                tracks = self._step(users, self.users, self.tracks)
+                release(*superseded)
+                users = self._step(tracks, self.tracks, self.users)
+                superseded = [users.vectors, tracks.vectors]
+            yield users.vectors, tracks.vectors
+            superseded = []
 
     def _chain(self, vectors: DataFrame, owner: _Side, *turns: _Side) -> DataFrame:
         """From the `vectors` of `owner`, solve for each of `turns` in turn; the vectors of the last."""
@@ -141,30 +156,39 @@ class Factorisation:
             sent = map_tile_pairs(side.whole_pairs, by_tile(sent, self.n_tiles), solve_and_send, side.parcel_schema)
         return map_tile_pairs(last.whole_pairs, by_tile(sent, self.n_tiles), solve, last.vector_schema)
 
-    def _step(self, vectors: DataFrame, owner: _Side, side: _Side, gram: np.ndarray) -> DataFrame:
-        """From the `vectors` of `owner` and their `gram` matrix, those of `side`."""
-        rank, reg = self.rank, self.reg_param
+    def _step(self, known: _Stored, owner: _Side, side: _Side) -> _Stored:
+        """From the `known` vectors of `owner`, those of `side`."""
+        rank, reg, (vectors, gram) = self.rank, self.reg_param, known
 
         def solve(pairs: pa.Table, parcels: pa.Table) -> pa.Table:
-            return best_vectors(unpack(pairs), *received_vectors(parcels, rank), gram, reg)
+            return with_gram_share(best_vectors(unpack(pairs), *received_vectors(parcels, rank), gram, reg))
+
+        def finish(systems: pa.RecordBatch) -> pa.Table:
+            return with_gram_share(solve_systems(systems, gram))
 
         def build_part(pairs: pa.Table, parcels: pa.Table) -> pa.Table:
             return partial_systems(unpack(pairs), *received_vectors(parcels, rank), reg)
 
         sent = map_batches(vectors, partial(send_vectors, gram_tiles=0), owner.parcel_schema)
         to_whole, to_slices = (by_tile(sent.where(part), self.n_tiles) for part in (~side.is_slice, side.is_slice))
-        whole = map_tile_pairs(side.whole_pairs, to_whole, solve, side.vector_schema)
+        whole = map_tile_pairs(side.whole_pairs, to_whole, solve, f"{side.vector_schema}, {_GRAM}")
         if not side.has_slices:
-            return whole
+            return self._store(whole)
         slices = side.pairs.where(side.is_slice)
         parts = map_tile_pairs(side.grouped(slices), to_slices, build_part, f"{side.key}, terms array<double>")
-        finish = partial(solve_systems, gram=gram)
-        sliced = map_batches(_add_up(parts, "key"), finish, f"{side.key}, {FEATURES} array<float>")
-        return whole.unionByName(sliced.join(_addresses(slices), "key"))
-
-    def _gram(self, vectors: DataFrame) -> np.ndarray:
-        terms = _add_up(map_batches(vectors.select(FEATURES), gram_terms, "terms array<double>")).first().terms
-        return np.reshape(terms or np.zeros(self.rank**2), (self.rank, self.rank))
+        sliced = map_batches(_add_up(parts, "key"), finish, f"{side.key}, {FEATURES} array<float>, {_GRAM}")
+        return self._store(whole.unionByName(sliced.join(_addresses(slices), "key")))
+
+    def _store(self, vectors: DataFrame) -> _Stored:
+        """Write the vectors, and add up their shares `gram` of the Gram matrix on the way."""
+        if not self.n_pairs:
+            return _Stored(vectors.drop("gram"), np.zeros((self.rank, self.rank)))
+        written, total = Observation(), Summarizer.sum(array_to_vector(F.col("gram")), F.sign(F.size("gram")))
+        stored = materialize(vectors.observe(written, vector_to_array(total).alias("gram")).drop("gram"))
+        return _Stored(stored, np.reshape(written.get["gram"], (self.rank, self.rank)))
+
+    def _store_given(self, vectors: DataFrame) -> _Stored:
+        return self._store(map_batches(vectors, with_gram_share, f"{vectors.schema.toNullable().toDDL()}, {_GRAM}"))
 
     def _random(self, side: _Side, seed: int) -> DataFrame:
         draw = partial(random_vectors, rank=self.rank, seed=seed)

@@ -11,32 +11,50 @@ from earworm.sources.scratch import materialize, materialize_counted, release
 NODE = "node"
 COMPONENT = "component"
 
+# Sorting the edges costs about as much as this many turns that scan them, and most graphs need no more.
+_TURNS_PER_SORT = 8
+# So few dropped nodes become a filter that the Parquet scan applies.
+_MAX_NAMED_NODES = 256
+
 
 def bipartite_core(edges: DataFrame, left: str, right: str, min_degree: int) -> DataFrame:
     """The largest subset of distinct `edges` in which every node of both sides has `min_degree` edges.
 
     The sides take turns to drop their weak nodes, until a turn drops none. A turn only lowers the
-    degrees of the dropped nodes' neighbours: it scans the edges, but rewrites just the degrees.
+    degrees of the dropped nodes' neighbours, and rewrites just the degrees. If that goes on for long,
+    the remaining edges are written in the order of either side, and again whenever half of them have
+    gone. A turn that drops few nodes then reads only the pages that hold their edges.
     """
-    edges = materialize(edges)
-    ends = edges.select(left, right)
+    edges, n_edges = materialize_counted(edges)
+    edges_of, n_sorted = dict.fromkeys((left, right), edges.select(left, right)), 2 * n_edges
+    degrees = {side: edges.groupBy(side).agg(F.count("*").alias("degree")) for side in (left, right)}
     is_weak = F.col("degree") < min_degree
-    alive = {side: ends.groupBy(side).agg(F.count("*").alias("degree")) for side in (left, right)}
-    dropped = None
-    for side, other in cycle([(right, left), (left, right)]):
-        degrees = alive[side]
-        if dropped is not None:
-            losses = lookup(ends, dropped, other, "left_semi").select(side, F.lit(-1).alias("degree"))
-            lowered = degrees.unionByName(losses).groupBy(side).agg(F.sum("degree").alias("degree"))
-            # Nodes dropped earlier have only losses, and so a negative sum.
-            degrees = lowered.where(F.col("degree") >= 0)
-        degrees, n_weak = materialize_counted(degrees, is_weak)
-        alive[side] = degrees.where(~is_weak)
-        if n_weak == 0 and dropped is not None:
-            break
-        dropped = degrees.where(is_weak).select(side)
-    strong_left = lookup(edges, alive[left].select(left), left, "left_semi")
-    return lookup(strong_left, alive[right].select(right), right, "left_semi", profile=edges)
+
+    def between_strong(rows: DataFrame) -> DataFrame:
+        strong = {side: degrees[side].where(~is_weak).select(side) for side in (left, right)}
+        return lookup(lookup(rows, strong[left], left, "left_semi"), strong[right], right, "left_semi", profile=rows)
+
+    degrees[right], n_weak = materialize_counted(degrees[right], is_weak)
+    for turn, (side, other) in enumerate(cycle([(left, right), (right, left)]), start=1):
+        dropped = degrees[other].where(is_weak).select(other)
+        if n_weak <= _MAX_NAMED_NODES:
+            lost = edges_of[other].where(F.col(other).isin([row[0] for row in dropped.collect()]))
+        else:
+            lost = lookup(edges_of[other], dropped, other, "left_semi")
+        changes = degrees[side].where(~is_weak | F.lit(turn == 1)).unionByName(lost.select(side, F.lit(-1).alias("degree")))
+        # Nodes dropped earlier have only losses, and so a negative sum.
+        lowered = changes.groupBy(side).agg(F.sum("degree").alias("degree")).where(F.col("degree") >= 0)
+        lowered, n_weak = materialize_counted(lowered, is_weak)
+        if n_weak and turn % _TURNS_PER_SORT == 0 and 2 * (n_left := lowered.agg(F.sum("degree")).first()[0]) <= n_sorted:
+            remaining = materialize(between_strong(edges_of[left]))
+            release(*edges_of.values())
+            edges_of, n_sorted = {own: materialize(remaining.orderBy(own)) for own in (left, right)}, n_left
+            release(remaining)
+        release(degrees[side])
+        degrees[side] = lowered
+        if not n_weak:
+            release(*edges_of.values())
+            return between_strong(edges)
 
 
 def connected_components(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:

@@ -60,6 +60,8 @@ def cramped(spark) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def sample_folder() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"
 
 
@@ -103,3 +105,11 @@ def result(result_of, job, case) -> pa.Table:
 @pytest.fixture
 def folder(cases, case) -> Path:
     return cases[case].folder
+
+
+@pytest.fixture
+def new_tables(spark) -> Callable[[], int]:
+    """Tells how many intermediate tables made since the start of the test still exist."""
+    folder = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(folder.iterdir())
+    return lambda: len(set(folder.iterdir()) - before)

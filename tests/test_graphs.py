@@ -9,7 +9,7 @@ from tests.support import frame, rows_of
 EDGES = "one int, other int"
 
 
-def test_a_long_chain_and_a_large_star_take_few_passes(spark):
+def test_a_long_chain_and_a_large_star_take_few_passes(spark, new_tables):
     chain = random.Random(7).sample(range(500), 500)
     edges = [*zip(chain, chain[1:]), *((2000, leaf) for leaf in range(1000, 1300)), (3000, 3000)]
     with patch.object(graphs, "_small_star", wraps=graphs._small_star) as passes:
@@ -17,6 +17,7 @@ def test_a_long_chain_and_a_large_star_take_few_passes(spark):
     star = [*range(1001, 1300), 2000]
     assert rows_of(components) == [*((node, 0) for node in range(1, 500)), *((node, 1000) for node in star)]
     assert passes.call_count <= 10
+    assert new_tables() == 1
 
 
 def test_removals_spread_along_a_tail_until_only_the_core_is_left(spark):
@@ -25,6 +26,16 @@ def test_removals_spread_along_a_tail_until_only_the_core_is_left(spark):
     assert rows_of(graphs.bipartite_core(frame(spark, core + tail, EDGES), "one", "other", 2)) == core
 
 
+def test_a_long_tail_is_peeled_from_ever_fewer_edges_and_leaves_no_tables(spark, new_tables):
+    core = [(user, track) for user in (0, 1) for track in (0, 1)]
+    tail = [(user, track) for user in range(2, 10) for track in (user - 1, user)]
+    loners = [(user, 0) for user in range(100, 400)]
+    with patch.object(graphs, "_TURNS_PER_SORT", 3), patch.object(graphs, "materialize", wraps=graphs.materialize) as sorts:
+        assert rows_of(graphs.bipartite_core(frame(spark, core + tail + loners, EDGES), "one", "other", 2)) == core
+    assert sorts.call_count == 2 * 3
+    assert new_tables() == 3
+
+
 def test_the_core_may_be_everything_or_nothing(spark):
     edges = [(user, track) for user in range(3) for track in range(2)]
     assert rows_of(graphs.bipartite_core(frame(spark, edges, EDGES), "one", "other", 2)) == edges

@@ -1,28 +1,57 @@
 """The highest dot products between the query vectors and the track vectors of one tile."""
 
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from earworm.kernels.arrays import comparable, list_lengths, ranges, to_lists, to_matrix, to_vectors
+from earworm.kernels.arrays import comparable, list_lengths, positions_by_value, ranges, starts_of, to_lists, to_matrix
 
 # A computed dot product can exceed the computed product of the two lengths by up to this factor.
 ROUNDING_MARGIN = 1 + 1e-12
+# A sine that is computed from a cosine near 1 can be off by about this much.
+_COSINE_MARGIN = 1e-6
 
 _QUERIES_AT_ONCE = 128
 _TRACKS_AT_ONCE = 2048
+# A cluster's longest vectors, which most lists are filled from, are a band of their own.
+_LEADERS_PER_CLUSTER = 256
 # Below every real score, and above the minus infinity that stands for a barred track.
 _LOWEST = np.finfo(np.float64).min
 
 
+class Cones(NamedTuple):
+    """Parallel arrays that enclose groups of vectors: a unit axis, the least cosine with it and the greatest length."""
+
+    axes: np.ndarray
+    cosines: np.ndarray
+    longest: np.ndarray
+
+    def bounds(self, queries: np.ndarray, alignment: float) -> np.ndarray:
+        """For each query and cone the highest dot product that is possible, by the triangle inequality for angles.
+
+        Off the axis, a query and a vector are taken to have a cosine of at most `alignment`. With 1 that
+        always holds; in many dimensions they are mostly near right angles, so that less rarely fails.
+        """
+        along = (unit_rows(queries) @ self.axes.T).clip(-1, 1)
+        across = alignment * np.sqrt(1 - along**2)
+        inside, on_rim = np.hypot(along, across), along * self.cosines + across * np.sqrt(1 - self.cosines.clip(-1, 1) ** 2)
+        best = np.where(along >= self.cosines * inside, inside, on_rim)
+        return np.linalg.norm(queries, axis=1)[:, None] * self.longest * (best.clip(0) + _COSINE_MARGIN)
+
+
 class _Band(NamedTuple):
-    """Tracks with vectors of similar length: their places in key order, the vectors and the greatest length."""
+    """Tracks of one cluster with vectors of similar length: their places in key order and the vectors."""
 
     places: np.ndarray
     vectors: np.ndarray
-    longest: float
+
+    def cone(self) -> tuple[np.ndarray, float, float]:
+        directions = unit_rows(self.vectors)
+        axis = unit_rows(directions.sum(axis=0, keepdims=True))[0]
+        return axis, (directions @ axis).min(), np.linalg.norm(self.vectors, axis=1).max()
 
 
 class _Finds(NamedTuple):
@@ -33,24 +62,27 @@ class _Finds(NamedTuple):
     scores: np.ndarray = np.empty(0)
 
 
-def best_tracks(queries: pa.Table, tracks: pa.Table, tie_width: float) -> pa.Table:
+def best_tracks(
+    tracks: pa.Table, queries: Iterable[pa.Table], tie_width: float, alignment: float = 1.0
+) -> Iterator[pa.Table]:
     """The `tracks` and `scores` of each query's `wanted` best, ties to the smaller key.
 
     A query passes over the tracks that are `barred` for it and those that score below its `floor`.
-    Tracks are met longest vector first. A query drops out once the rest are too short to enter its
-    list, which by the Cauchy-Schwarz inequality loses nothing.
+    Each `cluster` of tracks is cut into bands by length, and a query skips the bands whose cones cannot
+    reach its list. With an `alignment` of 1 that loses nothing.
     """
     tracks = tracks.sort_by("key")
-    keys, vectors = tracks["key"].combine_chunks(), to_matrix(tracks["vector"])
-    lengths = np.linalg.norm(vectors, axis=1)
-    order = np.argsort(-lengths)
-    ends = range(_TRACKS_AT_ONCE, len(order), _TRACKS_AT_ONCE)
-    bands = [_Band(places, vectors[places], lengths[places[0]]) for places in np.split(order, ends)]
-    barred_in_order = pc.index_in(pc.list_flatten(queries["barred"]), keys.take(order)).combine_chunks()
-    queries = queries.append_column("barred_in_order", to_lists(barred_in_order, list_lengths(queries["barred"])))
+    keys, vectors = tracks["key"].combine_chunks(), to_matrix(tracks["features"])
+    by_length, bands = np.argsort(-np.linalg.norm(vectors, axis=1)), []
+    clusters = positions_by_value(tracks["cluster"].to_numpy()[by_length]).values()
+    first = _TRACKS_AT_ONCE if len(clusters) == 1 else min(_LEADERS_PER_CLUSTER, _TRACKS_AT_ONCE)
+    for members in clusters:
+        bands += [_Band(own, vectors[own]) for own in np.split(by_length[members], range(first, len(members), _TRACKS_AT_ONCE))]
+    cones = Cones(*map(np.array, zip(*(band.cone() for band in bands))))
+    keys_in_order = keys.take(np.concatenate([band.places for band in bands]))
 
     def answer(batch: pa.Table) -> pa.Table:
-        rows, places, _ = _search(batch, bands, tie_width)
+        rows, places, _ = _search(batch, bands, cones.bounds(to_matrix(batch["features"]), alignment), tie_width)
         counts = np.bincount(rows, minlength=len(batch))
         # Summed in one fixed order, a pair scores exactly the same in any tile and either way round.
         chosen = zip(to_matrix(batch["features"]), np.split(places, np.cumsum(counts)[:-1]))
@@ -59,29 +91,38 @@ def best_tracks(queries: pa.Table, tracks: pa.Table, tie_width: float) -> pa.Tab
         lists = {"tracks": to_lists(keys.take(best.places), counts), "scores": to_lists(best.scores, counts)}
         return pa.table({"query": batch["query"], "wanted": batch["wanted"], **lists})
 
-    starts = range(0, len(queries), _QUERIES_AT_ONCE)
-    return pa.concat_tables(answer(queries.slice(start, _QUERIES_AT_ONCE)) for start in starts)
+    for lot in queries:
+        barred = pc.index_in(pc.list_flatten(lot["barred"]), keys_in_order).combine_chunks()
+        lot = lot.append_column("barred_in_order", to_lists(barred, list_lengths(lot["barred"])))
+        if len(clusters) > 1:
+            # Queries that point alike are searched together, so that they meet their best bands first.
+            lot = lot.take(np.argsort((to_matrix(lot["features"]) @ cones.axes.T).argmax(axis=1)))
+        starts = range(0, len(lot), _QUERIES_AT_ONCE)
+        yield pa.concat_tables(answer(lot.slice(start, _QUERIES_AT_ONCE)) for start in starts)
 
 
-def _search(queries: pa.Table, bands: list[_Band], tie_width: float) -> _Finds:
+def _search(queries: pa.Table, bands: list[_Band], bounds: np.ndarray, tie_width: float) -> _Finds:
     """Go through the bands, keeping what reaches a query's floor, which rises to the last score of its list."""
     vectors, wanted = to_matrix(queries["features"]), queries["wanted"].to_numpy()
     floor = np.maximum(queries["floor"].to_numpy(), _LOWEST)
-    reach = np.linalg.norm(vectors, axis=1) * ROUNDING_MARGIN
     barred = queries["barred_in_order"]
     barred_rows = np.repeat(np.arange(len(queries)), list_lengths(barred))
-    barred_bands, barred_columns = np.divmod(pc.list_flatten(barred).fill_null(-1).to_numpy(), _TRACKS_AT_ONCE)
+    band_starts = starts_of(np.array([len(band.places) for band in bands]))
+    barred_places = pc.list_flatten(barred).fill_null(-1).to_numpy()
+    barred_bands = np.searchsorted(band_starts, barred_places, side="right") - 1
+    barred_columns = barred_places - band_starts[barred_bands]
 
     pile = [_Finds()]
-    for number, band in enumerate(bands):
-        is_active = reach * band.longest >= floor - tie_width
+    promise = (bounds / bounds.max(axis=1, keepdims=True).clip(_COSINE_MARGIN)).max(axis=0)
+    for turn, number in enumerate(np.argsort(-promise, kind="stable")):
+        band, is_active = bands[number], bounds[:, number] >= floor - tie_width
         active = np.flatnonzero(is_active)
         if not len(active):
-            break
+            continue
         scores = vectors[active] @ band.vectors.T
         here = (barred_bands == number) & is_active[barred_rows]
         scores[np.searchsorted(active, barred_rows[here]), barred_columns[here]] = -np.inf
-        if number == 0 and (depth := wanted.max()) < len(band.places):
+        if turn == 0 and (depth := wanted.max()) < len(band.places):
             floor[active] = np.maximum(floor[active], np.partition(scores, -depth, axis=1)[:, -depth])
         rows, columns = np.divmod(np.flatnonzero(scores >= floor[active, None] - tie_width), len(band.places))
         pile.append(_Finds(active[rows], band.places[columns], scores[rows, columns]))
@@ -100,13 +141,32 @@ def _leaders(pile: list[_Finds], wanted: np.ndarray, tie_width: float) -> _Finds
     return _Finds(rows[order], places[order], scores[order])
 
 
-def with_nearest_centre(tracks: pa.RecordBatch, centres: np.ndarray) -> pa.Table:
-    """Add `shard`: the centre at the least Euclidean distance."""
-    nearest = np.argmax(to_matrix(tracks["features"]) @ centres.T - (centres**2).sum(axis=1) / 2, axis=1)
-    return pa.table(tracks).append_column("shard", pa.array(nearest, pa.int32()))
+def unit_rows(vectors: np.ndarray) -> np.ndarray:
+    """The rows at length 1; a zero row stays zero."""
+    lengths = np.linalg.norm(vectors, axis=1, keepdims=True)
+    return vectors / np.where(lengths > 0, lengths, 1)
+
+
+def with_nearest_axis(tracks: pa.RecordBatch, axes: np.ndarray) -> pa.Table:
+    """Add `cluster`, the axis at the least angle, the `cosine` with it, and the vector's `length`."""
+    vectors = to_matrix(tracks["features"])
+    lots = np.array_split(vectors, len(vectors) // _QUERIES_AT_ONCE + 1)
+    nearest = np.concatenate([(own @ axes.T).argmax(axis=1) for own in lots]).astype(np.int32)
+    added = {"cluster": nearest, "cosine": (unit_rows(vectors) * axes[nearest]).sum(axis=1)}
+    return pa.table(dict(zip(tracks.column_names, tracks.columns), **added, length=np.linalg.norm(vectors, axis=1)))
 
 
-def with_promising_centres(queries: pa.RecordBatch, centres: np.ndarray, n: int) -> pa.Table:
-    """Add `shards`: the `n` centres with the highest dot product, best first."""
-    promising = np.argsort(-(to_matrix(queries["features"]) @ centres.T), axis=1, kind="stable")[:, :n]
-    return pa.table(queries).append_column("shards", to_vectors(promising, np.int32))
+def with_hopeful_shards(queries: pa.RecordBatch, cones: Cones, shards: np.ndarray, alignment: float) -> pa.Table:
+    """Add `shards`, given that of each cone in ascending order.
+
+    Without a `floor`, it is the query's most promising shard. With one, it is all that can reach it but the `first`.
+    """
+    vectors, starts = to_matrix(queries["features"]), np.unique(shards, return_index=True)[1]
+    lots = np.array_split(vectors, len(vectors) // _QUERIES_AT_ONCE + 1)
+    bounds = np.vstack([np.maximum.reduceat(cones.bounds(own, alignment), starts, axis=1) for own in lots])
+    if "floor" in queries.column_names:
+        is_hopeful = bounds >= queries["floor"].to_numpy()[:, None]
+        is_hopeful[np.arange(len(bounds)), queries["first"].to_numpy()] = False
+    else:
+        is_hopeful = np.arange(len(starts)) == bounds.argmax(axis=1)[:, None]
+    return pa.table(queries).append_column("shards", to_lists(is_hopeful.nonzero()[1].astype(np.int32), is_hopeful.sum(1)))

@@ -15,6 +15,7 @@ from earworm.operators.ranking import as_rows
 from earworm.operators.requests import answer_from_lists, wanted_lengths
 from earworm.operators.retrieval import top_scoring, without_self
 from earworm.operators.skew import lookup
+from earworm.operators.vector_index import top_scoring_indexed
 from earworm.settings import CollaborativeSettings, TrainingSettings
 from earworm.sources import tables
 from earworm.sources.scratch import materialize
@@ -70,6 +71,11 @@ class CollaborativeModel:
         """Like `lists`, with a row of user, rank, track and score per entry."""
         return as_rows(self.lists(n, users, heard))
 
+    def recommend(self, user: int | str, n: int | None = None) -> DataFrame:
+        """Like `predict`, for the one `user` with this id. A user whom the model lacks gets no rows."""
+        own = self.factors.users.where(F.col(USER) == user)
+        return as_rows(self._lists(own, self.settings.n_recommendations if n is None else n))
+
     def answer(self, requests: DataFrame) -> DataFrame:
         """A list for each request of a fitted user. A user is scored once, for their longest request."""
         users, tracks = self.factors
@@ -80,11 +86,12 @@ class CollaborativeModel:
         return answer_from_lists(wanted, self._lists(queries, longest))
 
     def similar_tracks(self, n: int) -> DataFrame:
-        """Each track's `n` nearest others by the cosine of their vectors."""
+        """Each track's `n` nearest others by the cosine of their vectors, exactly."""
         directions = materialize(self.factors.tracks.withColumn(FEATURES, unit_vector(FEATURES)))
-        nearest = without_self(top_scoring(directions.withColumnRenamed(TRACK, QUERY), directions, n + 1), n)
+        nearest = top_scoring_indexed(directions.withColumnRenamed(TRACK, QUERY), directions, n + 1, seed=self.seed)
         cosine = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), SCORE))
-        return as_rows(nearest).select(QUERY, RANK, TRACK, cosine).toDF(TRACK, RANK, SIMILAR_TRACK, SIMILARITY)
+        entries = as_rows(without_self(nearest, n))
+        return entries.select(QUERY, RANK, TRACK, cosine).toDF(TRACK, RANK, SIMILAR_TRACK, SIMILARITY)
 
     def fold_in(self, matrix: DataFrame, strength: str = LISTENS) -> DataFrame:
         """Vectors for the unfitted users of `matrix` who played a fitted track. The model stays as it is."""

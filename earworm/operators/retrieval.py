@@ -34,7 +34,7 @@ def top_scoring(
     sizes = shard_sizes(queries, as_one_shard)
     block_size = limits.VECTORS_PER_BLOCK.of(queries.sparkSession)
     if any(n_tracks > block_size for _, n_tracks in sizes.values()):
-        return merge_lists(_score_longest_first(queries, tracks, block_size, barred, rounded), n, rounded)
+        return merge_lists(_score_longest_first(queries, tracks, block_size, barred, rounded), rounded)
     barred = None if barred is None else barred.withColumn(SHARD, F.lit(0))
     return score_shards(queries, as_one_shard, sizes, barred, rounded).drop(WANTED)
 

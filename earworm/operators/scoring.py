@@ -1,8 +1,8 @@
 """Multiplying query vectors with track vectors, block by block.
 
-Tracks are filed in *shards*, and a query lists the shards that it visits. Within a shard both sides
-are cut into blocks of bounded size, a task multiplies one block of each, and only the best few per
-query leave the task. Neither table is broadcast or collected, and the scores never exist as rows.
+Tracks are filed in *shards*, and a query lists the shards that it visits. A task holds one block of
+a shard's tracks and streams a block of its visitors past them, and only the best few per query leave
+the task. Neither table is broadcast or collected, and the scores never exist as rows.
 """
 
 import math
@@ -13,22 +13,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earworm import limits
-from earworm.columns import FEATURES, QUERY, RANK, SCORE, SCORES, TRACK, TRACKS, WANTED
+from earworm.columns import FEATURES, QUERY, SCORES, TRACK, TRACKS, WANTED
 from earworm.functions.scores import TIE_WIDTH, comparable
 from earworm.kernels.dot_products import best_tracks
-from earworm.operators.ranking import as_arrays, as_rows, top_per_group
 from earworm.operators.skew import spread
-from earworm.operators.tiles import TILE, block_of, by_tile, map_tile_pairs, type_of
+from earworm.operators.tiles import TILE, block_of, stream_past, type_of
 
 SHARD, SHARDS = "shard", "shards"
 FLOOR = "floor"
+CLUSTER = "cluster"
 
 # For each shard the numbers of its visitors and of its tracks.
 ShardSizes = dict[int, tuple[int, int]]
 
 _MIN_SCORES_PER_TASK = 500_000
-# A query's list takes about as much memory as this many track vectors.
-_QUERY_WEIGHT = 8
+# Some minutes of arithmetic, which is what a lost executor may cost. Tracks are copied once per so many scores.
+_MAX_SCORES_PER_TASK = 200_000_000_000
 # With more tiles than this, rows are first spread out, so that many tasks share the copying.
 _MAX_TILES_PER_SENDER = 16
 
@@ -41,12 +41,18 @@ def shard_sizes(queries: DataFrame, tracks: DataFrame) -> ShardSizes:
 
 
 def score_shards(
-    queries: DataFrame, tracks: DataFrame, sizes: ShardSizes, barred: DataFrame | None = None, rounded: bool = False
+    queries: DataFrame,
+    tracks: DataFrame,
+    sizes: ShardSizes,
+    barred: DataFrame | None = None,
+    rounded: bool = False,
+    alignment: float = 1.0,
 ) -> DataFrame:
     """The `wanted` best `tracks` and their `scores`, per query and block of tracks in its `shards`.
 
     Where `queries` have a `floor`, lower scores are not reported, so most blocks return next to nothing.
     `barred` has rows of query, track and shard to pass over; with it, a shard must be a single block.
+    If `tracks` have a `cluster`, tasks skip the clusters that are out of reach at the given `alignment`.
     """
     layout, track_type = _Layout(queries.sparkSession, sizes), type_of(tracks, TRACK)
     if layout.n_tiles > _MAX_TILES_PER_SENDER:
@@ -58,35 +64,40 @@ def score_shards(
     else:
         gathered = barred.groupBy(QUERY, SHARD).agg(F.collect_list(TRACK).alias("barred"))
         visits = visits.join(gathered.hint("merge"), [QUERY, SHARD], "left")
-    # Both sides may come from one table, and a cogroup confuses columns that they share; hence the new names.
-    offers = tracks.select(F.col(TRACK).alias("key"), F.col(FEATURES).alias("vector"), SHARD)
-    return map_tile_pairs(
-        by_tile(layout.tile_queries(visits, QUERY), layout.n_tiles),
-        by_tile(layout.tile_tracks(offers, "key"), layout.n_tiles),
-        partial(best_tracks, tie_width=TIE_WIDTH if rounded else 0.0),
+    cluster = F.col(CLUSTER) if CLUSTER in tracks.columns else F.lit(0).alias(CLUSTER)
+    return stream_past(
+        layout.tile_tracks(tracks.select(F.col(TRACK).alias("key"), FEATURES, cluster, SHARD), "key"),
+        layout.tile_queries(visits, QUERY),
+        layout.n_tiles,
+        partial(best_tracks, tie_width=TIE_WIDTH if rounded else 0.0, alignment=alignment),
         f"{QUERY} {type_of(queries, QUERY)}, {WANTED} int, {TRACKS} array<{track_type}>, {SCORES} array<double>",
     )
 
 
-def merge_lists(found: DataFrame, n: int, rounded: bool = False) -> DataFrame:
-    """One list per query, of at most `n` tracks, from the lists that it got from several blocks."""
-    order = [(comparable(SCORE) if rounded else F.col(SCORE)).desc(), TRACK]
-    return as_arrays(top_per_group(as_rows(found), [QUERY], order, n).where(F.col(RANK) <= F.col(WANTED)), QUERY)
+def merge_lists(found: DataFrame, rounded: bool = False) -> DataFrame:
+    """One list per query, of its `wanted` length, from the lists that it got from several blocks."""
+
+    def entry(track: Column, score: Column) -> Column:
+        order = 0 - (comparable(score) if rounded else score)
+        return F.struct(order.alias("order"), track.alias(TRACKS), score.alias(SCORES))
+
+    entries = F.sort_array(F.flatten(F.collect_list(F.zip_with(TRACKS, SCORES, entry))))
+    best = found.groupBy(QUERY).agg(F.slice(entries, 1, F.max(WANTED)).alias("best")).where(F.size("best") > 0)
+    return best.select(QUERY, f"best.{TRACKS}", f"best.{SCORES}")
 
 
 class _Layout:
-    """How each shard is cut into blocks: small enough for a task's memory, and enough to occupy all cores."""
+    """How each shard is cut into blocks: tracks to fit a task's memory, and queries to occupy all cores."""
 
     def __init__(self, spark: SparkSession, sizes: ShardSizes):
         block_size = limits.VECTORS_PER_BLOCK.of(spark)
         shards = range(max(sizes, default=0) + 1)
         n_queries, n_tracks = np.array([sizes.get(shard, (0, 0)) for shard in shards], float).T
         work = n_queries * n_tracks
-        work_per_task = max(_MIN_SCORES_PER_TASK, math.ceil(work.sum() / limits.cores(spark)))
+        work_per_task = np.ceil(work.sum() / limits.cores(spark)).clip(_MIN_SCORES_PER_TASK, _MAX_SCORES_PER_TASK)
 
         self.track_blocks = np.ceil(n_tracks / block_size).clip(1)
-        for_memory, for_cores = n_queries * _QUERY_WEIGHT / block_size, work / self.track_blocks / work_per_task
-        self.query_blocks = np.ceil(np.maximum(for_memory, for_cores)).clip(1)
+        self.query_blocks = np.ceil(work / self.track_blocks / work_per_task).clip(1)
         tiles = self.query_blocks * self.track_blocks
         self.first_tiles, self.n_tiles = np.cumsum(tiles) - tiles, int(tiles.sum())
 

@@ -1,7 +1,9 @@
 """Running a numpy kernel on each tile of a large matrix."""
 
 from collections.abc import Callable, Iterator
+from itertools import groupby
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
@@ -11,6 +13,7 @@ from pyspark.sql.types import StructType
 from earworm import limits
 
 TILE = "tile"
+PASSES = "passes"
 
 
 def block_of(key: Column | str, blocks: Column | int) -> Column:
@@ -22,13 +25,47 @@ def type_of(frame: DataFrame, column: str) -> str:
     return frame.schema[column].dataType.simpleString()
 
 
-def by_tile(frame: DataFrame, n_tiles: int) -> GroupedData:
-    """Group by the int column `tile`, dealing the tiles out in turn; hashing so few keys would leave tasks idle.
+def dealt(frame: DataFrame, n_tiles: int) -> DataFrame:
+    """Partition by the int column `tile`, dealing the tiles out in turn; hashing so few keys would leave tasks idle.
 
     Beyond the session's shuffle width a task takes several tiles, one after the other.
     """
     width = max(limits.shuffle_partitions(frame.sparkSession), limits.cores(frame.sparkSession))
-    return frame.repartitionById(min(n_tiles, width), TILE).groupBy(TILE)
+    return frame.repartitionById(min(n_tiles, width), TILE)
+
+
+def by_tile(frame: DataFrame, n_tiles: int) -> GroupedData:
+    return dealt(frame, n_tiles).groupBy(TILE)
+
+
+def stream_past(
+    held: DataFrame,
+    passing: DataFrame,
+    n_tiles: int,
+    kernel: Callable[[pa.Table, Iterator[pa.Table]], Iterator[pa.Table]],
+    schema: str,
+) -> DataFrame:
+    """Apply `kernel` to all `held` rows of each tile and its `passing` rows, of which only a batch is in memory."""
+
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[int, bool], pa.Table]]:
+        for batch in filter(len, batches):
+            sides = 2 * batch[TILE].to_numpy().astype(np.int64) + np.asarray(batch[PASSES])
+            for side, start, size in zip(*np.unique(sides, return_index=True, return_counts=True)):
+                yield divmod(side, 2), pa.table(batch.slice(start, size))
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held_tile = held_rows = None
+        for (tile, passes), own in groupby(pieces(batches), key=lambda piece: piece[0]):
+            tables = (rows for _, rows in own)
+            if not passes:
+                held_tile, held_rows = tile, pa.concat_tables(tables)
+            elif tile == held_tile:
+                for result in kernel(held_rows, tables):
+                    yield from result.to_batches()
+
+    sides = held.withColumn(PASSES, F.lit(False)), passing.withColumn(PASSES, F.lit(True))
+    both = sides[0].unionByName(sides[1], allowMissingColumns=True)
+    return dealt(both, n_tiles).sortWithinPartitions(TILE, PASSES).mapInArrow(apply, schema)
 
 
 def map_tile_pairs(

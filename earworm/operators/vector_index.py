@@ -1,77 +1,78 @@
-"""Approximate vector search through an index of clusters, for catalogues too large to score in full."""
+"""Vector search through an index of directions and lengths, for catalogues too large to score in full.
 
-import logging
+The directions of all n tracks are clustered into the square root of n groups, and the clusters are laid
+end to end in shards of one block each. A *cone* around a cluster bounds the score of all its tracks.
+Each query visits its most promising shard, and then only those shards, and within a shard only those
+clusters, whose cones can still reach its list. How much that skips depends on how clustered the tracks are.
+"""
+
+import math
 from functools import partial
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import Normalizer
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earworm.columns import FEATURES, QUERY, TRACK, WANTED
-from earworm.kernels.dot_products import with_nearest_centre, with_promising_centres
-from earworm.operators.ranking import as_rows
-from earworm.operators.retrieval import top_scoring
-from earworm.operators.scoring import SHARD, SHARDS, merge_lists, score_shards, shard_sizes
+from earworm import limits
+from earworm.columns import FEATURES, QUERY, SCORES, TRACK, WANTED
+from earworm.kernels.dot_products import Cones, unit_rows, with_hopeful_shards, with_nearest_axis
+from earworm.operators.ranking import number_rows
+from earworm.operators.scoring import CLUSTER, FLOOR, SHARD, SHARDS, merge_lists, score_shards, shard_sizes
 from earworm.operators.tiles import map_batches
-from earworm.sources.scratch import materialize
-
-log = logging.getLogger(__name__)
-
-_MIN_CLUSTERS, _MAX_CLUSTERS = 16, 4096
-_TRAINING_TRACKS_PER_CLUSTER = 64
-_CALIBRATION_QUERIES = 500
-# Beyond this share of the clusters, sending queries to each costs more than scoring everything.
-_MAX_PROBED_SHARE = 1 / 3
-
-
-def top_scoring_approx(
-    queries: DataFrame, tracks: DataFrame, n: int, recall: float = 0.95, seed: int = 0, cluster_size: int = 2048
-) -> DataFrame:
-    """At least about `recall` of what `top_scoring` finds, with true scores.
-
-    The tracks are clustered, and a query visits only the clusters whose centres it scores highest.
-    How many that takes is measured on a sample of queries against exact results. Where the index
-    cannot pay, because the tracks are few or their vectors lack structure, the search is exact.
-    """
-    n_tracks = tracks.count()
-    n_clusters = min(n_tracks // cluster_size, _MAX_CLUSTERS)
-    if n_clusters < _MIN_CLUSTERS or not (n_queries := queries.count()):
-        return top_scoring(queries, tracks, n)
-
-    centres = _cluster_centres(tracks, n_tracks, n_clusters, seed)
-    file_tracks = partial(with_nearest_centre, centres=centres)
-    filed = materialize(map_batches(tracks, file_tracks, f"{tracks.schema.toDDL()}, {SHARD} int"))
-
-    trial = materialize(queries.sample(min(1.0, _CALIBRATION_QUERIES / n_queries), seed))
-    exact = as_rows(top_scoring(trial, tracks, n)).join(filed, TRACK)
-    probes = _probes_needed(_routed(trial, centres, len(centres)), exact, recall)
-    log.info("A recall of %.2f takes %d of %d clusters", recall, probes, len(centres))
-    if probes > _MAX_PROBED_SHARE * len(centres):
-        return top_scoring(queries, tracks, n)
-    visitors = materialize(_routed(queries, centres, probes)).withColumn(WANTED, F.lit(n))
-    return merge_lists(score_shards(visitors, filed, shard_sizes(visitors, filed)), n)
-
-
-def _cluster_centres(tracks: DataFrame, n_tracks: int, n_clusters: int, seed: int) -> np.ndarray:
-    """The centres of the non-empty k-means clusters of a sample."""
-    sample = tracks.sample(min(1.0, n_clusters * _TRAINING_TRACKS_PER_CLUSTER / n_tracks), seed)
-    vectors = materialize(sample.select(array_to_vector(F.col(FEATURES)).alias(FEATURES)))
-    clustering = KMeans(k=n_clusters, featuresCol=FEATURES, maxIter=5, seed=seed).fit(vectors)
-    return np.array(clustering.clusterCenters())[np.nonzero(clustering.summary.clusterSizes)]
-
-
-def _routed(queries: DataFrame, centres: np.ndarray, probes: int) -> DataFrame:
-    route = partial(with_promising_centres, centres=centres, n=probes)
-    return map_batches(queries, route, f"{queries.schema.toDDL()}, {SHARDS} array<int>")
-
-
-def _probes_needed(routed: DataFrame, exact: DataFrame, recall: float) -> int:
-    """How far down their `shards` the `routed` queries must go to meet `recall` of their `exact` results.
-
-    It is two at least, because one cluster may hold nothing but the query's own vector.
-    """
-    found = exact.groupBy(QUERY).agg(F.collect_list(SHARD).alias("found"))
-    depths = F.explode(F.transform("found", lambda shard: F.array_position(SHARDS, shard))).alias("depth")
-    return max(2, routed.join(found, QUERY).select(depths).agg(F.percentile_approx("depth", recall)).first()[0])
+from earworm.sources.scratch import materialize, release
+
+# See `Cones.bounds`. In 64 dimensions, unrelated directions exceed this cosine once in ten billion.
+LIKELY_ALIGNMENT = 0.7
+
+_CLUSTERING_PASSES = 3
+
+
+def top_scoring_indexed(queries: DataFrame, tracks: DataFrame, n: int, alignment: float = 1.0, seed: int = 0) -> DataFrame:
+    """What `top_scoring` finds, with true scores: exactly at an `alignment` of 1, and nearly all of it at a likely one."""
+    axes = _cluster_axes(tracks, seed)
+    schema = f"{tracks.schema.toDDL()}, {CLUSTER} int, cosine double, length double"
+    clustered = materialize(map_batches(tracks, partial(with_nearest_axis, axes=axes), schema))
+    ordered = number_rows(clustered, [CLUSTER, F.desc("length"), TRACK], "place")
+    release(clustered)
+    block_size = limits.VECTORS_PER_BLOCK.of(tracks.sparkSession)
+    filed = ordered.withColumn(SHARD, F.floor(F.col("place") / block_size).cast("int"))
+    extents = sorted(filed.groupBy(SHARD, CLUSTER).agg(F.min("cosine"), F.max("length")).collect())
+    shards, clusters, cosines, longest = map(np.array, zip(*extents or [(0, 0, 0.0, 0.0)]))
+
+    def routed(visitors: DataFrame, assumed: float) -> DataFrame:
+        cones = Cones(axes[clusters], cosines, longest)
+        route = partial(with_hopeful_shards, cones=cones, shards=shards, alignment=assumed)
+        return materialize(map_batches(visitors, route, f"{visitors.schema.toDDL()}, {SHARDS} array<int>"))
+
+    def score(visitors: DataFrame) -> DataFrame:
+        return score_shards(visitors.withColumn(WANTED, F.lit(n)), filed, shard_sizes(visitors, filed), alignment=alignment)
+
+    if not shards.any():
+        return score(queries.withColumn(SHARDS, F.array(F.lit(0)))).drop(WANTED)
+    # The widest cone has the highest bound but seldom the best tracks, so the first choice goes by the axes alone.
+    visitors = routed(queries.select(QUERY, FEATURES), 0.0)
+    first = materialize(score(visitors))
+    floor = F.coalesce(F.get(SCORES, n - 1), F.lit(-math.inf)).alias(FLOOR)
+    returning = visitors.join(first, QUERY).select(QUERY, FEATURES, floor, F.col(SHARDS)[0].alias("first"))
+    return merge_lists(first.unionByName(score(routed(returning, alignment))))
+
+
+def _cluster_axes(tracks: DataFrame, seed: int) -> np.ndarray:
+    """The unit centres of k-means clusters of the directions of all tracks."""
+    if not (n_tracks := tracks.count()):
+        return np.empty((0, 0))
+    vectors = tracks.select(array_to_vector(F.col(FEATURES)).alias("vector"))
+    directions = Normalizer(inputCol="vector", outputCol=FEATURES).transform(vectors)
+    clustering = KMeans(k=math.isqrt(n_tracks) + 1, featuresCol=FEATURES, maxIter=_CLUSTERING_PASSES, seed=seed)
+    return _alike_together(unit_rows(np.array(clustering.fit(directions).clusterCenters())))
+
+
+def _alike_together(axes: np.ndarray) -> np.ndarray:
+    """The axes, halved again and again along their main direction, so that a shard holds related clusters."""
+    if len(axes) <= 2:
+        return axes
+    main = np.linalg.svd(axes - axes.mean(axis=0), full_matrices=False)[2][0]
+    return np.vstack([_alike_together(half) for half in np.array_split(axes[np.argsort(axes @ main)], 2)])

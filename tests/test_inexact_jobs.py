@@ -52,7 +52,7 @@ def test_quantiles_lie_at_their_ranks(result, folder):
 
 
 @job("factor_top_n_approx")
-def test_a_small_catalogue_is_searched_exactly_and_without_the_user_itself(result, folder):
+def test_the_index_loses_none_of_the_best_of_these_vectors_and_omits_the_user_itself(result, folder):
     vectors = {name: np.array(vector or [], float) for name, vector, *_ in sql_rows("FROM embeddings", folder)}
     usable = {name: vector for name, vector in vectors.items() if len(vector) == 64 and np.isfinite(vector).all()}
     scores = {name: {other: own @ usable[other] for other in usable if other != name} for name, own in usable.items()}

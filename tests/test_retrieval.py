@@ -14,7 +14,7 @@ from earworm.operators import scoring
 from earworm.operators.colisten import colisten_neighbours
 from earworm.operators.ranking import as_rows
 from earworm.operators.retrieval import top_scoring
-from earworm.operators.vector_index import top_scoring_approx
+from earworm.operators.vector_index import LIKELY_ALIGNMENT, top_scoring_indexed
 from tests.support import arrow_table, assert_best_lists, assert_same_rows, frame, rows_of
 
 # Small whole numbers make many ties, zero vectors and copies.
@@ -42,13 +42,15 @@ def scored_pairs():
     tracks=st.dictionaries(st.integers(0, 30), VECTORS, min_size=1),
     floor=st.sampled_from([-np.inf, -np.inf, 0.0, 3.0]),
     tie_width=st.sampled_from([0.0, 1e-9]),
+    n_clusters=st.integers(1, 9),
 )
-def test_kernel_finds_the_best_unbarred_tracks_with_ties_to_the_smaller_key(queries, tracks, floor, tie_width):
+def test_kernel_finds_the_best_unbarred_tracks_with_ties_to_the_smaller_key(queries, tracks, floor, tie_width, n_clusters):
+    held = [(key, vector, key % n_clusters) for key, vector in tracks.items()]
     rows = [(number, *query, floor) for number, query in enumerate(queries)]
     with patch.multiple(dot_products, _QUERIES_AT_ONCE=3, _TRACKS_AT_ONCE=4):
-        found = dot_products.best_tracks(
-            arrow_table(rows, "query int, features array<float>, wanted int, barred array<int>, floor double"),
-            arrow_table(tracks.items(), "key int, vector array<float>"),
+        (found,) = dot_products.best_tracks(
+            arrow_table(held, "key int, features array<float>, cluster int"),
+            [arrow_table(rows, "query int, features array<float>, wanted int, barred array<int>, floor double")],
             tie_width,
         )
     for (vector, wanted, barred), (_, _, keys, scores) in zip(queries, rows_of(found), strict=True):
@@ -72,18 +74,36 @@ def test_a_long_tail_of_short_vectors_is_skipped_without_loss(cramped, scored_pa
     assert sum(scored_pairs()) < 0.2 * products.size
 
 
-@pytest.mark.parametrize("noise, most_work", [(0.4, 0.35), (100.0, 1.0)], ids=["clustered", "without structure"])
-def test_approximate_search_keeps_its_recall(spark, scored_pairs, noise, most_work):
+@pytest.mark.parametrize(
+    "n_tracks, noise, most_work", [(40_000, 0.4, 0.3), (3000, 100.0, 1.0)], ids=["clustered", "without structure"]
+)
+def test_approximate_search_keeps_its_recall_on_unequal_lengths(spark, scored_pairs, n_tracks, noise, most_work):
     rng = np.random.default_rng(4)
-    genres = rng.normal(size=(30, 32))
-    queries, tracks = (genres[rng.integers(30, size=n)] + noise * rng.normal(size=(n, 32)) for n in (1500, 3000))
-    products = queries @ tracks.T
+    genres = rng.normal(size=(60, 32))
+    queries, tracks = (genres[rng.integers(60, size=n)] + noise * rng.normal(size=(n, 32)) for n in (600, n_tracks))
+    tracks *= rng.lognormal(0, 0.5, (n_tracks, 1))
+    products, session = queries @ tracks.T, spark.newSession()
+    session.conf.set(limits.VECTORS_PER_BLOCK.name, 500)
 
-    lists = rows_of(top_scoring_approx(*tables_of(spark, queries, tracks), 10, cluster_size=60))
+    lists = rows_of(top_scoring_indexed(*tables_of(session, queries, tracks), 10, LIKELY_ALIGNMENT))
     assert [query for query, *_ in lists] == list(range(len(queries)))
     np.testing.assert_allclose([scores for *_, scores in lists], [products[query, own] for query, own, _ in lists])
-    assert np.mean([np.isin(np.argsort(-products[query])[:10], own) for query, own, _ in lists]) >= 0.93
-    assert scored_pairs()[-1] <= most_work * products.size
+    assert np.mean([np.isin(np.argsort(-products[query])[:10], own) for query, own, _ in lists]) >= 0.99
+    assert sum(scored_pairs()) <= most_work * products.size
+
+
+def test_blocks_of_clustered_unit_vectors_are_skipped_without_loss(cramped, scored_pairs):
+    rng = np.random.default_rng(6)
+    vectors = dot_products.unit_rows(rng.normal(size=(12, 16))[rng.integers(12, size=1200)] + rng.normal(0, 0.2, (1200, 16)))
+    found = top_scoring_indexed(*tables_of(cramped, vectors, vectors), 10)
+    scores = {query: dict(enumerate(own)) for query, own in enumerate(vectors @ vectors.T)}
+    assert_best_lists(as_rows(found), scores, 10, tolerance=1e-12)
+    assert sum(scored_pairs()) < 0.4 * len(vectors) ** 2
+
+
+def test_tracks_are_copied_for_the_cores_and_not_for_the_memory_of_queries(spark):
+    layout = scoring._Layout(spark, {0: (10_000_000, 10_000_000)})
+    assert layout.query_blocks[0] <= max(10, limits.cores(spark))
 
 
 @pytest.mark.parametrize("entries_per_tile, min_shared", [(1_000_000, 2), (150, 2), (400, 1), (400, 3)])

@@ -15,3 +15,7 @@ class NotTrainedError(ValueError):
 
 class UnfinishedOutputError(RuntimeError):
     """A saved output is absent, or the job that wrote it never finished."""
+
+
+class ChangedInputError(RuntimeError):
+    """Rows that a stream has already counted are gone from its input."""

@@ -70,21 +70,15 @@ class SavedMatrix:
     """The interaction matrix, to which named batches of counts are added at most once each."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = KeyedTable(spark, path, [USER, TRACK])
+        self.table = KeyedTable(spark, path, [USER, TRACK], totals={LISTENS: F.sum})
 
     def merge(self, counts: DataFrame, batch: str) -> None:
-        """Raise the known pairs of the matrix `counts` and insert its new ones. No other pair is rewritten."""
-        rows = counts.withColumns({"added": F.col(LISTENS), "batch": F.lit(batch)})
-        if self.table.exists():
-            saved = self.table.read().select(USER, TRACK, F.col(LISTENS).alias("saved"))
-            total = F.col("added") + F.coalesce("saved", F.lit(0))
-            rows = rows.join(saved, [USER, TRACK], "left").withColumn(LISTENS, total).drop("saved")
-        self.table.upsert(rows, batch)
-
-    def read(self, last_batch: str) -> DataFrame:
-        """The matrix, with what the most recent batch, called `last_batch`, `added` to each pair."""
-        added = F.when(F.col("batch") == last_batch, F.col("added")).otherwise(0)
-        return self.table.read().select(USER, TRACK, LISTENS, added.alias("added"))
+        """Raise the known pairs of the matrix `counts` and insert its new ones. No other pair is read or rewritten."""
+        self.table.upsert(counts, batch)
+
+    def read(self, counts: DataFrame) -> DataFrame:
+        """The matrix, with what the batch `counts` `added` to each pair, however long ago it was merged."""
+        return self.table.read().join(counts.withColumnRenamed(LISTENS, "added"), [USER, TRACK], "left").fillna(0, "added")
 
 
 def rekey_corrections(listens: DataFrame, catalogue: DataFrame, updates: DataFrame) -> DataFrame:

@@ -58,7 +58,8 @@ class HotKeys:
         The partition number parts identical rows. Unlike a random number it is the same when a lost
         task runs again, so a retry neither drops nor doubles rows.
         """
-        salt = F.pmod(F.xxhash64(F.spark_partition_id(), *frame.columns), F.col(SLICES)).cast("int")
+        hashable = [name for name, kind in frame.dtypes if "map<" not in kind]
+        salt = F.pmod(F.xxhash64(F.spark_partition_id(), *hashable), F.col(SLICES)).cast("int")
         return self.mark(frame).select(*frame.columns, F.when(F.col(SLICES) > 1, salt).otherwise(0).alias(SALT))
 
     def replicate(self, frame: DataFrame) -> DataFrame:
@@ -72,11 +73,10 @@ def find_hot_keys(frame: DataFrame, keys: Sequence[str]) -> HotKeys:
 
     The sample only steers how work is spread; no result depends on it. A key that is not among the
     heaviest few holds less than one partition's fair share of the rows, and so needs no slicing.
+    Even small files are sampled, since any number of copies of a row compress to nothing.
     """
     spark = frame.sparkSession
     threshold = limits.HOT_KEY_ROWS.of(spark)
-    if is_small(frame):
-        return HotKeys(keys, {}, threshold)
     partitions = limits.shuffle_partitions(spark)
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / threshold)
     heaviest = (
@@ -105,7 +105,7 @@ def lookup(
 
     `how` is inner, left, left_semi or left_anti. A small dimension is broadcast. Otherwise both sides
     are shuffled, with hot keys cut into slices. They are looked for in `profile` if given: a table with
-    at least one of the keys and the same skew, for facts that are a stream or costly to compute twice.
+    at least one of the keys and the same skew, for facts that are costly to compute twice.
 
     A `bulky` dimension is far larger in memory than its files suggest, and is never held there.
     """
@@ -116,9 +116,8 @@ def lookup(
         if bulky:
             return side.hint("merge")
         # Where a partition of the dimension fits in memory, hashing it saves sorting all the facts.
-        # A stream is left to Spark, which can tell batch by batch whether the facts are the small side.
         fits = is_small(dimension, limits.shuffle_partitions(facts.sparkSession))
-        return side.hint("shuffle_hash") if fits and not facts.isStreaming else side
+        return side.hint("shuffle_hash") if fits else side
 
     if not bulky and is_small(dimension):
         joined = facts.join(F.broadcast(dimension), keys, how)

@@ -60,9 +60,9 @@ def interaction_matrix_merge(spark: SparkSession, source: Source) -> DataFrame:
     run = Run(spark, source)
     saved = SavedMatrix(spark, run.output("merged_matrix"))
     saved.merge(run.matrix, "initial")
-    batch = batch_name(run.test)
-    saved.merge(matrix.interaction_matrix(run.test, run.catalogue), batch)
-    return saved.read(batch)
+    counts = materialize(matrix.interaction_matrix(run.test, run.catalogue))
+    saved.merge(counts, batch_name(run.test))
+    return saved.read(counts)
 
 
 def interaction_matrix_rekey(spark: SparkSession, source: Source) -> DataFrame:

@@ -3,6 +3,7 @@
 import hashlib
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def hadoop_path(spark: SparkSession, path: str):
@@ -21,11 +22,6 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.getFileStatus(location).isFile()
 
 
-def count_files(spark: SparkSession, folder: str) -> int:
-    system, location = hadoop_path(spark, folder)
-    return system.getContentSummary(location).getFileCount()
-
-
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, sorted."""
     system, location = hadoop_path(spark, pattern)
@@ -43,10 +39,7 @@ def digest(*parts: object) -> str:
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:
-    """A name for the present state of a file or folder: it changes with its size or modification time."""
-    system, location = hadoop_path(spark, path)
-    states = [
-        (system.getContentSummary(status.getPath()).getLength(), status.getModificationTime())
-        for status in system.globStatus(location) or []
-    ]
-    return digest(path, states)
+    """A name for the present state of a file or folder: it changes with the path, size or time of any data file."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    checksum = F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38, 0)"))
+    return digest(path, *listing.agg(F.count("*"), checksum).first())

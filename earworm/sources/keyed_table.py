@@ -1,10 +1,10 @@
 """A Parquet table that takes upserts atomically and at most once."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earworm.errors import UnfinishedOutputError
@@ -14,6 +14,9 @@ from earworm.sources.tables import SUCCESS_MARKER, writer
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
 _VERSION = "_version"
 
+# For each column of running totals, the aggregate that combines its values.
+Totals = Mapping[str, Callable[[str], Column]]
+
 
 class _Commit(NamedTuple):
     path: str
@@ -34,14 +37,28 @@ class KeyedTable:
     is there. A stop midway therefore leaves the earlier table readable, and the label tells whether
     a batch is already in. An upsert costs as much as its own rows, except that after `max_changes`
     of them the next one writes a snapshot, which keeps reads short. There must be only one writer.
-    Nothing is ever deleted; `superseded` names the folders that a retention job may clear.
+    With `totals`, an upsert adds to the saved rows instead of replacing them.
+
+    With `retained`, the versions that this object wrote are removed, labels and all, once so many later
+    ones are superseded too. Others are never deleted; `superseded` names them for a retention job.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], max_changes: int = 16):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        max_changes: int = 16,
+        totals: Totals | None = None,
+        retained: int | None = None,
+    ):
         self.spark = spark
         self.path = path
         self.keys = list(keys)
         self.max_changes = max_changes
+        self.totals = totals or {}
+        self.retained = retained
+        self._own_folders: dict[int, str] = {}
 
     def exists(self) -> bool:
         return bool(self._commits())
@@ -60,7 +77,16 @@ class KeyedTable:
             return snapshot.drop(_VERSION)
         changes = self.spark.read.schema(snapshot.schema).parquet(*(commit.path for commit in live[1:]))
         untouched = snapshot.join(changes, self.keys, "left_anti")
-        return (changes if len(live) == 2 else self._newest(changes)).unionByName(untouched).drop(_VERSION)
+        if self.totals:
+            changes = changes.unionByName(snapshot.join(changes, self.keys, "left_semi"))
+        if self.totals or len(live) > 2:
+            changes = self._merged(changes)
+        return changes.unionByName(untouched).drop(_VERSION)
+
+    def written(self, label: str) -> DataFrame:
+        """The rows that the write with this label stored: those of the upsert, or a whole snapshot."""
+        (path,) = (commit.path for commit in self._commits() if commit.label == quote(label, safe=""))
+        return self.spark.read.parquet(path).drop(_VERSION)
 
     def rows_of(self, wanted: DataFrame) -> DataFrame:
         """The rows that agree with a row of `wanted`, whose columns are some or all of the keys.
@@ -68,7 +94,7 @@ class KeyedTable:
         They are picked before versions are compared, so a small batch scans the table but does not shuffle it.
         """
         versions = self.spark.read.parquet(*(commit.path for commit in self._live_commits()))
-        return self._newest(versions.join(wanted, wanted.columns, "left_semi")).drop(_VERSION)
+        return self._merged(versions.join(wanted, wanted.columns, "left_semi")).drop(_VERSION)
 
     def replace(self, rows: DataFrame, label: str) -> None:
         """Make `rows` the whole table, unless `label` is already in."""
@@ -84,7 +110,7 @@ class KeyedTable:
             self._write(rows, _SNAPSHOT, label)
         elif len(live) > self.max_changes:
             both = rows.withColumn(_VERSION, F.lit(1)).unionByName(self.read().withColumn(_VERSION, F.lit(0)))
-            self._write(self._newest(both), _SNAPSHOT, label)
+            self._write(self._merged(both), _SNAPSHOT, label)
         else:
             self._write(rows, _CHANGES, label)
 
@@ -93,8 +119,11 @@ class KeyedTable:
         live = self._live_commits()
         return [commit.path for commit in self._commits() if commit not in live]
 
-    def _newest(self, versions: DataFrame) -> DataFrame:
-        values = [F.max_by(name, _VERSION).alias(name) for name in versions.columns if name not in self.keys]
+    def _merged(self, versions: DataFrame) -> DataFrame:
+        def newest(name: str) -> Column:
+            return F.max_by(name, _VERSION)
+
+        values = [self.totals.get(name, newest)(name).alias(name) for name in versions.columns if name not in self.keys]
         return versions.groupBy(*self.keys).agg(*values).select(*versions.columns)
 
     def _write(self, rows: DataFrame, kind: str, label: str) -> None:
@@ -102,6 +131,12 @@ class KeyedTable:
         version = _Commit.at(attempts[-1]).version + 1 if attempts else 0
         folder = f"{self.path}/{version:010d}-{kind}-{quote(label, safe='')}"
         writer(rows.withColumn(_VERSION, F.lit(version))).parquet(folder)
+        self._own_folders[version] = folder
+        if self.retained is not None and kind == _SNAPSHOT:
+            for path in self.superseded()[::-1][self.retained :]:
+                if own := self._own_folders.pop(_Commit.at(path).version, None):
+                    system, location = files.hadoop_path(self.spark, own)
+                    system.delete(location, True)
 
     def _commits(self) -> list[_Commit]:
         markers = files.matching(self.spark, f"{self.path}/[0-9]*-*-*/{SUCCESS_MARKER}")

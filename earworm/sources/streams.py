@@ -4,31 +4,40 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
+from earworm.errors import ChangedInputError
 from earworm.settings import StreamingSettings
 from earworm.sources import files, tables
 
+# By default Spark passes over a file whose time is a week before that of the newest one seen.
+_ANY_AGE = "36500d"
+
 
 def stream_table(spark: SparkSession, path: str, schema: str, settings: StreamingSettings, folder: str) -> DataFrame:
     """Stream the files that are in the folder `path` and those that arrive later, a few at a time.
 
     Spark streams whole files only, so a table that is one file is first cut into several, in its own
     order, inside the stream's `folder`. They are kept, because a stopped stream resumes by file name.
+    If the file has grown by the next start, its new rows follow. If it has lost rows, the stream refuses to go on.
     """
     if files.is_file(spark, path):
-        rows, path = spark.read.schema(schema).parquet(path), f"{folder}/input"
-        if not tables.is_saved(spark, path):
-            per_piece = max(1, math.ceil(rows.count() / settings.batches))
-            tables.writer(rows).option("maxRecordsPerFile", per_piece).mode("overwrite").parquet(path)
-    per_batch = _files_per_batch(files.count_files(spark, path), settings)
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", per_batch).parquet(path)
-
-
-def typical_batch(spark: SparkSession, path: str, schema: str, settings: StreamingSettings) -> DataFrame:
-    """As many of the table's last files as make a batch: enough to see which keys will be hot."""
-    reader = spark.read.schema(schema)
-    paths = sorted(reader.parquet(path).inputFiles())
-    return reader.parquet(*paths[-_files_per_batch(len(paths), settings) :])
-
-
-def _files_per_batch(n_files: int, settings: StreamingSettings) -> int:
-    return min(settings.max_files_per_batch, max(1, n_files // settings.batches))
+        source, path = path, f"{folder}/input"
+        _copy_new_rows(spark, source, path, schema, settings.batches)
+    n_files = len(spark.read.schema(schema).parquet(path).inputFiles())
+    per_batch = min(settings.max_files_per_batch, max(1, n_files // settings.batches))
+    return spark.readStream.schema(schema).options(maxFilesPerTrigger=per_batch, maxFileAge=_ANY_AGE).parquet(path)
+
+
+def _copy_new_rows(spark: SparkSession, source: str, pieces: str, schema: str, n_pieces: int) -> None:
+    """Add to the folder `pieces` the rows of `source` that it lacks. A stamp names the last state that was copied."""
+    stamp = f"{pieces}/_STAMP-{files.fingerprint(spark, source)}"
+    if files.exists(spark, stamp):
+        return
+    rows = spark.read.schema(schema).parquet(source)
+    if files.exists(spark, pieces):
+        copied = spark.read.schema(schema).parquet(pieces)
+        if not copied.exceptAll(rows).isEmpty():
+            raise ChangedInputError(f"{source} no longer holds rows that were streamed; use a new output folder")
+        rows = rows.exceptAll(copied)
+    per_piece = max(1, math.ceil(rows.count() / n_pieces))
+    tables.writer(rows).option("maxRecordsPerFile", per_piece).mode("append").parquet(pieces)
+    files.touch(spark, stamp)

@@ -1,54 +1,56 @@
-"""Live charts and the live interaction matrix, from running counts in Spark's state store.
+"""Live charts and the live interaction matrix.
 
-There is no watermark: a listen counts however late it arrives.
+A batch is counted on its own, by the operators that count a whole table, so whichever key is hot in it
+is reduced or split. Its counts are then appended to a table of running totals. There is no watermark:
+a listen counts however late it arrives.
 """
 
-from collections.abc import Callable
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from earworm.columns import LISTENS, PLAYED_AT, PLAYED_ON, RANK, TRACK, USER
-from earworm.operators.popularity import most_listened_first, plain_chart
+from earworm.operators.catalogue import attach_tracks
+from earworm.operators.popularity import most_listened_first, plain_chart, play_counts
 from earworm.operators.ranking import top_per_group
 from earworm.streaming.live_table import LiveKeyedTable
 
-# Gives each listen of a stream its track, and drops those that have none.
-TrackLookup = Callable[[DataFrame], DataFrame]
-
 
 class LiveMatrix(LiveKeyedTable):
-    """The listens and the last listen of every user and track. A batch writes only the pairs it changes."""
+    """The listens and the last listen of every user and track. A batch reads none of it, and writes only its own pairs."""
 
     keys = (USER, TRACK)
+    totals = {LISTENS: F.sum, "last_listen": F.max}
 
-    def __init__(self, spark: SparkSession, folder: str, with_tracks: TrackLookup):
+    def __init__(self, spark: SparkSession, folder: str, catalogue: DataFrame):
         super().__init__(spark, folder)
-        self.with_tracks = with_tracks
+        self.catalogue = catalogue
 
-    def changes(self, stream: DataFrame) -> DataFrame:
-        return (
-            self.with_tracks(stream.where(F.col(USER).isNotNull()))
-            .groupBy(USER, TRACK)
-            .agg(F.count("*").alias(LISTENS), F.max(PLAYED_AT).alias("last_listen"))
-        )
+    def apply(self, batch: DataFrame, label: str) -> None:
+        pairs = attach_tracks(batch.where(F.col(USER).isNotNull()), self.catalogue).groupBy(USER, TRACK)
+        self.table.upsert(pairs.agg(F.count("*").alias(LISTENS), F.max(PLAYED_AT).alias("last_listen")), label)
 
 
 class _Charts(LiveKeyedTable):
     """Counts only grow, so a new chart comes from the old one and the tracks whose counts changed."""
 
-    def __init__(self, spark: SparkSession, folder: str, with_tracks: TrackLookup, length: int):
+    by: Sequence[str] = ()
+
+    def __init__(self, spark: SparkSession, folder: str, catalogue: DataFrame, length: int):
         super().__init__(spark, folder)
-        self.with_tracks = with_tracks
+        self.counts = self.side_table("counts", [*self.by, TRACK], {LISTENS: F.sum})
+        self.catalogue = catalogue
         self.length = length
 
-    def _contenders(self, batch: DataFrame, *by: str) -> DataFrame:
-        """The present `listens` of the changed and the charted tracks, and whether each has `changed`."""
-        rows = batch.withColumn("changed", F.lit(True))
+    def _contenders(self, batch: DataFrame, label: str) -> DataFrame:
+        """The present `listens` of the batch's and the charted tracks, and whether each has `changed`."""
+        self.counts.upsert(play_counts(batch, self.catalogue, *self.by), label)
+        rows = self.counts.rows_of(self.counts.written(label).select(*self.by, TRACK)).withColumn("changed", F.lit(True))
         if not self.table.exists():
             return rows
         both = rows.unionByName(self.table.read().drop(RANK).withColumn("changed", F.lit(False)))
-        return both.groupBy(*by, TRACK).agg(F.max(LISTENS).alias(LISTENS), F.max("changed").alias("changed"))
+        return both.groupBy(*self.by, TRACK).agg(F.max(LISTENS).alias(LISTENS), F.max("changed").alias("changed"))
 
 
 class LiveChart(_Charts):
@@ -56,26 +58,20 @@ class LiveChart(_Charts):
 
     keys = (RANK,)
 
-    def changes(self, stream: DataFrame) -> DataFrame:
-        return self.with_tracks(stream).groupBy(TRACK).agg(F.count("*").alias(LISTENS))
-
     def apply(self, batch: DataFrame, label: str) -> None:
-        self.table.replace(plain_chart(self._contenders(batch).drop("changed"), self.length), label)
+        self.table.replace(plain_chart(self._contenders(batch, label).drop("changed"), self.length), label)
 
 
 class LiveDailyCharts(_Charts):
     """A chart per day of listening. A batch replaces the charts of the days that it touches."""
 
     keys = (PLAYED_ON, RANK)
+    by = (PLAYED_ON,)
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        return (
-            self.with_tracks(stream.where(F.col(PLAYED_AT).isNotNull()))
-            .groupBy(F.col(PLAYED_AT).cast("date").alias(PLAYED_ON), TRACK)
-            .agg(F.count("*").alias(LISTENS))
-        )
+        return stream.where(F.col(PLAYED_AT).isNotNull()).withColumn(PLAYED_ON, F.col(PLAYED_AT).cast("date"))
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        charts = top_per_group(self._contenders(batch, PLAYED_ON), [PLAYED_ON], most_listened_first(), self.length)
+        charts = top_per_group(self._contenders(batch, label), [PLAYED_ON], most_listened_first(), self.length)
         touched = charts.withColumn("touched", F.max("changed").over(Window.partitionBy(PLAYED_ON))).where("touched")
         self.table.upsert(touched.select(PLAYED_ON, RANK, TRACK, LISTENS), label)

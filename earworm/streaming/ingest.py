@@ -1,11 +1,12 @@
 """Ingesting listens into a plain Parquet table laid out by day."""
 
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earworm.columns import PLAYED_AT, PLAYED_ON, RECORDING, TRACK, USER
 from earworm.operators.catalogue import attach_tracks
-from earworm.operators.skew import is_small
 from earworm.operators.validation import REASON, rejection_reason
 from earworm.sources import files, tables
 from earworm.sources.scratch import cached
@@ -13,6 +14,8 @@ from earworm.streaming.live_table import LiveTable
 
 _CLEAN_SCHEMA = f"{tables.LISTEN_SCHEMA}, {TRACK} string, {PLAYED_ON} date"
 _IDENTITY = [USER, RECORDING, PLAYED_AT]
+# So many late listens at most are broadcast; about 100 bytes each.
+_MAX_LATE_LISTENS = 500_000
 
 
 def _day() -> Column:
@@ -44,18 +47,33 @@ class LiveListens(LiveTable):
     def read(self) -> DataFrame:
         return self.spark.read.schema(_CLEAN_SCHEMA).parquet(self.path)
 
+    def create(self, no_rows: DataFrame) -> None:
+        if not files.exists(self.spark, self.path):
+            self.spark.createDataFrame([], _CLEAN_SCHEMA).write.parquet(self.path, partitionBy=PLAYED_ON)
+
     def quarantined(self) -> DataFrame:
         return self.spark.read.parquet(f"{self.folder}/quarantine")
 
     def _unsaved(self, batch: DataFrame) -> DataFrame:
-        """The distinct rows of `batch` that the table lacks. Only the folders of its own days are listed."""
+        """The distinct rows of `batch` that the table lacks. Only the folders of its own days are listed.
+
+        The days with the fewest rows in the batch are those of late listens. These are broadcast, however
+        large the rest of the batch is, so that their saved days are scanned but not shuffled.
+        """
         distinct = batch.groupBy(*_IDENTITY).agg(F.count("*").alias("copies"))
-        days = batch.agg(F.collect_set(_day()).cast("array<string>")).first()[0]
-        folders = [folder for day in days if files.exists(self.spark, folder := f"{self.path}/{PLAYED_ON}={day}")]
-        if not folders:
-            return distinct
-        saved = self.spark.read.schema(tables.LISTEN_SCHEMA).parquet(*folders)
-        if is_small(batch):
-            # A few late listens then cost a scan of their days, but no shuffle of them.
-            saved = saved.join(F.broadcast(batch), _IDENTITY, "left_semi")
-        return distinct.join(saved, _IDENTITY, "left_anti")
+        sizes = sorted((n, day) for day, n in batch.groupBy(_day().cast("string")).count().dropna().collect())
+        sizes = [(n, day) for n, day in sizes if files.exists(self.spark, self._folder_of(day))]
+        n_late = sum(total <= _MAX_LATE_LISTENS for total in accumulate(n for n, _ in sizes))
+        days = [day for _, day in sizes]
+        if late_days := days[:n_late]:
+            late = batch.where(_day().cast("string").isin(late_days))
+            distinct = distinct.join(self._saved(late_days).join(F.broadcast(late), _IDENTITY, "semi"), _IDENTITY, "anti")
+        if busy_days := days[n_late:]:
+            distinct = distinct.join(self._saved(busy_days), _IDENTITY, "anti")
+        return distinct
+
+    def _saved(self, days: list[str]) -> DataFrame:
+        return self.spark.read.schema(tables.LISTEN_SCHEMA).parquet(*map(self._folder_of, days))
+
+    def _folder_of(self, day: str) -> str:
+        return f"{self.path}/{PLAYED_ON}={day}"

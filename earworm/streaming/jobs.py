@@ -4,17 +4,14 @@ A job keeps its table and checkpoint in a folder of its own under the output fol
 same output folder again, it resumes where it stopped.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
-from earworm.operators.catalogue import attach_tracks
 from earworm.plans.run import Run, Source
 from earworm.sources.scratch import materialize
-from earworm.sources.streams import stream_table, typical_batch
+from earworm.sources.streams import stream_table
 from earworm.sources.tables import LISTEN_SCHEMA, UPDATE_SCHEMA
 from earworm.streaming.catalogue import LiveCatalogue
-from earworm.streaming.counts import LiveChart, LiveDailyCharts, LiveMatrix, TrackLookup
+from earworm.streaming.counts import LiveChart, LiveDailyCharts, LiveMatrix
 from earworm.streaming.ingest import LiveListens
 from earworm.streaming.live_table import LiveTable
 from earworm.streaming.users import LiveListScores, LiveWarmup
@@ -25,11 +22,6 @@ def _catch_up(run: Run, live: LiveTable, table: str = "interactions", schema: st
     return live.catch_up(stream_table(run.spark, path, schema, run.settings.streaming, live.folder))
 
 
-def _track_lookup(run: Run) -> TrackLookup:
-    typical = typical_batch(run.spark, run.settings.data.path_of("interactions"), LISTEN_SCHEMA, run.settings.streaming)
-    return partial(attach_tracks, catalogue=materialize(run.catalogue), profile=typical)
-
-
 def stream_clean_listens(spark: SparkSession, source: Source) -> DataFrame:
     """Ingest listens: quarantine the invalid, drop re-sent copies, and append the rest by day.
 
@@ -47,7 +39,7 @@ def stream_popularity_top_n(spark: SparkSession, source: Source) -> DataFrame:
     """
     run = Run(spark, source)
     length = run.models.popularity.n_recommendations
-    return _catch_up(run, LiveChart(spark, run.output("live_chart"), _track_lookup(run), length))
+    return _catch_up(run, LiveChart(spark, run.output("live_chart"), materialize(run.catalogue), length))
 
 
 def stream_daily_charts(spark: SparkSession, source: Source) -> DataFrame:
@@ -57,7 +49,7 @@ def stream_daily_charts(spark: SparkSession, source: Source) -> DataFrame:
     """
     run = Run(spark, source)
     folder, length = run.output("live_daily_charts"), run.settings.streaming.chart_length
-    return _catch_up(run, LiveDailyCharts(spark, folder, _track_lookup(run), length))
+    return _catch_up(run, LiveDailyCharts(spark, folder, materialize(run.catalogue), length))
 
 
 def stream_interaction_matrix(spark: SparkSession, source: Source) -> DataFrame:
@@ -66,7 +58,7 @@ def stream_interaction_matrix(spark: SparkSession, source: Source) -> DataFrame:
     Returns the table in `live_matrix`: user, track, `listens` and `last_listen`.
     """
     run = Run(spark, source)
-    return _catch_up(run, LiveMatrix(spark, run.output("live_matrix"), _track_lookup(run)))
+    return _catch_up(run, LiveMatrix(spark, run.output("live_matrix"), materialize(run.catalogue)))
 
 
 def stream_user_warmup(spark: SparkSession, source: Source) -> DataFrame:

@@ -6,7 +6,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from earworm.sources.keyed_table import KeyedTable
+from earworm.sources.keyed_table import KeyedTable, Totals
+from earworm.sources.scratch import temporary_tables
+
+# So many superseded versions of a live table stay, for readers that opened it earlier.
+RETAINED_VERSIONS = 32
 
 
 class LiveTable(ABC):
@@ -31,14 +35,24 @@ class LiveTable(ABC):
     def read(self) -> DataFrame:
         """The table as it is now."""
 
+    @abstractmethod
+    def create(self, no_rows: DataFrame) -> None:
+        """Save an empty table, given an empty batch, unless there is a table."""
+
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Follow `stream`, with the arguments of `DataStreamWriter.trigger`."""
-        writer = self.changes(stream).writeStream.outputMode("update").foreachBatch(self.process)
+
+        def process(batch: DataFrame, batch_id: int) -> None:
+            with temporary_tables():
+                self.process(batch, batch_id)
+
+        writer = self.changes(stream).writeStream.outputMode("update").foreachBatch(process)
         return writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
-        """Process what has arrived since the last run, stop, and return the table."""
+        """Process what has arrived since the last run, stop, and return the table, which may be empty."""
         self.start(stream, availableNow=True).awaitTermination()
+        self.create(self.changes(self.spark.createDataFrame([], stream.schema)))
         return self.read()
 
 
@@ -50,10 +64,14 @@ class LiveKeyedTable(LiveTable):
     """
 
     keys: Sequence[str]
+    totals: Totals | None = None
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.table = KeyedTable(spark, f"{folder}/table", self.keys)
+        self.table = self.side_table("table", self.keys, self.totals)
+
+    def side_table(self, name: str, keys: Sequence[str], totals: Totals | None = None) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.folder}/{name}", keys, totals=totals, retained=RETAINED_VERSIONS)
 
     def apply(self, batch: DataFrame, label: str) -> None:
         """Save a batch that is not in yet, ending with a write to `table` under `label`."""
@@ -67,5 +85,9 @@ class LiveKeyedTable(LiveTable):
         else:
             self.apply(batch, label)
 
+    def create(self, no_rows: DataFrame) -> None:
+        if not self.table.exists():
+            self.apply(no_rows, "empty")
+
     def read(self) -> DataFrame:
         return self.table.read()

@@ -14,7 +14,6 @@ from earworm.operators.evaluation import HIT_RANKS, N_TRACKS
 from earworm.operators.expansion import for_each_distinct
 from earworm.operators.ranking import top_per_group
 from earworm.operators.submissions import accepted
-from earworm.sources.keyed_table import KeyedTable
 from earworm.sources.scratch import materialize
 from earworm.streaming.live_table import LiveKeyedTable
 
@@ -62,7 +61,7 @@ class LiveListScores(LiveKeyedTable):
 
     def __init__(self, spark: SparkSession, folder: str, catalogue: DataFrame, submitted: DataFrame, k: int):
         super().__init__(spark, folder)
-        self.first_plays = KeyedTable(spark, f"{folder}/first_plays", [USER, TRACK])
+        self.first_plays = self.side_table("first_plays", [USER, TRACK])
         self.catalogue = catalogue
         self.lists = materialize(accepted(submitted).select(MODEL, USER, TRACKS))
         self.models = materialize(submitted.select(MODEL).distinct())

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from earworm.errors import MissingColumnError, SettingsError, UnfinishedOutputError
 from earworm.jobs import JOBS
 from earworm.operators.incremental import SavedMapping
-from earworm.sources import scratch
+from earworm.sources import files, scratch
 from earworm.sources.keyed_table import KeyedTable
 from earworm.sources.tables import UPDATE_SCHEMA
 from tests.support import assert_same_rows, frame, reference_sql, rows_of, run_sql, settings_for, sql_rows
@@ -35,6 +35,37 @@ def test_the_newest_row_of_each_key_wins_across_snapshots(spark, tmp_path):
     assert rows_of(table.read()) == sorted(expected.items())
 
 
+def test_totals_add_up_across_snapshots_and_only_own_old_versions_go(spark, tmp_path):
+    def opened() -> KeyedTable:
+        return KeyedTable(spark, str(tmp_path), ["key"], max_changes=1, totals={"value": F.sum}, retained=1)
+
+    opened().upsert(frame(spark, [(0, 100)], "key int, value bigint"), "earlier")
+    table = opened()
+    for batch in range(1, 6):
+        table.upsert(frame(spark, [(0, 1), (batch, batch)], "key int, value bigint"), f"own{batch}")
+        assert rows_of(table.read()) == [(0, 100 + batch), *((key, key) for key in range(1, batch + 1))]
+    assert [path.name.split("-")[2] for path in sorted(tmp_path.iterdir())] == ["earlier", "own3", "own4", "own5"]
+
+
+def test_a_batch_that_is_merged_again_after_another_still_reports_what_it_added(spark, awkward_folder, tmp_path):
+    def merge(batch: str) -> dict:
+        settings = settings_for(awkward_folder, tmp_path, raw={"interactions_test": awkward_folder / f"{batch}.parquet"})
+        return {row[:2]: row[2:] for row in rows_of(JOBS["interaction_matrix_merge"](spark, settings))}
+
+    first, second, again = merge("interactions_test"), merge("interactions"), merge("interactions_test")
+    assert again == {pair: (listens, first[pair][1]) for pair, (listens, _) in second.items()}
+
+
+def test_a_rewrite_of_the_same_size_deep_in_a_folder_changes_its_fingerprint(spark, tmp_path):
+    data = tmp_path / "year=2023" / "month=1" / "part-0.parquet"
+    data.parent.mkdir(parents=True)
+    data.write_bytes(b"one")
+    before = files.fingerprint(spark, str(tmp_path))
+    assert files.fingerprint(spark, str(tmp_path)) == before
+    data.write_bytes(b"two")
+    assert files.fingerprint(spark, str(tmp_path)) != before
+
+
 def test_a_failed_upsert_leaves_the_earlier_table_and_can_be_repeated(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["key"])
     with pytest.raises(UnfinishedOutputError):
@@ -116,9 +147,17 @@ def test_intermediate_tables_go_to_the_sessions_checkpoint_folder(spark):
     assert written.startswith(Path(spark.conf.get("spark.checkpoint.dir")).as_uri())
 
 
+def test_a_block_releases_its_tables_but_not_kept_ones_or_inputs(spark, awkward_folder, new_tables):
+    tracks = spark.read.parquet(str(awkward_folder / "tracks.parquet"))
+    with scratch.temporary_tables():
+        result = scratch.kept(scratch.materialize(scratch.materialize(tracks)))
+        scratch.release(tracks)
+    assert new_tables() == 1 and result.count() == tracks.count()
+
+
 def test_a_cluster_without_a_shared_folder_is_refused(spark):
     context = spark.sparkContext
     with patch.object(scratch, "CHECKPOINT_DIR", "spark.unset"), patch.object(context, "getCheckpointDir", str):
-        assert scratch.checkpoint_folder(spark).startswith("file:")
+        assert scratch.checkpoint_folder(spark) == spark.conf.get("spark.sql.warehouse.dir")
         with patch.object(context, "master", "yarn"), pytest.raises(SettingsError):
             scratch.checkpoint_folder(spark)

@@ -11,7 +11,7 @@ from earworm import limits
 from earworm.operators.expansion import for_each_distinct
 from earworm.operators.ranking import number_rows, top_per_group
 from earworm.operators.running import row_positions, rows_before
-from earworm.operators.skew import find_hot_keys, lookup
+from earworm.operators.skew import find_hot_keys, is_small, lookup
 from tests.support import assert_same_rows, frame, physical_plan, rows_of
 
 FACTS = "key int, value int"
@@ -62,6 +62,12 @@ def test_only_a_dimension_of_checked_size_is_broadcast(spark, wide):
         assert ("Broadcast" in physical_plan(joined)) == is_broadcast
 
 
+def test_a_pile_of_copies_is_hot_however_well_it_compresses(spark, tmp_path):
+    spark.range(3_000_000).select(F.lit(7).alias("key")).write.parquet(str(tmp_path / "copies"))
+    copies = spark.read.parquet(str(tmp_path / "copies"))
+    assert is_small(copies) and find_hot_keys(copies, ["key"])
+
+
 def test_hot_keys_stay_few_however_many_keys_are_large(wide):
     hot = find_hot_keys(wide.range(100_000).select((F.col("id") % 200).alias("key")), ["key"])
     assert len(hot.slices) <= 24 and sum(hot.slices.values()) <= 3 * 24

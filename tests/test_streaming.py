@@ -2,22 +2,28 @@
 
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack
+from dataclasses import replace
 from pathlib import Path
 from unittest.mock import patch
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from earworm.errors import ChangedInputError
 from earworm.jobs import JOBS
+from earworm.operators import skew
 from earworm.plans.run import Run
 from earworm.sources.keyed_table import KeyedTable
+from earworm.streaming import ingest
 from earworm.streaming.ingest import LiveListens
 from earworm.streaming.live_table import LiveKeyedTable
 from tests.support import assert_same_rows, reference_sql, rows_of, run_sql, settings_for, sql_rows
 
 STREAMS = [name for name in JOBS if name.startswith("stream_")]
 OTHER_INPUTS = {"stream_list_evaluation": "interactions_test", "stream_catalogue_upsert": "track_updates"}
+KNOWN = "SELECT recording_msid FROM catalogue"
 
 
 class Feed:
@@ -73,13 +79,72 @@ def test_a_replayed_batch_counts_once_and_later_files_are_picked_up(resumed, awk
     assert_same_rows(resumed[name].result(), run_sql(reference_sql(name), awkward_folder))
 
 
-def test_list_scores_survive_a_stop_between_their_two_tables(spark, awkward_folder, tmp_path):
+@pytest.fixture(scope="module")
+def regrown(spark, awkward_folder, tmp_path_factory):
+    """Each stream's table when its inbox is empty, and after its input, a single file, has grown between two runs."""
+
+    def run(name: str, folder: Path) -> tuple[pa.Table, pa.Table]:
+        feed, file = Feed(spark, name, awkward_folder, folder), folder / "growing.parquet"
+        settings = settings_for(awkward_folder, folder / "grown", raw={OTHER_INPUTS.get(name, "interactions"): file})
+        settings = replace(settings, streaming=replace(settings.streaming, batches=1))
+        pq.write_table(feed.rows[: len(feed.rows) // 2], file)
+        JOBS[name](spark, settings)
+        pq.write_table(feed.rows, file)
+        return feed.catch_up().toArrow(), JOBS[name](spark, settings).toArrow()
+
+    with ThreadPoolExecutor(4) as threads:
+        return {name: threads.submit(run, name, tmp_path_factory.mktemp(name)) for name in STREAMS}
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_an_empty_inbox_gives_an_empty_table_and_a_grown_file_the_whole(regrown, awkward_folder, name):
+    empty, whole = regrown[name].result()
+    assert (len(empty), empty.column_names, empty.schema.types) == (0, whole.column_names, whole.schema.types)
+    assert_same_rows(whole, run_sql(reference_sql(name), awkward_folder))
+
+
+def test_a_file_that_has_lost_streamed_rows_is_refused(spark, awkward_folder, tmp_path):
+    rows, file = pq.read_table(awkward_folder / "interactions.parquet"), tmp_path / "listens.parquet"
+    settings = settings_for(awkward_folder, tmp_path / "out", raw={"interactions": file}, streaming={"batches": 1})
+    pq.write_table(rows, file)
+    JOBS["stream_user_warmup"](spark, settings)
+    pq.write_table(rows[1:], file)
+    with pytest.raises(ChangedInputError):
+        JOBS["stream_user_warmup"](spark, settings)
+
+
+def test_a_recording_that_surges_in_one_batch_is_split_in_that_batch(cramped, awkward_folder, tmp_path):
+    feed, (known,) = Feed(cramped, "stream_interaction_matrix", awkward_folder, tmp_path), sql_rows(KNOWN, awkward_folder)[0]
+    assert rows_of(feed.catch_up()) == []
+    splits = []
+    for batch, listeners in enumerate([5, 300, 5]):
+        listens = pa.table([range(listeners), [known] * listeners, [None] * listeners], feed.rows.schema)
+        pq.write_table(listens, feed.inbox / f"{batch}.parquet")
+        with patch.object(skew.HotKeys, "scatter", autospec=True, side_effect=skew.HotKeys.scatter) as scatter:
+            matrix = feed.catch_up()
+        splits.append(scatter.called)
+    assert splits == [False, True, False]
+    assert [row[2] for row in rows_of(matrix)] == [3] * 5 + [1] * 295
+
+
+def test_copies_are_caught_on_late_days_and_on_busy_days(spark, awkward_folder, tmp_path, monkeypatch):
+    monkeypatch.setattr(ingest, "_MAX_LATE_LISTENS", 100)
+    feed = Feed(spark, "stream_clean_listens", awkward_folder, tmp_path)
+    feed.deliver(0)
+    feed.catch_up()
+    pq.write_table(feed.rows, feed.inbox / "all.parquet")
+    assert_same_rows(feed.catch_up(), run_sql(reference_sql("stream_clean_listens"), awkward_folder))
+
+
+def test_list_scores_survive_a_stop_between_their_two_tables(spark, awkward_folder, tmp_path, new_tables):
     feed = Feed(spark, "stream_list_evaluation", awkward_folder, tmp_path)
     feed.deliver(0, 1, 2, 3)
     upsert = failing_once(KeyedTable.upsert, lambda table, label: label == "batch1" and "first_plays" in table.path)
     with patch.object(KeyedTable, "upsert", upsert), pytest.raises(StreamingQueryException, match="power cut"):
         feed.catch_up()
     assert_same_rows(feed.catch_up(), run_sql(reference_sql("stream_list_evaluation"), awkward_folder))
+    # Each start stores the catalogue, the lists and the models. The batches leave nothing.
+    assert new_tables() == 2 * 3
 
 
 def test_a_single_file_is_replayed_in_batches_that_each_publish_a_chart(spark, awkward_folder, tmp_path):

@@ -6,12 +6,19 @@ import logging
 from collections.abc import Sequence
 from dataclasses import replace
 
-from earworm.errors import MissingColumnError, NotTrainedError, SettingsError, UnfinishedOutputError
-from earworm.jobs import JOBS
+from earworm import errors
+from earworm.jobs import JOBS, SAVING_JOBS
 from earworm.session import start_session
-from earworm.settings import OutputSettings, Settings
+from earworm.settings import Settings
 
 _PRINTED_ROWS = 100
+_USER_ERRORS = (
+    errors.ChangedInputError,
+    errors.MissingColumnError,
+    errors.NotTrainedError,
+    errors.SettingsError,
+    errors.UnfinishedOutputError,
+)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -27,13 +34,15 @@ def _parser() -> argparse.ArgumentParser:
 
 def _settings(arguments: argparse.Namespace) -> Settings:
     settings = Settings.from_file(arguments.config) if arguments.config else Settings()
-    output = OutputSettings(arguments.output or settings.data.processed.output_dir)
+    output = replace(settings.data.processed, output_dir=arguments.output or settings.data.processed.output_dir)
     data = replace(settings.data, folder=arguments.data or settings.data.folder, processed=output)
     return replace(settings, data=data)
 
 
 def _run(arguments: argparse.Namespace) -> None:
     settings = _settings(arguments)
+    if arguments.job in SAVING_JOBS and not settings.data.processed.output_dir:
+        raise errors.SettingsError(f"{arguments.job} works on saved tables; name their folder with --output")
     logging.basicConfig(format=settings.logging.format)
     logging.getLogger(__package__).setLevel(settings.logging.level)
     result = JOBS[arguments.job](start_session(settings.spark), settings)
@@ -54,5 +63,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     else:
         try:
             _run(arguments)
-        except (MissingColumnError, NotTrainedError, SettingsError, UnfinishedOutputError) as error:
+        except _USER_ERRORS as error:
             parser.exit(1, f"{parser.prog}: {error}\n")

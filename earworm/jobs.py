@@ -47,3 +47,20 @@ JOBS: dict[str, Job] = {
     for name, job in vars(module).items()
     if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
 }
+
+# The jobs that write to the output folder or read from it.
+SAVING_JOBS = {name for name in JOBS if name.startswith(("stage", "stream_"))} | {
+    "als_early_stopping",
+    "als_factors",
+    "als_recommend_requests",
+    "als_serve_requests",
+    "apply_track_mapping",
+    "approx_track_listeners",
+    "clean_interactions",
+    "evaluate_submitted_lists",
+    "indexed_matrix_round_trip",
+    "interaction_matrix_merge",
+    "preprocess_track_mapping",
+    "reranked_lists",
+    "track_mapping_upsert",
+}

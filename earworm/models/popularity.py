@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from earworm.columns import RANK
 from earworm.errors import NotTrainedError
-from earworm.operators.popularity import plain_chart, play_counts
+from earworm.operators import popularity
 from earworm.operators.requests import answer_from_chart, wanted_lengths
-from earworm.settings import PopularitySettings
+from earworm.settings import ModelSettings, PopularitySettings
 from earworm.sources import tables
 from earworm.sources.scratch import materialize
 
@@ -15,18 +15,29 @@ _SAVED_AS = "popularity_model.parquet"
 
 
 class PopularityModel:
-    """One list of `n_recommendations` tracks, most listens first, ties to the smaller key."""
+    """One list of `n_recommendations` tracks, by listens or by the damped or time-weighted score, ties to the smaller key."""
 
-    def __init__(self, settings: PopularitySettings = PopularitySettings()):
+    def __init__(
+        self, settings: PopularitySettings = PopularitySettings(), half_life_days: float = ModelSettings.half_life_days
+    ):
         self.settings = settings
+        self.half_life_days = half_life_days
         self._chart: DataFrame | None = None
 
     def fit(self, listens: DataFrame, catalogue: DataFrame) -> "PopularityModel":
-        self._chart = materialize(plain_chart(play_counts(listens, catalogue), self.settings.n_recommendations))
+        settings, n = self.settings, self.settings.n_recommendations
+        if settings.chart == "damped":
+            chart = popularity.damped_chart(popularity.audience(listens, catalogue), n, settings.damping_factor)
+        elif settings.chart == "time_weighted":
+            counts = materialize(popularity.recent_play_counts(listens, catalogue, self.half_life_days))
+            chart = popularity.time_weighted_chart(counts, n, settings.time_weight)
+        else:
+            chart = popularity.plain_chart(popularity.play_counts(listens, catalogue), n)
+        self._chart = materialize(chart)
         return self
 
     def predict(self, n: int | None = None) -> DataFrame:
-        """Rank, track and listens of the list, or of its first `n` entries."""
+        """Rank, track, listens and any score of the list, or of its first `n` entries."""
         if self._chart is None:
             raise NotTrainedError("Fit or load the popularity model before asking it for recommendations")
         return self._chart if n is None else self._chart.where(F.col(RANK) <= n)

@@ -4,6 +4,8 @@
 is that table reduced to one track per recording, so that joining it never multiplies listens.
 """
 
+from itertools import accumulate
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +32,15 @@ def track_dictionary(tracks: DataFrame) -> DataFrame:
     return number_rows(track_keys(tracks), [TRACK], TRACK_ID)
 
 
+def with_track_ids(chart: DataFrame, tracks: DataFrame) -> DataFrame:
+    """Give the few rows of a stored `chart` their ids from `track_dictionary`, by counting smaller keys instead of sorting."""
+    listed = sorted(row[0] for row in chart.select(TRACK).collect())
+    passed = F.size(F.filter(F.lit(listed).cast("array<string>"), lambda key: key <= F.col(TRACK)))
+    between = dict(track_keys(tracks).groupBy(passed).count().collect())
+    ids = F.lit(list(accumulate(between.get(gap, 0) for gap in range(len(listed))))).cast("array<bigint>")
+    return chart.withColumn(TRACK_ID, F.get(ids, passed - 1))
+
+
 def sparse_track_dictionary(tracks: DataFrame) -> DataFrame:
     """Every key with a distinct `track_id`, without a global sort. Ids have gaps and differ from run to run."""
     # A task that runs again must hand out the same ids, and so must see its keys in the same order.

@@ -3,11 +3,10 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from earworm.columns import LISTENS, RANK, TRACK, TRACK_ID
 from earworm.operators import popularity
-from earworm.operators.catalogue import track_dictionary
+from earworm.operators.catalogue import with_track_ids
 from earworm.operators.evaluation import evaluate
 from earworm.operators.unheard import popular_unheard
 from earworm.plans.run import Run, Source
@@ -31,7 +30,7 @@ def popularity_top_n(spark: SparkSession, source: Source) -> DataFrame:
     This chart is the popularity model. Returns `rank`, `track_string_id`, `track_id` and `listens`.
     """
     run = Run(spark, source)
-    return track_dictionary(run.tracks).join(F.broadcast(run.chart), TRACK).select(RANK, TRACK, TRACK_ID, LISTENS)
+    return with_track_ids(materialize(run.chart), run.tracks).select(RANK, TRACK, TRACK_ID, LISTENS)
 
 
 def popularity_damped(spark: SparkSession, source: Source) -> DataFrame:

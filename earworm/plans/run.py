@@ -70,9 +70,9 @@ class Run:
         """The popular list of the training listens."""
         return plain_chart(play_counts(self.train, self.catalogue), self.models.popularity.n_recommendations)
 
-    def popularity_model(self) -> PopularityModel:
-        """A popularity model with this run's settings, not yet fitted."""
-        return PopularityModel(self.models.popularity)
+    def popularity_model(self, **changes) -> PopularityModel:
+        """A popularity model with this run's settings and any `changes` to them, not yet fitted."""
+        return PopularityModel(replace(self.models.popularity, **changes), self.models.half_life_days)
 
     def collaborative_model(self, **changes) -> CollaborativeModel:
         """A collaborative model with this run's settings and any `changes` to them, not yet fitted."""
@@ -86,7 +86,7 @@ class Run:
     def output_dir(self) -> str:
         if configured := self.settings.data.processed.output_dir:
             return configured.rstrip("/")
-        log.info("No output folder is set, so what this job saves lasts only as long as the Spark application")
+        log.warning("No output folder is set, so what this job saves lasts only as long as the Spark application")
         return new_folder(self.spark)
 
     def output(self, name: str) -> str:
@@ -94,4 +94,4 @@ class Run:
 
     @property
     def mapping_path(self) -> str:
-        return self.output("track_key_mapping.parquet")
+        return self.settings.data.processed.track_key_mapping or self.output("track_key_mapping.parquet")

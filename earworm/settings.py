@@ -16,6 +16,7 @@ log = logging.getLogger(__name__)
 
 METRICS = ("ndcg", "map")
 SOLVERS = ("tiled", "mllib")
+CHARTS = ("plain", "damped", "time_weighted")
 
 
 def _require(condition: bool, message: str) -> None:
@@ -30,9 +31,13 @@ def _require_positive(section: object, *names: str) -> None:
 
 @dataclass(frozen=True)
 class OutputSettings:
-    """Where results are saved. Without `output_dir` they last as long as the Spark application."""
+    """Where results are saved. Without `output_dir` they last as long as the Spark application.
+
+    `track_key_mapping` is the path of the track mapping, if it is not to lie in that folder.
+    """
 
     output_dir: str | None = None
+    track_key_mapping: str | None = None
 
 
 @dataclass(frozen=True)
@@ -53,7 +58,10 @@ class DataSettings:
 
 @dataclass(frozen=True)
 class PopularitySettings:
+    """`chart` is the kind of list that the popularity model learns, and so what is staged, served and blended."""
+
     enabled: bool = True
+    chart: str = "plain"
     n_recommendations: int = 100
     damping_factor: float = 0.5
     time_weight: float = 0.3
@@ -61,6 +69,7 @@ class PopularitySettings:
     def __post_init__(self) -> None:
         _require_positive(self, "n_recommendations", "damping_factor")
         _require(0 <= self.time_weight <= 1, "time_weight must lie between 0 and 1")
+        _require(self.chart in CHARTS, f"chart must be one of {CHARTS}")
 
 
 @dataclass(frozen=True)

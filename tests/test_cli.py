@@ -3,7 +3,7 @@
 import pytest
 
 from earworm.cli import main
-from earworm.jobs import JOBS
+from earworm.jobs import JOBS, SAVING_JOBS
 from tests.support import rows_of, sql_rows
 
 
@@ -25,6 +25,13 @@ def test_a_job_takes_its_settings_from_a_file_and_writes_its_result(spark, awkwa
     assert rows_of(spark.read.parquet(result).drop("track_id")) == sql_rows("FROM chart", awkward_folder)[:3]
 
 
+def test_a_job_that_saves_needs_an_output_folder(capsys):
+    assert SAVING_JOBS <= JOBS.keys()
+    with pytest.raises(SystemExit, match="1"):
+        main(["als_factors", "--data", "anywhere"])
+    assert "--output" in capsys.readouterr().err
+
+
 def test_serving_needs_the_model_of_an_earlier_run(spark, awkward_folder, tmp_path, capsys):
     config = tmp_path / "settings.yaml"
     config.write_text("models: {collaborative_filtering: {rank: 3, max_iter: 1}}")

@@ -2,20 +2,23 @@
 
 import random
 from dataclasses import replace
+from datetime import datetime
 
 import numpy as np
 import pytest
 
 from earworm import limits
 from earworm.errors import NotTrainedError
+from earworm.jobs import JOBS
 from earworm.models.collaborative import CollaborativeModel
 from earworm.models.popularity import PopularityModel
 from earworm.models.reranker import Reranker
 from earworm.operators import factors
 from earworm.plans.collaborative import als_mllib_train_evaluate
-from earworm.plans.hybrid import learned_reranker
+from earworm.plans.hybrid import learned_reranker, reranked_lists
 from earworm.plans.run import Run
 from earworm.settings import CollaborativeSettings
+from earworm.sources.tables import LISTEN_SCHEMA
 from tests.brute_force import DenseModel, best_vectors, mean, ndcg, tracks_by_user
 from tests.support import assert_best_lists, assert_same_rows, frame, rows_of, settings_for, sql_rows
 
@@ -74,13 +77,21 @@ def test_a_user_and_a_track_too_large_for_one_tile(cramped):
 
 
 @pytest.mark.parametrize("most_chained", [1, 100], ids=["written step by step", "chained"])
-def test_several_tiles_give_the_factors_of_one(spark, monkeypatch, most_chained):
+def test_several_tiles_give_the_factors_of_one(spark, most_chained):
     session, pairs = spark.newSession(), skewed_pairs()
     session.conf.set(limits.PAIRS_PER_TILE.name, 160)
-    monkeypatch.setattr(factors, "_MAX_CHAINED_TILES", most_chained)
+    session.conf.set(limits.CHAINED_TILES.name, most_chained)
     assert_same_factors(CollaborativeModel(SMALL).fit(frame(session, pairs, MATRIX)), DenseModel(pairs, SMALL).fit())
 
 
+@pytest.mark.parametrize("most_chained, iterations", [(0, 4), (100, 11)], ids=["written step by step", "chained"])
+def test_a_fit_leaves_only_its_pairs_and_the_last_factors(spark, new_tables, most_chained, iterations):
+    session = spark.newSession()
+    session.conf.set(limits.CHAINED_TILES.name, most_chained)
+    CollaborativeModel(replace(SMALL, max_iter=iterations)).fit(frame(session, skewed_pairs(), MATRIX))
+    assert new_tables() == 3
+
+
 def test_every_iteration_lowers_the_loss(spark):
     pairs, settings = skewed_pairs(), replace(SMALL, max_iter=3, alpha=0.0)
     dense, losses = DenseModel(pairs, settings), []
@@ -101,6 +112,8 @@ def test_named_users_of_two_tastes_get_tracks_of_their_own_also_after_loading(sp
     assert_best_lists(loaded.predict(6), DenseModel(pairs, settings).fit().scores(), 6)
     unheard = loaded.predict(1, heard=matrix).select("user_id", "track_string_id")
     assert rows_of(unheard) == [(f"{own} fan {a}", f"{own} {a}") for own in tastes for a in range(6)]
+    assert_same_rows(loaded.recommend("punk fan 2", 3), loaded.predict(3).where("user_id = 'punk fan 2'"))
+    assert rows_of(loaded.recommend("stranger")) == []
 
 
 @pytest.mark.parametrize("solver", ["tiled", "mllib"])
@@ -131,3 +144,30 @@ def test_the_reranker_beats_both_of_its_sources_on_held_out_listens(spark, sampl
     settings = settings_for(sample_folder, models={"collaborative_filtering": {"rank": 20, "max_iter": 5}})
     quality = dict(rows_of(learned_reranker(spark, settings).where("k = 100").select("model_name", "mean_ndcg")))
     assert quality["reranker"] > max(quality["popularity"], quality["collaborative_filtering"]) + 0.02
+
+
+@pytest.mark.parametrize("chart", ["damped", "time_weighted"])
+def test_the_popularity_model_learns_the_configured_chart(spark, awkward_folder, chart):
+    run = Run(spark, settings_for(awkward_folder, models={"popularity": {"chart": chart}, "half_life_days": 30}))
+    expected = JOBS[f"popularity_{chart}"](spark, run.settings)
+    assert_same_rows(run.popularity_model().fit(run.train, run.catalogue).predict(), expected)
+
+
+def test_a_saved_reranker_repeats_its_lists(spark, awkward_folder, tmp_path):
+    run = Run(spark, settings_for(awkward_folder, tmp_path, models={"collaborative_filtering": vars(SMALL)}))
+    lists = reranked_lists(spark, run.settings)
+    loaded = Reranker(run.models, run.training).load(spark, str(tmp_path))
+    assert loaded.is_learned
+    assert_same_rows(loaded.predict(loaded.candidates(run.train, run.catalogue, run.test), 100), lists.drop("is_learned"))
+    assert rows_of(lists.select("user_id").distinct()) == sql_rows("SELECT user_id FROM test_users", awkward_folder)
+
+
+def test_a_reranker_with_nothing_to_learn_says_so(spark, awkward_folder, tmp_path, caplog):
+    # Every candidate is the one track that everybody goes on playing.
+    (known,), *_ = sql_rows("SELECT recording_msid FROM catalogue", awkward_folder)
+    listens = [(user, known, datetime(2023, 1, day)) for user in range(3) for day in range(1, 11)]
+    frame(spark, listens, LISTEN_SCHEMA).write.parquet(str(tmp_path / "listens"))
+    models = {"collaborative_filtering": vars(SMALL)}
+    report = learned_reranker(spark, settings_for(awkward_folder, raw={"interactions": tmp_path / "listens"}, models=models))
+    assert {row[0] for row in rows_of(report)} == {"popularity", "collaborative_filtering", "reranker_fixed_weights"}
+    assert "keeps fixed weights" in caplog.text

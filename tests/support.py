@@ -2,7 +2,9 @@
 
 import importlib
 import importlib.util
-from collections.abc import Iterable, Mapping, Sequence
+import threading
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from itertools import groupby
 from pathlib import Path
 
@@ -107,3 +109,23 @@ def settings_for(folder: Path, output: Path | None = None, raw: Mapping | None =
     paths = {table: str(path) for table, path in (raw or {}).items()}
     data = {"folder": str(folder), "raw": paths, "processed": {"output_dir": output and str(output)}}
     return Settings.from_mapping({"data": data, **sections})
+
+
+@contextmanager
+def losing_shuffle_outputs(spark: SparkSession, seconds_between: float = 0.5, most_losses: int = 20) -> Iterator[None]:
+    """Take all shuffle outputs away again and again, as a lost executor does."""
+    tracker, finished = spark.sparkContext._jsc.sc().env().mapOutputTracker(), threading.Event()
+    only_executor = spark.conf.get("spark.executor.id")
+
+    def lose_outputs() -> None:
+        for _ in range(most_losses):
+            if not finished.wait(seconds_between):
+                tracker.removeOutputsOnExecutor(only_executor)
+
+    saboteur = threading.Thread(target=lose_outputs)
+    saboteur.start()
+    try:
+        yield
+    finally:
+        finished.set()
+        saboteur.join()

@@ -1,33 +1,26 @@
 """Jobs give the same results when shuffle outputs vanish under them, as they do with a lost executor."""
 
-import threading
 from collections.abc import Iterator
 
 import pytest
 
 from earworm.jobs import JOBS
 from tests.brute_force import DenseModel
-from tests.support import assert_best_lists, assert_same_rows, reference_sql, run_sql, settings_for, sql_rows
-
-SECONDS_BETWEEN_LOSSES = 0.5
-MOST_LOSSES = 20
+from tests.support import (
+    assert_best_lists,
+    assert_same_rows,
+    losing_shuffle_outputs,
+    reference_sql,
+    run_sql,
+    settings_for,
+    sql_rows,
+)
 
 
 @pytest.fixture(autouse=True)
 def losses(spark) -> Iterator[None]:
-    tracker, finished = spark.sparkContext._jsc.sc().env().mapOutputTracker(), threading.Event()
-    only_executor = spark.conf.get("spark.executor.id")
-
-    def lose_outputs() -> None:
-        for _ in range(MOST_LOSSES):
-            if not finished.wait(SECONDS_BETWEEN_LOSSES):
-                tracker.removeOutputsOnExecutor(only_executor)
-
-    saboteur = threading.Thread(target=lose_outputs)
-    saboteur.start()
-    yield
-    finished.set()
-    saboteur.join()
+    with losing_shuffle_outputs(spark):
+        yield
 
 
 @pytest.mark.parametrize("name", ["apply_track_mapping", "split_by_time", "min_interactions_core"])

@@ -26,14 +26,13 @@ def stow(rows: DataFrame, *needed: str) -> DataFrame:
     return rows.select(*needed, *([F.struct(*others).alias(CARRIED)] if others else []))
 
 
-def unstow(rows: DataFrame) -> DataFrame:
-    """Bring back the columns that `stow` put away, except those whose names have since been taken."""
-    if CARRIED not in rows.columns:
-        return rows
-    place, taken = rows.columns.index(CARRIED), {name.lower() for name in rows.columns}
-    names = [name for name in rows.schema[CARRIED].dataType.names if name.lower() not in taken]
-    restored = [F.col(CARRIED)[name].alias(name) for name in names]
-    return rows.select(*rows.columns[:place], *restored, *rows.columns[place + 1 :])
+def unstow(rows: DataFrame, original: DataFrame) -> DataFrame:
+    """Bring back the columns that `stow` put away, unless their names have been taken, in the order of `original`."""
+    stowed = rows.schema[CARRIED].dataType.names if CARRIED in rows.columns else []
+    columns = {name.lower(): F.col(CARRIED)[name].alias(name) for name in stowed}
+    columns |= {name.lower(): F.col(name) for name in rows.columns if name != CARRIED}
+    order = dict.fromkeys([*map(str.lower, original.columns), *columns])
+    return rows.select(*(columns[name] for name in order if name in columns))
 
 
 def keyed(docs: DataFrame) -> DataFrame:
@@ -74,4 +73,4 @@ def annotate(
             yield rows
 
     rows = stow(docs, TEXT).withColumn(TEXT, valid_text())
-    return unstow(rows.mapInArrow(apply, StructType(rows.schema.fields + fields.fields).toNullable()))
+    return unstow(rows.mapInArrow(apply, StructType(rows.schema.fields + fields.fields).toNullable()), docs)

@@ -85,7 +85,7 @@ def pack_pieces(
     sequence = F.col("first_sequence") + F.call_function("div", place, F.col("per_sequence"))
     offset = F.col("first_offset") + place % F.col("per_sequence") * F.col(LENGTH)
     placed = numbered.join(F.broadcast(slots), is_own)
-    return unstow(placed.select(*stored.columns, sequence.alias(SEQUENCE), offset.alias(OFFSET)))
+    return unstow(placed.select(*stored.columns, sequence.alias(SEQUENCE), offset.alias(OFFSET)), pieces)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

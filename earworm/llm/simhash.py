@@ -61,7 +61,7 @@ def drop_near_duplicates(
     release(prints)
     rows = keyed(docs)
     staying = lookup(rows, leaders, ROW_KEY, "left_semi", profile=rows.select(ROW_KEY[0]))
-    return unstow(staying.dropDuplicates(ROW_KEY).drop(*ROW_KEY))
+    return unstow(staying.dropDuplicates(ROW_KEY).drop(*ROW_KEY), docs)
 
 
 def _stored_fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:

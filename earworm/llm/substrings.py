@@ -10,9 +10,10 @@ Shuffling each window of words would take several times the corpus. Instead ther
 
 Before each shuffle a task settles what it sees more than once and sends a single witness of it, so a
 passage that is everywhere makes no hot key. Content is compared by pairs of 64-bit names.
+The documents are read in each round, so they should be a stored table.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -58,13 +59,13 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
 
     marked = lookup(rows, repeats, ROW_KEY, "left", profile=ids).drop(*ROW_KEY)
     added = "n_words long, n_removed long, removed array<struct<start: long, end: long>>"
-    return unstow(marked.mapInArrow(cut, f"{marked.drop('ranges').schema.toNullable().toDDL()}, {added}"))
+    return unstow(marked.mapInArrow(cut, f"{marked.drop('ranges').schema.toNullable().toDDL()}, {added}"), docs)
 
 
 def _judge_stretches(texts: DataFrame, window: int) -> DataFrame:
     """Per document with any shared anchor, the ranges of windows that are `repeated` and those that are `doubtful`."""
     schema = f"{_PLACE}, anchor long, name long, has_twin boolean, has_rival boolean"
-    stretches = texts.mapInArrow(partial(_settled, partial(_stretches, window=window), _settle_stretches), schema)
+    stretches = _settled(texts, partial(_stretches, window=window), _settle_stretches, schema)
     in_order = Window.partitionBy("anchor").orderBy("name")
     everyone = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     follows_twin, precedes_twin = (F.lag("name", step).over(in_order).eqNullSafe(F.col("name")) for step in (1, -1))
@@ -77,7 +78,7 @@ def _judge_stretches(texts: DataFrame, window: int) -> DataFrame:
 def _repeated_windows(doubted: DataFrame, window: int) -> DataFrame:
     """A row for each window in the `ranges` of the texts that equals another one."""
     schema = f"{_PLACE}, name long, check long, has_twin boolean"
-    windows = doubted.mapInArrow(partial(_settled, partial(_windows, window=window), _settle_windows), schema)
+    windows = _settled(doubted, partial(_windows, window=window), _settle_windows, schema)
     counted = windows.withColumn("copies", F.count("*").over(Window.partitionBy("name", "check")))
     return counted.where(F.col("has_twin") | (F.col("copies") > 1)).select(*ROW_KEY, _range().alias("range"))
 
@@ -145,17 +146,25 @@ def _scatter_all_but(witnesses: np.ndarray, found: dict[str, np.ndarray], key: s
     found[key] = own
 
 
-def _settled(find: Callable, settle: Callable, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """What `find` makes of the texts, with `settle` applied to as many rows at once as a task may hold."""
-    parts = map(find, text_slices(batches))
-    for part in parts:
-        lot = [part]
-        while sum(len(own["first"]) for own in lot) < _ROWS_SETTLED_AT_ONCE and (part := next(parts, None)):
-            lot.append(part)
-        found = {name: np.concatenate([own.pop(name) for own in lot]) for name in list(lot[0])}
-        settle(found)
-        columns = {name: own.view(np.int64) if own.dtype == np.uint64 else own for name, own in found.items()}
-        yield from pa.table(columns).to_batches(max_chunksize=1 << 16)
+def _settled(texts: DataFrame, find: Callable, settle: Callable, schema: str) -> DataFrame:
+    """What `find` makes of the texts, with `settle` applied to as many rows at once as a task may hold.
+
+    The texts are sorted first: a task that runs again must pick the same witnesses, or rows could fall
+    between the readers of its two attempts.
+    """
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = map(find, text_slices(batches))
+        for part in parts:
+            lot = [part]
+            while sum(len(own["first"]) for own in lot) < _ROWS_SETTLED_AT_ONCE and (part := next(parts, None)):
+                lot.append(part)
+            found = {name: np.concatenate([own.pop(name) for own in lot]) for name in list(lot[0])}
+            settle(found)
+            columns = {name: own.view(np.int64) if own.dtype == np.uint64 else own for name, own in found.items()}
+            yield from pa.table(columns).to_batches(max_chunksize=1 << 16)
+
+    return texts.sortWithinPartitions(*ROW_KEY).mapInArrow(apply, schema)
 
 
 def _cut(rows: pa.RecordBatch, window: int) -> pa.RecordBatch:

@@ -19,7 +19,7 @@ from earworm.sources.scratch import materialize, release
 def keep_content(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are too short, too repetitive or mostly boilerplate, null and empty ones among them."""
     rows = stow(docs, DOC_ID, TEXT)
-    return unstow(apply_quality_rules(rows, line_model(spark, sf_dir)).where("kept").select(*rows.columns))
+    return unstow(apply_quality_rules(rows, line_model(spark, sf_dir)).where("kept").select(*rows.columns), docs)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,13 +31,13 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Cut all passages of 35 words that recur, and drop the documents that lose every word. Blank ones pass."""
     rows = stow(docs, DOC_ID, TEXT)
     is_emptied = (F.col("n_removed") > 0) & (F.col("n_removed") == F.col("n_words"))
-    return _rewritten(remove_repeated_passages(rows).where(~is_emptied).select(*rows.columns))
+    return _rewritten(remove_repeated_passages(rows).where(~is_emptied).select(*rows.columns), docs)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data and credentials by placeholders. Every row stays, and a null text stays null."""
     rows = stow(docs, DOC_ID, TEXT)
-    return _rewritten(redact_pii(rows).select(*rows.columns))
+    return _rewritten(redact_pii(rows).select(*rows.columns), docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,8 +63,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def _rewritten(rows: DataFrame) -> DataFrame:
-    docs = unstow(rows)
+def _rewritten(rows: DataFrame, original: DataFrame) -> DataFrame:
+    docs = unstow(rows, original)
     if "n_chars" not in docs.columns:
         return docs
     length = F.coalesce(F.length(TEXT).cast(docs.schema["n_chars"].dataType), F.col("n_chars"))

@@ -59,7 +59,8 @@ def nearest_neighbours(
     with temporary_tables():
         vectors = materialize(_usable(embeddings).withColumn("asks", is_query).withColumnRenamed("vec_id", "id"))
         squares = F.aggregate("vector", F.lit(0.0), lambda total, own: total + own.cast("double") * own)
-        size, longest, n_queries = vectors.agg(F.max(F.size("vector")), F.sqrt(F.max(squares)), F.count_if("asks")).first()
+        extremes = F.max(F.size("vector")), F.sqrt(F.max(squares))
+        size, longest, n_queries = vectors.agg(*extremes, F.count_if("asks")).first()
         if not n_queries:
             return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
 
@@ -75,13 +76,14 @@ def nearest_neighbours(
         trial = drawn.select(F.col("probe").alias("id"), "vector").toArrow()
         located = materialize(_locate(points, _Curves(trial, size, longest, n_curves, seed), n_points))
         reach = max(_needed_reach(located, trial, size, k + 1, recall), 2 * (k + 1))
-        log.info("A recall of %.2f takes windows of %d of %d places on %d curves", recall, 2 * reach, n_points, n_curves)
+        log.info("Recall %.2f takes windows of %d of %d places on %d curves", recall, 2 * reach, n_points, n_curves)
         lists = _merged(_search_windows(located, n_points, reach, size, k + 1), k + 1)
 
         others = F.slice(F.filter("found", lambda own: own.id != F.col("query_id")), 1, k)
         answers = lookup(members.drop("vector"), lists, "probe").select("query_id", F.posexplode(others))
         rank, score = F.col("pos") + 1, 0 - F.col("col.distance")
-        return kept(materialize(answers.select("query_id", rank, "col.id", score).toDF("query_id", "rank", "vec_id", "score")))
+        ranked = answers.select("query_id", rank.alias("rank"), F.col("col.id").alias("vec_id"), score.alias("score"))
+        return kept(materialize(ranked))
 
 
 def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
@@ -165,7 +167,8 @@ def _search_windows(located: DataFrame, n_points: int, reach: int, size: int, k:
     n_blocks = math.ceil(reach / cell_size)
     own_reach = F.col("asks").cast("long") * reach
     ends = F.greatest(F.col("place") - own_reach, F.lit(0)), F.least(F.col("place") + own_reach, F.lit(n_points - 1))
-    blocks = F.when(F.col("asks"), F.array(block_of("id", n_blocks))).otherwise(F.sequence(F.lit(0), F.lit(n_blocks - 1)))
+    every_block = F.sequence(F.lit(0), F.lit(n_blocks - 1))
+    blocks = F.when(F.col("asks"), F.array(block_of("id", n_blocks))).otherwise(every_block)
     visits = (
         located.select("id", "asks", "vector", F.posexplode("places").alias("curve", "place"))
         .withColumn("cell", F.explode(F.sequence(*(F.floor(end / cell_size) for end in ends))))

@@ -172,7 +172,8 @@ class _Lines:
         first_words, first_lines = np.searchsorted(words.starts, bounds), np.searchsorted(bounds, words.offsets)
         worded = np.flatnonzero(np.diff(first_words))
         self.texts = cut_bytes(words.data, bounds).take(worded)
-        self.offsets, self.first_word = np.append(bounds[worded], bounds[-1]), np.append(first_words[worded], len(words))
+        self.offsets = np.append(bounds[worded], bounds[-1])
+        self.first_word = np.append(first_words[worded], len(words))
         self.first = np.searchsorted(worded, first_lines)
         self.numbers = worded - first_lines[owners(self.first)]
 

@@ -27,6 +27,10 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def _only_if(condition: Column, spans: Column) -> Column:
+    return F.when(condition, spans).otherwise(F.array())
+
+
 def _digits(match: Column) -> Column:
     return F.regexp_replace(match, "[^0-9]", "")
 
@@ -128,7 +132,7 @@ def find_pii(docs: DataFrame, recognizers: Sequence[Recognizer] = RECOGNIZERS, m
 
     def of_all_kinds(has_digit: Column) -> Column:
         found = (
-            F.when(text.contains(kind.marker) if kind.marker else has_digit, _spans(text, kind, rank)).otherwise(F.array())
+            _only_if(text.contains(kind.marker) if kind.marker else has_digit, _spans(text, kind, rank))
             for rank, kind in enumerate(recognizers)
         )
         return F.sort_array(F.filter(F.concat(*found), lambda span: span.score >= min_score))
@@ -184,7 +188,7 @@ def _spans(text: Column, recognizer: Recognizer, rank: int) -> Column:
     def confirmed_of(matches: Column) -> Column:
         def if_any(confirmed: Column) -> Column:
             spans = _let(F.split(text, recognizer.pattern), lambda gaps: located(matches, confirmed, gaps))
-            return F.when(F.size(confirmed) > 0, spans).otherwise(F.array())
+            return _only_if(F.size(confirmed) > 0, spans)
 
         places = F.transform(matches, lambda match, place: F.when(recognizer.confirm(match), place))
         return _let(F.filter(places, lambda place: place.isNotNull()), if_any)
@@ -201,7 +205,7 @@ def _score(recognizer: Recognizer, surroundings: Column) -> Column:
 
 
 def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
-    """0, and then the running totals of the non-empty `values`. Appending copies an array, so they go block by block."""
+    """0, and then the running totals of the non-empty `values`. Appending copies an array, hence the blocks."""
 
     def scan(own: Column, start: Column) -> Column:
         def extended(totals: Column, value: Column) -> Column:
@@ -214,7 +218,8 @@ def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Col
             block = scan(F.slice(own, first, _SCAN_BLOCK), F.element_at(totals, -1))
             return F.concat(totals, F.slice(block, 2, _SCAN_BLOCK))
 
-        return F.aggregate(F.sequence(F.lit(1), F.size(own), F.lit(_SCAN_BLOCK)), F.lit([0]).cast("array<int>"), extended)
+        firsts = F.sequence(F.lit(1), F.size(own), F.lit(_SCAN_BLOCK))
+        return F.aggregate(firsts, F.lit([0]).cast("array<int>"), extended)
 
     return _let(values, in_blocks)
 

@@ -95,7 +95,7 @@ def _indicators(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _scaled_indicators(texts: pa.StringArray, ratios: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The indicators with their values: the ratios, brought to unit length per text so that its size does not matter."""
+    """The indicators with their values: the ratios, at unit length per text so that its size does not matter."""
     owners, features = _indicators(texts)
     values = ratios[features]
     lengths = np.sqrt(np.bincount(owners, values**2, len(texts))).clip(1e-9)

@@ -38,7 +38,7 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document how many emails, IP addresses, cards and phones it holds, their digest, and its spans of all kinds."""
+    """Per document the numbers and digest of its emails, IP addresses, cards and phones, and its spans of all kinds."""
 
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
@@ -80,7 +80,7 @@ def sequence_packing(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document its SimHash of four-word shingles in hex, and the smallest id linked to it by steps of up to 4 bits."""
+    """Per document its SimHash in hex, and the smallest id that it is linked to by steps of up to four bits."""
     groups = simhash.near_duplicate_groups(_texts(spark, folder))
     return groups.withColumn(simhash.FINGERPRINT, F.lower(F.lpad(F.hex(simhash.FINGERPRINT), 16, "0")))
 

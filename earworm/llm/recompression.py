@@ -69,7 +69,7 @@ def anchors(words: np.ndarray, width: int) -> tuple[Symbols, np.ndarray]:
 
 
 def _compress_runs(level: Symbols, padded_words: np.ndarray) -> tuple[Symbols, np.ndarray]:
-    """A run ends where another symbol follows. Mostly the adjacent word shows that; if not, that symbol's context does."""
+    """A run ends at another symbol. Mostly the adjacent word shows that; if not, that symbol's context does."""
     first = np.append(0, np.flatnonzero(level.names[1:] != level.names[:-1]) + 1)
     last = np.append(first[1:], len(level.names)) - 1
     names, starts, ends = level.names[first], level.starts[first], level.ends[last]
@@ -99,7 +99,7 @@ def _compress_pairs(level: Symbols, bit: int) -> tuple[Symbols, np.ndarray]:
 
 
 def _highest_bids(starts: np.ndarray, ends: np.ndarray, bids: np.ndarray, size: int) -> np.ndarray:
-    """For each position the highest of the `bids` whose ranges hold it, or 0. A range is two blocks of a power of two."""
+    """For each position the highest bid whose range holds it, or 0. A range is two blocks of a power of two."""
     powers, best = np.log2(ends - starts).astype(int), np.zeros(size, np.int64)
     for power in reversed(range(powers.max(initial=0) + 1)):
         block, own = 1 << power, np.flatnonzero(powers == power)

@@ -113,8 +113,10 @@ class Landmarks:
                 return
             rows = nodes * self.n_symbols
             for total in range(skipped, _MAX_SKIPPED + 1):
-                yield from walk(starts, self.children.take(rows + symbols[taken + total :].take(starts)), taken + 1, total)
+                following = self.children.take(rows + symbols[taken + total :].take(starts))
+                yield from walk(starts, following, taken + 1, total)
 
-        matches = np.sort(np.concatenate([*walk(np.arange(len(symbols)), self.children[self.n_symbols + symbols], 1, 0)]))
+        below_root = self.children[self.n_symbols + symbols]
+        matches = np.sort(np.concatenate(list(walk(np.arange(len(symbols)), below_root, 1, 0))))
         tightest = matches[np.diff(matches >> 2, prepend=-1) != 0]
         return tightest >> 32, (tightest & 0xFFFFFFFF) >> 2, (self.decay ** np.arange(4))[tightest & 3]

@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from earworm.kernels.arrays import list_lengths, ranges, to_lists
+from earworm.kernels.arrays import list_lengths, to_lists
 from earworm.llm.documents import ROW_KEY, TEXT, keyed, text_slices, texts_of, unstow
 from earworm.llm.recompression import anchors
 from earworm.llm.words import Words, copies, covered, cut_bytes, pair_names, sums, window_names

@@ -37,7 +37,8 @@ class ToxicityModel(NamedTuple):
         """For each text the margin of its worst sentence, and at least that of an empty one."""
         sentences = split_sentences(texts)
         owners, sequences, values = self.landmarks.features(sentences)
-        totals, worst = np.bincount(owners, values * self.weights[sequences], len(sentences.text_of)), np.zeros(len(texts))
+        totals = np.bincount(owners, values * self.weights[sequences], len(sentences.text_of))
+        worst = np.zeros(len(texts))
         np.maximum.at(worst, sentences.text_of, totals)
         return worst + self.bias
 

@@ -90,7 +90,8 @@ def spanning_links(prints: DataFrame, n_prints: int, max_distance: int, max_samp
         large = dealt.groupBy(*tile).count().where(F.col("count") > capacity)
         n_blocks = F.coalesce(F.ceil(2 * F.col("count") / capacity), F.lit(1)).cast("int")
         met = lookup(dealt, large, tile, "left").withColumn("met", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
-        dealt = met.select(*dealt.columns, F.sort_array(F.array("met", block_of(FINGERPRINT, n_blocks))).alias("blocks"))
+        blocks = F.sort_array(F.array("met", block_of(FINGERPRINT, n_blocks)))
+        dealt = met.select(*dealt.columns, blocks.alias("blocks"))
         tile = [*tile, "blocks"]
     return dealt.repartition(partitions, *tile).groupBy(*tile).applyInArrow(search, "one long, other long")
 

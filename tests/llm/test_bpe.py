@@ -39,7 +39,8 @@ def test_random_merges_on_every_short_word(seed):
     words = [word for length in range(1, 10) for word in product([0, 1], repeat=length)]
     automaton = MergeAutomaton([0, 1], merges, len(spellings))
     tokens, counts = automaton.encode(np.concatenate(words), np.array(list(map(len, words))))
-    assert [own.tolist() for own in np.split(tokens, np.cumsum(counts)[:-1])] == [merged(word, merges) for word in words]
+    encoded = [own.tolist() for own in np.split(tokens, np.cumsum(counts)[:-1])]
+    assert encoded == [merged(word, merges) for word in words]
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])

@@ -64,9 +64,11 @@ def test_windows_of_several_cells_on_vectors_of_unequal_lengths(spark):
 
 def test_unusable_rows_take_no_part_and_ties_go_to_the_smaller_id(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0]]
-    rows = [(0, [1.0, 2.0]), (0, [1.0, 2.0]), (3, [2.0, 0.0]), (1, [0.0, 1.0]), (1, [9.0, 9.0]), (2, [-1.0]), (None, [5.0])]
+    rows = [(0, [1.0, 2.0]), (0, [1.0, 2.0]), (3, [2.0, 0.0]), (1, [0.0, 1.0]), (1, [9.0, 9.0]), (2, [-1.0])]
+    rows.append((None, [5.0]))
     embeddings = frame(spark, [*rows, *zip(range(20, 200, 20), unusable)], EMBEDDINGS).withColumn("score", F.lit("x"))
-    assert rows_of(nearest_neighbours(embeddings, F.col("vec_id") % 20 == 0, 20)) == [(0, 1, 1, 2), (0, 2, 3, 2), (0, 3, 2, -1)]
+    found = nearest_neighbours(embeddings, F.col("vec_id") % 20 == 0, 20)
+    assert rows_of(found) == [(0, 1, 1, 2), (0, 2, 3, 2), (0, 3, 2, -1)]
     assert rows_of(nearest_neighbours(frame(spark, rows[:1], EMBEDDINGS), F.lit(True), 20)) == []
 
 

@@ -41,7 +41,7 @@ def test_no_garbled_notice_within_the_bound_is_missed(spark):
 def test_spans_point_into_the_original_text(spark):
     text = f"😀é {prose(0, 100_000)} Under  the\nMIT-Licence; ALL RIGHTS_RESERVED"
     (row,) = by_id(scan_licenses(documents(spark, [text])))
-    found = [(place["label"], place["word"], text[place["start"] : place["end"]], place["edits"]) for place in row["notices"]]
+    found = [(own["label"], own["word"], text[own["start"] : own["end"]], own["edits"]) for own in row["notices"]]
     assert found == [("mit", 100_001, "Under  the\nMIT-Licence", 1), ("proprietary", 100_005, "ALL RIGHTS_RESERVED", 0)]
 
 
@@ -57,7 +57,8 @@ def test_a_notice_must_be_longer_than_its_edits(spark):
 
 
 def test_the_exact_names_in_the_sample(spark, sample_folder):
-    for row, text in zip(by_id(queries.license_scan(spark, str(sample_folder))), sample_texts(sample_folder), strict=True):
+    rows = by_id(queries.license_scan(spark, str(sample_folder)))
+    for row, text in zip(rows, sample_texts(sample_folder), strict=True):
         words = words_of(text)
         names = [(label, phrase.split()) for label, phrase, _ in LICENSE_NAMES]
         places = {at: label for at in range(len(words)) for label, name in names if words[at : at + len(name)] == name}

@@ -31,7 +31,7 @@ def path_score(labels, evidence, transitions):
 
 def test_counts_of_odd_and_very_long_texts(spark):
     at_the_limit = "a b c d e " + prose(1, 40) + " a b c d e"
-    texts = [*ODD_TEXTS, "a a a a a a", "x\n\nx\n \nx \nx\r\nx", at_the_limit, "f " + at_the_limit[:-10], prose(2, 200_000)]
+    texts = [*ODD_TEXTS, "a a a a a a", "x\n\nx\n \nx \nx\r\nx", at_the_limit, prose(3, 10), prose(2, 200_000)]
     rows = by_id(apply_quality_rules(documents(spark, texts)))
     assert [tuple(row[name] for name in COUNTS) for row in rows] == list(map(plain_counts, texts))
     assert not any(row["kept"] for row in rows if row["base_failed"])
@@ -40,7 +40,8 @@ def test_counts_of_odd_and_very_long_texts(spark):
 
 def test_the_share_of_content_decides(spark):
     menu = "\n".join(f"Home | Shop {n} | Cart | LOGIN |" for n in range(12))
-    article, teaser = by_id(apply_quality_rules(documents(spark, [f"{menu}\n\n{prose(1, 200)}", f"{menu}\n{prose(2, 15)}"])))
+    texts = [f"{menu}\n\n{prose(1, 200)}", f"{menu}\n{prose(2, 15)}"]
+    article, teaser = by_id(apply_quality_rules(documents(spark, texts)))
     assert article["boilerplate_lines"] == teaser["boilerplate_lines"] == list(range(12))
     assert article["content_share"] > 0.5 > teaser["content_share"]
 

@@ -66,7 +66,8 @@ def test_a_plan_for_billions_of_items_is_near_the_lower_bound():
 
 def test_odd_and_repeated_rows_are_cut_packed_and_assembled(spark):
     draw, characters = random.Random(0), "".join(filter(None, ODD_TEXTS))
-    texts = [*ODD_TEXTS, " a" * 15, " a" * 16, prose(0, 3000), *("".join(draw.choices(characters, k=30)) for _ in range(300))]
+    texts = [*ODD_TEXTS, " a" * 15, " a" * 16, prose(0, 3000)]
+    texts += ["".join(draw.choices(characters, k=30)) for _ in range(300)]
     docs = [*enumerate(texts), (1, "same id"), (None, "no id"), (None, "no id")]
     packed = pack_pieces(cut_into_pieces(frame(spark, docs, DOCUMENTS), tokenizer_file("byte_bpe_50k.json"), 16, 2), 16)
     rows = packed.toArrow().to_pylist()
@@ -83,6 +84,7 @@ def test_a_piece_that_cannot_fit_is_refused(spark):
 
 def test_the_sample_packs_within_a_percent_of_the_lower_bound(spark, sample_folder):
     rows = queries.sequence_packing(spark, str(sample_folder)).toArrow().to_pylist()
-    expected = [(*piece[:4], zlib.crc32(piece[4])) for piece in plain_pieces(enumerate(sample_texts(sample_folder)), 1024)]
+    pieces = plain_pieces(enumerate(sample_texts(sample_folder)), 1024)
+    expected = [(*piece[:4], zlib.crc32(piece[4])) for piece in pieces]
     assert sorted(tuple(row.values())[:5] for row in rows) == expected
     assert len(gapless_sequences(rows, 1024)) < 1.01 * sum(row["length"] for row in rows) / 1024

@@ -29,16 +29,19 @@ BASE = {
 
 
 def plain_spans(text):
-    found = ((kind, m) for kind, (pattern, valid) in BASE.items() for m in re.finditer(pattern, text or "") if valid(m[0]))
+    matches = ((kind, match) for kind, (pattern, _) in BASE.items() for match in re.finditer(pattern, text or ""))
+    found = ((kind, match) for kind, match in matches if BASE[kind][1](match[0]))
     return sorted(((kind, *match.span()) for kind, match in found), key=lambda span: span[1])
 
 
 def spans_of(spark, texts):
-    return [[(span["kind"], span["start"], span["end"]) for span in row["pii"]] for row in by_id(find_pii(documents(spark, texts)))]
+    rows = by_id(find_pii(documents(spark, texts)))
+    return [[(span["kind"], span["start"], span["end"]) for span in row["pii"]] for row in rows]
 
 
 def test_spans_in_jumbled_fragments_equal_those_of_the_plain_patterns(spark):
-    fragments = ["a@b.c", "_d@e.f", "@", ".", "-", " ", "é😀", "1.2.3.4", "256", "0", "4111 1111 1111 1111", "+1 (555) 010-9999"]
+    fragments = ["a@b.c", "_d@e.f", "@", ".", "-", " ", "é😀", "1.2.3.4", "256", "0"]
+    fragments += ["4111 1111 1111 1111", "+1 (555) 010-9999"]
     fragments += ["version ", "+", "\n", "00000000000000000001"]
     draw = random.Random(0)
     texts = [*ODD_TEXTS, *("".join(draw.choices(fragments, k=12)) for _ in range(1500))]

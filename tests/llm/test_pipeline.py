@@ -37,7 +37,8 @@ def corpus_folder(spark, tmp_path_factory):
 @pytest.fixture(scope="module")
 def outputs(cramped, corpus_folder):
     """What each stage returns for a table that also has columns named like the operators' results."""
-    docs, results = frame(cramped, ROWS, SCHEMA).withColumns(dict.fromkeys(["kept", "n_words", "pii"], F.lit("own"))), {}
+    clashing = dict.fromkeys(["kept", "n_words", "pii"], F.lit("own"))
+    docs, results = frame(cramped, ROWS, SCHEMA).withColumns(clashing), {}
     for name, stage in corpus_pipeline.STAGES:
         docs = results[name] = materialize(stage(cramped, docs, corpus_folder))
     return results

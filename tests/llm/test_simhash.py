@@ -53,7 +53,8 @@ def test_chains_and_a_dense_cluster_are_linked_as_by_all_pairs(spark, max_distan
 
 def test_the_trees_prune_nearly_all_pairs_of_unrelated_fingerprints():
     points = np.random.default_rng(0).integers(0, 2**64, 200_000, np.uint64)
-    compared = sum(len(leaf) ** 2 for field in vantage_trees._fields(4) for leaf in vantage_trees._leaves(points, field))
+    leaves = (leaf for field in vantage_trees._fields(4) for leaf in vantage_trees._leaves(points, field))
+    compared = sum(len(leaf) ** 2 for leaf in leaves)
     assert compared < 0.05 * len(points) ** 2
 
 

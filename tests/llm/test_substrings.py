@@ -31,7 +31,8 @@ def patchwork(draw, vocabulary, length):
     while len(words) < length:
         start = draw.randrange(len(words))
         fresh = draw.choices(range(vocabulary), k=draw.randint(1, 60))
-        words += draw.choice([fresh, fresh, words[start : start + draw.randint(1, 80)], fresh[: draw.randint(1, 4)] * 20])
+        copied, period = words[start : start + draw.randint(1, 80)], fresh[: draw.randint(1, 4)]
+        words += draw.choice([fresh, fresh, copied, period * 20])
     return words
 
 

@@ -37,7 +37,8 @@ class Cones(NamedTuple):
         """
         along = (unit_rows(queries) @ self.axes.T).clip(-1, 1)
         across = alignment * np.sqrt(1 - along**2)
-        inside, on_rim = np.hypot(along, across), along * self.cosines + across * np.sqrt(1 - self.cosines.clip(-1, 1) ** 2)
+        inside = np.hypot(along, across)
+        on_rim = along * self.cosines + across * np.sqrt(1 - self.cosines.clip(-1, 1) ** 2)
         best = np.where(along >= self.cosines * inside, inside, on_rim)
         return np.linalg.norm(queries, axis=1)[:, None] * self.longest * (best.clip(0) + _COSINE_MARGIN)
 
@@ -77,7 +78,8 @@ def best_tracks(
     clusters = positions_by_value(tracks["cluster"].to_numpy()[by_length]).values()
     first = _TRACKS_AT_ONCE if len(clusters) == 1 else min(_LEADERS_PER_CLUSTER, _TRACKS_AT_ONCE)
     for members in clusters:
-        bands += [_Band(own, vectors[own]) for own in np.split(by_length[members], range(first, len(members), _TRACKS_AT_ONCE))]
+        ends = range(first, len(members), _TRACKS_AT_ONCE)
+        bands += [_Band(places, vectors[places]) for places in np.split(by_length[members], ends)]
     cones = Cones(*map(np.array, zip(*(band.cone() for band in bands))))
     keys_in_order = keys.take(np.concatenate([band.places for band in bands]))
 
@@ -169,4 +171,5 @@ def with_hopeful_shards(queries: pa.RecordBatch, cones: Cones, shards: np.ndarra
         is_hopeful[np.arange(len(bounds)), queries["first"].to_numpy()] = False
     else:
         is_hopeful = np.arange(len(starts)) == bounds.argmax(axis=1)[:, None]
-    return pa.table(queries).append_column("shards", to_lists(is_hopeful.nonzero()[1].astype(np.int32), is_hopeful.sum(1)))
+    hopeful = to_lists(is_hopeful.nonzero()[1].astype(np.int32), is_hopeful.sum(axis=1))
+    return pa.table(queries).append_column("shards", hopeful)

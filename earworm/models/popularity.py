@@ -15,7 +15,7 @@ _SAVED_AS = "popularity_model.parquet"
 
 
 class PopularityModel:
-    """One list of `n_recommendations` tracks, by listens or by the damped or time-weighted score, ties to the smaller key."""
+    """One list of `n_recommendations` tracks: the plain, damped or time-weighted chart. Ties go to the smaller key."""
 
     def __init__(
         self, settings: PopularitySettings = PopularitySettings(), half_life_days: float = ModelSettings.half_life_days

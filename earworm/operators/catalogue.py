@@ -33,7 +33,7 @@ def track_dictionary(tracks: DataFrame) -> DataFrame:
 
 
 def with_track_ids(chart: DataFrame, tracks: DataFrame) -> DataFrame:
-    """Give the few rows of a stored `chart` their ids from `track_dictionary`, by counting smaller keys instead of sorting."""
+    """Give the few rows of a stored `chart` their ids in `track_dictionary`, by counting keys instead of sorting."""
     listed = sorted(row[0] for row in chart.select(TRACK).collect())
     passed = F.size(F.filter(F.lit(listed).cast("array<string>"), lambda key: key <= F.col(TRACK)))
     between = dict(track_keys(tracks).groupBy(passed).count().collect())

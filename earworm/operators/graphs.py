@@ -41,11 +41,13 @@ def bipartite_core(edges: DataFrame, left: str, right: str, min_degree: int) ->
             lost = edges_of[other].where(F.col(other).isin([row[0] for row in dropped.collect()]))
         else:
             lost = lookup(edges_of[other], dropped, other, "left_semi")
-        changes = degrees[side].where(~is_weak | F.lit(turn == 1)).unionByName(lost.select(side, F.lit(-1).alias("degree")))
+        alive = degrees[side] if turn == 1 else degrees[side].where(~is_weak)
+        changes = alive.unionByName(lost.select(side, F.lit(-1).alias("degree")))
         # Nodes dropped earlier have only losses, and so a negative sum.
         lowered = changes.groupBy(side).agg(F.sum("degree").alias("degree")).where(F.col("degree") >= 0)
         lowered, n_weak = materialize_counted(lowered, is_weak)
-        if n_weak and turn % _TURNS_PER_SORT == 0 and 2 * (n_left := lowered.agg(F.sum("degree")).first()[0]) <= n_sorted:
+        may_sort = n_weak and turn % _TURNS_PER_SORT == 0
+        if may_sort and 2 * (n_left := lowered.agg(F.sum("degree")).first()[0]) <= n_sorted:
             remaining = materialize(between_strong(edges_of[left]))
             release(*edges_of.values())
             edges_of, n_sorted = {own: materialize(remaining.orderBy(own)) for own in (left, right)}, n_left

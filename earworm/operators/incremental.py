@@ -78,7 +78,8 @@ class SavedMatrix:
 
     def read(self, counts: DataFrame) -> DataFrame:
         """The matrix, with what the batch `counts` `added` to each pair, however long ago it was merged."""
-        return self.table.read().join(counts.withColumnRenamed(LISTENS, "added"), [USER, TRACK], "left").fillna(0, "added")
+        added = counts.withColumnRenamed(LISTENS, "added")
+        return self.table.read().join(added, [USER, TRACK], "left").fillna(0, "added")
 
 
 def rekey_corrections(listens: DataFrame, catalogue: DataFrame, updates: DataFrame) -> DataFrame:

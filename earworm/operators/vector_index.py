@@ -30,8 +30,10 @@ LIKELY_ALIGNMENT = 0.7
 _CLUSTERING_PASSES = 3
 
 
-def top_scoring_indexed(queries: DataFrame, tracks: DataFrame, n: int, alignment: float = 1.0, seed: int = 0) -> DataFrame:
-    """What `top_scoring` finds, with true scores: exactly at an `alignment` of 1, and nearly all of it at a likely one."""
+def top_scoring_indexed(
+    queries: DataFrame, tracks: DataFrame, n: int, alignment: float = 1.0, seed: int = 0
+) -> DataFrame:
+    """What `top_scoring` finds, with true scores: exactly at an `alignment` of 1, and nearly so at a likely one."""
     axes = _cluster_axes(tracks, seed)
     schema = f"{tracks.schema.toDDL()}, {CLUSTER} int, cosine double, length double"
     clustered = materialize(map_batches(tracks, partial(with_nearest_axis, axes=axes), schema))
@@ -48,7 +50,8 @@ def top_scoring_indexed(queries: DataFrame, tracks: DataFrame, n: int, alignment
         return materialize(map_batches(visitors, route, f"{visitors.schema.toDDL()}, {SHARDS} array<int>"))
 
     def score(visitors: DataFrame) -> DataFrame:
-        return score_shards(visitors.withColumn(WANTED, F.lit(n)), filed, shard_sizes(visitors, filed), alignment=alignment)
+        sizes = shard_sizes(visitors, filed)
+        return score_shards(visitors.withColumn(WANTED, F.lit(n)), filed, sizes, alignment=alignment)
 
     if not shards.any():
         return score(queries.withColumn(SHARDS, F.array(F.lit(0)))).drop(WANTED)

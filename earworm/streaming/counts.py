@@ -18,7 +18,7 @@ from earworm.streaming.live_table import LiveKeyedTable
 
 
 class LiveMatrix(LiveKeyedTable):
-    """The listens and the last listen of every user and track. A batch reads none of it, and writes only its own pairs."""
+    """The listens and last listen of every user and track. A batch reads none of them and writes only its own pairs."""
 
     keys = (USER, TRACK)
     totals = {LISTENS: F.sum, "last_listen": F.max}
@@ -46,7 +46,8 @@ class _Charts(LiveKeyedTable):
     def _contenders(self, batch: DataFrame, label: str) -> DataFrame:
         """The present `listens` of the batch's and the charted tracks, and whether each has `changed`."""
         self.counts.upsert(play_counts(batch, self.catalogue, *self.by), label)
-        rows = self.counts.rows_of(self.counts.written(label).select(*self.by, TRACK)).withColumn("changed", F.lit(True))
+        changed = self.counts.written(label).select(*self.by, TRACK)
+        rows = self.counts.rows_of(changed).withColumn("changed", F.lit(True))
         if not self.table.exists():
             return rows
         both = rows.unionByName(self.table.read().drop(RANK).withColumn("changed", F.lit(False)))

@@ -67,7 +67,8 @@ class LiveListens(LiveTable):
         days = [day for _, day in sizes]
         if late_days := days[:n_late]:
             late = batch.where(_day().cast("string").isin(late_days))
-            distinct = distinct.join(self._saved(late_days).join(F.broadcast(late), _IDENTITY, "semi"), _IDENTITY, "anti")
+            copied = self._saved(late_days).join(F.broadcast(late), _IDENTITY, "semi")
+            distinct = distinct.join(copied, _IDENTITY, "anti")
         if busy_days := days[n_late:]:
             distinct = distinct.join(self._saved(busy_days), _IDENTITY, "anti")
         return distinct

@@ -30,7 +30,8 @@ def test_a_long_tail_is_peeled_from_ever_fewer_edges_and_leaves_no_tables(spark,
     core = [(user, track) for user in (0, 1) for track in (0, 1)]
     tail = [(user, track) for user in range(2, 10) for track in (user - 1, user)]
     loners = [(user, 0) for user in range(100, 400)]
-    with patch.object(graphs, "_TURNS_PER_SORT", 3), patch.object(graphs, "materialize", wraps=graphs.materialize) as sorts:
+    counting = patch.object(graphs, "materialize", wraps=graphs.materialize)
+    with patch.object(graphs, "_TURNS_PER_SORT", 3), counting as sorts:
         assert rows_of(graphs.bipartite_core(frame(spark, core + tail + loners, EDGES), "one", "other", 2)) == core
     assert sorts.call_count == 2 * 3
     assert new_tables() == 3

@@ -158,7 +158,8 @@ def test_a_saved_reranker_repeats_its_lists(spark, awkward_folder, tmp_path):
     lists = reranked_lists(spark, run.settings)
     loaded = Reranker(run.models, run.training).load(spark, str(tmp_path))
     assert loaded.is_learned
-    assert_same_rows(loaded.predict(loaded.candidates(run.train, run.catalogue, run.test), 100), lists.drop("is_learned"))
+    candidates = loaded.candidates(run.train, run.catalogue, run.test)
+    assert_same_rows(loaded.predict(candidates, 100), lists.drop("is_learned"))
     assert rows_of(lists.select("user_id").distinct()) == sql_rows("SELECT user_id FROM test_users", awkward_folder)
 
 
@@ -168,6 +169,7 @@ def test_a_reranker_with_nothing_to_learn_says_so(spark, awkward_folder, tmp_pat
     listens = [(user, known, datetime(2023, 1, day)) for user in range(3) for day in range(1, 11)]
     frame(spark, listens, LISTEN_SCHEMA).write.parquet(str(tmp_path / "listens"))
     models = {"collaborative_filtering": vars(SMALL)}
-    report = learned_reranker(spark, settings_for(awkward_folder, raw={"interactions": tmp_path / "listens"}, models=models))
+    settings = settings_for(awkward_folder, raw={"interactions": tmp_path / "listens"}, models=models)
+    report = learned_reranker(spark, settings)
     assert {row[0] for row in rows_of(report)} == {"popularity", "collaborative_filtering", "reranker_fixed_weights"}
     assert "keeps fixed weights" in caplog.text

@@ -44,7 +44,9 @@ def scored_pairs():
     tie_width=st.sampled_from([0.0, 1e-9]),
     n_clusters=st.integers(1, 9),
 )
-def test_kernel_finds_the_best_unbarred_tracks_with_ties_to_the_smaller_key(queries, tracks, floor, tie_width, n_clusters):
+def test_kernel_finds_the_best_unbarred_tracks_with_ties_to_the_smaller_key(
+    queries, tracks, floor, tie_width, n_clusters
+):
     held = [(key, vector, key % n_clusters) for key, vector in tracks.items()]
     rows = [(number, *query, floor) for number, query in enumerate(queries)]
     with patch.multiple(dot_products, _QUERIES_AT_ONCE=3, _TRACKS_AT_ONCE=4):
@@ -94,7 +96,8 @@ def test_approximate_search_keeps_its_recall_on_unequal_lengths(spark, scored_pa
 
 def test_blocks_of_clustered_unit_vectors_are_skipped_without_loss(cramped, scored_pairs):
     rng = np.random.default_rng(6)
-    vectors = dot_products.unit_rows(rng.normal(size=(12, 16))[rng.integers(12, size=1200)] + rng.normal(0, 0.2, (1200, 16)))
+    genres = rng.normal(size=(12, 16))
+    vectors = dot_products.unit_rows(genres[rng.integers(12, size=1200)] + rng.normal(0, 0.2, (1200, 16)))
     found = top_scoring_indexed(*tables_of(cramped, vectors, vectors), 10)
     scores = {query: dict(enumerate(own)) for query, own in enumerate(vectors @ vectors.T)}
     assert_best_lists(as_rows(found), scores, 10, tolerance=1e-12)

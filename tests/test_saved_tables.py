@@ -49,7 +49,8 @@ def test_totals_add_up_across_snapshots_and_only_own_old_versions_go(spark, tmp_
 
 def test_a_batch_that_is_merged_again_after_another_still_reports_what_it_added(spark, awkward_folder, tmp_path):
     def merge(batch: str) -> dict:
-        settings = settings_for(awkward_folder, tmp_path, raw={"interactions_test": awkward_folder / f"{batch}.parquet"})
+        raw = {"interactions_test": awkward_folder / f"{batch}.parquet"}
+        settings = settings_for(awkward_folder, tmp_path, raw)
         return {row[:2]: row[2:] for row in rows_of(JOBS["interaction_matrix_merge"](spark, settings))}
 
     first, second, again = merge("interactions_test"), merge("interactions"), merge("interactions_test")

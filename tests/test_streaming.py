@@ -23,7 +23,6 @@ from tests.support import assert_same_rows, reference_sql, rows_of, run_sql, set
 
 STREAMS = [name for name in JOBS if name.startswith("stream_")]
 OTHER_INPUTS = {"stream_list_evaluation": "interactions_test", "stream_catalogue_upsert": "track_updates"}
-KNOWN = "SELECT recording_msid FROM catalogue"
 
 
 class Feed:
@@ -114,7 +113,8 @@ def test_a_file_that_has_lost_streamed_rows_is_refused(spark, awkward_folder, tm
 
 
 def test_a_recording_that_surges_in_one_batch_is_split_in_that_batch(cramped, awkward_folder, tmp_path):
-    feed, (known,) = Feed(cramped, "stream_interaction_matrix", awkward_folder, tmp_path), sql_rows(KNOWN, awkward_folder)[0]
+    feed = Feed(cramped, "stream_interaction_matrix", awkward_folder, tmp_path)
+    (known,), *_ = sql_rows("SELECT recording_msid FROM catalogue", awkward_folder)
     assert rows_of(feed.catch_up()) == []
     splits = []
     for batch, listeners in enumerate([5, 300, 5]):

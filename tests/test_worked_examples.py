@@ -47,7 +47,8 @@ def test_a_users_average_precision_is_divided_by_all_their_listens(run):
 
 
 def test_damping_favours_the_track_that_one_listener_replays(run):
-    assert_same_rows(run("popularity_damped"), [(1, "b", 3, 1, 3 / 1.5), (2, "A", 4, 3, 4 / 3.5), (3, "c", 2, 2, 2 / 2.5)])
+    expected = [(1, "b", 3, 1, 3 / 1.5), (2, "A", 4, 3, 4 / 3.5), (3, "c", 2, 2, 2 / 2.5)]
+    assert_same_rows(run("popularity_damped"), expected)
 
 
 def test_time_weight_lets_a_fresh_track_overtake_a_faded_one(run):

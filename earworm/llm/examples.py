@@ -40,7 +40,7 @@ def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return lookup(likely, labels, DOC_ID, profile=docs.select(DOC_ID)).select(TEXT, LABEL)
 
 
-def sample_examples(docs: DataFrame, labels: DataFrame, max_examples: int, max_bytes: int) -> pa.RecordBatch:
+def sample_examples(docs: DataFrame, labels: DataFrame, max_examples: int, max_bytes: int) -> pa.Table:
     """The `text` and `label` of at most `max_examples` documents, half per class, of at most `max_bytes` in all.
 
     The choice goes by a hash of the id, so it repeats. Of the rows that share an id, the least text counts.
@@ -56,5 +56,4 @@ def sample_examples(docs: DataFrame, labels: DataFrame, max_examples: int, max_b
         fitting = np.searchsorted(np.cumsum([size for _, size in sizes]), max_bytes, side="right")
         if fitting < len(sizes):
             sample = sample.where(F.col("draw") < sizes[fitting].draw)
-        rows = sample.toArrow().sort_by("draw")
-    return pa.record_batch({name: rows[name].combine_chunks() for name in (TEXT, LABEL)})
+        return sample.orderBy("draw").select(TEXT, LABEL).toArrow()

@@ -21,7 +21,8 @@ from earworm.llm.examples import LABEL, sample_examples
 from earworm.llm.words import Words, copies, covered, cut_bytes, owners, pair_names, sums, window_names
 
 _SYMBOLS = b"#*$%&|<>"
-_REPEAT_WINDOW = 5
+_REPEAT_WINDOW, _MAX_REPEATED_PERCENT = 5, 20
+_LINES_PER_RUN, _LINES_PER_PAGE = 3, 24
 _SENTENCE_END = r"""[.!?…。！？।؟]["'”’»)]*\s*$"""
 
 # The features of a line, with the log-odds of content that each adds before anything is learnt.
@@ -51,7 +52,7 @@ def apply_quality_rules(
     model: LineModel = LineModel(),
     min_content_share: float = 0.5,
     min_words: int = 10,
-    max_repeated_percent: int = 20,
+    max_repeated_percent: int = _MAX_REPEATED_PERCENT,
 ) -> DataFrame:
     """Add each document's measures, the labels of its lines and the verdict `kept`.
 
@@ -78,30 +79,37 @@ def apply_quality_rules(
 
 
 def fit_line_model(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 2000, max_bytes: int = 32 << 20, firmness: float = 1.0
+    docs: DataFrame, labels: DataFrame, max_examples: int = 2000, max_bytes: int = 32 << 20, firmness: float = 30.0
 ) -> LineModel:
     """Learn the model from a sample, bounded by `max_examples` and `max_bytes`, of good (1) and bad (0) documents.
 
     A line counts as content if it stands in a good document and does not repeat a line of its own one.
-    The conditional likelihood of these labellings is maximised under a Gaussian prior of precision
+    Documents that fail for repetition are left out, because their lines need not look bad. Such labels
+    hardly ever change within a document, so the lines are cut into short runs and spliced at random into
+    mixed pages. The conditional likelihood of these is maximised under a Gaussian prior of precision
     `firmness` around the default model, which is also the result unless both classes have examples.
     """
     sample = sample_examples(docs, labels, max_examples, max_bytes)
     if len(pc.unique(sample[LABEL])) < 2:
         return LineModel()
-    parts = [_Lines(texts_of(rows)) for rows in text_slices([sample])]
+    parts = [_Lines(texts_of(rows)) for rows in text_slices(sample.to_batches())]
     features = np.vstack([lines.features() for lines in parts])
     first = np.append(0, np.cumsum(np.concatenate([np.diff(lines.first) for lines in parts])))
     texts = pa.concat_arrays([lines.texts for lines in parts])
     is_vouched_for = np.asarray(pc.is_in(texts, texts.filter(sample[LABEL].to_numpy()[owners(first)] == 1)))
     truth = (is_vouched_for & ~np.concatenate([lines.is_duplicate for lines in parts])).astype(int)
+    draw = np.random.default_rng(0)
+    runs = np.cumsum(draw.random(len(truth)) < 1 / _LINES_PER_RUN)
+    spliced = np.argsort(draw.random(len(truth) + 1)[runs], kind="stable")
+    spliced = spliced[~np.concatenate([lines.in_repetitive_text() for lines in parts])[spliced]]
+    pages = features[spliced], np.append(np.arange(0, len(spliced), _LINES_PER_PAGE), len(spliced)), truth[spliced]
     prior = np.append(*LineModel())
 
     def unpacked(parameters: np.ndarray) -> LineModel:
         return LineModel(parameters[:-4], parameters[-4:].reshape(2, 2))
 
     def objective(parameters: np.ndarray) -> tuple[float, np.ndarray]:
-        loss, gradient = negative_log_likelihood(unpacked(parameters), features, first, truth)
+        loss, gradient = negative_log_likelihood(unpacked(parameters), *pages)
         pull = firmness * (parameters - prior)
         return loss + pull @ (parameters - prior) / 2, gradient + pull
 
@@ -131,7 +139,7 @@ def negative_log_likelihood(
     """Of the labels `truth`, with its gradient, by the forward-backward recursion over all documents in step."""
     scores = np.outer(features @ model.weights, [0, 1])
     lengths = np.diff(first)
-    steps = [first[:-1][lengths > place] + place for place in range(1, lengths.max())]
+    steps = [first[:-1][lengths > place] + place for place in range(1, lengths.max(initial=0))]
     forward, backward = scores.copy(), np.zeros_like(scores)
     for lines in steps:
         forward[lines] += np.logaddexp.reduce(forward[lines - 1, :, None] + model.transitions, axis=1)
@@ -205,6 +213,9 @@ class _Lines:
         }
         return np.column_stack([columns[name] for name in _PRIOR_WEIGHTS])
 
+    def in_repetitive_text(self) -> np.ndarray:
+        return (100 * sums(self.n_repeated, self.first) > _MAX_REPEATED_PERCENT * self.words.counts)[owners(self.first)]
+
     def _count(self, is_counted: np.ndarray) -> np.ndarray:
         return np.diff(np.searchsorted(np.flatnonzero(is_counted), self.offsets))
 

@@ -12,7 +12,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from earworm.kernels.arrays import to_matrix, to_vectors
 from earworm.llm.documents import annotate, text_slices, texts_of
 from earworm.llm.examples import LABEL, labelled_texts, sample_examples
 from earworm.llm.svm import fit_hinge, verdicts
@@ -53,7 +52,7 @@ def fit_quality_model(
     if len(set(classes)) == 2:
         ratios = _log_count_ratios(_class_counts(labelled_texts(docs, labels)))
     examples = []
-    for rows in text_slices([sample]):
+    for rows in text_slices(sample.to_batches()):
         owners, features, values = _scaled_indicators(texts_of(rows), ratios)
         cuts = np.searchsorted(owners, np.arange(1, len(rows)))
         examples += zip(np.split(features, cuts), np.split(values, cuts))
@@ -115,17 +114,16 @@ def _class_counts(labelled: DataFrame) -> np.ndarray:
                 yield pa.record_batch({"block": [block], "counts": [own.tobytes()]})
 
     def add_up(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((1, _COUNTS_PER_ROW))
+        total = np.zeros(_COUNTS_PER_ROW, np.int64)
         for batch in batches:
             for own in batch["counts"]:
                 total += np.frombuffer(own.as_buffer(), np.int32)
-        yield pa.record_batch({"block": [key[0].as_py()], "counts": to_vectors(total, np.float64)})
+        yield pa.record_batch({"block": [key[0].as_py()], "counts": [total.astype(np.float32).tobytes()]})
 
-    blocks = labelled.mapInArrow(count, "block long, counts binary").groupBy("block")
-    totals = blocks.applyInArrow(add_up, "block long, counts array<double>").toArrow()
-    counts = np.zeros((2 * _N_FEATURES // _COUNTS_PER_ROW, _COUNTS_PER_ROW))
-    if len(totals):
-        counts[totals["block"].to_numpy()] = to_matrix(totals["counts"])
+    schema = "block long, counts binary"
+    counts = np.zeros((2 * _N_FEATURES // _COUNTS_PER_ROW, _COUNTS_PER_ROW), np.float32)
+    for block, own in labelled.mapInArrow(count, schema).groupBy("block").applyInArrow(add_up, schema).collect():
+        counts[block] = np.frombuffer(own, np.float32)
     return counts.reshape(2, _N_FEATURES)
 
 
@@ -133,4 +131,4 @@ def _log_count_ratios(counts: np.ndarray) -> np.ndarray:
     """The smoothing is one count for the smaller class and in proportion for the other, so an unseen n-gram has 0."""
     totals = counts.sum(axis=1, keepdims=True).clip(1)
     bad, good = counts / totals + 1 / totals.min()
-    return np.log(good / bad).astype(np.float32)
+    return np.log(good / bad)

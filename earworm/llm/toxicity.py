@@ -81,7 +81,7 @@ def fit_toxicity_model(
     examples = [(slice(None), values @ projection[own]) for own, values in _features(landmarks, offending + harmless)]
     weights, bias = fit_hinge(examples, np.repeat([1, 0], [len(offending), len(harmless)]), projection.shape[1], cost)
     model = ToxicityModel(landmarks, projection @ weights, bias)
-    margins = np.concatenate([model.margins(texts_of(rows)) for rows in text_slices([sample])])
+    margins = np.concatenate([model.margins(texts_of(rows)) for rows in text_slices(sample.to_batches())])
     return model._replace(bias=bias - _best_threshold(margins, is_toxic))
 
 
@@ -94,8 +94,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return annotate(docs, lambda texts: verdicts(shared.value.margins(texts)), "score double, predicted int")
 
 
-def _sentences_by_text(sample: pa.RecordBatch) -> Iterator[list[str]]:
-    for rows in text_slices([sample]):
+def _sentences_by_text(sample: pa.Table) -> Iterator[list[str]]:
+    for rows in text_slices(sample.to_batches()):
         sentences = split_sentences(texts_of(rows))
         strings, cuts = sentences.strings(), np.searchsorted(sentences.text_of, np.arange(len(rows) + 1))
         yield from (strings[start:end] for start, end in zip(cuts, cuts[1:]))

@@ -119,6 +119,20 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return _predictions(quality_classifier.score_quality(docs, model), "quality")
 
 
+QUERIES = (
+    quality_rules,
+    personal_data,
+    license_scan,
+    sequence_packing,
+    simhash_groups,
+    bpe_round_trip,
+    toxicity_scores,
+    embedding_neighbours,
+    substring_dedup,
+    quality_scores,
+)
+
+
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     return _table(spark, folder, "documents", DOC_ID, TEXT)
 

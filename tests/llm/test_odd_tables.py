@@ -8,7 +8,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from earworm.llm import bpe, licenses, line_labels, pii, quality_classifier, queries, simhash, substrings, toxicity
+from earworm.llm import bpe, licenses, line_labels, pii, quality_classifier, simhash, substrings, toxicity
+from earworm.llm.__main__ import main
+from earworm.llm.queries import QUERIES
 from earworm.llm.tokens import tokenizer_file
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, prose
 from tests.support import frame
@@ -32,18 +34,6 @@ OPERATORS = {
     "substrings": partial(substrings.remove_repeated_passages, window=35),
     "quality classifier": fitted(quality_classifier.fit_quality_model, quality_classifier.score_quality),
 }
-QUERIES = [
-    queries.quality_rules,
-    queries.personal_data,
-    queries.license_scan,
-    queries.sequence_packing,
-    queries.simhash_groups,
-    queries.bpe_round_trip,
-    queries.toxicity_scores,
-    queries.embedding_neighbours,
-    queries.substring_dedup,
-    queries.quality_scores,
-]
 
 
 @pytest.fixture(scope="module")
@@ -71,3 +61,12 @@ def test_tables_without_rows_give_results_without_rows(spark, sample_folder, tmp
         pq.write_table(pq.read_schema(sample_folder / table).empty_table(), tmp_path / table)
     with ThreadPoolExecutor(4) as threads:
         assert list(threads.map(lambda query: query(spark, str(tmp_path)).collect(), QUERIES)) == [[]] * len(QUERIES)
+
+
+def test_the_command_line_takes_a_text_that_is_not_utf_8(spark, tmp_path):
+    # The stray byte is made up for the test.
+    docs = spark.range(1).select(F.col("id").alias("doc_id"), F.lit(b"\xff MIT License").cast("string").alias("text"))
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    main(["license_scan", "--data", str(tmp_path), "--result", str(tmp_path / "result")])
+    (row,) = pq.read_table(tmp_path / "result").to_pylist()
+    assert (row["first_word"], row["labels"]) == (1, "mit")

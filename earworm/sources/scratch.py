@@ -45,16 +45,12 @@ def new_folder(spark: SparkSession) -> str:
     return folder
 
 
-def materialize(frame: DataFrame, partition_by: str | None = None) -> DataFrame:
-    """Compute `frame` once and return a scan of the result.
-
-    Unless the session says otherwise, Spark is told to drop the shuffle files of queries that have ended.
-    """
+def materialize(frame: DataFrame) -> DataFrame:
+    """Compute `frame` once and return a scan of the result. The shuffle files that it took are dropped."""
     spark = frame.sparkSession
-    if spark.conf.get(_SHUFFLE_CLEANUP, None) is None:
-        spark.conf.set(_SHUFFLE_CLEANUP, True)
     folder = new_folder(spark)
-    writer(frame).parquet(f"{folder}/rows", partitionBy=partition_by)
+    with _dropping_shuffles(spark):
+        writer(frame).parquet(f"{folder}/rows")
     stored = spark.read.schema(frame.schema).parquet(f"{folder}/rows")
     _folders[stored] = folder
     _made_in_block.get([]).append(stored)
@@ -105,3 +101,15 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         yield frame
     finally:
         frame.unpersist()
+
+
+@contextmanager
+def _dropping_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Only for the block, because a caller's own queries may run twice. A choice that the session has made holds."""
+    if is_ours := spark.conf.get(_SHUFFLE_CLEANUP, None) is None:
+        spark.conf.set(_SHUFFLE_CLEANUP, True)
+    try:
+        yield
+    finally:
+        if is_ours:
+            spark.conf.unset(_SHUFFLE_CLEANUP)

@@ -1,6 +1,7 @@
 """Saved outputs are replaced whole, take a batch at most once and survive a failed write."""
 
 import shutil
+import time
 from collections import Counter
 from datetime import datetime
 from pathlib import Path
@@ -148,6 +149,20 @@ def test_intermediate_tables_go_to_the_sessions_checkpoint_folder(spark):
     assert written.startswith(Path(spark.conf.get("spark.checkpoint.dir")).as_uri())
 
 
+def test_the_shuffle_files_behind_an_intermediate_table_go_at_once(spark):
+    folders = [Path(own.getPath()) for own in spark._jsc.sc().env().blockManager().diskBlockManager().localDirs()]
+
+    def shuffle_files() -> set[Path]:
+        return {path for folder in folders for path in folder.glob("*/shuffle_*")}
+
+    before = shuffle_files()
+    scratch.materialize(spark.range(100).repartition(3, "id"))
+    deadline = time.monotonic() + 5
+    while shuffle_files() - before and time.monotonic() < deadline:
+        time.sleep(0.05)
+    assert shuffle_files() <= before
+
+
 def test_a_block_releases_its_tables_but_not_kept_ones_or_inputs(spark, awkward_folder, new_tables):
     tracks = spark.read.parquet(str(awkward_folder / "tracks.parquet"))
     with scratch.temporary_tables():

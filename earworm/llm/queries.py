@@ -107,7 +107,7 @@ def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 
 def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Per document its words, how many lie in 35-word passages that recur anywhere, and the digest of the others."""
-    single_spaced = F.trim(F.regexp_replace(TEXT, r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
+    single_spaced = F.trim(F.regexp_replace(F.coalesce(TEXT, F.lit("")), r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
     cut = substrings.remove_repeated_passages(_texts(spark, folder))
     return cut.select(DOC_ID, "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256"))
 

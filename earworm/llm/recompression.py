@@ -1,6 +1,6 @@
 """Recompression (Jeż, 2015) of a sequence of words, and the symbol that stands for each window of it.
 
-A round replaces every run of one symbol by a new symbol, and then every pair of a *left* symbol and a
+A phase replaces every run of one symbol by a new symbol, and then every pair of a *left* symbol and a
 *right* one. Names and sides are hashes of content, so all tasks build one grammar without a dictionary.
 
 Equal passages are thus compressed alike, except near their ends. To know how near, each symbol keeps
@@ -14,8 +14,8 @@ import numpy as np
 
 from earworm.llm.words import pair_names
 
-# Each round takes its sides from another bit of the names.
-_MAX_ROUNDS = 64
+# Each phase takes its sides from another bit of the names.
+_MAX_PHASES = 64
 # Shorter symbols recur by chance too often. Longer ones are rare enough, and a small context matters more.
 _FEWEST_ANCHOR_WORDS, _AMPLE_ANCHOR_WORDS = 3, 5
 
@@ -43,7 +43,7 @@ def grammar_symbols(words: np.ndarray, widest_context: int) -> Iterator[Symbols]
     def narrow(made: np.ndarray) -> Symbols:
         return level.take(made[level.context_ends[made] - level.context_starts[made] <= widest_context])
 
-    for bit in range(_MAX_ROUNDS):
+    for bit in range(_MAX_PHASES):
         level, runs = _compress_runs(level, padded)
         yield narrow(runs)
         level, pairs = _compress_pairs(level, bit)

@@ -1,6 +1,6 @@
 """Substring deduplication: remove every passage of some length that occurs more than once in the corpus.
 
-Shuffling each window of words would take several times the corpus. Instead there are three Spark rounds:
+Shuffling each window of words would take several times the corpus. Instead there are three Spark passes:
 
 1. Texts are recompressed where they lie. Consecutive windows with one anchor symbol form a *stretch*, and
    only stretches are shuffled, by anchor. If no other has its anchor, none of a stretch's windows recurs.
@@ -10,7 +10,7 @@ Shuffling each window of words would take several times the corpus. Instead ther
 
 Before each shuffle a task settles what it sees more than once and sends a single witness of it, so a
 passage that is everywhere makes no hot key. Content is compared by pairs of 64-bit names.
-The documents are read in each round, so they should be a stored table.
+The documents are read in each pass, so they should be a stored table.
 """
 
 from collections.abc import Callable, Iterator

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from earworm.llm import bpe, licenses, line_labels, pii, quality_classifier, simhash, substrings, toxicity
 from earworm.llm.__main__ import main
-from earworm.llm.queries import QUERIES
+from earworm.llm.queries import QUERIES, embedding_neighbours
 from earworm.llm.tokens import tokenizer_file
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, prose
-from tests.support import frame
+from tests.support import arrow_table, frame
 
 ROWS = [*enumerate(ODD_TEXTS), *[(20, prose(0, 50))] * 3, (20, prose(1, 50)), (None, prose(2, 50)), (None, None)]
 BYSTANDERS = ["a.b `c`", "_carried", "_id", "_text_hash", "_salt", "ranges", "first", "label", "word", "Count"]
@@ -63,6 +63,17 @@ def test_tables_without_rows_give_results_without_rows(spark, sample_folder, tmp
         assert list(threads.map(lambda query: query(spark, str(tmp_path)).collect(), QUERIES)) == [[]] * len(QUERIES)
 
 
+def test_every_query_treats_a_null_text_as_an_empty_one(spark, tmp_path):
+    pq.write_table(arrow_table([(0, None), (1, "")], DOCUMENTS), tmp_path / "documents.parquet")
+    pq.write_table(arrow_table([(None,) * 3], "doc_id long, quality int, toxic int"), tmp_path / "labels.parquet")
+
+    def distinct_rows(query) -> int:
+        return len(set(query(spark, str(tmp_path)).drop("doc_id", "held_out", "offset").collect()))
+
+    with ThreadPoolExecutor(4) as threads:
+        assert set(threads.map(distinct_rows, set(QUERIES) - {embedding_neighbours})) == {1}
+
+
 def test_the_command_line_takes_a_text_that_is_not_utf_8(spark, tmp_path):
     # The stray byte is made up for the test.
     docs = spark.range(1).select(F.col("id").alias("doc_id"), F.lit(b"\xff MIT License").cast("string").alias("text"))

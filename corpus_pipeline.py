@@ -13,7 +13,7 @@ from earworm.llm.pii import redact_pii
 from earworm.llm.queries import line_model, packing_manifest, read_documents
 from earworm.llm.simhash import drop_near_duplicates
 from earworm.llm.substrings import remove_repeated_passages
-from earworm.sources.scratch import materialize, release
+from earworm.sources.scratch import kept, materialize, release, temporary_tables
 
 
 def keep_content(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,7 +58,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each result is written as Parquet and read back for the next."""
     docs = read_documents(spark, sf_dir)
     for _, stage in STAGES:
-        earlier, docs = docs, materialize(stage(spark, docs, sf_dir))
+        with temporary_tables():
+            earlier, docs = docs, kept(materialize(stage(spark, docs, sf_dir)))
         release(earlier)
     return docs
 

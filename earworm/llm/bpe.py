@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 from earworm.kernels.arrays import to_lists
 from earworm.llm.bpe_automaton import MergeAutomaton
 from earworm.llm.documents import annotate
-from earworm.llm.tokens import IDS, TEXT_BYTES_TO_ENCODE, WordCache, pack_ids, unpack_ids
+from earworm.llm.tokens import IDS, TEXT_BYTES_TO_ENCODE, WordCache, is_plain_bpe, pack_ids, unpack_ids
 from earworm.llm.words import sums
 
 DECODED = "decoded"
@@ -62,12 +62,9 @@ class _Codec:
 
     def __init__(self, path: str):
         source = Path(path).read_text(encoding="utf-8")
-        model, added = (json.loads(source)[part] for part in ("model", "added_tokens"))
-        options = [model.get(name) for name in ("dropout", "continuing_subword_prefix", "ignore_merges")]
-        options += [token[name] for token in added for name in ("single_word", "lstrip", "rstrip", "normalized")]
-        if model["type"] != "BPE" or any(options):
+        if not is_plain_bpe(file := json.loads(source)):
             raise ValueError(f"{path} does not describe plain byte-pair encoding")
-        tokenizer = Tokenizer.from_str(source)
+        model, added, tokenizer = file["model"], file["added_tokens"], Tokenizer.from_str(source)
         self.normalizer, self.splitter, self.decoder = tokenizer.normalizer, tokenizer.pre_tokenizer, tokenizer.decoder
         self.special = {token["content"]: token["id"] for token in added}
         alternatives = "|".join(map(re.escape, sorted(self.special, key=len, reverse=True)))

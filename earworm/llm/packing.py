@@ -6,18 +6,16 @@ by a distributed sort and looks each one's place up, so no length, however commo
 
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from earworm.kernels.arrays import ranges
 from earworm.llm.documents import DOC_ID, TEXT, stow, text_slices, texts_of, unstow, valid_text
 from earworm.llm.packing_plan import Bins, plan_bins
-from earworm.llm.tokens import IDS, TEXT_BYTES_TO_ENCODE, WordCache, pack_ids
+from earworm.llm.tokens import IDS, TextEncoder, pack_ids
 from earworm.operators.ranking import number_rows
 from earworm.operators.tiles import type_of
 from earworm.sources.scratch import materialize, release
@@ -28,24 +26,16 @@ LENGTH, SEQUENCE, OFFSET = "length", "sequence_id", "offset"
 def cut_into_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int) -> DataFrame:
     """A row of `doc_id`, `piece` (from 0), `start`, `length` and `ids` for each piece of each document.
 
-    A document is the ids that the byte-level tokenizer in the JSON file gives its text, and then `end_id`;
+    A document is the ids that the tokenizer in the JSON file gives its text, and then `end_id`;
     a null or empty text is that id alone. One of over `capacity` ids is cut into pieces of that length, of
     which the first may be shorter. `start` counts the ids before a piece. Repeated rows give repeated
     pieces, and other columns are dropped.
     """
-    loaded = Tokenizer.from_file(tokenizer_path)
-    loaded.no_truncation()
-    loaded.no_padding()
-    tokenizer = docs.sparkSession.sparkContext.broadcast(loaded)
-
-    def encode(chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids = [own.ids for own in tokenizer.value.encode_batch_fast(chunks, add_special_tokens=False)]
-        return np.fromiter(chain.from_iterable(ids), np.int32), np.fromiter(map(len, ids), np.int64)
+    encoder = docs.sparkSession.sparkContext.broadcast(TextEncoder(tokenizer_path))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache = WordCache(encode)
-        for rows in text_slices(batches, TEXT_BYTES_TO_ENCODE):
-            ids, counts = cache.encode(texts_of(rows))
+        for rows in text_slices(batches):
+            ids, counts = encoder.value.encode(texts_of(rows))
             n_pieces = counts // capacity + 1
             owner, piece = np.repeat(np.arange(len(rows)), n_pieces), ranges(0, n_pieces)
             end = counts[owner] % capacity + 1 + piece * capacity

@@ -1,10 +1,15 @@
-"""Token ids as bytes, and encoding that works on each distinct word of a batch of texts only once."""
+"""Token ids as bytes, and two ways to get them faster than by handing every text to the tokenizers library."""
 
+import json
 import os
 from collections.abc import Callable
+from functools import cached_property
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
+from tokenizers import Tokenizer
 
 from earworm.errors import SettingsError
 from earworm.kernels.arrays import ranges, starts_of
@@ -20,6 +25,12 @@ TEXT_BYTES_TO_ENCODE = 8 << 20
 # From strings to all their ids end to end, and the number that each has.
 Encoder = Callable[[list[str]], tuple[np.ndarray, np.ndarray]]
 
+# How byte-level tokenizers split a text into words, and the bytes that their vocabularies write as themselves.
+_BYTE_LEVEL_WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_PRINTED_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+# tiktoken's time can grow with the square of a word's length, and its stack with the length of a run of white space.
+_LONGEST_QUICK_RUN = 10_000
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary in `folder`, by default the one that the variable TOKENIZER_DIR names."""
@@ -39,6 +50,43 @@ def unpack_ids(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data.view(ID_TYPE), np.diff(offsets) // ID_TYPE.itemsize
 
 
+class TextEncoder:
+    """The ids that the tokenizers library gives texts under a JSON file, with nothing added, padded or truncated.
+
+    A plain byte-level vocabulary is run by tiktoken, which gives the same ids in a fraction of the time.
+    """
+
+    def __init__(self, path: str):
+        self.source = Path(path).read_text(encoding="utf-8")
+
+    def encode(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+        """All ids end to end, and the number that each text has."""
+        encoded = [
+            self._quick.encode_to_numpy(text, allowed_special="all")
+            if self._quick and not _has_long_run(text)
+            else np.array(self._library.encode(text, add_special_tokens=False).ids, np.uint32)
+            for text in texts.to_pylist()
+        ]
+        return np.concatenate(encoded), np.fromiter(map(len, encoded), np.int64)
+
+    @cached_property
+    def _library(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self.source)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
+    @cached_property
+    def _quick(self) -> tiktoken.Encoding | None:
+        if not _is_plain_byte_level(file := json.loads(self.source)):
+            return None
+        others = (byte for byte in range(0x100) if byte not in _PRINTED_BYTES)
+        as_latin_1 = dict(enumerate(others, start=0x100))
+        ranks = {label.translate(as_latin_1).encode("latin-1"): own for label, own in file["model"]["vocab"].items()}
+        special = {token["content"]: token["id"] for token in file["added_tokens"]}
+        return tiktoken.Encoding("byte-level", pat_str=_BYTE_LEVEL_WORDS, mergeable_ranks=ranks, special_tokens=special)
+
+
 class WordCache:
     """Encodes texts chunk by chunk, and remembers the ids of up to about `capacity` recent chunks.
 
@@ -67,6 +115,32 @@ class WordCache:
         self.chunks, self.ids, self.counts = pa.array([], pa.string()), np.empty(0, np.int32), np.empty(0, np.int64)
 
 
+def is_plain_bpe(file: dict) -> bool:
+    """Whether a parsed tokenizer file describes byte-pair encoding without options that alter merging or matching."""
+    options = [file["model"].get(name) for name in ("dropout", "continuing_subword_prefix", "ignore_merges")]
+    options += [own[name] for own in file["added_tokens"] for name in ("single_word", "lstrip", "rstrip", "normalized")]
+    return file["model"]["type"] == "BPE" and not any(options)
+
+
+def _is_plain_byte_level(file: dict) -> bool:
+    """Whether, moreover, texts are split by `_BYTE_LEVEL_WORDS` as they are, and the ids rise with the merges."""
+    model, splitter = file["model"], file["pre_tokenizer"] or {}
+    if not is_plain_bpe(file) or file["normalizer"] or model.get("end_of_word_suffix"):
+        return False
+    merged = [model["vocab"]["".join(merge).replace(" ", "")] for merge in model["merges"]]
+    splitting = [splitter.get(name) for name in ("type", "use_regex", "add_prefix_space")]
+    return splitting == ["ByteLevel", True, False] and merged == sorted(set(merged))
+
+
+def _has_long_run(text: str) -> bool:
+    """Whether a long stretch of the text has no ASCII white space, or no other ASCII character."""
+    if len(text) <= _LONGEST_QUICK_RUN:
+        return False
+    data = np.frombuffer(text.encode(), np.uint8)
+    breaks = np.flatnonzero(is_space(data)), np.flatnonzero(~is_space(data) & (data < 0x80))
+    return any(np.diff(own, prepend=0, append=len(data)).max() > _LONGEST_QUICK_RUN for own in breaks)
+
+
 def _chunk_offsets(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     is_cut = np.zeros(len(data) + 1, bool)
     # In UTF-8, white space beyond ASCII has two bytes led by C2, or three led by E1, E2 or E3.

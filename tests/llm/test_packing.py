@@ -6,6 +6,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -14,7 +15,7 @@ from tokenizers import Tokenizer
 from earworm.llm import queries
 from earworm.llm.packing import assemble_sequences, cut_into_pieces, pack_pieces
 from earworm.llm.packing_plan import plan_bins
-from earworm.llm.tokens import tokenizer_file
+from earworm.llm.tokens import TextEncoder, tokenizer_file
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, prose, sample_texts
 from tests.support import frame
 
@@ -64,6 +65,21 @@ def test_a_plan_for_billions_of_items_is_near_the_lower_bound():
     assert checked_bins(histogram, 1024, 128, 1 / 16) < 1.005 * sum(map(math.prod, histogram.items())) / 1024
 
 
+def test_the_quick_encoder_agrees_with_the_library_on_every_character_and_on_long_runs():
+    path = tokenizer_file("byte_bpe_50k.json")
+    characters = [chr(code) for code in range(0x33500) if not 0xD800 <= code < 0xE000]
+    texts = ["'s ".join(characters[start : start + 500]) for start in range(0, len(characters), 500)]
+    texts += ["ab" * 20_000, " \u00a0" * 20_000 + "x"]
+    ids, counts = TextEncoder(path).encode(pa.array(texts))
+    expected = [own.ids for own in Tokenizer.from_file(path).encode_batch_fast(texts, add_special_tokens=False)]
+    assert counts.tolist() == list(map(len, expected)) and np.array_equal(ids, np.concatenate(expected))
+
+
+def test_other_vocabularies_are_left_to_the_library():
+    path, text = tokenizer_file("word_bpe_49k.json"), prose(0, 30)
+    assert TextEncoder(path).encode(pa.array([text]))[0].tolist() == Tokenizer.from_file(path).encode(text).ids
+
+
 def test_odd_and_repeated_rows_are_cut_packed_and_assembled(spark):
     draw, characters = random.Random(0), "".join(filter(None, ODD_TEXTS))
     texts = [*ODD_TEXTS, " a" * 15, " a" * 16, prose(0, 3000)]

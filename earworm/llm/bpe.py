@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 
 from earworm.kernels.arrays import to_lists
 from earworm.llm.bpe_automaton import MergeAutomaton
-from earworm.llm.documents import annotate
+from earworm.llm.documents import annotate, share
 from earworm.llm.tokens import IDS, TEXT_BYTES_TO_ENCODE, WordCache, is_plain_bpe, pack_ids, unpack_ids
 from earworm.llm.words import sums
 
@@ -31,7 +31,7 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, round_trip: bool = False)
     Nothing is added, padded or truncated, and a special token that a text spells out gets its own id.
     A null or empty text has no ids. With `round_trip`, the result of `decode_ids` is added in the same pass.
     """
-    codec = docs.sparkSession.sparkContext.broadcast(_Codec(tokenizer_path))
+    codec = share(docs.sparkSession, _Codec(tokenizer_path))
     cache = WordCache(lambda chunks: codec.value.encode(chunks))
 
     def encode(texts: pa.StringArray) -> dict:
@@ -47,7 +47,7 @@ def decode_ids(rows: DataFrame, tokenizer_path: str) -> DataFrame:
 
     Special tokens are kept, unknown ids are skipped, and null gives the empty string.
     """
-    codec = rows.sparkSession.sparkContext.broadcast(_Codec(tokenizer_path))
+    codec = share(rows.sparkSession, _Codec(tokenizer_path))
 
     @F.arrow_udf("string")
     def decoded(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:

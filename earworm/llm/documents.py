@@ -1,11 +1,13 @@
 """Running a vectorised function over the texts of a table, a bounded amount of text at a time."""
 
+import pickle
 from collections.abc import Callable, Iterable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -74,3 +76,13 @@ def annotate(
 
     rows = stow(docs, TEXT).withColumn(TEXT, valid_text())
     return unstow(rows.mapInArrow(apply, StructType(rows.schema.fields + fields.fields).toNullable()), docs)
+
+
+def share(spark: SparkSession, model: object) -> Broadcast:
+    """Broadcast a model of bounded size together with the code of its classes, which a plain broadcast leaves out."""
+
+    class WithCode:
+        def __reduce__(self) -> tuple:
+            return pickle.loads, (cloudpickle.dumps(model),)
+
+    return spark.sparkContext.broadcast(WithCode())

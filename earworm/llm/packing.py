@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earworm.kernels.arrays import ranges
-from earworm.llm.documents import DOC_ID, TEXT, stow, text_slices, texts_of, unstow, valid_text
+from earworm.llm.documents import DOC_ID, TEXT, share, stow, text_slices, texts_of, unstow, valid_text
 from earworm.llm.packing_plan import Bins, plan_bins
 from earworm.llm.tokens import IDS, TextEncoder, pack_ids
 from earworm.operators.ranking import number_rows
@@ -31,7 +31,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id:
     which the first may be shorter. `start` counts the ids before a piece. Repeated rows give repeated
     pieces, and other columns are dropped.
     """
-    encoder = docs.sparkSession.sparkContext.broadcast(TextEncoder(tokenizer_path))
+    encoder = share(docs.sparkSession, TextEncoder(tokenizer_path))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches):

@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from earworm.llm.documents import annotate, text_slices, texts_of
+from earworm.llm.documents import annotate, share, text_slices, texts_of
 from earworm.llm.examples import LABEL, labelled_texts, sample_examples
 from earworm.llm.svm import fit_hinge, verdicts
 from earworm.llm.words import Words, pair_names, window_names
@@ -65,7 +65,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
 
     A text without words gets the score of the bias. The scan needs no shuffle.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
+    shared = share(docs.sparkSession, model)
 
     def score(texts: pa.StringArray) -> dict:
         ratios, weights, bias = shared.value

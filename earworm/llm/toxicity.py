@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from earworm.llm.documents import TEXT, annotate, text_slices, texts_of
+from earworm.llm.documents import TEXT, annotate, share, text_slices, texts_of
 from earworm.llm.examples import LABEL, sample_examples
 from earworm.llm.subsequence_kernel import Landmarks, split_sentences
 from earworm.llm.svm import fit_hinge, verdicts
@@ -90,7 +90,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     A text without letters gets the score of the bias, and no text scores lower.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = share(docs.sparkSession, model)
     return annotate(docs, lambda texts: verdicts(shared.value.margins(texts)), "score double, predicted int")
 
 

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earworm import limits
+from earworm.llm.documents import share
 from earworm.operators.skew import lookup
 from earworm.operators.tiles import block_of, map_batches
 
@@ -70,7 +71,7 @@ def spanning_links(prints: DataFrame, n_prints: int, max_distance: int, max_samp
     capacity, partitions = FINGERPRINTS_PER_SHARD.of(spark), limits.shuffle_partitions(spark)
     n_sampled = min(max_sample, _SAMPLED_PER_SHARD * max(partitions // len(fields), 2 * n_prints // capacity))
     sample = _points(prints.select(FINGERPRINT).sample(min(0.5, n_sampled / max(n_prints, 1)), seed=0).toArrow())
-    trees = spark.sparkContext.broadcast([_upper_levels(sample, field, count()) for field in fields])
+    trees = share(spark, [_upper_levels(sample, field, count()) for field in fields])
 
     def deal(batch: pa.RecordBatch) -> pa.Table:
         shards = [(tree, *own) for tree, root in enumerate(trees.value) for own in _descend(root, _points(batch))]

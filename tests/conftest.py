@@ -3,6 +3,7 @@
 import os
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import chdir
 from pathlib import Path
 from typing import NamedTuple
 
@@ -24,24 +25,25 @@ class Case(NamedTuple):
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
-    session = start_session(
-        {
-            "spark.master": "local[*]",
-            "spark.driver.memory": "6g",
-            # Tests run thousands of tiny queries, which gain from less compiling and smaller buffers.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-            "spark.buffer.pageSize": "1m",
-            "spark.sql.codegen.cache.maxEntries": 3000,
-            "spark.sql.artifact.isolation.enabled": "false",
-            "spark.sql.ui.retainedExecutions": 10,
-            "spark.sql.shuffle.partitions": 4,
-            "spark.stage.maxConsecutiveAttempts": 30,
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
-            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-            "spark.ui.showConsoleProgress": "false",
-            "spark.log.level": "ERROR",
-        }
-    )
+    properties = {
+        "spark.master": "local[*]",
+        "spark.driver.memory": "6g",
+        # Tests run thousands of tiny queries, which gain from less compiling and smaller buffers.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.buffer.pageSize": "1m",
+        "spark.sql.codegen.cache.maxEntries": 3000,
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.ui.retainedExecutions": 10,
+        "spark.sql.shuffle.partitions": 4,
+        "spark.stage.maxConsecutiveAttempts": 30,
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        "spark.ui.showConsoleProgress": "false",
+        "spark.log.level": "ERROR",
+    }
+    # Started elsewhere, Spark's Python workers cannot import the library, just as on a cluster.
+    with chdir(tmp_path_factory.mktemp("executor")):
+        session = start_session(properties)
     yield session
     session.stop()
 

@@ -7,6 +7,7 @@ dimension is usually an aggregate on the join key, so hot keys are found and sal
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -68,13 +69,24 @@ class HotKeys:
         return self.mark(frame).select(*frame.columns, salts.alias(SALT))
 
 
+_found: WeakKeyDictionary[DataFrame, dict[tuple[str, ...], HotKeys]] = WeakKeyDictionary()
+
+
 def find_hot_keys(frame: DataFrame, keys: Sequence[str]) -> HotKeys:
     """Estimate from a sample which keys, null included, have more rows than `spark.earworm.hotKeyRows`.
 
     The sample only steers how work is spread; no result depends on it. A key that is not among the
     heaviest few holds less than one partition's fair share of the rows, and so needs no slicing.
     Even small files are sampled, since any number of copies of a row compress to nothing.
+    The answer is remembered for as long as `frame` lives, so a run samples each of its tables once per key.
     """
+    known = _found.setdefault(frame, {})
+    if tuple(keys) not in known:
+        known[tuple(keys)] = _sample_hot_keys(frame, keys)
+    return known[tuple(keys)]
+
+
+def _sample_hot_keys(frame: DataFrame, keys: Sequence[str]) -> HotKeys:
     spark = frame.sparkSession
     threshold = limits.HOT_KEY_ROWS.of(spark)
     partitions = limits.shuffle_partitions(spark)

@@ -27,7 +27,7 @@ from earworm.sources.scratch import materialize, release
 # See `Cones.bounds`. In 64 dimensions, unrelated directions exceed this cosine once in ten billion.
 LIKELY_ALIGNMENT = 0.7
 
-_CLUSTERING_PASSES = 3
+_CLUSTERING_PASSES = 5
 
 
 def top_scoring_indexed(
@@ -69,7 +69,8 @@ def _cluster_axes(tracks: DataFrame, seed: int) -> np.ndarray:
         return np.empty((0, 0))
     vectors = tracks.select(array_to_vector(F.col(FEATURES)).alias("vector"))
     directions = Normalizer(inputCol="vector", outputCol=FEATURES).transform(vectors)
-    clustering = KMeans(k=math.isqrt(n_tracks) + 1, featuresCol=FEATURES, maxIter=_CLUSTERING_PASSES, seed=seed)
+    # The default start clusters its candidates on one machine, in time that grows with the square of their number.
+    clustering = KMeans(k=math.isqrt(n_tracks) + 1, initMode="random", maxIter=_CLUSTERING_PASSES, seed=seed)
     return _alike_together(unit_rows(np.array(clustering.fit(directions).clusterCenters())))
 
 

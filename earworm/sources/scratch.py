@@ -24,7 +24,8 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # The folders that `materialize` made, by the scans that it returned. Nothing else is ever removed.
 _folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
-_made_in_block: ContextVar[list[DataFrame]] = ContextVar("made_in_block")
+# For each open block, the innermost last, the tables to release at its end.
+_blocks: ContextVar[tuple[set[DataFrame], ...]] = ContextVar("blocks", default=())
 
 
 def checkpoint_folder(spark: SparkSession) -> str:
@@ -53,7 +54,8 @@ def materialize(frame: DataFrame) -> DataFrame:
         writer(frame).parquet(f"{folder}/rows")
     stored = spark.read.schema(frame.schema).parquet(f"{folder}/rows")
     _folders[stored] = folder
-    _made_in_block.get([]).append(stored)
+    if blocks := _blocks.get():
+        blocks[-1].add(stored)
     return stored
 
 
@@ -77,19 +79,21 @@ def release(*tables: DataFrame) -> None:
 @contextmanager
 def temporary_tables() -> Iterator[None]:
     """Release at the end of the block whatever this thread materializes in it, unless it is `kept`."""
-    made: list[DataFrame] = []
-    outer = _made_in_block.set(made)
+    made: set[DataFrame] = set()
+    outer = _blocks.set((*_blocks.get(), made))
     try:
         yield
     finally:
-        _made_in_block.reset(outer)
+        _blocks.reset(outer)
         release(*made)
 
 
 def kept(table: DataFrame) -> DataFrame:
-    """Let a result of `materialize` outlive the `temporary_tables` block that it was made in."""
-    made = _made_in_block.get([])
-    made[:] = [other for other in made if other is not table]
+    """Let a result of `materialize` outlive its `temporary_tables` block. An enclosing block takes it over."""
+    *outer, own = _blocks.get()
+    own.remove(table)
+    if outer:
+        outer[-1].add(table)
     return table
 
 

@@ -96,7 +96,10 @@ class Landmarks:
             for sequence, value in subsequences(string, self.decay).items():
                 vectors[places[sequence], column] = value
         spectrum, basis = np.linalg.eigh(vectors.T @ vectors)
-        return vectors @ (basis[:, spectrum > 1e-3] / np.sqrt(spectrum[spectrum > 1e-3]))
+        whitening = basis / np.sqrt(np.where(spectrum > 1e-3, spectrum, np.inf))
+        for rows in np.array_split(vectors, 16):
+            rows @= whitening
+        return vectors
 
     def features(self, sentences: Sentences) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Sentence by sentence: its number, that of one of the `sequences` in it, and the value of that feature."""

@@ -24,6 +24,8 @@ from earworm.llm.svm import fit_hinge, verdicts
 _STEM_LETTERS = (4, 5, 6, 7)
 # A suspect is at least so many times as common in toxic texts as in clean ones.
 _SUSPECT_ODDS = 10
+# Several subsequences may start at each letter, so their matches take some hundred times the room of the text.
+_TEXT_BYTES_AT_ONCE = 1 << 16
 
 
 class ToxicityModel(NamedTuple):
@@ -63,26 +65,13 @@ def fit_toxicity_model(
     """
     sample = sample_examples(docs, labels, max_examples, max_bytes)
     is_toxic = sample[LABEL].to_numpy() == 1
-    toxic, clean = (list(_sentences_by_text(sample.filter(chosen))) for chosen in (is_toxic, ~is_toxic))
-    markers = _blamed_stems(toxic, clean, n_landmarks // 4) if toxic and clean else []
-    if not markers:
-        return ToxicityModel(Landmarks([], decay), np.empty(0), float(np.sign(len(toxic) - len(clean))))
-
-    words, draw = _distinct(sentence.split() for text in toxic for sentence in text), random.Random(0)
-    insults = dict.fromkeys(word for word in words if f" {word} ".startswith(tuple(markers)))
-    offending = [own for own in _distinct(toxic) if not insults.keys().isdisjoint(own.split())][: max_sentences // 3]
-    offending += [" ".join(_disguised(w, draw) if w in insults else w for w in own.split()) for own in offending[::4]]
-    marks = _distinct([markers, map(" {} ".format, insults)])[: 2 * n_landmarks // 3]
-    harmless = _most_like(marks, _distinct(clean), max_sentences - len(offending), decay)
+    offending, harmless, marks = _labelled_sentences(sample, max_sentences, n_landmarks, decay)
+    if not offending:
+        return ToxicityModel(Landmarks([], decay), np.empty(0), float(np.sign(2 * is_toxic.sum() - len(sample))))
     decoys = _most_like(marks, _distinct(own.split() for own in harmless), n_landmarks - len(marks), decay)
-
-    landmarks = Landmarks(_distinct([marks, map(" {} ".format, decoys)]), decay)
-    projection = landmarks.nystroem_map()
-    examples = [(slice(None), values @ projection[own]) for own, values in _features(landmarks, offending + harmless)]
-    weights, bias = fit_hinge(examples, np.repeat([1, 0], [len(offending), len(harmless)]), projection.shape[1], cost)
-    model = ToxicityModel(landmarks, projection @ weights, bias)
-    margins = np.concatenate([model.margins(texts_of(rows)) for rows in text_slices(sample.to_batches())])
-    return model._replace(bias=bias - _best_threshold(margins, is_toxic))
+    model = _fit_machine(Landmarks(_distinct([marks, map(" {} ".format, decoys)]), decay), offending, harmless, cost)
+    margins = np.concatenate([model.margins(texts) for texts in _in_slices(sample)])
+    return model._replace(bias=model.bias - _best_threshold(margins, is_toxic))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -91,13 +80,41 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     A text without letters gets the score of the bias, and no text scores lower.
     """
     shared = share(docs.sparkSession, model)
-    return annotate(docs, lambda texts: verdicts(shared.value.margins(texts)), "score double, predicted int")
+    added = "score double, predicted int"
+    return annotate(docs, lambda texts: verdicts(shared.value.margins(texts)), added, _TEXT_BYTES_AT_ONCE)
+
+
+def _labelled_sentences(
+    sample: pa.Table, max_sentences: int, n_landmarks: int, decay: float
+) -> tuple[list[str], list[str], list[str]]:
+    """The toxic and the clean sentences to learn from, and the stems and words that mark the former."""
+    toxic, clean = (list(_sentences_by_text(sample.filter(sample[LABEL].to_numpy() == label))) for label in (1, 0))
+    markers = tuple(_blamed_stems(toxic, clean, n_landmarks // 4)) if toxic and clean else ()
+    words = (word for text in toxic for sentence in text for word in sentence.split())
+    insults = dict.fromkeys(word for word in words if f" {word} ".startswith(markers))
+    offending = [own for own in _distinct(toxic) if not insults.keys().isdisjoint(own.split())][: max_sentences // 3]
+    draw = random.Random(0)
+    for sentence in offending[::4]:
+        offending.append(" ".join(_disguised(word, draw) if word in insults else word for word in sentence.split()))
+    marks = _distinct([markers, map(" {} ".format, insults)])[: 2 * n_landmarks // 3]
+    return offending, _most_like(marks, _distinct(clean), max_sentences - len(offending), decay), marks
+
+
+def _fit_machine(landmarks: Landmarks, offending: list[str], harmless: list[str], cost: float) -> ToxicityModel:
+    projection = landmarks.nystroem_map()
+    examples = [(slice(None), values @ projection[own]) for own, values in _features(landmarks, offending + harmless)]
+    weights, bias = fit_hinge(examples, np.repeat([1, 0], [len(offending), len(harmless)]), projection.shape[1], cost)
+    return ToxicityModel(landmarks, projection @ weights.astype(projection.dtype), bias)
+
+
+def _in_slices(table: pa.Table) -> Iterator[pa.StringArray]:
+    return map(texts_of, text_slices(table.to_batches(), _TEXT_BYTES_AT_ONCE))
 
 
 def _sentences_by_text(sample: pa.Table) -> Iterator[list[str]]:
-    for rows in text_slices(sample.to_batches()):
-        sentences = split_sentences(texts_of(rows))
-        strings, cuts = sentences.strings(), np.searchsorted(sentences.text_of, np.arange(len(rows) + 1))
+    for texts in _in_slices(sample):
+        sentences = split_sentences(texts)
+        strings, cuts = sentences.strings(), np.searchsorted(sentences.text_of, np.arange(len(texts) + 1))
         yield from (strings[start:end] for start, end in zip(cuts, cuts[1:]))
 
 
@@ -148,10 +165,10 @@ def _most_like(marks: list[str], strings: list[str], n: int, decay: float) -> li
 
 def _features(landmarks: Landmarks, strings: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each single sentence or word, the landmarks' subsequences in it and their values."""
-    for rows in text_slices([pa.record_batch({TEXT: pa.array(strings, pa.string())})]):
-        sentences = split_sentences(texts_of(rows))
+    for texts in _in_slices(pa.table({TEXT: pa.array(strings, pa.string())})):
+        sentences = split_sentences(texts)
         owners, sequences, values = landmarks.features(sentences)
-        cuts = np.searchsorted(sentences.text_of[owners], np.arange(len(rows) + 1)).tolist()
+        cuts = np.searchsorted(sentences.text_of[owners], np.arange(len(texts) + 1)).tolist()
         values = values.astype(np.float32)
         yield from ((sequences[start:end], values[start:end]) for start, end in zip(cuts, cuts[1:]))
 

@@ -34,6 +34,12 @@ class Sentences(NamedTuple):
         cuts = np.searchsorted(self.sentence_of, np.arange(len(self.text_of) + 1)).tolist()
         return [joined[start + 1 : end] for start, end in zip(cuts, cuts[1:])]
 
+    def lots(self, size: int) -> Iterator["Sentences"]:
+        """Whole sentences, about `size` code points at a time. They keep their numbers."""
+        cuts = np.unique(np.searchsorted(self.sentence_of, self.sentence_of[::size]))[1:]
+        for codes, sentence_of in zip(np.split(self.codes, cuts), np.split(self.sentence_of, cuts)):
+            yield Sentences(codes, sentence_of, self.text_of)
+
 
 def split_sentences(texts: pa.StringArray) -> Sentences:
     """Split at line feeds, and at white space after a full stop, a question mark or an exclamation mark.

@@ -38,9 +38,9 @@ class ToxicityModel(NamedTuple):
     def margins(self, texts: pa.StringArray) -> np.ndarray:
         """For each text the margin of its worst sentence, and at least that of an empty one."""
         sentences = split_sentences(texts)
-        owners, sequences, values = self.landmarks.features(sentences)
-        totals = np.bincount(owners, values * self.weights[sequences], len(sentences.text_of))
-        worst = np.zeros(len(texts))
+        totals, worst = np.zeros(len(sentences.text_of)), np.zeros(len(texts))
+        for owners, sequences, values in map(self.landmarks.features, sentences.lots(_TEXT_BYTES_AT_ONCE)):
+            np.add.at(totals, owners, values * self.weights[sequences])
         np.maximum.at(worst, sentences.text_of, totals)
         return worst + self.bias
 

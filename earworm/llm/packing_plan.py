@@ -75,8 +75,8 @@ def _best_configurations(sizes: np.ndarray, demands: np.ndarray, capacity: int)
     """
     if not len(sizes):
         return
-    basis = np.diag(capacity // sizes)
-    inverse = np.linalg.inv(basis)
+    # The inverse is only ever updated. OpenBLAS's threaded LU can hang in a process that has forked to start Spark.
+    basis, inverse = np.diag(capacity // sizes), np.diag(1 / (capacity // sizes))
     # Equal demands make the programme degenerate; slightly unequal ones keep the simplex method from cycling.
     counts = inverse @ (demands + np.random.default_rng(0).uniform(0, 1e-3, len(sizes)))
     for _ in range(50 * len(sizes)):
@@ -91,7 +91,7 @@ def _best_configurations(sizes: np.ndarray, demands: np.ndarray, capacity: int)
         counts = np.maximum(counts - shares * counts[leaving], 0)
         inverse -= np.outer(shares, inverse[leaving])
         basis[leaving] = entering
-    counts = np.floor(np.linalg.solve(basis.T, demands) + _TOLERANCE).astype(np.int64)
+    counts = np.floor(counts + inverse @ (demands - counts @ basis) + _TOLERANCE).astype(np.int64)
     yield from ((configuration, count) for configuration, count in zip(basis, counts.tolist()) if count > 0)
 
 

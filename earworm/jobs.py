@@ -52,15 +52,20 @@ JOBS: dict[str, Job] = {
 SAVING_JOBS = {name for name in JOBS if name.startswith(("stage", "stream_"))} | {
     "als_early_stopping",
     "als_factors",
+    "als_model_refresh",
     "als_recommend_requests",
     "als_serve_requests",
     "apply_track_mapping",
     "approx_track_listeners",
     "clean_interactions",
     "evaluate_submitted_lists",
+    "hybrid_serve",
+    "hybrid_time_weighted",
     "indexed_matrix_round_trip",
     "interaction_matrix_merge",
     "preprocess_track_mapping",
     "reranked_lists",
+    "reranker_recommend",
+    "reranker_serve",
     "track_mapping_upsert",
 }

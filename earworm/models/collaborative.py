@@ -7,25 +7,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earworm.columns import FEATURES, LISTENS, QUERY, RANK, SCORE, SIMILAR_TRACK, SIMILARITY, TRACK, USER, WANTED
-from earworm.errors import NotTrainedError
+from earworm.errors import NotTrainedError, SettingsError
 from earworm.functions.scores import unit_vector
 from earworm.models.mllib import fit_with_mllib
 from earworm.operators.factors import WEIGHT, Factorisation, Factors
+from earworm.operators.incremental import batch_name
 from earworm.operators.ranking import as_rows
 from earworm.operators.requests import answer_from_lists, wanted_lengths
 from earworm.operators.retrieval import top_scoring, without_self
 from earworm.operators.skew import lookup
 from earworm.operators.vector_index import top_scoring_indexed
 from earworm.settings import CollaborativeSettings, TrainingSettings
-from earworm.sources import tables
-from earworm.sources.scratch import materialize
+from earworm.sources import files, tables
+from earworm.sources.keyed_table import KeyedTable
+from earworm.sources.scratch import materialize, temporary_tables
 
-_SAVED_AS = "collaborative_model.parquet"
+IS_NEW = "is_new"
 
 
 class CollaborativeModel:
     """Alternating least squares in which a pair's confidence is 1 + alpha * its strength."""
 
+    SAVED_AS = "collaborative_model.parquet"
+
     def __init__(
         self,
         settings: CollaborativeSettings = CollaborativeSettings(),
@@ -55,15 +59,33 @@ class CollaborativeModel:
         for factors in islice(self._factorisation(matrix, strength).alternate(self.seed, 1), self.settings.max_iter):
             yield CollaborativeModel(self.settings, self.seed, factors)
 
-    def lists(self, n: int | None = None, users: DataFrame | None = None, heard: DataFrame | None = None) -> DataFrame:
+    def resumed(self, matrix: DataFrame, iterations: int, strength: str = LISTENS) -> "CollaborativeModel":
+        """The model of `matrix` after so many `iterations` from this one's vectors. This one stays as it is.
+
+        Tracks are first solved from their listeners, so it does not matter if they were added, merged or renamed.
+        """
+        users = self.factors.users
+        if (sample := users.first()) and len(sample[FEATURES]) != self.settings.rank:
+            raise SettingsError(f"A model of rank {len(sample[FEATURES])} cannot go on at rank {self.settings.rank}")
+        factors = next(self._factorisation(matrix, strength).alternate(self.seed, iterations, start=users))
+        return CollaborativeModel(self.settings, self.seed, factors)
+
+    def lists(
+        self,
+        n: int | None = None,
+        users: DataFrame | None = None,
+        heard: DataFrame | None = None,
+        rounded: bool = False,
+    ) -> DataFrame:
         """The `n` best `tracks` and their `scores`, as arrays, of every fitted user or of those in `users`.
 
-        Pairs of user and track in `heard` are passed over, without making any list shorter.
+        Pairs of user and track in `heard` are passed over, without making any list shorter. `rounded`
+        compares scores at nine decimals.
         """
         queries = self.factors.users
         if users is not None:
             queries = queries.join(users.select(USER).distinct(), USER, "left_semi")
-        return self._lists(queries, self.settings.n_recommendations if n is None else n, heard)
+        return self._lists(queries, self.settings.n_recommendations if n is None else n, heard, rounded)
 
     def predict(
         self, n: int | None = None, users: DataFrame | None = None, heard: DataFrame | None = None
@@ -102,23 +124,62 @@ class CollaborativeModel:
         return self._factorisation(usable, strength).users_for(tracks)
 
     def save(self, folder: str) -> None:
-        """Write both sides into `folder` as one table, so that they are replaced together."""
-        users, tracks = self.factors
-        tables.save(users.unionByName(tracks, allowMissingColumns=True), f"{folder}/{_SAVED_AS}")
+        """Write both sides into `folder` as one table, so that they are replaced together, refreshes and all."""
+        tables.save(_in_one_table(*self.factors), f"{folder}/{self.SAVED_AS}")
+
+    def is_saved(self, spark: SparkSession, folder: str) -> bool:
+        return tables.is_saved(spark, f"{folder}/{self.SAVED_AS}")
 
     def load(self, spark: SparkSession, folder: str) -> "CollaborativeModel":
-        path = f"{folder}/{_SAVED_AS}"
-        if not tables.is_saved(spark, path):
+        """Take on the model in `folder`, as its latest finished refresh left it."""
+        if not self.is_saved(spark, folder):
             raise NotTrainedError(f"There is no trained collaborative model in {folder}")
-        saved = tables.load(spark, path)
+        refreshes = self._refreshes(spark, folder)
+        saved = refreshes.read() if refreshes.exists() else tables.load(spark, f"{folder}/{self.SAVED_AS}")
         self._factors = Factors(*(saved.select(side, FEATURES).dropna(subset=side) for side in (USER, TRACK)))
         return self
 
-    def _lists(self, queries: DataFrame, n: int, heard: DataFrame | None = None) -> DataFrame:
+    def refresh(self, folder: str, matrix: DataFrame, iterations: int) -> DataFrame:
+        """Bring the model in `folder` up to date with `matrix`, the counts of all listens so far, and load it.
+
+        The result is saved beside the earlier model, which serves until it is complete. Nothing is done if
+        the latest refresh had the same counts and settings. Returns a row per user and per track with its
+        `features`, its `listens`, and `is_new` if the earlier model lacked it.
+        """
+        spark, settings = matrix.sparkSession, self.settings
+        refreshes = self._refreshes(spark, folder)
+        with temporary_tables():
+            self.load(spark, folder)
+            matrix, done = materialize(matrix.select(USER, TRACK, LISTENS)), refreshes.labels()
+            name = files.digest(batch_name(matrix), settings.rank, settings.reg_param, settings.alpha, iterations)
+            if not (done and done[-1].endswith(name)):
+                refreshes.replace(self._changes_to(self.resumed(matrix, iterations), matrix), f"{len(done)}_{name}")
+        self.load(spark, folder)
+        return refreshes.read()
+
+    def _changes_to(self, later: "CollaborativeModel", matrix: DataFrame) -> DataFrame:
+        """The vectors of `later` in one table, with their `listens` in `matrix` and whether each `is_new`."""
+
+        def described(side: str, before: DataFrame, after: DataFrame) -> DataFrame:
+            listens = matrix.groupBy(side).agg(F.sum(LISTENS).alias(LISTENS))
+            known = before.select(side, F.lit(False).alias(IS_NEW))
+            return after.join(listens, side).join(known, side, "left").fillna(True, IS_NEW)
+
+        return _in_one_table(*map(described, (USER, TRACK), self.factors, later.factors))
+
+    def _refreshes(self, spark: SparkSession, folder: str) -> KeyedTable:
+        # The underscore hides them from a scan of the table that they lie in.
+        return KeyedTable(spark, f"{folder}/{self.SAVED_AS}/_refreshes", [USER, TRACK])
+
+    def _lists(self, queries: DataFrame, n: int, heard: DataFrame | None = None, rounded: bool = False) -> DataFrame:
         barred = None if heard is None else heard.select(F.col(USER).alias(QUERY), TRACK)
-        best = top_scoring(queries.withColumnRenamed(USER, QUERY), self.factors.tracks, n, barred)
+        best = top_scoring(queries.withColumnRenamed(USER, QUERY), self.factors.tracks, n, barred, rounded)
         return best.withColumnRenamed(QUERY, USER)
 
     def _factorisation(self, matrix: DataFrame, strength: str) -> Factorisation:
         pairs = matrix.where(F.col(strength) > 0).withColumn(WEIGHT, self.settings.alpha * F.col(strength))
         return Factorisation(pairs, self.settings.rank, self.settings.reg_param)
+
+
+def _in_one_table(users: DataFrame, tracks: DataFrame) -> DataFrame:
+    return users.unionByName(tracks, allowMissingColumns=True)

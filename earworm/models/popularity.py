@@ -11,12 +11,12 @@ from earworm.settings import ModelSettings, PopularitySettings
 from earworm.sources import tables
 from earworm.sources.scratch import materialize
 
-_SAVED_AS = "popularity_model.parquet"
-
 
 class PopularityModel:
     """One list of `n_recommendations` tracks: the plain, damped or time-weighted chart. Ties go to the smaller key."""
 
+    SAVED_AS = "popularity_model.parquet"
+
     def __init__(
         self, settings: PopularitySettings = PopularitySettings(), half_life_days: float = ModelSettings.half_life_days
     ):
@@ -48,10 +48,10 @@ class PopularityModel:
         return answer_from_chart(wanted_lengths(requests, length, length), chart)
 
     def save(self, folder: str) -> None:
-        tables.save(self.predict(), f"{folder}/{_SAVED_AS}")
+        tables.save(self.predict(), f"{folder}/{self.SAVED_AS}")
 
     def load(self, spark: SparkSession, folder: str) -> "PopularityModel":
-        path = f"{folder}/{_SAVED_AS}"
+        path = f"{folder}/{self.SAVED_AS}"
         if not tables.is_saved(spark, path):
             raise NotTrainedError(f"There is no trained popularity model in {folder}")
         self._chart = tables.load(spark, path)

@@ -9,7 +9,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earworm.columns import RECORDING, TRACK, TRACK_ID
+from earworm.columns import CANONICAL, RECORDING, TRACK, TRACK_ID
 from earworm.functions.identity import track_key
 from earworm.operators.ranking import number_rows
 from earworm.operators.skew import lookup
@@ -104,3 +104,10 @@ def latest_updates(updates: DataFrame) -> DataFrame:
         .agg(F.max(F.struct(*UPDATE_ORDER, *details)).alias("latest"))
         .select(RECORDING, "latest.*")
     )
+
+
+def updated_catalogue(catalogue: DataFrame, updates: DataFrame) -> DataFrame:
+    """Each recording's track after its newest update, and its track `before`, which is null if it was added."""
+    updated = latest_updates(updates.select(RECORDING, CANONICAL, *UPDATE_ORDER))
+    both = catalogue.select(RECORDING, F.col(TRACK).alias("before")).join(updated, RECORDING, "full")
+    return both.select(RECORDING, "before", F.coalesce(TRACK, "before").alias(TRACK))

@@ -4,8 +4,8 @@ Users and tracks are each dealt into tiles. Half an iteration sends every vector
 tiles of its partners, groups it there with the pairs, and solves for the other side. In between, the
 vectors of a side are a table of `key`, `features` and the `tiles` that need them.
 
-MLlib's ALS minimises the same loss, but it cannot go on from given vectors, which early stopping and
-fold-in need, takes only 32-bit ids, and gathers a hit's whole audience in one task.
+MLlib's ALS minimises the same loss, but it cannot go on from given vectors, which early stopping,
+fold-in and refreshing need, takes only 32-bit ids, and gathers a hit's whole audience in one task.
 """
 
 from collections.abc import Iterator
@@ -101,12 +101,16 @@ class Factorisation:
         self.users = _Side(tiled, USER, TRACK, self.n_tiles, USER in sliced)
         self.tracks = _Side(tiled, TRACK, USER, self.n_tiles, TRACK in sliced)
 
-    def alternate(self, seed: int, stride: int) -> Iterator[Factors]:
-        """From random user vectors on, the factors after every `stride` iterations, computed on demand.
+    def alternate(self, seed: int, stride: int, start: DataFrame | None = None) -> Iterator[Factors]:
+        """The factors after every `stride` iterations, computed on demand.
 
+        Users begin with their vector in `start`, or else with a random one; tracks are solved for first.
         The tables written on the way are released; only those of the yielded factors stay.
         """
         users = self._random(self.users, seed)
+        if start is not None:
+            given = start.select(F.col(USER).alias("key"), F.col(FEATURES).alias("given")).hint("merge")
+            users = users.join(given, "key", "left").withColumn(FEATURES, F.coalesce("given", FEATURES)).drop("given")
         has_slices = self.users.has_slices or self.tracks.has_slices
         can_chain = self.n_tiles <= limits.CHAINED_TILES.of(users.sparkSession) and not has_slices
         for own_users, own_tracks in (self._in_chains if can_chain else self._step_by_step)(users, stride):

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earworm.columns import CANONICAL, LISTENS, RECORDING, TRACK, TRACK_ID, USER
-from earworm.operators.catalogue import UPDATE_ORDER, catalogue_of, latest_updates, track_dictionary
+from earworm.operators.catalogue import UPDATE_ORDER, catalogue_of, latest_updates, track_dictionary, updated_catalogue
 from earworm.operators.ranking import number_rows
 from earworm.operators.skew import lookup
 from earworm.sources.keyed_table import KeyedTable
@@ -87,12 +87,7 @@ def rekey_corrections(listens: DataFrame, catalogue: DataFrame, updates: DataFra
 
     Only tracks that gain or lose a recording can change, so only their listens are counted.
     """
-    updated = latest_updates(updates.select(RECORDING, CANONICAL, *UPDATE_ORDER))
-    recordings = materialize(
-        catalogue.select(RECORDING, F.col(TRACK).alias("before"))
-        .join(updated, RECORDING, "full")
-        .select(RECORDING, "before", F.coalesce(TRACK, "before").alias("after"))
-    )
+    recordings = materialize(updated_catalogue(catalogue, updates).withColumnRenamed(TRACK, "after"))
     either = F.array_compact(F.array_distinct(F.array("before", "after")))
     memberships = recordings.withColumn(TRACK, F.explode(either))
     touched = memberships.where(~F.col("before").eqNullSafe(F.col("after"))).select(TRACK).distinct()

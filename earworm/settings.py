@@ -74,7 +74,7 @@ class PopularitySettings:
 
 @dataclass(frozen=True)
 class CollaborativeSettings:
-    """`solver` fits the model. Early stopping and fold-in, which MLlib cannot do, are always tiled."""
+    """`solver` fits the model. Early stopping, fold-in and refreshing, which MLlib cannot do, are always tiled."""
 
     enabled: bool = True
     n_recommendations: int = 100
@@ -92,17 +92,19 @@ class CollaborativeSettings:
 
 @dataclass(frozen=True)
 class HybridSettings:
-    """`n_blended` is the length of the lists made by blending submitted lists with popularity."""
+    """`n_blended` is the length of a blend with a submitted list, `saved_chart` the chart of the saved hybrid."""
 
     enabled: bool = False
     n_recommendations: int = 100
     n_blended: int = 20
     popularity_weight: float = 0.3
     cf_weight: float = 0.7
+    saved_chart: str = "time_weighted"
 
     def __post_init__(self) -> None:
         _require_positive(self, "n_recommendations", "n_blended")
         _require(min(self.popularity_weight, self.cf_weight) >= 0, "the hybrid's weights must not be negative")
+        _require(self.saved_chart in CHARTS, f"saved_chart must be one of {CHARTS}")
 
 
 @dataclass(frozen=True)
@@ -141,6 +143,7 @@ class TrainingSettings:
     random_state: int = 42
     n_folds: int = 5
     early_stopping_patience: int = 5
+    refresh_iterations: int = 4
     parallel_fits: int = 5
     search: SearchSettings = SearchSettings()
 
@@ -148,7 +151,7 @@ class TrainingSettings:
         _require(0 < self.test_size < 1, "test_size must lie strictly between 0 and 1")
         _require(self.random_state >= 0, "random_state must not be negative")
         _require(self.n_folds > 1, "n_folds must be at least 2")
-        _require_positive(self, "early_stopping_patience", "parallel_fits")
+        _require_positive(self, "early_stopping_patience", "refresh_iterations", "parallel_fits")
 
 
 @dataclass(frozen=True)

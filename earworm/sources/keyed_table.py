@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,9 +63,13 @@ class KeyedTable:
     def exists(self) -> bool:
         return bool(self._commits())
 
+    def labels(self) -> list[str]:
+        """The labels of the finished writes, oldest first."""
+        return [unquote(commit.label) for commit in self._commits()]
+
     def contains(self, label: str) -> bool:
         """Whether a write with this label has finished."""
-        return any(commit.label == quote(label, safe="") for commit in self._commits())
+        return label in self.labels()
 
     def read(self) -> DataFrame:
         """The table as it is now; later writes do not alter the returned rows."""

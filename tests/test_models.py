@@ -15,7 +15,7 @@ from earworm.models.popularity import PopularityModel
 from earworm.models.reranker import Reranker
 from earworm.operators import factors
 from earworm.plans.collaborative import als_mllib_train_evaluate
-from earworm.plans.hybrid import learned_reranker, reranked_lists
+from earworm.plans.hybrid import hybrid_serve, hybrid_time_weighted, learned_reranker, reranked_lists, reranker_serve
 from earworm.plans.run import Run
 from earworm.settings import CollaborativeSettings
 from earworm.sources.tables import LISTEN_SCHEMA
@@ -138,6 +138,9 @@ def test_untrained_models_refuse(spark, tmp_path):
             model.load(spark, str(tmp_path))
     with pytest.raises(NotTrainedError):
         Reranker().predict(frame(spark, [], MATRIX), 10)
+    for serve in (hybrid_serve, reranker_serve):
+        with pytest.raises(NotTrainedError):
+            serve(spark, settings_for(tmp_path, tmp_path))
 
 
 def test_the_reranker_beats_both_of_its_sources_on_held_out_listens(spark, sample_folder):
@@ -153,16 +156,26 @@ def test_the_popularity_model_learns_the_configured_chart(spark, awkward_folder,
     assert_same_rows(run.popularity_model().fit(run.train, run.catalogue).predict(), expected)
 
 
-def test_a_saved_reranker_repeats_its_lists(spark, awkward_folder, tmp_path):
-    run = Run(spark, settings_for(awkward_folder, tmp_path, models={"collaborative_filtering": vars(SMALL)}))
-    lists = reranked_lists(spark, run.settings)
-    loaded = Reranker(run.models, run.training).load(spark, str(tmp_path))
-    assert loaded.is_learned
-    candidates = loaded.candidates(run.train, run.catalogue, run.test)
-    assert_same_rows(loaded.predict(candidates, 100), lists.drop("is_learned"))
+def test_a_saved_reranker_repeats_its_lists_without_the_training_listens(spark, awkward_folder, tmp_path):
+    models, gone = {"collaborative_filtering": vars(SMALL)}, dict.fromkeys(["interactions", "tracks"], tmp_path / "no")
+    lists = reranked_lists(spark, settings_for(awkward_folder, tmp_path, models=models))
+    assert Reranker().load(spark, str(tmp_path)).is_learned
+    served = reranker_serve(spark, settings_for(awkward_folder, tmp_path, gone, models=models))
+    assert_same_rows(served.drop("popular_rank", "personal_rank"), lists.drop("is_learned"))
     assert rows_of(lists.select("user_id").distinct()) == sql_rows("SELECT user_id FROM test_users", awkward_folder)
 
 
+def test_a_saved_hybrid_takes_its_chart_and_weights_from_the_settings(spark, awkward_folder, tmp_path):
+    small, weights = {"collaborative_filtering": vars(SMALL)}, {"popularity_weight": 0.9, "cf_weight": 0.1}
+    trained = settings_for(awkward_folder, tmp_path, models={**small, "hybrid": {"saved_chart": "damped"}})
+    hybrid_time_weighted(spark, trained)
+
+    gone = dict.fromkeys(["interactions", "tracks"], tmp_path / "no")
+    served = hybrid_serve(spark, settings_for(awkward_folder, tmp_path, gone, models={**small, "hybrid": weights}))
+    direct = settings_for(awkward_folder, models={**small, "hybrid": weights, "popularity": {"chart": "damped"}})
+    assert_same_rows(served, JOBS["hybrid_als_recommend"](spark, direct), 1e-6)
+
+
 def test_a_reranker_with_nothing_to_learn_says_so(spark, awkward_folder, tmp_path, caplog):
     # Every candidate is the one track that everybody goes on playing.
     (known,), *_ = sql_rows("SELECT recording_msid FROM catalogue", awkward_folder)

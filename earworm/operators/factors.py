@@ -33,6 +33,8 @@ _GRAM = "gram array<double>"
 _MIN_PAIRS_PER_TILE = 20_000
 # A key too large for one tile is cut into slices, several of which fill a tile, so that tiles stay even.
 _SLICES_PER_TILE = 4
+# A slice's share of one row of a key's equations takes about as many bytes in a shuffle as so many vectors.
+_VECTORS_PER_ROW = 4
 # A lost executor sets a chain back by at most this many iterations.
 _MAX_CHAINED_ITERATIONS = 5
 
@@ -180,7 +182,7 @@ class Factorisation:
             return self._store(whole)
         slices = side.pairs.where(side.is_slice)
         parts = map_tile_pairs(side.grouped(slices), to_slices, build_part, f"{side.key}, terms array<double>")
-        sliced = map_batches(_add_up(parts, "key"), finish, f"{side.key}, {FEATURES} array<float>, {_GRAM}")
+        sliced = map_batches(_add_up(parts, rank), finish, f"{side.key}, {FEATURES} array<float>, {_GRAM}")
         return self._store(whole.unionByName(sliced.join(_addresses(slices), "key")))
 
     def _store(self, vectors: DataFrame) -> _Stored:
@@ -203,10 +205,16 @@ class Factorisation:
         return whole.unionByName(routes.groupBy("key").applyInArrow(lambda own: draw(own), side.vector_schema))
 
     def _slice(self, tiled: DataFrame, side: str, partner: str, large: DataFrame, tile_size: int) -> DataFrame:
-        """Move the pairs of the `large` keys of `side` from their one tile to the tiles for slices."""
+        """Move the pairs of the `large` keys of `side` from their one tile to the tiles for slices.
+
+        The most popular keys are all cut along the tiles of their partners, so that a partner's vector travels
+        once for all of them. That pays where a key's partners in one tile outweigh its equations.
+        """
         home = F.col(f"{side}_tile")
         piece = block_of(partner, F.ceil(F.col("count") * _SLICES_PER_TILE / tile_size))
-        tile = F.coalesce(self.n_tiles + (home + piece) % self.n_tiles, home)
+        is_popular = F.col("count") > _VECTORS_PER_ROW * (self.rank + 1) * self.n_tiles
+        place = F.when(is_popular, block_of(partner, self.n_tiles)).otherwise((home + piece) % self.n_tiles)
+        tile = F.coalesce(self.n_tiles + place, home)
         return lookup(tiled, large, side, "left").withColumn(f"{side}_tile", tile).drop("count")
 
 
@@ -215,12 +223,13 @@ def _addresses(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("key").agg(F.collect_set("partner_tile").alias("tiles"))
 
 
-def _add_up(arrays: DataFrame, *by: str) -> DataFrame:
-    """The element-wise sum of the arrays `terms`, per `by` columns."""
+def _add_up(systems: DataFrame, rank: int) -> DataFrame:
+    """Per key the element-wise sum of its `terms`. Each row of the equations is summed apart, which spreads a hit."""
+    rows = F.transform(F.sequence(F.lit(0), F.lit(rank)), lambda row: F.slice("terms", row * rank + 1, rank))
     return (
-        arrays.select(*by, F.posexplode("terms").alias("place", "term"))
-        .groupBy(*by, "place")
-        .agg(F.sum("term").alias("term"))
-        .groupBy(*by)
-        .agg(F.sort_array(F.collect_list(F.struct("place", "term")))["term"].alias("terms"))
+        systems.select("key", F.posexplode(rows).alias("place", "row"))
+        .groupBy("key", "place")
+        .agg(vector_to_array(Summarizer.sum(array_to_vector(F.col("row")))).alias("row"))
+        .groupBy("key")
+        .agg(F.flatten(F.sort_array(F.collect_list(F.struct("place", "row")))["row"]).alias("terms"))
     )

@@ -76,6 +76,15 @@ def test_a_user_and_a_track_too_large_for_one_tile(cramped):
     np.testing.assert_allclose(vectors(model.fold_in(twin)), dense.user_vectors[:1], atol=1e-4)
 
 
+def test_a_user_vector_travels_once_for_all_the_hits(cramped):
+    pairs = [(user, f"hit {hit}", 1 + (user + hit) % 3) for user in range(300) for hit in range(4)]
+    matrix = frame(cramped, pairs, MATRIX)
+    problem = factors.Factorisation(matrix.withColumnRenamed("listens", "weight"), SMALL.rank, SMALL.reg_param)
+    assert problem.tracks.pairs.select("partner", "tile").distinct().count() == 300
+    settings = replace(SMALL, max_iter=1)
+    assert_same_factors(CollaborativeModel(settings).fit(matrix), DenseModel(pairs, settings).fit())
+
+
 @pytest.mark.parametrize("most_chained", [1, 100], ids=["written step by step", "chained"])
 def test_several_tiles_give_the_factors_of_one(spark, most_chained):
     session, pairs = spark.newSession(), skewed_pairs()

@@ -7,6 +7,8 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from earworm.columns import RECORDING, TRACK, TRACK_ID
+from earworm.errors import SettingsError
 from earworm.models.collaborative import CollaborativeModel
 from earworm.models.popularity import PopularityModel
 from earworm.operators.catalogue import catalogue_of
@@ -15,7 +17,7 @@ from earworm.operators.matrix import interaction_matrix
 from earworm.operators.popularity import plain_chart, play_counts
 from earworm.settings import Settings
 from earworm.sources.scratch import new_folder
-from earworm.sources.tables import read_input
+from earworm.sources.tables import is_replaceable, read_input
 from earworm.threads import SparkThreads
 
 log = logging.getLogger(__name__)
@@ -92,6 +94,11 @@ class Run:
     def output(self, name: str) -> str:
         return f"{self.output_dir}/{name}"
 
-    @property
+    @cached_property
     def mapping_path(self) -> str:
-        return self.settings.data.processed.track_key_mapping or self.output("track_key_mapping.parquet")
+        """Where the track mapping goes. Saving it replaces what is there, so a path with other content is refused."""
+        if not (configured := self.settings.data.processed.track_key_mapping):
+            return self.output("track_key_mapping.parquet")
+        if not is_replaceable(self.spark, configured, [TRACK, RECORDING, TRACK_ID]):
+            raise SettingsError(f"track_key_mapping names {configured}, which holds something else than a mapping")
+        return configured

@@ -1,6 +1,7 @@
 """The input tables, and Parquet outputs that are never mistaken for finished when they are not."""
 
 from collections.abc import Iterable
+from fnmatch import fnmatch
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -65,6 +66,16 @@ def is_saved(spark: SparkSession, path: str) -> bool:
     return files.exists(spark, f"{path}/{SUCCESS_MARKER}")
 
 
+def is_replaceable(spark: SparkSession, path: str, columns: Iterable[str]) -> bool:
+    """Whether `path` is free, or holds nothing but what a `save` of these `columns` leaves, finished or not."""
+    if not files.exists(spark, path):
+        return True
+    data = [own for own in files.matching(spark, f"{path}/*") if not own.rpartition("/")[2].startswith(("_", "."))]
+    if files.is_file(spark, path) or not all(fnmatch(own.rpartition("/")[2], "part-*.parquet") for own in data):
+        return False
+    return not data or set(spark.read.parquet(data[0]).columns) == set(columns)
+
+
 def load(spark: SparkSession, path: str) -> DataFrame:
     """Scan an output of `save`, provided that it was written to the end."""
     if not is_saved(spark, path):

@@ -29,11 +29,11 @@ class Cones(NamedTuple):
     cosines: np.ndarray
     longest: np.ndarray
 
-    def bounds(self, queries: np.ndarray, alignment: float) -> np.ndarray:
+    def bounds(self, queries: np.ndarray, alignment: float = 1.0) -> np.ndarray:
         """For each query and cone the highest dot product that is possible, by the triangle inequality for angles.
 
         Off the axis, a query and a vector are taken to have a cosine of at most `alignment`. With 1 that
-        always holds; in many dimensions they are mostly near right angles, so that less rarely fails.
+        always holds. Near neighbours come close to 1, so less may serve to rank cones but never to skip them.
         """
         along = (unit_rows(queries) @ self.axes.T).clip(-1, 1)
         across = alignment * np.sqrt(1 - along**2)
@@ -63,14 +63,12 @@ class _Finds(NamedTuple):
     scores: np.ndarray = np.empty(0)
 
 
-def best_tracks(
-    tracks: pa.Table, queries: Iterable[pa.Table], tie_width: float, alignment: float = 1.0
-) -> Iterator[pa.Table]:
+def best_tracks(tracks: pa.Table, queries: Iterable[pa.Table], tie_width: float) -> Iterator[pa.Table]:
     """The `tracks` and `scores` of each query's `wanted` best, ties to the smaller key.
 
     A query passes over the tracks that are `barred` for it and those that score below its `floor`.
     Each `cluster` of tracks is cut into bands by length, and a query skips the bands whose cones cannot
-    reach its list. With an `alignment` of 1 that loses nothing.
+    reach its list, which loses nothing.
     """
     tracks = tracks.sort_by("key")
     keys, vectors = tracks["key"].combine_chunks(), to_matrix(tracks["features"])
@@ -84,7 +82,7 @@ def best_tracks(
     keys_in_order = keys.take(np.concatenate([band.places for band in bands]))
 
     def answer(batch: pa.Table) -> pa.Table:
-        rows, places, _ = _search(batch, bands, cones.bounds(to_matrix(batch["features"]), alignment), tie_width)
+        rows, places, _ = _search(batch, bands, cones.bounds(to_matrix(batch["features"])), tie_width)
         counts = np.bincount(rows, minlength=len(batch))
         # Summed in one fixed order, a pair scores exactly the same in any tile and either way round.
         chosen = zip(to_matrix(batch["features"]), np.split(places, np.cumsum(counts)[:-1]))

@@ -46,13 +46,12 @@ def score_shards(
     sizes: ShardSizes,
     barred: DataFrame | None = None,
     rounded: bool = False,
-    alignment: float = 1.0,
 ) -> DataFrame:
     """The `wanted` best `tracks` and their `scores`, per query and block of tracks in its `shards`.
 
     Where `queries` have a `floor`, lower scores are not reported, so most blocks return next to nothing.
     `barred` has rows of query, track and shard to pass over; with it, a shard must be a single block.
-    If `tracks` have a `cluster`, tasks skip the clusters that are out of reach at the given `alignment`.
+    If `tracks` have a `cluster`, tasks skip the clusters that are out of reach.
     """
     layout, track_type = _Layout(queries.sparkSession, sizes), type_of(tracks, TRACK)
     if layout.n_tiles > _MAX_TILES_PER_SENDER:
@@ -69,7 +68,7 @@ def score_shards(
         layout.tile_tracks(tracks.select(F.col(TRACK).alias("key"), FEATURES, cluster, SHARD), "key"),
         layout.tile_queries(visits, QUERY),
         layout.n_tiles,
-        partial(best_tracks, tie_width=TIE_WIDTH if rounded else 0.0, alignment=alignment),
+        partial(best_tracks, tie_width=TIE_WIDTH if rounded else 0.0),
         f"{QUERY} {type_of(queries, QUERY)}, {WANTED} int, {TRACKS} array<{track_type}>, {SCORES} array<double>",
     )
 

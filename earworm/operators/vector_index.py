@@ -24,20 +24,18 @@ from earworm.operators.scoring import CLUSTER, FLOOR, SHARD, SHARDS, merge_lists
 from earworm.operators.tiles import map_batches
 from earworm.sources.scratch import materialize, release
 
-# See `Cones.bounds`. In 64 dimensions, unrelated directions exceed this cosine once in ten billion.
-LIKELY_ALIGNMENT = 0.7
-
 _CLUSTERING_PASSES = 5
+# One long vector raises the bound of its whole cone, so those over this many mean lengths are filed apart.
+_LONG_OVER_MEAN = 2
 
 
-def top_scoring_indexed(
-    queries: DataFrame, tracks: DataFrame, n: int, alignment: float = 1.0, seed: int = 0
-) -> DataFrame:
-    """What `top_scoring` finds, with true scores: exactly at an `alignment` of 1, and nearly so at a likely one."""
+def top_scoring_indexed(queries: DataFrame, tracks: DataFrame, n: int, seed: int = 0) -> DataFrame:
+    """Exactly what `top_scoring` finds. The `seed` of the clustering only affects how much work is skipped."""
     axes = _cluster_axes(tracks, seed)
     schema = f"{tracks.schema.toDDL()}, {CLUSTER} int, cosine double, length double"
     clustered = materialize(map_batches(tracks, partial(with_nearest_axis, axes=axes), schema))
-    ordered = number_rows(clustered, [CLUSTER, F.desc("length"), TRACK], "place")
+    is_ordinary = F.col("length") <= _LONG_OVER_MEAN * (clustered.agg(F.avg("length")).first()[0] or 0.0)
+    ordered = number_rows(clustered, [is_ordinary, CLUSTER, F.desc("length"), TRACK], "place")
     release(clustered)
     block_size = limits.VECTORS_PER_BLOCK.of(tracks.sparkSession)
     filed = ordered.withColumn(SHARD, F.floor(F.col("place") / block_size).cast("int"))
@@ -51,7 +49,7 @@ def top_scoring_indexed(
 
     def score(visitors: DataFrame) -> DataFrame:
         sizes = shard_sizes(visitors, filed)
-        return score_shards(visitors.withColumn(WANTED, F.lit(n)), filed, sizes, alignment=alignment)
+        return score_shards(visitors.withColumn(WANTED, F.lit(n)), filed, sizes)
 
     if not shards.any():
         return score(queries.withColumn(SHARDS, F.array(F.lit(0)))).drop(WANTED)
@@ -60,7 +58,7 @@ def top_scoring_indexed(
     first = materialize(score(visitors))
     floor = F.coalesce(F.get(SCORES, n - 1), F.lit(-math.inf)).alias(FLOOR)
     returning = visitors.join(first, QUERY).select(QUERY, FEATURES, floor, F.col(SHARDS)[0].alias("first"))
-    return merge_lists(first.unionByName(score(routed(returning, alignment))))
+    return merge_lists(first.unionByName(score(routed(returning, 1.0))))
 
 
 def _cluster_axes(tracks: DataFrame, seed: int) -> np.ndarray:

@@ -4,6 +4,7 @@ from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -14,7 +15,8 @@ from earworm.operators import scoring
 from earworm.operators.colisten import colisten_neighbours
 from earworm.operators.ranking import as_rows
 from earworm.operators.retrieval import top_scoring
-from earworm.operators.vector_index import LIKELY_ALIGNMENT, top_scoring_indexed
+from earworm.operators.vector_index import top_scoring_indexed
+from earworm.plans.neighbours import factor_top_n_approx
 from tests.support import arrow_table, assert_best_lists, assert_same_rows, frame, rows_of
 
 # Small whole numbers make many ties, zero vectors and copies.
@@ -87,13 +89,28 @@ def test_approximate_search_keeps_its_recall_on_unequal_lengths(spark, scored_pa
     products, session = queries @ tracks.T, spark.newSession()
     session.conf.set(limits.VECTORS_PER_BLOCK.name, 500)
 
-    lists = rows_of(top_scoring_indexed(*tables_of(session, queries, tracks), 10, LIKELY_ALIGNMENT))
+    lists = rows_of(top_scoring_indexed(*tables_of(session, queries, tracks), 10))
     assert [query for query, *_ in lists] == list(range(len(queries)))
     np.testing.assert_allclose([scores for *_, scores in lists], [products[query, own] for query, own, _ in lists])
     assert np.mean([np.isin(np.argsort(-products[query])[:10], own) for query, own, _ in lists]) >= 0.99
     assert sum(scored_pairs()) <= most_work * products.size
 
 
+@pytest.mark.parametrize("block_size", [200_000, 500], ids=["one shard", "many shards"])
+def test_no_neighbour_is_lost_among_vectors_with_few_effective_dimensions(spark, tmp_path, block_size):
+    rng = np.random.default_rng(7)
+    basis = np.linalg.qr(rng.normal(size=(64, 4)))[0].T
+    vectors = dot_products.unit_rows(rng.normal(size=(12_000, 4)) @ basis)
+    pq.write_table(pa.table({"vec_id": range(12_000), "embedding": vectors.tolist()}), tmp_path / "embeddings.parquet")
+    session = spark.newSession()
+    session.conf.set(limits.VECTORS_PER_BLOCK.name, block_size)
+
+    found = set(rows_of(factor_top_n_approx(session, str(tmp_path)).select("user_vec_id", "track_vec_id")))
+    nearest = (np.argpartition(vectors @ vector, -11)[-11:].tolist() for vector in vectors)
+    expected = {(query, track) for query, own in enumerate(nearest) for track in own if track != query}
+    assert (len(expected - found), len(found)) == (0, len(expected))
+
+
 def test_blocks_of_clustered_unit_vectors_are_skipped_without_loss(cramped, scored_pairs):
     rng = np.random.default_rng(6)
     genres = rng.normal(size=(12, 16))

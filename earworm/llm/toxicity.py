@@ -62,6 +62,9 @@ def fit_toxicity_model(
     `max_sentences` are used: the toxic ones, some of them again with a letter slipped into each such word,
     and the clean ones most like them. The bias is then set on whole texts. Without examples every score
     is 0.5, and if nothing tells the classes apart, the more common one is always predicted.
+
+    Every word that is to blame is in a landmark. They get up to two thirds of `n_landmarks`, and if there
+    are more words than that, several share a landmark and so its weight.
     """
     sample = sample_examples(docs, labels, max_examples, max_bytes)
     is_toxic = sample[LABEL].to_numpy() == 1
@@ -89,17 +92,30 @@ def _labelled_sentences(
 ) -> tuple[list[str], list[str], list[str]]:
     """The toxic and the clean sentences to learn from, and the stems and words that mark the former."""
     toxic, clean = (list(_sentences_by_text(sample.filter(sample[LABEL].to_numpy() == label))) for label in (1, 0))
-    markers = tuple(_blamed_stems(toxic, clean, n_landmarks // 4)) if toxic and clean else ()
-    words = (word for text in toxic for sentence in text for word in sentence.split())
-    insults = dict.fromkeys(word for word in words if f" {word} ".startswith(markers))
+    markers = dict.fromkeys(_blamed_stems(toxic, clean) if toxic and clean else ())
+    words = _distinct(sentence.split() for text in toxic for sentence in text)
+    insults = dict.fromkeys(word for word in words if not markers.keys().isdisjoint(_stems(word)))
     offending = [own for own in _distinct(toxic) if not insults.keys().isdisjoint(own.split())][: max_sentences // 3]
     draw = random.Random(0)
     for sentence in offending[::4]:
         offending.append(" ".join(_disguised(word, draw) if word in insults else word for word in sentence.split()))
-    marks = _distinct([markers, map(" {} ".format, insults)])[: 2 * n_landmarks // 3]
+    marks = _marks(list(markers), list(insults), 2 * n_landmarks // 3)
     return offending, _most_like(marks, _distinct(clean), max_sentences - len(offending), decay), marks
 
 
+def _marks(stems: list[str], insults: list[str], n: int) -> list[str]:
+    """At most `n` landmarks that between them hold all `insults`.
+
+    A word has every subsequence of its stems, so these get landmarks of their own only from the room that
+    the words leave. Words that must share one are neighbours in the alphabet, as the forms of one word are.
+    """
+    if len(insults) > n:
+        insults = [" ".join(group) for group in np.array_split(np.array(sorted(insults), object), n)]
+    words = dict.fromkeys(map(" {} ".format, insults))
+    merged = set([stem for stem in stems if stem not in words][n - len(words) :])
+    return [mark for mark in _distinct([stems, words]) if mark not in merged]
+
+
 def _fit_machine(landmarks: Landmarks, offending: list[str], harmless: list[str], cost: float) -> ToxicityModel:
     projection = landmarks.nystroem_map()
     examples = [(slice(None), values @ projection[own]) for own, values in _features(landmarks, offending + harmless)]
@@ -127,8 +143,8 @@ def _stems(word: str) -> list[str]:
     return [*(f" {word} "[: letters + 1] for letters in _STEM_LETTERS), f" {word} "]
 
 
-def _blamed_stems(toxic: list[list[str]], clean: list[list[str]], n: int) -> list[str]:
-    """Up to `n` stems or words that account for the toxic texts.
+def _blamed_stems(toxic: list[list[str]], clean: list[list[str]]) -> list[str]:
+    """All stems or words that account for the toxic texts, the most blamed first.
 
     Suspects are far more common in toxic texts than in clean ones. Each toxic text shares out one unit of
     blame among its suspects, in proportion to what they got last time and to how seldom they are innocent.
@@ -150,7 +166,7 @@ def _blamed_stems(toxic: list[list[str]], clean: list[list[str]], n: int) -> lis
         claims = (blame * guilt)[stems]
         blame = np.bincount(stems, claims / np.bincount(texts, claims)[texts], len(suspects))
     least = 0.4 * min(1.0, blame.max(initial=0))
-    return [suspects[stem] for stem in np.argsort(-blame, kind="stable")[:n] if blame[stem] >= least]
+    return [suspects[stem] for stem in np.argsort(-blame, kind="stable") if blame[stem] >= least]
 
 
 def _disguised(word: str, draw: random.Random) -> str:

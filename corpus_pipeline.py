@@ -41,8 +41,11 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize every row and give each of its pieces a place in a sequence of 1,024 tokens."""
-    return packing_manifest(docs)
+    """Tokenize every row and give each of its pieces a place in a sequence of 1,024 tokens.
+
+    The pieces keep their `ids`, so `packing.assemble_sequences` needs nothing but this result.
+    """
+    return packing_manifest(docs, with_ids=True)
 
 
 STAGES = [

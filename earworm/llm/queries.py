@@ -144,11 +144,12 @@ def line_model(spark: SparkSession, folder: str) -> line_labels.LineModel:
     return line_labels.fit_line_model(_texts(spark, folder), _training_labels(spark, folder, "quality"))
 
 
-def packing_manifest(docs: DataFrame) -> DataFrame:
-    """Where every piece of `docs` goes, with the CRC-32 of its ids in place of the ids."""
+def packing_manifest(docs: DataFrame, with_ids: bool = False) -> DataFrame:
+    """Where every piece of `docs` goes and the CRC-32 of its ids, followed by the `ids` themselves if `with_ids`."""
     pieces = packing.cut_into_pieces(docs, tokenizer_file("byte_bpe_50k.json"), SEQUENCE_LENGTH, END_OF_DOCUMENT)
-    packed = packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32(IDS)).drop(IDS), SEQUENCE_LENGTH)
-    return packed.select(DOC_ID, "piece", "start", packing.LENGTH, "ids_crc32", packing.SEQUENCE, packing.OFFSET)
+    described, carried = [DOC_ID, "piece", "start", packing.LENGTH, "ids_crc32"], [IDS] if with_ids else []
+    pieces = pieces.withColumn("ids_crc32", F.crc32(IDS)).select(*described, *carried)
+    return packing.pack_pieces(pieces, SEQUENCE_LENGTH).select(*described, packing.SEQUENCE, packing.OFFSET, *carried)
 
 
 def _is_held_out(label: str) -> Column:

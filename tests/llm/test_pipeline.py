@@ -1,10 +1,15 @@
 """The stages on planted cases. The address and the card number are made up."""
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from earworm.llm.packing import assemble_sequences
+from earworm.llm.queries import END_OF_DOCUMENT
+from earworm.llm.tokens import ID_TYPE, tokenizer_file
 from earworm.sources.scratch import materialize
 from tests.llm.corpus import prose
 from tests.support import arrow_table, frame, losing_shuffle_outputs, rows_of
@@ -68,6 +73,18 @@ def test_a_run_that_loses_shuffle_outputs_packs_the_same(cramped, corpus_folder,
         assert rows_of(corpus_pipeline.run(cramped, corpus_folder)) == rows_of(outputs["best_fit_packing"])
 
 
+def test_the_result_alone_gives_sequences_that_hold_every_cleaned_text(outputs):
+    packed, found = outputs["best_fit_packing"], {}
+    sequences = {row.sequence_id: np.frombuffer(row.ids, ID_TYPE) for row in assemble_sequences(packed).collect()}
+    for row in packed.orderBy("piece").collect():
+        found.setdefault(row.doc_id, []).extend(sequences[row.sequence_id][row.offset : row.offset + row.length])
+    tokenizer = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
+    assert found == {
+        doc_id: [*tokenizer.encode(text, add_special_tokens=False).ids, END_OF_DOCUMENT]
+        for doc_id, text in rows_of(outputs["pii"].select("doc_id", "text"))
+    }
+
+
 @pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES])
 def test_a_stage_takes_no_rows(spark, corpus_folder, stage):
     assert stage(spark, frame(spark, [], SCHEMA), corpus_folder).collect() == []

@@ -14,6 +14,7 @@ from tests.test_models import MATRIX, SMALL, assert_same_factors, skewed_pairs
 
 FITTING_JOBS = [
     "als_factors",
+    "als_fold_in_users",
 ]
 
 

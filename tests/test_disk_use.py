@@ -18,6 +18,7 @@ FITTING_JOBS = [
     "als_model_refresh",
     "als_recommend_all_users",
     "als_recommend_requests",
+    "als_recommend_test_users",
 ]
 
 

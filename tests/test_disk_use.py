@@ -19,6 +19,7 @@ FITTING_JOBS = [
     "als_recommend_all_users",
     "als_recommend_requests",
     "als_recommend_test_users",
+    "als_recommend_unheard",
 ]
 
 

@@ -20,6 +20,7 @@ FITTING_JOBS = [
     "als_recommend_requests",
     "als_recommend_test_users",
     "als_recommend_unheard",
+    "als_similar_tracks",
 ]
 
 

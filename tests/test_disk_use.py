@@ -21,6 +21,7 @@ FITTING_JOBS = [
     "als_recommend_test_users",
     "als_recommend_unheard",
     "als_similar_tracks",
+    "als_submit_lists",
 ]
 
 

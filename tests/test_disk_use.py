@@ -22,6 +22,7 @@ FITTING_JOBS = [
     "als_recommend_unheard",
     "als_similar_tracks",
     "als_submit_lists",
+    "als_time_weighted",
 ]
 
 

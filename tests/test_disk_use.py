@@ -23,6 +23,7 @@ FITTING_JOBS = [
     "als_similar_tracks",
     "als_submit_lists",
     "als_time_weighted",
+    "als_train_evaluate",
 ]
 
 

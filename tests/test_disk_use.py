@@ -25,6 +25,7 @@ FITTING_JOBS = [
     "als_time_weighted",
     "als_train_evaluate",
     "train_compare_models",
+    "hybrid_als_recommend",
 ]
 
 

@@ -26,6 +26,7 @@ FITTING_JOBS = [
     "als_train_evaluate",
     "train_compare_models",
     "hybrid_als_recommend",
+    "hybrid_recent_taste",
 ]
 
 

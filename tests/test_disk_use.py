@@ -28,6 +28,7 @@ FITTING_JOBS = [
     "hybrid_als_recommend",
     "hybrid_recent_taste",
     "hybrid_time_weighted",
+    "staged_run",
 ]
 
 

@@ -1,5 +1,7 @@
 """Large fits keep the shuffle files and tables of only one iteration on disk, and give the same results."""
 
+import threading
+from contextlib import ExitStack
 from dataclasses import replace
 from unittest.mock import patch
 
@@ -8,10 +10,12 @@ import pytest
 from earworm.jobs import JOBS
 from earworm.models.collaborative import CollaborativeModel
 from earworm.operators.factors import Factorisation
+from earworm.sources import scratch
 from tests.brute_force import DenseModel
-from tests.support import frame
+from tests.support import frame, settings_for
 from tests.test_models import MATRIX, SMALL, assert_same_factors, skewed_pairs
 
+TINY = {"collaborative_filtering": {"rank": 2, "max_iter": 1}}
 FITTING_JOBS = [
     "als_factors",
     "als_fold_in_users",
@@ -40,6 +44,19 @@ def short_of_disk(spark):
     return session
 
 
+@pytest.fixture
+def fits(new_tables):
+    """For each fit so far, its thread and the number of tables at its start."""
+    started, fit = [], CollaborativeModel.fit
+
+    def noted(*args):
+        started.append((threading.get_ident(), new_tables()))
+        return fit(*args)
+
+    with patch.object(CollaborativeModel, "fit", noted):
+        yield started
+
+
 def half_iterations(chain) -> list[int]:
     return [len(call.args[3:]) for call in chain.call_args_list]
 
@@ -59,3 +76,20 @@ def test_jobs_start_a_large_fit_with_a_single_iteration(short_of_disk, awkward_f
     with stop as chain, pytest.raises(InterruptedError):
         JOBS[name](short_of_disk, awkward_folder)
     assert half_iterations(chain) == [2]
+
+
+def test_shuffles_are_dropped_until_the_last_of_overlapping_writes_ends(spark):
+    session = spark.newSession()
+    with ExitStack() as first:
+        first.enter_context(scratch._dropping_shuffles(session))
+        with scratch._dropping_shuffles(session):
+            first.close()
+            assert session.conf.get(scratch._SHUFFLE_CLEANUP, None) == "true"
+    assert session.conf.get(scratch._SHUFFLE_CLEANUP, None) is None
+
+
+def test_large_folds_take_turns_and_leave_only_their_scores(short_of_disk, awkward_folder, fits):
+    settings = settings_for(awkward_folder, models=TINY, training={"n_folds": 2})
+    assert JOBS["als_cross_validation"](short_of_disk, settings).count() == 2
+    thread, n_tables = fits[0]
+    assert fits[1:] == [(thread, n_tables + 1)]

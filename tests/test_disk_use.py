@@ -93,3 +93,17 @@ def test_large_folds_take_turns_and_leave_only_their_scores(short_of_disk, awkwa
     assert JOBS["als_cross_validation"](short_of_disk, settings).count() == 2
     thread, n_tables = fits[0]
     assert fits[1:] == [(thread, n_tables + 1)]
+
+
+def test_early_stopping_holds_only_the_best_and_the_last_model(short_of_disk, awkward_folder, new_tables):
+    counts, iterate = [], CollaborativeModel.iterate
+
+    def counted(*args):
+        for model in iterate(*args):
+            yield model
+            counts.append(new_tables())
+
+    settings = settings_for(awkward_folder, models={"collaborative_filtering": {"rank": 2, "max_iter": 3}})
+    with patch.object(CollaborativeModel, "iterate", counted):
+        assert JOBS["als_early_stopping"](short_of_disk, settings).count() == 3
+    assert max(counts) <= counts[0] + 2

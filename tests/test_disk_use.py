@@ -107,3 +107,10 @@ def test_early_stopping_holds_only_the_best_and_the_last_model(short_of_disk, aw
     with patch.object(CollaborativeModel, "iterate", counted):
         assert JOBS["als_early_stopping"](short_of_disk, settings).count() == 3
     assert max(counts) <= counts[0] + 2
+
+
+def test_large_trials_of_a_search_take_turns_and_leave_only_their_scores(short_of_disk, awkward_folder, fits):
+    settings = settings_for(awkward_folder, models=TINY, training={"search": {"ranks": [2, 3], "reg_params": [0.1]}})
+    assert JOBS["als_grid_search"](short_of_disk, settings).count() == 2
+    thread, n_tables = fits[0]
+    assert fits[1:] == [(thread, n_tables + 1)]

@@ -8,6 +8,7 @@ from unittest.mock import patch
 import pytest
 
 from earworm.jobs import JOBS
+from earworm.models import mllib
 from earworm.models.collaborative import CollaborativeModel
 from earworm.operators.factors import Factorisation
 from earworm.sources import scratch
@@ -114,3 +115,11 @@ def test_large_trials_of_a_search_take_turns_and_leave_only_their_scores(short_o
     assert JOBS["als_grid_search"](short_of_disk, settings).count() == 2
     thread, n_tables = fits[0]
     assert fits[1:] == [(thread, n_tables + 1)]
+
+
+def test_a_large_mllib_fit_lets_go_of_each_iteration(short_of_disk):
+    stop = patch.object(mllib.ALS, "fit", autospec=True, side_effect=InterruptedError)
+    watch = patch.object(mllib, "_collecting_garbage", wraps=mllib._collecting_garbage)
+    with stop as fit, watch as collecting, pytest.raises(InterruptedError):
+        CollaborativeModel(replace(SMALL, solver="mllib")).fit(frame(short_of_disk, skewed_pairs(), MATRIX))
+    assert fit.call_args.args[0].getCheckpointInterval() == 1 and collecting.called

@@ -8,7 +8,7 @@ from unittest.mock import patch
 import pytest
 
 from earworm.jobs import JOBS
-from earworm.models import mllib
+from earworm.models import mllib, reranker
 from earworm.models.collaborative import CollaborativeModel
 from earworm.operators.factors import Factorisation
 from earworm.sources import scratch
@@ -123,3 +123,10 @@ def test_a_large_mllib_fit_lets_go_of_each_iteration(short_of_disk):
     with stop as fit, watch as collecting, pytest.raises(InterruptedError):
         CollaborativeModel(replace(SMALL, solver="mllib")).fit(frame(short_of_disk, skewed_pairs(), MATRIX))
     assert fit.call_args.args[0].getCheckpointInterval() == 1 and collecting.called
+
+
+@pytest.mark.parametrize("name", ["learned_reranker"])
+def test_the_two_large_fits_of_a_reranker_take_turns(short_of_disk, awkward_folder, name):
+    with patch.object(reranker, "SparkThreads", side_effect=InterruptedError) as pool, pytest.raises(InterruptedError):
+        JOBS[name](short_of_disk, awkward_folder)
+    assert pool.call_args.args[1] == 1

@@ -125,7 +125,7 @@ def test_a_large_mllib_fit_lets_go_of_each_iteration(short_of_disk):
     assert fit.call_args.args[0].getCheckpointInterval() == 1 and collecting.called
 
 
-@pytest.mark.parametrize("name", ["learned_reranker", "reranked_lists"])
+@pytest.mark.parametrize("name", ["learned_reranker", "reranked_lists", "reranker_recommend"])
 def test_the_two_large_fits_of_a_reranker_take_turns(short_of_disk, awkward_folder, name):
     with patch.object(reranker, "SparkThreads", side_effect=InterruptedError) as pool, pytest.raises(InterruptedError):
         JOBS[name](short_of_disk, awkward_folder)

@@ -34,6 +34,7 @@ FITTING_JOBS = [
     "hybrid_recent_taste",
     "hybrid_time_weighted",
     "staged_run",
+    "staged_serve_requests",
 ]
 
 

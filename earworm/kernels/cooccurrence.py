@@ -1,81 +1,133 @@
 """One tile of the sparse product that counts the listeners whom two tracks share.
 
-A tile has a row per user with two lists of their tracks: the `anchors`, whose neighbours are sought
-here, and the `others`, which may be those neighbours. Each is the arrays `track` and `listeners`.
+A tile has a row per user with two ascending lists of their tracks: the `anchors`, whose neighbours are
+sought here, and the `others`, which may be those neighbours. Tracks are numbered by falling audience and
+then by key, so a number also tells a track's listeners, and the commonest numbers compress best.
 """
 
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
+
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 
-from earworm.kernels.arrays import comparable, list_lengths, positions_by_value, ranges, starts_of
+from earworm.kernels.arrays import comparable, list_lengths, positions_by_value, ranges, starts_of, to_lists
+from earworm.kernels.parcels import seal, unseal
 
 _PRODUCTS_AT_ONCE = 1 << 18
 
 
-class _Histories:
-    """One list column of a tile, with its tracks coded from 0 in ascending order."""
+class Audiences(NamedTuple):
+    """Parallel arrays: for each distinct count of `listeners`, the `first` track that has it."""
+
+    first: np.ndarray
+    listeners: np.ndarray
 
-    def __init__(self, lists: pa.ChunkedArray):
-        tracks, listeners = (pc.struct_field(lists, name) for name in ("track", "listeners"))
-        self.codes, self.tracks = pd.factorize(pc.list_flatten(tracks).to_numpy(), sort=True)
-        self.listeners = np.empty(len(self.tracks))
-        self.listeners[self.codes] = pc.list_flatten(listeners).to_numpy()
-        self.lengths = list_lengths(tracks)
-        self.users = np.repeat(np.arange(len(lists)), self.lengths)
-        self._starts = starts_of(self.lengths)
-        self._entries = np.sort(self.users * len(self.tracks) + self.codes)
+    def of(self, tracks: np.ndarray) -> np.ndarray:
+        return self.listeners[np.searchsorted(self.first, tracks, side="right") - 1].astype(np.float64)
 
-    def of(self, users: np.ndarray) -> np.ndarray:
-        """The codes in the histories of `users`, end to end."""
-        return self.codes[ranges(self._starts[users], self.lengths[users])]
 
-    def contain(self, users: np.ndarray, codes: np.ndarray) -> np.ndarray:
-        sought = users * len(self.tracks) + codes
-        return self._entries[np.searchsorted(self._entries, sought, side="right") - 1] == sought
+def send_histories(lots: Iterable[pa.RecordBatch], slices: int) -> Iterator[pa.Table]:
+    """Cut each user's `anchors` into `blocks` and their `others` into slices, and seal the `rows` of each `tile`."""
+    for users in lots:
+        anchor_users, blocks, anchors = _cut(users["anchors"], users["blocks"].flatten().to_numpy())
+        other_users, in_slice, others = _cut(users["others"], users["others"].flatten().to_numpy() % slices)
+        n_slices = np.bincount(other_users)
+        first_slices = starts_of(n_slices)
+        for block, own in positions_by_value(blocks).items():
+            counts = n_slices[anchor_users[own]]
+            left, right = np.repeat(own, counts), ranges(first_slices[anchor_users[own]], counts)
+            cells = positions_by_value(in_slice[right])
+            lists = ([anchors.take(left[at]), others.take(right[at])] for at in cells.values())
+            rows = [seal(pa.table(both, ["anchors", "others"])) for both in lists]
+            yield pa.table({"tile": block * slices + np.array(list(cells), np.int32), "rows": rows})
 
 
-def shared_listeners(tile: pa.Table, n: int, min_shared: int, whole_up_to: int, tie_width: float) -> pa.Table:
+def shared_listeners(
+    parcels: pa.Table, audiences: Audiences, n: int, min_shared: int, whole_up_to: int, tie_width: float
+) -> pa.Table:
     """The `shared` listeners of anchors and others, and `audiences`, the product of their listener counts.
 
-    An anchor with at most `whole_up_to` listeners has them all here, so its counts are final and
-    only its `n` most similar neighbours leave. Larger anchors return all their partial counts.
+    An anchor with at most `whole_up_to` listeners has them all here, so its counts are final and only
+    those neighbours leave that may be among its `n` most similar. Larger anchors return all their partial counts.
     """
-    anchors, others = _Histories(tile["anchors"]), _Histories(tile["others"])
-    is_whole = anchors.listeners <= whole_up_to
-
-    # The listeners of each anchor in turn, the one with the longest history last.
-    listeners = anchors.users[np.lexsort((others.lengths[anchors.users], anchors.codes))]
-    sizes = np.bincount(anchors.codes)
-    starts = starts_of(sizes)
-    work = np.add.reduceat(others.lengths[listeners], starts)
+    tile = pa.concat_tables(map(unseal, parcels["rows"])).combine_chunks()
+    others, lengths = tile["others"].chunk(0), list_lengths(tile["others"])
+    anchors, sizes, listeners = _listeners(tile["anchors"].chunk(0), lengths)
+    audience, starts = audiences.of(anchors), starts_of(sizes)
+    is_whole, work = audience <= whole_up_to, np.add.reduceat(lengths[listeners], starts)
+    stride = int(others.flatten().to_numpy().max()) + 1
 
     # One user alone makes no neighbours. So where an anchor's broadest listener outweighs the rest,
     # that history is only searched for what the rest found, and its square is never paid for.
     broadest = listeners[starts + sizes - 1]
-    is_searched = is_whole & (min_shared > 1) & (2 * others.lengths[broadest] > work)
-    work -= is_searched * others.lengths[broadest]
+    is_searched = is_whole & (min_shared > 1) & (2 * lengths[broadest] > work)
+    work -= is_searched * lengths[broadest]
     sizes -= is_searched
 
     def count(batch: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        users = listeners[ranges(starts[batch], sizes[batch])]
-        met_by = np.repeat(np.repeat(batch, sizes[batch]), others.lengths[users])
-        pairs, shared = np.unique(met_by * len(others.tracks) + others.of(users), return_counts=True)
-        anchor, other = np.divmod(pairs, len(others.tracks))
+        narrowest = np.int32 if len(batch) * stride < 2**31 else np.int64
+        met = np.repeat(np.arange(len(batch), dtype=narrowest) * stride, work[batch])
+        met += others.take(listeners[ranges(starts[batch], sizes[batch])]).flatten().to_numpy()
+        met.sort()
+        firsts = _run_starts(met)
+        shared, (place, other) = np.diff(firsts, append=len(met)), np.divmod(met[firsts], stride)
+        anchor = batch[place]
         asked = np.flatnonzero(is_searched[anchor])
-        shared[asked] += others.contain(broadest[anchor[asked]], other[asked])
+        shared[asked] += _contain(others, broadest[anchor[asked]], other[asked])
         kept = np.flatnonzero((shared >= min_shared) | ~is_whole[anchor])
-        kept = kept[anchors.tracks[anchor[kept]] != others.tracks[other[kept]]]
-        return anchor[kept], other[kept], shared[kept]
+        kept = kept[anchors[anchor[kept]] != other[kept]]
+        return anchor[kept], other[kept].astype(np.int64), shared[kept]
 
     def nearest(anchor: np.ndarray, other: np.ndarray, shared: np.ndarray) -> pa.Table:
-        audiences = anchors.listeners[anchor] * others.listeners[other]
-        # The pairs come sorted by anchor and other, so a stable sort leaves ties in key order.
-        order = np.lexsort((-comparable(shared / np.sqrt(audiences), tie_width), anchor))
-        leaving = order[(ranges(0, np.bincount(anchor)) < n) | ~is_whole[anchor]]
-        columns = [anchors.tracks[anchor], others.tracks[other], audiences, shared]
-        return pa.table(columns, ["track", "other", "audiences", "shared"]).take(leaving)
+        products = audience[anchor] * audiences.of(other)
+        closeness = comparable(shared / np.sqrt(products), tie_width)
+        # The pairs come sorted by anchor and other, so a stable sort leaves ties in key order where their
+        # audiences are equal. Between unequal ones the keys must decide, so these do not displace each other.
+        order = np.lexsort((-closeness, anchor))
+        tied = anchor, closeness[order]
+        ahead = _places_in_runs(anchor) - _places_in_runs(*tied) + _places_in_runs(*tied, products[order])
+        columns = [anchors[anchor].astype(np.int64), other, products, shared]
+        return pa.table(columns, ["track", "other", "audiences", "shared"]).take(order[(ahead < n) | ~is_whole[anchor]])
 
     batches = positions_by_value(starts_of(work) // _PRODUCTS_AT_ONCE).values()
     return pa.concat_tables(nearest(*count(batch)) for batch in batches)
+
+
+def _cut(lists: pa.ListArray, parts: np.ndarray) -> tuple[np.ndarray, np.ndarray, pa.ListArray]:
+    """A list for each row and each of the `parts` that its entries are in: the rows, the parts and the lists."""
+    rows = np.repeat(np.arange(len(lists)), list_lengths(lists))
+    order = np.lexsort((parts, rows))
+    firsts = _run_starts(rows, parts[order])
+    return rows[firsts], parts[order[firsts]], to_lists(lists.flatten().take(order), np.diff(firsts, append=len(rows)))
+
+
+def _listeners(anchors: pa.ListArray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct anchors, their numbers of listeners, and the rows of each in turn, the longest history last."""
+    by_length = np.argsort(lengths).astype(np.int32)
+    tracks = anchors.take(by_length).flatten().to_numpy()
+    rows = np.repeat(by_length, list_lengths(anchors)[by_length])
+    return *np.unique(tracks, return_counts=True), rows[np.argsort(tracks, kind="stable")]
+
+
+def _contain(lists: pa.ListArray, rows: np.ndarray, tracks: np.ndarray) -> np.ndarray:
+    """Whether each of `tracks` is in the ascending list of its row, by bisection."""
+    entries, offsets = lists.values.to_numpy(), lists.offsets.to_numpy()
+    low, size = offsets[rows], offsets[rows + 1] - offsets[rows]
+    while (half := size // 2).any():
+        low += half * (entries[low + half] <= tracks)
+        size -= half
+    return entries[low] == tracks
+
+
+def _run_starts(*columns: np.ndarray) -> np.ndarray:
+    """Where the runs start in which all `columns` stay the same."""
+    is_first = np.zeros(len(columns[0]), bool)
+    is_first[:1] = True
+    for column in columns:
+        is_first[1:] |= column[1:] != column[:-1]
+    return np.flatnonzero(is_first)
+
+
+def _places_in_runs(*columns: np.ndarray) -> np.ndarray:
+    return ranges(0, np.diff(_run_starts(*columns), append=len(columns[0])))

@@ -30,8 +30,8 @@ FIT_SHUFFLE_BYTES = Limit("spark.earworm.fitShuffleBytes", 2_000_000_000)
 CHAINED_TILES = Limit("spark.earworm.chainedTiles", 128)
 # The track vectors that a task scores users against; about 2 kB each at rank 100.
 VECTORS_PER_BLOCK = Limit("spark.earworm.vectorsPerBlock", 200_000)
-# The entries of listening histories that a task counts shared listeners in; about 100 bytes each.
-HISTORY_ENTRIES_PER_TILE = Limit("spark.earworm.historyEntriesPerTile", 4_000_000)
+# The entries of listening histories that a task counts shared listeners in; about 20 bytes each.
+HISTORY_ENTRIES_PER_TILE = Limit("spark.earworm.historyEntriesPerTile", 12_000_000)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

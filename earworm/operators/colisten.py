@@ -11,20 +11,21 @@ from functools import partial
 from itertools import product
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from earworm import limits
 from earworm.columns import LISTENERS, RANK, SIMILAR_TRACK, SIMILARITY, TRACK, USER
 from earworm.functions.scores import TIE_WIDTH, comparable
-from earworm.kernels.cooccurrence import shared_listeners
+from earworm.kernels.cooccurrence import Audiences, send_histories, shared_listeners
 from earworm.operators.ranking import number_rows, top_per_group
-from earworm.operators.skew import lookup
-from earworm.operators.tiles import TILE, block_of, by_tile
+from earworm.operators.skew import lookup, spread
+from earworm.operators.tiles import TILE, block_of, by_tile, map_lots
 from earworm.sources.scratch import materialize
 
 # A user's row in a tile costs about as much as so many entries of their history.
-_ROW_COST = 12
+_ROW_COST = 2
 
 
 class _Tiling(NamedTuple):
@@ -41,27 +42,37 @@ def colisten_neighbours(matrix: DataFrame, n: int, min_shared: int = 2) -> DataF
     """Each track's `n` nearest by the cosine of their audiences, among those with `min_shared` listeners."""
     pairs = materialize(matrix.select(USER, TRACK))
     audiences = pairs.groupBy(TRACK).agg(F.count("*").alias(LISTENERS)).where(F.col(LISTENERS) >= min_shared)
-    # Numbers in key order let the tiles break ties without the keys.
-    tracks = number_rows(audiences, [TRACK], "track")
+    tracks = number_rows(audiences, [F.desc(LISTENERS), TRACK], "track")
+    # There are fewer distinct counts than the square root of twice the pairs.
+    steps = sorted(tracks.groupBy(LISTENERS).agg(F.min("track").alias("track")).select("track", LISTENERS).collect())
     breadths = materialize(pairs.groupBy(USER).agg(F.count("*").alias("breadth")).where(F.col("breadth") > 1))
-    entries = materialize(lookup(lookup(pairs, tracks, TRACK), breadths, USER, profile=pairs).drop(TRACK))
+    number = F.col("track").cast("int" if tracks.count() < 2**31 else "bigint")
+    entries = materialize(lookup(pairs, tracks, TRACK).select(USER, number, LISTENERS))
 
     tiling = _tiling(breadths, min_shared)
     kernel = partial(
-        shared_listeners, n=n, min_shared=min_shared, whole_up_to=tiling.block_audience, tie_width=TIE_WIDTH
+        shared_listeners,
+        audiences=Audiences(*np.array(steps, np.int64).reshape(-1, 2).T),
+        n=n,
+        min_shared=min_shared,
+        whole_up_to=tiling.block_audience,
+        tie_width=TIE_WIDTH,
     )
-    counts = (
-        by_tile(_histories_by_tile(entries, tiling), tiling.blocks * tiling.slices)
-        .applyInArrow(lambda tile: kernel(tile), "track bigint, other bigint, audiences double, shared bigint")
-        .groupBy("track", "other", "audiences")
-        .agg(F.sum("shared").alias("shared"))
-        .where(F.col("shared") >= min_shared)
-        .withColumn(SIMILARITY, F.col("shared") / F.sqrt("audiences"))
+    send = partial(send_histories, slices=tiling.slices)
+    parcels = map_lots(_histories(entries, breadths, tiling), send, f"{TILE} int, rows binary")
+    counts = by_tile(parcels, tiling.blocks * tiling.slices).applyInArrow(
+        lambda tile: kernel(tile), "track bigint, other bigint, audiences double, shared bigint"
     )
-    nearest = materialize(top_per_group(counts, ["track"], [comparable(SIMILARITY).desc(), "other"], n))
+    if any(listeners > tiling.block_audience for _, listeners in steps):
+        counts = counts.groupBy("track", "other", "audiences").agg(F.sum("shared").alias("shared"))
+    similarity = F.col("shared") / F.sqrt("audiences")
+    place = F.rank().over(Window.partitionBy("track").orderBy(comparable(similarity).desc()))
+    placed = counts.where(F.col("shared") >= min_shared).withColumn(RANK, place)
+    hopeful = materialize(placed.where(F.col(RANK) <= n).drop(RANK))
     others = tracks.select(F.col("track").alias("other"), F.col(TRACK).alias(SIMILAR_TRACK))
-    named = lookup(nearest, others, "other").join(tracks, "track")
-    return named.select(TRACK, RANK, SIMILAR_TRACK, "shared", SIMILARITY)
+    named = lookup(hopeful, others, "other").join(tracks, "track").withColumn(SIMILARITY, similarity)
+    nearest = top_per_group(named, ["track"], [comparable(SIMILARITY).desc(), SIMILAR_TRACK], n)
+    return nearest.select(TRACK, RANK, SIMILAR_TRACK, "shared", SIMILARITY)
 
 
 def _tiling(breadths: DataFrame, min_shared: int) -> _Tiling:
@@ -90,24 +101,35 @@ def _tiling(breadths: DataFrame, min_shared: int) -> _Tiling:
     return _Tiling(blocks, slices, max(min_shared, math.ceil(sum(own.entries for own in histogram) / blocks)), most)
 
 
-def _histories_by_tile(entries: DataFrame, tiling: _Tiling) -> DataFrame:
-    """Per user and tile: their tracks in its block, as `anchors`, and in its slice, as `others`."""
+def _histories(entries: DataFrame, breadths: DataFrame, tiling: _Tiling) -> DataFrame:
+    """Rows of a user's tracks as `anchors`, with their `blocks`, and as `others`. No two of them share a tile.
+
+    A history is one row, unless its copies could outweigh a tile. Then it is one for every slice and
+    every few blocks, so that many senders share the copying.
+    """
+    longest = max(tiling.entries_per_tile // (tiling.blocks + tiling.slices), math.isqrt(tiling.entries_per_tile // 2))
+    broad = breadths.where(F.col("breadth") > longest)
     piece = block_of(USER, F.ceil(F.col(LISTENERS) / tiling.block_audience))
-    block = ((block_of("track", tiling.blocks) + piece) % tiling.blocks).alias("block")
-    # A long history is copied to many blocks; so many senders share the copying.
-    copied = F.least("breadth", F.lit(tiling.blocks)) * (F.col("breadth") / tiling.slices)
-    senders = F.ceil(copied / tiling.entries_per_tile).alias("senders")
-
-    def gathered(part: Column, name: str) -> DataFrame:
-        fields = ("track", LISTENERS)
-        lists = entries.groupBy(USER, senders, part).agg(F.collect_list(F.struct(*fields)).alias(name))
-        # Two arrays of numbers take half the room of one array of structs, and reach Python much faster.
-        return lists.withColumn(name, F.struct(*(F.col(name)[field].alias(field) for field in fields)))
-
-    every_slice = F.explode(F.sequence(F.lit(0), F.lit(tiling.slices - 1)))
-    every_sender = F.explode(F.sequence(F.lit(0), F.col("senders") - 1))
-    own_slice, own_sender = (F.col("track") % tiling.slices).cast("int"), F.col("block") % F.col("senders")
-    anchors = gathered(block, "anchors").withColumn("slice", every_slice).withColumn("sender", own_sender)
-    others = gathered(own_slice.alias("slice"), "others").withColumn("sender", every_sender)
-    tile = (F.col("block") * tiling.slices + F.col("slice")).alias(TILE)
-    return anchors.join(others.hint("merge"), [USER, "slice", "sender"]).select(tile, "anchors", "others")
+    placed = entries.select(USER, "track", ((block_of("track", tiling.blocks) + piece) % tiling.blocks).alias("block"))
+
+    def gathered(rows: DataFrame, *keys: str) -> DataFrame:
+        lists = spread(rows, *keys).groupBy(*keys).agg(F.collect_list(F.struct("track", "block")).alias("own"))
+        ordered = lists.select(*keys, F.sort_array("own").alias("own"))
+        return ordered.select(*keys, F.col("own.track").alias("anchors"), F.col("own.block").alias("blocks"))
+
+    def whole(rows: DataFrame) -> DataFrame:
+        return gathered(rows, USER).select("anchors", "blocks", F.col("anchors").alias("others"))
+
+    if broad.isEmpty():
+        return whole(placed)
+    broad = materialize(broad)
+    copied = F.least("breadth", F.lit(tiling.blocks)) * (F.col("breadth") / tiling.slices) + F.col("breadth")
+    long = lookup(placed, broad, USER).withColumn("senders", F.ceil(copied / tiling.entries_per_tile))
+    long = long.withColumns({"sender": F.col("block") % F.col("senders"), "slice": F.col("track") % tiling.slices})
+    every_slice = F.explode(F.sequence(F.lit(0), F.lit(tiling.slices - 1))).alias("slice")
+    every_sender = F.explode(F.sequence(F.lit(0), F.col("senders") - 1)).alias("sender")
+    anchors = gathered(long, USER, "sender").select("*", every_slice)
+    sliced = gathered(long, USER, "senders", "slice")
+    others = sliced.select(USER, "slice", every_sender, F.col("anchors").alias("others"))
+    parts = anchors.join(others.hint("merge"), [USER, "slice", "sender"]).select("anchors", "blocks", "others")
+    return whole(lookup(placed, broad, USER, "left_anti")).union(parts)

@@ -10,7 +10,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from earworm import limits
-from earworm.kernels import dot_products
+from earworm.kernels import cooccurrence, dot_products
+from earworm.kernels.arrays import to_vectors
 from earworm.operators import scoring
 from earworm.operators.colisten import colisten_neighbours
 from earworm.operators.ranking import as_rows
@@ -142,3 +143,19 @@ def test_shared_listeners_with_a_hit_and_a_radio_account(spark, entries_per_tile
     session.conf.set(limits.HISTORY_ENTRIES_PER_TILE.name, entries_per_tile)
     matrix = session.createDataFrame(pa.table(list(played.nonzero()), ["user_id", "track_string_id"]))
     assert_same_rows(colisten_neighbours(matrix, 4, min_shared), expected)
+
+
+def test_a_copy_of_a_history_takes_a_few_bytes_per_track():
+    histories = np.cumsum(np.random.default_rng(8).integers(1, 40_000, (2000, 50)), axis=1)
+    tracks, blocks = to_vectors(histories, np.int32), to_vectors(histories % 12, np.int32)
+    users = pa.record_batch({"anchors": tracks, "blocks": blocks, "others": tracks})
+    parcels = pa.concat_tables(cooccurrence.send_histories([users], slices=2))
+    assert len(parcels) == 12 * 2 and parcels.nbytes < 4 * (12 + 2) * histories.size
+
+
+@pytest.mark.parametrize("small, large", ["bc", "cb"])
+def test_equally_similar_tracks_with_unequal_audiences_tie_to_the_smaller_key(spark, small, large):
+    audiences = {"a": range(9), small: [0, 1, 20, 21], large: range(6, 15)}
+    pairs = [(user, track) for track, users in audiences.items() for user in users]
+    found = colisten_neighbours(frame(spark, pairs, "user_id bigint, track_string_id string"), 1)
+    assert [row[:3] for row in rows_of(found)] == [("a", 1, "b"), ("b", 1, "a"), ("c", 1, "a")]

@@ -50,9 +50,10 @@ class _Band(NamedTuple):
     vectors: np.ndarray
 
     def cone(self) -> tuple[np.ndarray, float, float]:
-        directions = unit_rows(self.vectors)
+        vectors = self.vectors.astype(np.float64)
+        directions = unit_rows(vectors)
         axis = unit_rows(directions.sum(axis=0, keepdims=True))[0]
-        return axis, (directions @ axis).min(), np.linalg.norm(self.vectors, axis=1).max()
+        return axis, (directions @ axis).min(), np.linalg.norm(vectors, axis=1).max()
 
 
 class _Finds(NamedTuple):
@@ -68,25 +69,29 @@ def best_tracks(tracks: pa.Table, queries: Iterable[pa.Table], tie_width: float)
 
     A query passes over the tracks that are `barred` for it and those that score below its `floor`.
     Each `cluster` of tracks is cut into bands by length, and a query skips the bands whose cones cannot
-    reach its list, which loses nothing.
+    reach its list, which loses nothing. The bands share one copy of the vectors, in the type that they came
+    in, and only the rows at hand are widened to doubles.
     """
-    tracks = tracks.sort_by("key")
-    keys, vectors = tracks["key"].combine_chunks(), to_matrix(tracks["features"])
-    by_length, bands = np.argsort(-np.linalg.norm(vectors, axis=1)), []
-    clusters = positions_by_value(tracks["cluster"].to_numpy()[by_length]).values()
+    by_key = pc.sort_indices(tracks["key"]).to_numpy()
+    keys = tracks["key"].take(by_key).combine_chunks()
+    lengths = np.concatenate([np.linalg.norm(own, axis=1) for own in _matrices(tracks, _TRACKS_AT_ONCE)])
+    by_length, banded = np.argsort(-lengths[by_key]), []
+    clusters = positions_by_value(tracks["cluster"].to_numpy()[by_key[by_length]]).values()
     first = _TRACKS_AT_ONCE if len(clusters) == 1 else min(_LEADERS_PER_CLUSTER, _TRACKS_AT_ONCE)
     for members in clusters:
-        ends = range(first, len(members), _TRACKS_AT_ONCE)
-        bands += [_Band(places, vectors[places]) for places in np.split(by_length[members], ends)]
+        banded += np.split(by_length[members], range(first, len(members), _TRACKS_AT_ONCE))
+    in_order = np.concatenate(banded)
+    vectors, row_of = _rearranged(tracks, np.argsort(by_key[in_order])), np.argsort(in_order)
+    bands = list(map(_Band, banded, np.split(vectors, np.cumsum(list(map(len, banded))))))
     cones = Cones(*map(np.array, zip(*(band.cone() for band in bands))))
-    keys_in_order = keys.take(np.concatenate([band.places for band in bands]))
+    keys_in_order = keys.take(in_order)
 
     def answer(batch: pa.Table) -> pa.Table:
         rows, places, _ = _search(batch, bands, cones.bounds(to_matrix(batch["features"])), tie_width)
         counts = np.bincount(rows, minlength=len(batch))
         # Summed in one fixed order, a pair scores exactly the same in any tile and either way round.
         chosen = zip(to_matrix(batch["features"]), np.split(places, np.cumsum(counts)[:-1]))
-        scores = np.concatenate([(vectors[own] * vector).sum(axis=1) for vector, own in chosen])
+        scores = np.concatenate([(vectors[row_of[own]] * vector).sum(axis=1) for vector, own in chosen])
         best = _leaders([_Finds(rows, places, scores)], batch["wanted"].to_numpy(), tie_width)
         lists = {"tracks": to_lists(keys.take(best.places), counts), "scores": to_lists(best.scores, counts)}
         return pa.table({"query": batch["query"], "wanted": batch["wanted"], **lists})
@@ -96,11 +101,27 @@ def best_tracks(tracks: pa.Table, queries: Iterable[pa.Table], tie_width: float)
         lot = lot.append_column("barred_in_order", to_lists(barred, list_lengths(lot["barred"])))
         if len(clusters) > 1:
             # Queries that point alike are searched together, so that they meet their best bands first.
-            lot = lot.take(np.argsort((to_matrix(lot["features"]) @ cones.axes.T).argmax(axis=1)))
+            nearest = [(own @ cones.axes.T).argmax(axis=1) for own in _matrices(lot, _QUERIES_AT_ONCE)]
+            lot = lot.take(np.argsort(np.concatenate(nearest)))
         starts = range(0, len(lot), _QUERIES_AT_ONCE)
         yield pa.concat_tables(answer(lot.slice(start, _QUERIES_AT_ONCE)) for start in starts)
 
 
+def _matrices(rows: pa.Table, most: int) -> Iterator[np.ndarray]:
+    """The `features` as doubles, at `most` so many at a time."""
+    return (to_matrix(own["features"]) for own in filter(len, rows.to_batches(most)))
+
+
+def _rearranged(tracks: pa.Table, targets: np.ndarray) -> np.ndarray:
+    """The `features` as a matrix of their own type, in which the i-th is row `targets[i]`."""
+    kind = np.float32 if pa.types.is_float32(tracks["features"].type.value_type) else np.float64
+    vectors, filled = np.empty((len(tracks), len(tracks["features"][0])), kind), 0
+    for own in _matrices(tracks, _TRACKS_AT_ONCE):
+        vectors[targets[filled : filled + len(own)]] = own
+        filled += len(own)
+    return vectors
+
+
 def _search(queries: pa.Table, bands: list[_Band], bounds: np.ndarray, tie_width: float) -> _Finds:
     """Go through the bands, keeping what reaches a query's floor, which rises to the last score of its list."""
     vectors, wanted = to_matrix(queries["features"]), queries["wanted"].to_numpy()
@@ -119,7 +140,7 @@ def _search(queries: pa.Table, bands: list[_Band], bounds: np.ndarray, tie_width
         active = np.flatnonzero(is_active)
         if not len(active):
             continue
-        scores = vectors[active] @ band.vectors.T
+        scores = vectors[active] @ band.vectors.astype(np.float64, copy=False).T
         here = (barred_bands == number) & is_active[barred_rows]
         scores[np.searchsorted(active, barred_rows[here]), barred_columns[here]] = -np.inf
         if turn == 0 and (depth := wanted.max()) < len(band.places):

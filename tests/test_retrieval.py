@@ -1,5 +1,6 @@
 """Searching vectors and shared listeners, against brute force."""
 
+import tracemalloc
 from unittest.mock import patch
 
 import numpy as np
@@ -159,3 +160,18 @@ def test_equally_similar_tracks_with_unequal_audiences_tie_to_the_smaller_key(sp
     pairs = [(user, track) for track, users in audiences.items() for user in users]
     found = colisten_neighbours(frame(spark, pairs, "user_id bigint, track_string_id string"), 1)
     assert [row[:3] for row in rows_of(found)] == [("a", 1, "b"), ("b", 1, "a"), ("c", 1, "a")]
+
+
+def test_a_search_holds_its_block_of_tracks_only_once():
+    vectors, keys = np.random.default_rng(9).standard_normal((60_000, 64), np.float32), np.arange(60_000)
+    tracks = pa.table({"key": keys, "features": to_vectors(vectors, np.float32), "cluster": keys % 200})
+    schema = "query int, features array<float>, wanted int, barred array<bigint>, floor double"
+    queries = arrow_table([(0, vectors[0].tolist(), 10, None, -np.inf)], schema)
+    tracemalloc.start()
+    try:
+        (found,) = dot_products.best_tracks(tracks, [queries], 0.0)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert found["tracks"].to_pylist() == [np.argsort(-vectors @ vectors[0])[:10].tolist()]
+    assert peak < 2 * vectors.nbytes

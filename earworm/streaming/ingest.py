@@ -1,27 +1,55 @@
 """Ingesting listens into a plain Parquet table laid out by day."""
 
+from collections.abc import Iterator
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from earworm import limits
 from earworm.columns import PLAYED_AT, PLAYED_ON, RECORDING, TRACK, USER
 from earworm.operators.catalogue import attach_tracks
+from earworm.operators.skew import find_hot_keys
 from earworm.operators.validation import REASON, rejection_reason
 from earworm.sources import files, tables
-from earworm.sources.scratch import cached
+from earworm.sources.scratch import cached, materialize
 from earworm.streaming.live_table import LiveTable
 
 _CLEAN_SCHEMA = f"{tables.LISTEN_SCHEMA}, {TRACK} string, {PLAYED_ON} date"
 _IDENTITY = [USER, RECORDING, PLAYED_AT]
 # So many late listens at most are broadcast; about 100 bytes each.
 _MAX_LATE_LISTENS = 500_000
+# So many hashes of listens that seem to be saved already are broadcast at most; about 30 bytes each.
+_MAX_SUSPECTS = 2_000_000
+# The listens that one task sorts and writes; about 200 bytes each.
+_MIN_LISTENS_PER_TASK, _MAX_LISTENS_PER_TASK = 50_000, 500_000
+
+# For each day, as text, its number of rows.
+_DaySizes = dict[str | None, int]
 
 
 def _day() -> Column:
     return F.col(PLAYED_AT).cast("date")
 
 
+def _marked(listens: DataFrame) -> DataFrame:
+    """Add each listen's `day` as text, and a `hash` that does not depend on the types that it came in."""
+    identity = (F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(tables.LISTEN_SCHEMA))
+    return listens.withColumns({"day": _day().cast("string"), "hash": F.xxhash64(*identity)})
+
+
+def _day_sizes(marked: DataFrame) -> _DaySizes:
+    return dict(marked.groupBy("day").count().collect())
+
+
+def _light_and_heavy(sizes: _DaySizes, most: int) -> tuple[list[str], list[str]]:
+    """The days with the fewest rows, as far as they have at `most` so many together, and the other days."""
+    days = sorted(sizes, key=lambda day: (sizes[day], day))
+    n_light = sum(total <= most for total in accumulate(map(sizes.get, days)))
+    return days[:n_light], days[n_light:]
+
+
 class LiveListens(LiveTable):
     """Valid listens, each once, in `<folder>/listens`; invalid ones with `reason` and `copies` in quarantine.
 
@@ -36,13 +64,24 @@ class LiveListens(LiveTable):
         self.path = f"{folder}/listens"
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        fresh = attach_tracks(self._unsaved(batch), self.catalogue, keep_unmatched=True, profile=batch)
+        sizes = _day_sizes(_marked(batch))
+        if find_hot_keys(batch, _IDENTITY):
+            counted = materialize(batch.groupBy(*_IDENTITY).agg(F.count("*").alias("copies")))
+        else:
+            counted = batch.select(*_IDENTITY, F.lit(1).cast("bigint").alias("copies"))
+        rows = attach_tracks(counted, self.catalogue, keep_unmatched=True, profile=batch)
+        for earlier in self._earlier(_marked(counted), sizes):
+            rows = rows.unionByName(earlier, allowMissingColumns=True)
+        # One shuffle by time brings copies together, keeps a quiet day in a file or two and splits a busy one.
+        n_tasks = limits.task_count(self.spark, sum(sizes.values()), _MIN_LISTENS_PER_TASK, _MAX_LISTENS_PER_TASK)
+        alike = rows.repartitionByRange(n_tasks, PLAYED_AT, USER, RECORDING).groupBy(RECORDING, USER, PLAYED_AT)
+        is_new = F.every(F.col("copies").isNotNull()).alias("is_new")
+        fresh = alike.agg(F.sum("copies").alias("copies"), F.max(TRACK).alias(TRACK), is_new).where("is_new")
         with cached(fresh.withColumn(REASON, rejection_reason(require_time=True))) as checked:
             rejected = checked.where(F.col(REASON).isNotNull()).select(*_IDENTITY, REASON, "copies")
             tables.save(rejected, f"{self.folder}/quarantine/batch={batch_id}")
             valid = checked.where(F.col(REASON).isNull()).select(*_IDENTITY, TRACK, _day().alias(PLAYED_ON))
-            # Rebalancing gives a quiet day one file and splits a busy day over as many tasks as it needs.
-            valid.hint("rebalance", PLAYED_ON).write.mode("append").parquet(self.path, partitionBy=PLAYED_ON)
+            valid.write.mode("append").parquet(self.path, partitionBy=PLAYED_ON, compression="zstd")
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(_CLEAN_SCHEMA).parquet(self.path)
@@ -54,24 +93,30 @@ class LiveListens(LiveTable):
     def quarantined(self) -> DataFrame:
         return self.spark.read.parquet(f"{self.folder}/quarantine")
 
-    def _unsaved(self, batch: DataFrame) -> DataFrame:
-        """The distinct rows of `batch` that the table lacks. Only the folders of its own days are listed.
+    def _earlier(self, marked: DataFrame, sizes: _DaySizes) -> Iterator[DataFrame]:
+        """Saved listens, among them all that the `marked` batch repeats. Only the folders of its own days are listed.
 
-        The days with the fewest rows in the batch are those of late listens. These are broadcast, however
-        large the rest of the batch is, so that their saved days are scanned but not shuffled.
+        Saved days are scanned against broadcast hashes, so that their listens need no shuffle. On the days with
+        the fewest rows in the batch, those of late listens, these are all the batch's hashes. On busy days they
+        are those that a join of the hashes alone finds on both sides. Only days re-sent in bulk are taken whole.
         """
-        distinct = batch.groupBy(*_IDENTITY).agg(F.count("*").alias("copies"))
-        sizes = sorted((n, day) for day, n in batch.groupBy(_day().cast("string")).count().dropna().collect())
-        sizes = [(n, day) for n, day in sizes if files.exists(self.spark, self._folder_of(day))]
-        n_late = sum(total <= _MAX_LATE_LISTENS for total in accumulate(n for n, _ in sizes))
-        days = [day for _, day in sizes]
-        if late_days := days[:n_late]:
-            late = batch.where(_day().cast("string").isin(late_days))
-            copied = self._saved(late_days).join(F.broadcast(late), _IDENTITY, "semi")
-            distinct = distinct.join(copied, _IDENTITY, "anti")
-        if busy_days := days[n_late:]:
-            distinct = distinct.join(self._saved(busy_days), _IDENTITY, "anti")
-        return distinct
+        saved_sizes = {day: n for day, n in sizes.items() if day and files.exists(self.spark, self._folder_of(day))}
+        late_days, busy_days = _light_and_heavy(saved_sizes, _MAX_LATE_LISTENS)
+        if late_days:
+            yield self._saved_like(marked, late_days)
+        if not busy_days:
+            return
+        busy = marked.where(F.col("day").isin(busy_days)).select("day", "hash")
+        suspects = materialize(busy.join(_marked(self._saved(busy_days)).select("hash"), "hash", "semi"))
+        light_days, resent_days = _light_and_heavy(_day_sizes(suspects), _MAX_SUSPECTS)
+        if light_days:
+            yield self._saved_like(suspects, light_days)
+        if resent_days:
+            yield self._saved(resent_days)
+
+    def _saved_like(self, marked: DataFrame, days: list[str]) -> DataFrame:
+        hashes = marked.where(F.col("day").isin(days)).select("hash")
+        return _marked(self._saved(days)).join(F.broadcast(hashes), "hash", "semi").select(*_IDENTITY)
 
     def _saved(self, days: list[str]) -> DataFrame:
         return self.spark.read.schema(tables.LISTEN_SCHEMA).parquet(*map(self._folder_of, days))

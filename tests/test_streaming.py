@@ -3,6 +3,7 @@
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack
 from dataclasses import replace
+from datetime import datetime
 from pathlib import Path
 from unittest.mock import patch
 
@@ -16,10 +17,11 @@ from earworm.jobs import JOBS
 from earworm.operators import skew
 from earworm.plans.run import Run
 from earworm.sources.keyed_table import KeyedTable
+from earworm.sources.tables import LISTEN_SCHEMA
 from earworm.streaming import ingest
 from earworm.streaming.ingest import LiveListens
 from earworm.streaming.live_table import LiveKeyedTable
-from tests.support import assert_same_rows, reference_sql, rows_of, run_sql, settings_for, sql_rows
+from tests.support import assert_same_rows, frame, reference_sql, rows_of, run_sql, settings_for, sql_rows
 
 STREAMS = [name for name in JOBS if name.startswith("stream_")]
 OTHER_INPUTS = {"stream_list_evaluation": "interactions_test", "stream_catalogue_upsert": "track_updates"}
@@ -164,3 +166,17 @@ def test_ingest_lays_listens_out_by_day_and_quarantines_the_rest(spark, awkward_
     rejected = [listen for *listen, _, copies, _ in quarantine for _ in range(copies)]
     assert_same_rows(rejected, sql_rows(f"FROM interactions EXCEPT ALL {valid}", awkward_folder))
     assert {row[3] for row in quarantine} == {"null_user", "null_msid", "unmatched_msid", "null_played_at"}
+
+
+@pytest.mark.parametrize("most_suspects, n_shuffled", [(100, 5), (0, 50)], ids=["a few copies", "re-sent in bulk"])
+def test_only_the_repeated_listens_of_a_busy_day_are_shuffled(cramped, tmp_path, most_suspects, n_shuffled):
+    listens = [(user, "song", datetime(2023, 5, 1, 12)) for user in range(80)]
+    catalogue = frame(cramped, [("song", "track")], "recording_msid string, track_string_id string")
+    live = LiveListens(cramped, str(tmp_path), catalogue)
+    live.process(frame(cramped, listens[:50] + listens[:1] * 200, LISTEN_SCHEMA), 0)
+    batch = frame(cramped, listens[45:], LISTEN_SCHEMA)
+    with patch.multiple(ingest, _MAX_LATE_LISTENS=0, _MAX_SUSPECTS=most_suspects):
+        (earlier,) = live._earlier(ingest._marked(batch), {"2023-05-01": 35})
+        assert earlier.count() == n_shuffled
+        live.process(batch, 1)
+    assert [row[:3] for row in rows_of(live.read())] == listens

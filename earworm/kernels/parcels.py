@@ -31,6 +31,17 @@ def pack(rows: pa.Table | pa.RecordBatch, sent: np.ndarray, tiles: np.ndarray) -
     return pa.table({"tile": distinct.astype(np.int32), **lists})
 
 
+def pack_for_groups(rows: pa.Table, sent: np.ndarray, tiles: np.ndarray, group_size: int) -> pa.Table:
+    """Like `pack`, with a row only once per group of tiles: `tile` is the first, and `readers` has a bit for each."""
+    groups, places = np.divmod(tiles, group_size)
+    stride = int(groups.max(initial=0)) + 1
+    copies, copy_of = np.unique(sent * stride + groups, return_inverse=True)
+    readers = np.bincount(copy_of, 1 << places).astype(np.int64)
+    parcels = pack(rows, copies // stride, (copies % stride << group_size) + readers)
+    groups, readers = np.divmod(parcels["tile"].to_numpy(), 1 << group_size)
+    return parcels.set_column(0, "tile", [groups * group_size]).append_column("readers", [readers])
+
+
 def unpack(parcels: pa.Table) -> pa.Table:
     return pa.table({name: pc.list_flatten(parcels[name]) for name in parcels.column_names if name != "tile"})
 
@@ -53,7 +64,7 @@ def unseal(sealed: pa.BinaryScalar) -> pa.Table:
     return pa.ipc.open_stream(sealed.as_buffer(), options=pa.ipc.IpcReadOptions(use_threads=False)).read_all()
 
 
-def send_vectors(lots: Iterable[pa.Table | pa.RecordBatch], gram_tiles: int) -> Iterator[pa.Table]:
+def send_vectors(lots: Iterable[pa.Table | pa.RecordBatch], gram_tiles: int, group_size: int) -> Iterator[pa.Table]:
     """Parcels that take each `key` and its `features`, as the bytes `values`, to all of its `tiles`.
 
     The first `gram_tiles` tiles also get the Gram matrix of all these vectors, under the null key.
@@ -65,12 +76,12 @@ def send_vectors(lots: Iterable[pa.Table | pa.RecordBatch], gram_tiles: int) ->
         values = pa.Array.from_buffers(_vector_bytes(matrix.shape[1]), len(matrix), buffers)
         rows = pa.table({"key": vectors["key"], "values": values.cast(pa.binary())})
         sent = np.repeat(np.arange(len(rows)), list_lengths(vectors["tiles"]))
-        yield pack(rows, sent, pc.list_flatten(vectors["tiles"]).to_numpy())
+        yield pack_for_groups(rows, sent, pc.list_flatten(vectors["tiles"]).to_numpy(), group_size)
         if gram_tiles:
             gram += matrix.T @ matrix
     if gram_tiles and rows is not None:
         share = pa.table([[None], [gram.tobytes()]], schema=rows.schema)
-        yield pack(share, np.zeros(gram_tiles, int), np.arange(gram_tiles))
+        yield pack_for_groups(share, np.zeros(gram_tiles, int), np.arange(gram_tiles), group_size)
 
 
 def receive_vectors(lots: Iterable[pa.Table], n_vectors: int, rank: int) -> Received:

@@ -4,11 +4,13 @@ Users and tracks are each dealt into tiles. Half an iteration sends every vector
 tiles of its partners, groups it there with the pairs, and solves for the other side. In between, the
 vectors of a side are a table of `key`, `features` and the `tiles` that need them. The fewer the tiles,
 the fewer the copies of a vector, so a tile holds its vectors only once and is as large as that allows.
+In a large fit, a few neighbouring tiles also read the same copy.
 
 MLlib's ALS minimises the same loss, but it cannot go on from given vectors, which early stopping,
 fold-in and refreshing need, takes only 32-bit ids, and gathers a hit's whole audience in one task.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from functools import partial
 from typing import NamedTuple
@@ -35,7 +37,7 @@ from earworm.kernels.least_squares import (
 )
 from earworm.kernels.parcels import Received, receive_vectors, seal, send_rows, send_vectors, unpack, unseal
 from earworm.operators.skew import lookup
-from earworm.operators.tiles import TILE, block_of, map_batches, map_lots, stream_past, type_of
+from earworm.operators.tiles import READERS, TILE, block_of, group_size_for, map_batches, map_lots, stream_past, type_of
 from earworm.sources.scratch import kept, materialize, materialize_counted, release, selected, temporary_tables
 
 WEIGHT = "weight"
@@ -89,7 +91,7 @@ class _Side:
         self.key = f"key {key_type}"
         self.pair_schema = f"{self.key}, partner {partner_type}, partner_tile int, {WEIGHT} double, {TILE} int"
         self.vector_schema = f"{self.key}, {FEATURES} array<float>, tiles array<int>"
-        self.parcel_schema = f"{TILE} int, key array<{key_type}>, values array<binary>"
+        self.parcel_schema = f"{TILE} int, key array<{key_type}>, values array<binary>, {READERS} int"
 
     @property
     def pairs(self) -> DataFrame:
@@ -127,7 +129,11 @@ class Factorisation:
         stored, self.n_pairs = materialize_counted(pairs.select(USER, TRACK, F.col(WEIGHT).cast("double")))
         tile_size = limits.PAIRS_PER_TILE.of(spark)
         key_size = min(tile_size, limits.PAIRS_PER_KEY.of(spark))
-        self.n_tiles = limits.task_count(spark, self.n_pairs, _MIN_PAIRS_PER_TILE, tile_size)
+        n_tiles = limits.task_count(spark, self.n_pairs, _MIN_PAIRS_PER_TILE, tile_size)
+        self.chain_length = iterations_at_once(spark, self.n_pairs, rank, _MAX_CHAINED_ITERATIONS)
+        # A plan branches for every tile of a group in each half iteration, which only the shortest chain can afford.
+        self.group_size = group_size_for(n_tiles) if self.chain_length == 1 else 1
+        self.n_tiles = math.ceil(n_tiles / self.group_size) * self.group_size
 
         tiled = stored.withColumns({f"{side}_tile": block_of(side, self.n_tiles) for side in (USER, TRACK)})
         roles, sliced = ((USER, TRACK), (TRACK, USER)), set()
@@ -165,7 +171,7 @@ class Factorisation:
         return self.users.named(self._step(self._store_given(addressed), self.tracks, self.users).vectors)
 
     def _in_chains(self, users: DataFrame, stride: int) -> Iterator[tuple[DataFrame, DataFrame]]:
-        length = iterations_at_once(users.sparkSession, self.n_pairs, self.rank, _MAX_CHAINED_ITERATIONS)
+        length = self.chain_length
         *earlier, last = ([self.users, self.tracks] * min(length, stride - done) for done in range(0, stride, length))
         while True:
             superseded = []
@@ -192,7 +198,7 @@ class Factorisation:
 
     def _chain(self, vectors: DataFrame, owner: _Side, *turns: _Side) -> DataFrame:
         """From the `vectors` of `owner`, solve for each of `turns` in turn; the vectors of the last."""
-        reg, send = self.reg_param, partial(send_vectors, gram_tiles=self.n_tiles)
+        reg, send = self.reg_param, partial(send_vectors, gram_tiles=self.n_tiles, group_size=self.group_size)
 
         def solve(pairs: pa.Table, received: Received) -> Iterator[pa.Table]:
             return best_vectors(pairs, *received, reg)
@@ -219,7 +225,7 @@ class Factorisation:
         def build_part(pairs: pa.Table, received: Received) -> Iterator[pa.Table]:
             yield partial_systems(pairs, received.keys, received.vectors, reg)
 
-        sent = map_lots(vectors, partial(send_vectors, gram_tiles=0), owner.parcel_schema)
+        sent = map_lots(vectors, partial(send_vectors, gram_tiles=0, group_size=self.group_size), owner.parcel_schema)
         to_whole, to_slices = ((side.tiles.where(part), sent.where(part)) for part in (~side.is_slice, side.is_slice))
         whole = self._deliver(*to_whole, solve, f"{side.vector_schema}, {_GRAM}")
         if not side.has_slices:
@@ -238,7 +244,7 @@ class Factorisation:
             pairs = unseal(tile["pairs"][0])
             return kernel(pairs, receive_vectors(parcels, len(partners_of(pairs)), rank))
 
-        return stream_past(tiles, sent, self.n_tiles, apply, schema)
+        return stream_past(tiles, sent, self.n_tiles, apply, schema, self.group_size)
 
     def _store(self, vectors: DataFrame) -> _Stored:
         """Write the vectors, and add up their shares `gram` of the Gram matrix on the way."""

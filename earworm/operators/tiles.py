@@ -1,6 +1,8 @@
 """Running a numpy kernel on each tile of a large matrix."""
 
+import math
 from collections.abc import Callable, Iterator
+from functools import reduce
 from itertools import groupby
 
 import numpy as np
@@ -12,6 +14,12 @@ from earworm import limits
 
 TILE = "tile"
 PASSES = "passes"
+READERS = "readers"
+
+# Each tile reads all that is sent to its group, so larger groups would trade disk for network.
+_MAX_TILES_PER_GROUP = 4
+# Among more tiles than this, neighbours seldom need the same row.
+_MAX_GROUPED_TILES = 128
 
 
 def block_of(key: Column | str, blocks: Column | int) -> Column:
@@ -23,27 +31,54 @@ def type_of(frame: DataFrame, column: str) -> str:
     return frame.schema[column].dataType.simpleString()
 
 
-def dealt(frame: DataFrame, n_tiles: int) -> DataFrame:
+def group_size_for(n_tiles: int) -> int:
+    """How many neighbours among `n_tiles` should share one copy of a row."""
+    return max(1, min(_MAX_TILES_PER_GROUP, n_tiles // 2)) if n_tiles <= _MAX_GROUPED_TILES else 1
+
+
+def dealt(frame: DataFrame, n_tiles: int, tile: Column | str = TILE) -> DataFrame:
     """Partition by the int column `tile`, dealing the tiles out in turn; hashing so few keys would leave tasks idle.
 
     Beyond the session's shuffle width a task takes several tiles, one after the other.
     """
     width = max(limits.shuffle_partitions(frame.sparkSession), limits.cores(frame.sparkSession))
-    return frame.repartitionById(min(n_tiles, width), TILE)
+    return frame.repartitionById(min(n_tiles, width), tile)
 
 
 def by_tile(frame: DataFrame, n_tiles: int) -> GroupedData:
     return dealt(frame, n_tiles).groupBy(TILE)
 
 
+def dealt_to_groups(frame: DataFrame, n_tiles: int, group_size: int) -> DataFrame:
+    """Like `dealt`, for rows that go to `tile` + i for each bit i of `readers`, or to `tile` alone if that is null.
+
+    Every `group_size` tiles from 0 are a group, and a row's tiles must be of one. The row is shuffled
+    once, and each tile's task picks its own rows from the partition of the group.
+    """
+    first = F.col(TILE) - F.col(TILE) % group_size
+    grouped = dealt(frame, math.ceil(n_tiles / group_size), (first / group_size).cast("int"))
+    readers = F.call_function("shiftleft", F.coalesce(READERS, F.lit(1)), F.col(TILE) - first)
+
+    def read_by(place: int) -> DataFrame:
+        # A filter would be moved before the shuffle, which the tiles could then not share.
+        tile = F.explode(F.when(F.getbit(readers, F.lit(place)) == 1, F.array(first + place)))
+        return grouped.withColumn(TILE, tile).drop(READERS)
+
+    return reduce(lambda rows, more: rows.union(more), map(read_by, range(group_size)))
+
+
 def stream_past(
     held: DataFrame,
     passing: DataFrame,
     n_tiles: int,
     kernel: Callable[[pa.Table, Iterator[pa.Table]], Iterator[pa.Table]],
     schema: str,
+    group_size: int = 1,
 ) -> DataFrame:
-    """Apply `kernel` to all `held` rows of each tile and its `passing` rows, of which only a batch is in memory."""
+    """Apply `kernel` to all `held` rows of each tile and its `passing` rows, of which only a batch is in memory.
+
+    With a `group_size`, the rows of one side name their `readers`, as `dealt_to_groups` takes them.
+    """
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[int, bool], pa.Table]]:
         for batch in filter(len, batches):
@@ -63,7 +98,8 @@ def stream_past(
 
     sides = held.withColumn(PASSES, F.lit(False)), passing.withColumn(PASSES, F.lit(True))
     both = sides[0].unionByName(sides[1], allowMissingColumns=True)
-    return dealt(both, n_tiles).sortWithinPartitions(TILE, PASSES).mapInArrow(apply, schema)
+    tiled = dealt_to_groups(both, n_tiles, group_size) if group_size > 1 else dealt(both.drop(READERS), n_tiles)
+    return tiled.sortWithinPartitions(TILE, PASSES).mapInArrow(apply, schema)
 
 
 def map_lots(

@@ -9,9 +9,11 @@ import numpy as np
 import pytest
 
 from earworm import limits
+from earworm.jobs import JOBS
 from earworm.models.collaborative import CollaborativeModel
+from earworm.operators import turns
 from earworm.sources import scratch
-from tests.support import frame
+from tests.support import assert_same_rows, frame, rows_of, settings_for
 from tests.test_models import MATRIX, SMALL, vectors
 
 
@@ -48,3 +50,57 @@ def test_the_tiles_of_a_large_fit_and_fold_in_share_their_copies_of_vectors(spar
     expected = vectors(CollaborativeModel(settings).fit(frame(spark, pairs, MATRIX)).factors.users)
     np.testing.assert_allclose(vectors(model.factors.users), expected, atol=1e-5)
     np.testing.assert_allclose(vectors(twins), expected, atol=1e-5)
+
+
+@pytest.fixture
+def run_job(spark, awkward_folder, tmp_path_factory):
+    """Runs a job with a small model and an output folder of its own."""
+
+    def run(name: str, session=spark):
+        models = {"collaborative_filtering": {"rank": 4, "max_iter": 1}}
+        return JOBS[name](session, settings_for(awkward_folder, tmp_path_factory.mktemp("output"), models=models))
+
+    return run
+
+
+@pytest.fixture
+def steps_in_turns(spark, run_job):
+    """Checks that a job gives the same rows when it works in two turns, and tells how many of its steps did."""
+
+    def count(name: str) -> int:
+        session = spark.newSession()
+        session.conf.set(limits.ROWS_PER_TURN.name, 1)
+        watch = patch.object(turns, "materialize_parts", wraps=turns.materialize_parts)
+        with patch.object(turns, "_MAX_TURNS", 2), watch as written:
+            rows = rows_of(run_job(name, session))
+        assert rows
+        assert_same_rows(map(flattened, rows), map(flattened, rows_of(run_job(name))), 1e-6)
+        return sum(len(call.args[1:]) == 2 for call in written.call_args_list)
+
+    def flattened(row: tuple) -> tuple:
+        return (*row[:-1], *row[-1]) if isinstance(row[-1], list) else row
+
+    return count
+
+
+@pytest.fixture
+def tables_before(new_tables, run_job):
+    """Tells how many intermediate tables a job holds when it first calls a function."""
+
+    def count(owner: object, function: str, name: str) -> int:
+        def stop(*_, **__):
+            raise InterruptedError(new_tables())
+
+        with patch.object(owner, function, stop), pytest.raises(InterruptedError) as stopped:
+            run_job(name)
+        return stopped.value.args[0]
+
+    return count
+
+
+def test_a_refresh_starts_with_only_its_catalogue_and_counts(tables_before):
+    assert tables_before(CollaborativeModel, "resumed", "als_model_refresh") == 2
+
+
+def test_a_refresh_counts_its_listens_in_turns(steps_in_turns):
+    assert steps_in_turns("als_model_refresh") == 1

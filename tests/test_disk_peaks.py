@@ -1,5 +1,6 @@
 """Large jobs share copies of vectors, work in turns and release what they are done with, for the same results."""
 
+import math
 from contextlib import contextmanager, suppress
 from dataclasses import replace
 from pathlib import Path
@@ -11,7 +12,7 @@ import pytest
 from earworm import limits
 from earworm.jobs import JOBS
 from earworm.models.collaborative import CollaborativeModel
-from earworm.operators import turns
+from earworm.operators import scoring, turns
 from earworm.sources import scratch
 from tests.support import assert_same_rows, frame, rows_of, settings_for
 from tests.test_models import MATRIX, SMALL, vectors
@@ -104,3 +105,11 @@ def test_a_refresh_starts_with_only_its_catalogue_and_counts(tables_before):
 
 def test_a_refresh_counts_its_listens_in_turns(steps_in_turns):
     assert steps_in_turns("als_model_refresh") == 1
+
+
+def test_blocks_of_users_share_their_copies_of_a_track(spark):
+    layout = scoring._Layout(spark, {0: (10_000_000, 200_000)})
+    copies = rows_of(layout.tile_tracks(frame(spark, [(7, 0)], "key int, shard int"), "key"))
+    assert len(copies) == math.ceil(layout.n_tiles / 4)
+    reached = [tile + place for _, tile, readers in copies for place in range(4) if readers >> place & 1]
+    assert reached == list(range(layout.n_tiles))

@@ -16,6 +16,7 @@ from earworm.operators import scoring, turns
 from earworm.sources import scratch
 from tests.support import assert_same_rows, frame, rows_of, settings_for
 from tests.test_models import MATRIX, SMALL, vectors
+from tests.test_retrieval import tables_of
 
 
 @pytest.fixture
@@ -113,3 +114,7 @@ def test_blocks_of_users_share_their_copies_of_a_track(spark):
     assert len(copies) == math.ceil(layout.n_tiles / 4)
     reached = [tile + place for _, tile, readers in copies for place in range(4) if readers >> place & 1]
     assert reached == list(range(layout.n_tiles))
+
+
+def test_requests_are_answered_without_the_tables_of_the_fit(tables_before):
+    assert tables_before(CollaborativeModel, "answer", "als_recommend_requests") == 0

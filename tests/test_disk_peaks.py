@@ -12,9 +12,10 @@ import pytest
 from earworm import limits
 from earworm.jobs import JOBS
 from earworm.models.collaborative import CollaborativeModel
-from earworm.operators import scoring, turns
+from earworm.operators import retrieval, scoring, turns
+from earworm.operators.ranking import as_rows
 from earworm.sources import scratch
-from tests.support import assert_same_rows, frame, rows_of, settings_for
+from tests.support import assert_best_lists, assert_same_rows, frame, rows_of, settings_for
 from tests.test_models import MATRIX, SMALL, vectors
 from tests.test_retrieval import tables_of
 
@@ -118,3 +119,40 @@ def test_blocks_of_users_share_their_copies_of_a_track(spark):
 
 def test_requests_are_answered_without_the_tables_of_the_fit(tables_before):
     assert tables_before(CollaborativeModel, "answer", "als_recommend_requests") == 0
+
+
+@pytest.fixture
+def search_long_tail(cramped):
+    """Checks a search in which only the first 110 tracks, one shard, are long enough for a list."""
+    rng = np.random.default_rng(3)
+    queries, tracks = rng.normal(size=(20, 8)), rng.normal(size=(400, 8))
+    tracks[110:] /= 1000
+
+    def search(barred=()) -> None:
+        pairs = frame(cramped, barred, "query bigint, track_string_id bigint") if barred else None
+        found = retrieval.top_scoring(*tables_of(cramped, queries, tracks), 5, pairs)
+        scores = {query: dict(enumerate(own)) for query, own in enumerate(queries @ tracks.T)}
+        for query, track in barred:
+            del scores[query][track]
+        assert_best_lists(as_rows(found), scores, 5, tolerance=1e-12)
+
+    return search
+
+
+@contextmanager
+def rows_given(module: object, function: str, position: int):
+    """For each call of a function, the rows of its argument at `position`."""
+    given, original = [], getattr(module, function)
+
+    def noted(*args):
+        given.append(args[position].collect())
+        return original(*args)
+
+    with patch.object(module, function, noted):
+        yield given
+
+
+def test_shards_that_nobody_visits_are_not_shuffled(search_long_tail):
+    with rows_given(scoring, "stream_past", 0) as held:
+        search_long_tail()
+    assert [len(rows) for rows in held] == [110, 0]

@@ -1,6 +1,6 @@
 """The highest dot products between the query vectors and the track vectors of one tile."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -64,8 +64,10 @@ class _Finds(NamedTuple):
     scores: np.ndarray = np.empty(0)
 
 
-def best_tracks(tracks: pa.Table, queries: Iterable[pa.Table], tie_width: float) -> Iterator[pa.Table]:
-    """The `tracks` and `scores` of each query's `wanted` best, ties to the smaller key.
+def best_tracks(
+    tracks: pa.Table, queries: Iterable[pa.Table], tie_width: float, carried: Sequence[str] = ()
+) -> Iterator[pa.Table]:
+    """The `tracks` and `scores` of each query's `wanted` best, ties to the smaller key, and its `carried` columns.
 
     A query passes over the tracks that are `barred` for it and those that score below its `floor`.
     Each `cluster` of tracks is cut into bands by length, and a query skips the bands whose cones cannot
@@ -94,7 +96,8 @@ def best_tracks(tracks: pa.Table, queries: Iterable[pa.Table], tie_width: float)
         scores = np.concatenate([(vectors[row_of[own]] * vector).sum(axis=1) for vector, own in chosen])
         best = _leaders([_Finds(rows, places, scores)], batch["wanted"].to_numpy(), tie_width)
         lists = {"tracks": to_lists(keys.take(best.places), counts), "scores": to_lists(best.scores, counts)}
-        return pa.table({"query": batch["query"], "wanted": batch["wanted"], **lists})
+        details = {name: batch[name] for name in carried}
+        return pa.table({"query": batch["query"], "wanted": batch["wanted"], **lists, **details})
 
     for lot in queries:
         barred = pc.index_in(pc.list_flatten(lot["barred"]), keys_in_order).combine_chunks()

@@ -34,7 +34,7 @@ def top_scoring(
     sizes = shard_sizes(queries, as_one_shard)
     block_size = limits.VECTORS_PER_BLOCK.of(queries.sparkSession)
     if any(n_tracks > block_size for _, n_tracks in sizes.values()):
-        return merge_lists(_score_longest_first(queries, tracks, block_size, barred, rounded), rounded)
+        return _score_longest_first(queries, tracks, block_size, barred, rounded)
     barred = None if barred is None else barred.withColumn(SHARD, F.lit(0))
     return score_shards(queries, as_one_shard, sizes, barred, rounded).drop(WANTED)
 
@@ -51,7 +51,8 @@ def _score_longest_first(
     """Shard the tracks by the length of their vectors, which a dot product with a unit vector cannot exceed.
 
     Every query visits the first shard, whose last score for it is then its floor. After that it visits
-    only the shards long enough to reach the floor. Rarely played tracks have the shortest vectors.
+    only the shards long enough to reach the floor. Rarely played tracks have the shortest vectors,
+    so most lists are final after the first shard, and those are never shuffled.
     """
     ordered = number_rows(tracks.withColumn("length", vector_length(FEATURES)), [F.desc("length"), TRACK], "place")
     filed = ordered.withColumn(SHARD, F.floor(F.col("place") / block_size).cast("int"))
@@ -59,20 +60,19 @@ def _score_longest_first(
     if barred is not None:
         barred = lookup(barred, filed.select(TRACK, SHARD), TRACK)
 
-    def score(visitors: DataFrame, shards: Column) -> DataFrame:
+    def score(visitors: DataFrame, shards: Column, *carried: str) -> DataFrame:
         own, own_barred = filed.where(shards), None if barred is None else barred.where(shards)
-        return score_shards(visitors, own, shard_sizes(visitors, own), own_barred, rounded)
+        return score_shards(visitors, own, shard_sizes(visitors, own), own_barred, rounded, carried)
+
+    def reaches(shard: Column | int) -> Column:
+        return F.get(F.lit(longest * ROUNDING_MARGIN), shard) * F.col("length") >= F.col(FLOOR)
 
-    first = materialize(score(queries, F.col(SHARD) == 0))
     floor = F.coalesce(F.get(SCORES, F.col(WANTED) - 1) - (TIE_WIDTH if rounded else 0), F.lit(-math.inf))
-    hopeful = F.filter(
-        F.sequence(F.lit(1), F.lit(len(longest) - 1)),
-        lambda shard: F.get(F.lit(longest * ROUNDING_MARGIN), shard) * F.col("length") >= F.col(FLOOR),
-    )
+    measured = queries.withColumn("length", vector_length(FEATURES))
     # Stored, or the optimizer would move both bounds into the lambda and compute them anew for every shard.
-    bounds = materialize(
-        queries.join(first.drop(WANTED), QUERY).select(
-            QUERY, FEATURES, WANTED, vector_length(FEATURES).alias("length"), floor.alias(FLOOR)
-        )
-    )
-    return first.unionByName(score(bounds.withColumn(SHARDS, hopeful), F.col(SHARD) > 0))
+    first = materialize(score(measured, F.col(SHARD) == 0, "length").withColumn(FLOOR, floor))
+    final, unfinished = first.where(~reaches(1)).select(QUERY, TRACKS, SCORES), first.where(reaches(1))
+    hopeful = F.filter(F.sequence(F.lit(1), F.lit(len(longest) - 1)), reaches).alias(SHARDS)
+    returning = materialize(queries.drop(SHARDS).join(unfinished.select(QUERY, FLOOR, hopeful), QUERY))
+    found = unfinished.drop("length", FLOOR).unionByName(score(returning, F.col(SHARD) > 0))
+    return final.unionByName(merge_lists(found, rounded))

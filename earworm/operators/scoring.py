@@ -6,6 +6,7 @@ the task. Neither table is broadcast or collected, and the scores never exist as
 """
 
 import math
+from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
@@ -46,12 +47,14 @@ def score_shards(
     sizes: ShardSizes,
     barred: DataFrame | None = None,
     rounded: bool = False,
+    carried: Sequence[str] = (),
 ) -> DataFrame:
     """The `wanted` best `tracks` and their `scores`, per query and block of tracks in its `shards`.
 
     Where `queries` have a `floor`, lower scores are not reported, so most blocks return next to nothing.
     `barred` has rows of query, track and shard to pass over; with it, a shard must be a single block.
-    If `tracks` have a `cluster`, tasks skip the clusters that are out of reach.
+    If `tracks` have a `cluster`, tasks skip the clusters that are out of reach. The `carried` columns
+    of a query, which the tracks must not have, come back with its lists.
     """
     layout, track_type = _Layout(queries.sparkSession, sizes), type_of(tracks, TRACK)
     if unvisited := [shard for shard, (n_queries, _) in sizes.items() if not n_queries]:
@@ -59,19 +62,20 @@ def score_shards(
     if layout.n_tiles > _MAX_GROUPS_PER_SENDER * layout.group_size:
         queries, tracks = spread(queries, QUERY), spread(tracks, TRACK)
     floor = F.col(FLOOR) if FLOOR in queries.columns else F.lit(-math.inf).alias(FLOOR)
-    visits = queries.select(QUERY, FEATURES, WANTED, floor, F.explode(SHARDS).alias(SHARD))
+    visits = queries.select(QUERY, FEATURES, WANTED, floor, *carried, F.explode(SHARDS).alias(SHARD))
     if barred is None:
         visits = visits.withColumn("barred", F.lit(None).cast(f"array<{track_type}>"))
     else:
         gathered = barred.groupBy(QUERY, SHARD).agg(F.collect_list(TRACK).alias("barred"))
         visits = visits.join(gathered.hint("merge"), [QUERY, SHARD], "left")
     cluster = F.col(CLUSTER) if CLUSTER in tracks.columns else F.lit(0).alias(CLUSTER)
+    lists = f"{QUERY} {type_of(queries, QUERY)}, {WANTED} int, {TRACKS} array<{track_type}>, {SCORES} array<double>"
     return stream_past(
         layout.tile_tracks(tracks.select(F.col(TRACK).alias("key"), FEATURES, cluster, SHARD), "key"),
         layout.tile_queries(visits, QUERY),
         layout.n_tiles,
-        partial(best_tracks, tie_width=TIE_WIDTH if rounded else 0.0),
-        f"{QUERY} {type_of(queries, QUERY)}, {WANTED} int, {TRACKS} array<{track_type}>, {SCORES} array<double>",
+        partial(best_tracks, tie_width=TIE_WIDTH if rounded else 0.0, carried=carried),
+        ", ".join([lists, *(f"{name} {type_of(queries, name)}" for name in carried)]),
         layout.group_size,
     )
 

@@ -156,3 +156,9 @@ def test_shards_that_nobody_visits_are_not_shuffled(search_long_tail):
     with rows_given(scoring, "stream_past", 0) as held:
         search_long_tail()
     assert [len(rows) for rows in held] == [110, 0]
+
+
+def test_only_unfinished_lists_are_shuffled_for_merging(search_long_tail):
+    with rows_given(retrieval, "merge_lists", 0) as merged:
+        search_long_tail([(0, track) for track in range(108)])
+    assert {row.query for rows in merged for row in rows} == {0}

@@ -162,3 +162,9 @@ def test_only_unfinished_lists_are_shuffled_for_merging(search_long_tail):
     with rows_given(retrieval, "merge_lists", 0) as merged:
         search_long_tail([(0, track) for track in range(108)])
     assert {row.query for rows in merged for row in rows} == {0}
+
+
+def test_only_the_histories_of_returning_users_travel_to_later_shards(search_long_tail):
+    with rows_given(retrieval, "score_shards", 3) as barred:
+        search_long_tail([*((0, track) for track in range(108)), *((query, 300) for query in range(20))])
+    assert [row.query for row in barred[1]] == [0]

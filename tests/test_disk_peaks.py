@@ -168,3 +168,8 @@ def test_only_the_histories_of_returning_users_travel_to_later_shards(search_lon
     with rows_given(retrieval, "score_shards", 3) as barred:
         search_long_tail([*((0, track) for track in range(108)), *((query, 300) for query in range(20))])
     assert [row.query for row in barred[1]] == [0]
+
+
+def test_a_search_of_several_shards_leaves_only_its_lists(search_long_tail, new_tables):
+    search_long_tail()
+    assert new_tables() == 2

@@ -14,6 +14,7 @@ from earworm.jobs import JOBS
 from earworm.models.collaborative import CollaborativeModel
 from earworm.operators import retrieval, scoring, turns
 from earworm.operators.ranking import as_rows
+from earworm.operators.vector_index import top_scoring_indexed
 from earworm.sources import scratch
 from tests.support import assert_best_lists, assert_same_rows, frame, rows_of, settings_for
 from tests.test_models import MATRIX, SMALL, vectors
@@ -173,3 +174,14 @@ def test_only_the_histories_of_returning_users_travel_to_later_shards(search_lon
 def test_a_search_of_several_shards_leaves_only_its_lists(search_long_tail, new_tables):
     search_long_tail()
     assert new_tables() == 2
+
+
+def test_nearest_tracks_are_searched_for_a_share_of_the_tracks_at_a_time(spark):
+    directions, session = np.random.default_rng(6).normal(size=(300, 8)), spark.newSession()
+    session.conf.set(limits.VECTORS_PER_BLOCK.name, 100)
+    session.conf.set(limits.ROWS_PER_TURN.name, 5000)
+    with patch.object(scoring, "_Layout", wraps=scoring._Layout) as layout:
+        found = top_scoring_indexed(*tables_of(session, directions, directions), 10)
+    scores = {query: dict(enumerate(own)) for query, own in enumerate(directions @ directions.T)}
+    assert_best_lists(as_rows(found), scores, 10, tolerance=1e-12)
+    assert max(visitors for call in layout.call_args_list for visitors, _ in call.args[1].values()) < 150

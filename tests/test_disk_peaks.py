@@ -185,3 +185,7 @@ def test_nearest_tracks_are_searched_for_a_share_of_the_tracks_at_a_time(spark):
     scores = {query: dict(enumerate(own)) for query, own in enumerate(directions @ directions.T)}
     assert_best_lists(as_rows(found), scores, 10, tolerance=1e-12)
     assert max(visitors for call in layout.call_args_list for visitors, _ in call.args[1].values()) < 150
+
+
+def test_recent_taste_is_counted_in_turns_from_the_same_latest_day(steps_in_turns):
+    assert steps_in_turns("hybrid_recent_taste") == 1

@@ -189,3 +189,7 @@ def test_nearest_tracks_are_searched_for_a_share_of_the_tracks_at_a_time(spark):
 
 def test_recent_taste_is_counted_in_turns_from_the_same_latest_day(steps_in_turns):
     assert steps_in_turns("hybrid_recent_taste") == 1
+
+
+def test_time_weighted_lists_get_their_strengths_in_turns(steps_in_turns):
+    assert steps_in_turns("als_time_weighted") == 2

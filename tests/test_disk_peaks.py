@@ -193,3 +193,7 @@ def test_recent_taste_is_counted_in_turns_from_the_same_latest_day(steps_in_turn
 
 def test_time_weighted_lists_get_their_strengths_in_turns(steps_in_turns):
     assert steps_in_turns("als_time_weighted") == 2
+
+
+def test_lists_are_matched_with_the_truth_in_turns(steps_in_turns):
+    assert steps_in_turns("als_train_evaluate") == 1

@@ -15,6 +15,7 @@ from earworm.models.collaborative import CollaborativeModel
 from earworm.operators import retrieval, scoring, turns
 from earworm.operators.ranking import as_rows
 from earworm.operators.vector_index import top_scoring_indexed
+from earworm.plans import training
 from earworm.sources import scratch
 from tests.support import assert_best_lists, assert_same_rows, frame, rows_of, settings_for
 from tests.test_models import MATRIX, SMALL, vectors
@@ -197,3 +198,11 @@ def test_time_weighted_lists_get_their_strengths_in_turns(steps_in_turns):
 
 def test_lists_are_matched_with_the_truth_in_turns(steps_in_turns):
     assert steps_in_turns("als_train_evaluate") == 1
+
+
+def test_models_are_compared_from_their_lists_alone(tables_before):
+    assert tables_before(training, "_comparison", "train_compare_models") == 2
+
+
+def test_models_are_compared_in_turns(steps_in_turns):
+    assert steps_in_turns("train_compare_models") == 1

@@ -1,6 +1,7 @@
 """Large jobs share copies of vectors, work in turns and release what they are done with, for the same results."""
 
 import math
+import re
 from contextlib import contextmanager, suppress
 from dataclasses import replace
 from pathlib import Path
@@ -17,7 +18,7 @@ from earworm.operators.ranking import as_rows
 from earworm.operators.vector_index import top_scoring_indexed
 from earworm.plans import training
 from earworm.sources import scratch
-from tests.support import assert_best_lists, assert_same_rows, frame, rows_of, settings_for
+from tests.support import assert_best_lists, assert_same_rows, frame, physical_plan, rows_of, settings_for
 from tests.test_models import MATRIX, SMALL, vectors
 from tests.test_retrieval import tables_of
 
@@ -206,3 +207,7 @@ def test_models_are_compared_from_their_lists_alone(tables_before):
 
 def test_models_are_compared_in_turns(steps_in_turns):
     assert steps_in_turns("train_compare_models") == 1
+
+
+def test_personal_lists_are_blended_where_they_lie(run_job):
+    assert not re.search("SortMergeJoin|InArrow", physical_plan(run_job("hybrid_als_recommend")))

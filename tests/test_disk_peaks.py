@@ -13,6 +13,7 @@ import pytest
 from earworm import limits
 from earworm.jobs import JOBS
 from earworm.models.collaborative import CollaborativeModel
+from earworm.models.hybrid import HybridModel
 from earworm.operators import retrieval, scoring, turns
 from earworm.operators.ranking import as_rows
 from earworm.operators.vector_index import top_scoring_indexed
@@ -211,3 +212,7 @@ def test_models_are_compared_in_turns(steps_in_turns):
 
 def test_personal_lists_are_blended_where_they_lie(run_job):
     assert not re.search("SortMergeJoin|InArrow", physical_plan(run_job("hybrid_als_recommend")))
+
+
+def test_saved_models_are_blended_without_the_tables_of_their_fits(tables_before):
+    assert tables_before(HybridModel, "predict", "hybrid_time_weighted") == 0

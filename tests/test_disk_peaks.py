@@ -216,3 +216,8 @@ def test_personal_lists_are_blended_where_they_lie(run_job):
 
 def test_saved_models_are_blended_without_the_tables_of_their_fits(tables_before):
     assert tables_before(HybridModel, "predict", "hybrid_time_weighted") == 0
+
+
+def test_stages_leave_nothing_but_their_saved_outputs(run_job, new_tables):
+    assert rows_of(run_job("staged_run"))
+    assert new_tables() == 0

@@ -221,3 +221,7 @@ def test_saved_models_are_blended_without_the_tables_of_their_fits(tables_before
 def test_stages_leave_nothing_but_their_saved_outputs(run_job, new_tables):
     assert rows_of(run_job("staged_run"))
     assert new_tables() == 0
+
+
+def test_candidates_are_labelled_and_reranked_in_turns(steps_in_turns):
+    assert steps_in_turns("reranked_lists") >= 2

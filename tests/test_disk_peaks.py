@@ -14,6 +14,7 @@ from earworm import limits
 from earworm.jobs import JOBS
 from earworm.models.collaborative import CollaborativeModel
 from earworm.models.hybrid import HybridModel
+from earworm.models.reranker import Reranker
 from earworm.operators import retrieval, scoring, turns
 from earworm.operators.ranking import as_rows
 from earworm.operators.vector_index import top_scoring_indexed
@@ -225,3 +226,7 @@ def test_stages_leave_nothing_but_their_saved_outputs(run_job, new_tables):
 
 def test_candidates_are_labelled_and_reranked_in_turns(steps_in_turns):
     assert steps_in_turns("reranked_lists") >= 2
+
+
+def test_a_saved_reranker_holds_no_second_copy_of_its_vectors_and_counts(tables_before):
+    assert tables_before(Reranker, "predict", "reranker_recommend") == 2
